@@ -24,7 +24,7 @@ _WEIGHT_DECIMALS = 9
 def rated_descriptions(catalog: DataFrame, item_map: DataFrame) -> DataFrame:
     """The main corpus: descriptions of rated items. Items with more raters win ties."""
     return catalog.join(item_map, "item_id").selectExpr(
-        "item_id", "long(item_index) AS precedence", "description AS text"
+        "item_id", "bigint(item_index) AS precedence", "description AS text"
     )
 
 
@@ -160,6 +160,10 @@ class TextModel:
     def weights(self) -> DataFrame:
         return spell_out(self.vectors, ["item_id"], self.vocabulary)
 
+    def weight_sums(self) -> DataFrame:
+        """Each item's ``score`` against a profile that holds every term once."""
+        return self.vectors.select("item_id", "precedence", total("weights").alias("score"))
+
     def item_summaries(self) -> DataFrame:
         return self.vectors.select(
             "item_id", F.size("terms").alias("n_terms"), total("weights").alias("weight_sum")

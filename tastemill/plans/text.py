@@ -49,7 +49,7 @@ def item_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Fit and register the text model, and list the weights of every rated item."""
     run = Run(spark, data_dir, settings)
     model = register_text_model(run, settings.serving.text_model, run.fit_text_model())
-    return run.publish("item_vectors", model.weights())
+    return run.publish("item_vectors", TextModel.load(model).weights())
 
 
 def item_vectors_with_titles(
