@@ -1,7 +1,6 @@
 """How the jobs use a cluster: size limits, parallelism and shared scratch space."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,18 +10,22 @@ from enum import Enum
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.sources.files import Location
+from tastemill.sources.files import ScratchFolder
 
-_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
 
 class Limit(Enum):
     """Sizes at which operators change strategy. Each is a Spark property with a default."""
 
+    # The most narrow rows that a join may broadcast.
     BROADCAST_ROWS = ("spark.tastemill.broadcastRows", 500_000)
+    # A key with more rows than this is salted.
     TASK_ROWS = ("spark.tastemill.taskRows", 250_000)
-    TASK_QUERIES = ("spark.tastemill.taskQueries", 8192)
+    # The most item vectors that a task may hold, in bytes.
     INDEX_BYTES = ("spark.tastemill.indexBytes", 96 << 20)
+    # A shard of item vectors is copied once for so many of the queries that visit it.
+    TASK_QUERIES = ("spark.tastemill.taskQueries", 8192)
 
     def __init__(self, key: str, default: int) -> None:
         self.key = key
@@ -32,14 +35,15 @@ class Limit(Enum):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy per row, which adaptive execution would merge by size."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition for work that is heavy per row, which adaptive execution would merge by size."""
+    spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
+    """The library's folder inside ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -48,12 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="tastemill-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark)}/tastemill/{purpose}-{uuid.uuid4().hex}"
+    return f"{folder.rstrip('/')}/tastemill"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -62,24 +61,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     The table outlives any executor, cuts the lineage and tells the optimiser its true size.
     """
     spark = reader or rows.sparkSession
-    path = new_shared_path(spark, "scratch")
+    path = (_scratch.get() or ScratchFolder(spark, shared_dir(spark))).new_table_path()
     rows.write.parquet(path)
-    if (made := _scratch_tables.get()) is not None:
-        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the tables that ``materialize`` made inside it."""
-    made: list[str] = []
-    token = _scratch_tables.set(made)
+    folder = ScratchFolder(spark, shared_dir(spark))
+    token = _scratch.set(folder)
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
-        for path in made:
-            Location(spark, path).remove()
+        _scratch.reset(token)
+        folder.discard()
 
 
 @contextmanager

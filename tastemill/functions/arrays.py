@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# So many entries are multiplied at a time, which keeps their factors in the processor's cache.
+_STACK_ENTRIES = 1024
+
 
 def slices(batch: pa.RecordBatch, n_rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
@@ -41,6 +45,13 @@ def rounded(values: np.ndarray, decimals: int) -> np.ndarray:
     return np.copysign(np.floor(np.abs(values) * scale + 0.5), values) / scale + 0.0
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after the other."""
+    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
+
+
 class SparseRows:
     """A sparse matrix stored row after row: ``lengths[i]`` columns and values belong to row i."""
 
@@ -61,13 +72,14 @@ class SparseRows:
     @classmethod
     def from_dense(cls, matrix: np.ndarray, keep: np.ndarray) -> SparseRows:
         cells = np.flatnonzero(keep)
-        rows, columns = np.divmod(cells, matrix.shape[1])
-        return cls(np.bincount(rows, minlength=len(matrix)), columns, matrix.ravel()[cells])
+        row_starts = np.arange(len(matrix) + 1) * matrix.shape[1]
+        lengths = np.diff(np.searchsorted(cells, row_starts))
+        return cls(lengths, cells - np.repeat(row_starts[:-1], lengths), matrix.ravel()[cells])
 
     def __len__(self) -> int:
         return len(self.lengths)
 
-    @property
+    @cached_property
     def rows(self) -> np.ndarray:
         """The row of each entry."""
         return np.repeat(np.arange(len(self)), self.lengths)
@@ -77,57 +89,58 @@ class SparseRows:
 
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per entry, row by row."""
-        return np.bincount(self.rows, values, len(self)).astype(np.float64, copy=False)
+        sums, filled = np.zeros(len(self)), self.lengths > 0
+        sums[filled] = np.add.reduceat(values, self.offsets[:-1][filled])
+        return sums
+
+    def norms(self) -> np.ndarray:
+        return np.sqrt(self.row_sums(self.values**2))
 
     def unit_rows(self) -> SparseRows:
-        norms = np.sqrt(self.row_sums(self.values**2))
-        return self.with_values(self.values / np.repeat(norms, self.lengths))
+        return self.with_values(self.values / np.repeat(self.norms(), self.lengths))
 
     def where(self, keep: np.ndarray) -> SparseRows:
         lengths = np.bincount(self.rows[keep], minlength=len(self))
         return SparseRows(lengths, self.columns[keep], self.values[keep])
 
     def take(self, rows: np.ndarray) -> SparseRows:
-        lengths = self.lengths[rows]
-        entries = np.repeat(self.offsets[rows] - (np.cumsum(lengths) - lengths), lengths)
-        entries += np.arange(len(entries))
-        return SparseRows(lengths, self.columns[entries], self.values[entries])
+        entries = ranges(self.offsets[rows], self.lengths[rows])
+        return SparseRows(self.lengths[rows], self.columns[entries], self.values[entries])
 
     def transposed(self, width: int) -> SparseRows:
         order = np.argsort(self.columns.astype(np.min_scalar_type(width)), kind="stable")
         lengths = np.bincount(self.columns, minlength=width)
         return SparseRows(lengths, self.rows[order], self.values[order])
 
-    def largest(self, count: int | np.ndarray) -> SparseRows:
-        """Each row's ``count`` largest entries, largest first; equal ones keep their order."""
-        rows = self.rows
-        lengths = np.minimum(self.lengths, count)
-        order = np.lexsort((-self.values, rows))
-        order = order[np.arange(len(rows)) - self.offsets[rows] < lengths[rows]]
-        return SparseRows(lengths, self.columns[order], self.values[order])
-
     def dense(self, width: int) -> np.ndarray:
         """The full matrix. Entries in the same cell add up."""
-        cells = np.repeat(np.arange(len(self)) * width, self.lengths)
-        cells += self.columns
-        sums = np.bincount(cells, self.values, len(self) * width)
+        sums = np.bincount(self.rows * width + self.columns, self.values, len(self) * width)
         return sums.astype(np.float64, copy=False).reshape(len(self), width)
 
-    def times(self, other: SparseRows, width: int) -> np.ndarray:
-        """The dense product with a sparse matrix of ``width`` columns."""
-        picked = other.take(self.columns)
-        picked.values *= np.repeat(self.values, picked.lengths)
-        lengths = np.diff(picked.offsets[self.offsets])
-        return SparseRows(lengths, picked.columns, picked.values).dense(width)
+    def by_column(self, width: int) -> np.ndarray:
+        """The full matrix, transposed and in single precision."""
+        matrix = np.zeros((width, len(self)), np.float32)
+        matrix[self.columns, self.rows] = self.values
+        return matrix
 
     def times_dense(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a narrow dense matrix, built one column at a time to stay small."""
-        rows = self.rows
-        product = np.empty((matrix.shape[1], len(self)))
-        for target, column in zip(product, np.ascontiguousarray(matrix.T)):
-            target[:] = np.bincount(rows, column[self.columns] * self.values, len(self))
-        return product.T
+        product = np.zeros((len(self), matrix.shape[1]), matrix.dtype)
+        for rows, columns, values in self.stacks:
+            product[rows] = (values[:, None] @ matrix.take(columns, axis=0))[:, 0]
+        return product
 
     def to_lists(self, entries: np.ndarray | pa.Array) -> pa.ListArray:
         """One value per entry as a list column with one list per row."""
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), entries)
+
+    @cached_property
+    def stacks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of equal length, a few at a time, with their columns and values as rectangles."""
+        stacks = []
+        for length in np.unique(self.lengths[self.lengths > 0]):
+            alike = np.flatnonzero(self.lengths == length)
+            height = max(1, _STACK_ENTRIES // length)
+            for rows in np.split(alike, range(height, len(alike), height)):
+                entries = self.offsets[rows, None] + np.arange(length)
+                stacks.append((rows, self.columns[entries], self.values[entries]))
+        return stacks

@@ -8,9 +8,12 @@ SCORE_DECIMALS = 6
 
 
 def dot(left: str, right: str, width: int) -> Column:
-    """Dot product, spelled out term by term because lambdas would leave generated code."""
-    products = (f"double({left}[{i}]) * double({right}[{i}])" for i in range(width))
-    return F.expr(" + ".join(["0D", *products]))
+    """Dot product of arrays up to ``width`` long; null if either is null.
+
+    It is spelled out term by term, because a lambda would leave generated code.
+    """
+    products = (f"coalesce(double(get({left}, {i})) * get({right}, {i}), 0)" for i in range(width))
+    return F.expr(f"if({left} IS NULL OR {right} IS NULL, NULL, {' + '.join(['0D', *products])})")
 
 
 def total(values: str) -> Column:
@@ -21,6 +24,11 @@ def norm(values: str) -> Column:
     return F.expr(f"sqrt(aggregate({values}, 0D, (sum, x) -> sum + double(x) * x))")
 
 
+def sparse_entries() -> Column:
+    """One row of ``term_index`` and ``weight`` per entry of the lists ``terms`` and ``weights``."""
+    return F.expr("inline(arrays_zip(terms, weights)) AS (term_index, weight)")
+
+
 def sum_arrays(values: str, width: int) -> Column:
     """Aggregate arrays element by element. Partial sums are taken before the shuffle."""
     return F.expr(f"array({', '.join(f'sum({values}[{i}])' for i in range(width))})")

@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import Limit, cached, concurrently, materialize
-from tastemill.operators.factor_model import FactorModel, vector_length
-from tastemill.operators.id_maps import SIDES, build_id_maps, index_ratings, map_sizes, side_map
+from tastemill.operators.factor_model import FactorModel, shape
+from tastemill.operators.id_maps import SIDES, IdMap, build_id_maps, index_ratings
 from tastemill.operators.least_squares import SideSolver
 from tastemill.settings import FactorSettings
 from tastemill.sources.datasets import Dataset, Version
@@ -23,41 +23,54 @@ log = logging.getLogger(__name__)
 
 # MLlib packs ratings into primitive arrays, so a block holds many times a task's usual rows.
 _TASKS_PER_BLOCK = 16
-_MIN_BLOCKS = 4
+# With fewer ratings than this in a block, its messages cost more than its arithmetic.
+_SMALL_BLOCK_ROWS = 80_000
+_MIN_BLOCKS = 2
+_ITERATIONS_PER_CHECKPOINT = 6
 
 
 @dataclass
 class FittedModel(FactorModel):
-    """A new model. Saving it also saves MLlib's form, which works on dense indices."""
+    """A new model with the maps that it was trained under, and MLlib's form if that trained it."""
 
+    id_maps: list[IdMap]
     mllib: ALSModel | None = None
 
-    def save(self, version: Version) -> Self:
-        steps = [partial(super().save, version)]
+    def save(self, version: Version) -> None:
+        maps = {f"{id_map.side}_map": id_map.table for id_map in self.id_maps}
+        steps = [partial(super().save, version), partial(version.write_all, **maps)]
         if self.mllib is not None:
             steps.append(partial(self.mllib.save, f"{version.path}/mllib"))
-        return concurrently(version.spark, *steps)[0]
+        concurrently(version.spark, *steps)
 
 
-@dataclass
+@dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with one row per pair, prepared once for any number of fits."""
+    """Ratings with one row per pair, their id maps, and the ``matrix`` under dense indices."""
 
     ratings: DataFrame
-    id_maps: DataFrame
+    users: IdMap
+    items: IdMap
     matrix: DataFrame
-    sizes: dict[str, int]
+    n_ratings: int
+    most_ratings_of_an_id: int
 
     @classmethod
     def of(cls, ratings: DataFrame) -> Self:
         """``ratings`` is read several times, so it should come straight from files."""
-        id_maps = build_id_maps(ratings)
-        matrix, sizes = concurrently(
-            ratings.sparkSession,
-            lambda: materialize(index_ratings(ratings, id_maps)),
-            map_sizes(id_maps).first,
-        )
-        return cls(ratings, id_maps, matrix, sizes.asDict())
+        users, items = build_id_maps(ratings)
+        counts = users.table.select("n_ratings").union(items.table.select("n_ratings"))
+        n_ratings, most = counts.selectExpr("sum(n_ratings) div 2", "max(n_ratings)").first()
+        matrix = index_ratings(ratings, users, items)
+        return cls(ratings, users, items, matrix, n_ratings or 0, most or 0)
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        return {"n_users": self.users.size, "n_items": self.items.size, "n_ratings": self.n_ratings}
+
+    def materialized(self) -> Self:
+        """The same set with its matrix computed once, for several fits."""
+        return replace(self, matrix=materialize(self.matrix))
 
     def fit(self, settings: FactorSettings, implicit: bool = False) -> FittedModel:
         """Fit with MLlib, unless one id has more ratings than a block should hold.
@@ -65,13 +78,16 @@ class TrainingSet:
         MLlib keeps all ratings of an id in one task, so such data goes to the solver that splits
         them. With ``implicit``, a rating is a count and gives its pair the confidence 1 + count.
         """
+        id_maps = [self.users, self.items]
         block_rows = Limit.TASK_ROWS.of(self.ratings.sparkSession) * _TASKS_PER_BLOCK
-        if self.sizes["n_ratings"] == 0:
-            return FittedModel(*(self._random_vectors(side, settings) for side in SIDES))
-        if self.sizes["most_ratings_of_an_id"] > block_rows:
-            return self._fit_splitting_hot_ids(settings, implicit)
-
-        n_blocks = max(_MIN_BLOCKS, math.ceil(self.sizes["n_ratings"] / block_rows))
+        if self.n_ratings == 0:
+            return FittedModel(*(_random_vectors(id_map, settings) for id_map in id_maps), id_maps)
+        if self.most_ratings_of_an_id > block_rows:
+            return FittedModel(*self._fit_splitting_hot_ids(settings, implicit), id_maps)
+
+        n_cores = self.ratings.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(n_cores, self.n_ratings // _SMALL_BLOCK_ROWS)
+        n_blocks = max(_MIN_BLOCKS, worthwhile, math.ceil(self.n_ratings / block_rows))
         model = ALS(
             userCol="user_index",
             itemCol="item_index",
@@ -82,66 +98,72 @@ class TrainingSet:
             maxIter=settings.max_iter,
             regParam=settings.reg_param,
             seed=settings.seed,
-            checkpointInterval=5,
+            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
             coldStartStrategy="drop",
         ).fit(self.matrix)
-        users = self._under_source_ids(model.userFactors, "user")
-        return FittedModel(users, self._under_source_ids(model.itemFactors, "item"), model)
-
-    def _under_source_ids(self, factors: DataFrame, side: str) -> DataFrame:
-        indexed = factors.withColumnRenamed("id", f"{side}_index")
-        mapped = indexed.join(side_map(self.id_maps, side), f"{side}_index")
-        return mapped.select(f"{side}_id", "features")
-
-    def _random_vectors(self, side: str, settings: FactorSettings) -> DataFrame:
-        draw = f"float(xxhash64({side}_id, i, {settings.seed}) / power(2, 64) + 0.5)"
-        return side_map(self.id_maps, side).selectExpr(
-            f"{side}_id", f"transform(sequence(1, {settings.rank}), i -> {draw}) AS features"
-        )
-
-    def _fit_splitting_hot_ids(self, settings: FactorSettings, implicit: bool) -> FittedModel:
-        items = self._random_vectors("item", settings)
+        factors = map(_under_source_ids, (model.userFactors, model.itemFactors), id_maps)
+        return FittedModel(*factors, id_maps, model)
+
+    def _fit_splitting_hot_ids(
+        self, settings: FactorSettings, implicit: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        items = _random_vectors(self.items, settings)
         with _solvers(self.ratings, settings.rank, settings.reg_param) as (for_users, for_items):
             for _ in range(settings.max_iter):
-                users = materialize(for_users.solve(items, self.sizes["n_items"], implicit))
-                items = materialize(for_items.solve(users, self.sizes["n_users"], implicit))
+                users = materialize(for_users.solve(items, self.items.size, implicit))
+                items = materialize(for_items.solve(users, self.users.size, implicit))
         features = F.col("features").cast("array<float>")
-        return FittedModel(users.select("user_id", features), items.select("item_id", features))
+        return users.select("user_id", features), items.select("item_id", features)
 
 
-def refit(ratings: DataFrame, start: DataFrame, settings: FactorSettings, steps: Dataset) -> Version:
+def refit(
+    ratings: DataFrame, start: DataFrame, settings: FactorSettings, steps: Dataset
+) -> Version:
     """Iterate from the item vectors in ``start``, or from zeros for items that it lacks.
 
     Each iteration is committed to ``steps`` with both factor tables and its training error, and
     a later call goes on from the last one there. Returns the final iteration.
     """
-    rank = vector_length(start) or settings.rank
-    zeros = F.array_repeat(F.lit(0.0), rank)
-    rated_items = ratings.select("item_id").distinct()
-    n_users, n_items = ratings.select("user_id").distinct().count(), rated_items.count()
-    items = rated_items.join(start, "item_id", "left").select(
-        "item_id", F.coalesce(F.col("features").cast("array<double>"), zeros).alias("features")
+    rating_users, rated_items = (ratings.select(f"{side}_id").distinct() for side in SIDES)
+    n_users, n_items, (_, stored_rank) = concurrently(
+        ratings.sparkSession, rating_users.count, rated_items.count, partial(shape, start)
     )
-    step = steps.latest()
-    if step is not None:
+    rank = stored_rank or settings.rank
+    if step := steps.latest():
         items = step.read("item_factors")
+    else:
+        features = f"coalesce(cast(features AS array<double>), array_repeat(0D, {rank})) features"
+        items = rated_items.join(start, "item_id", "left").selectExpr("item_id", features)
 
     with _solvers(ratings, rank, settings.reg_param) as (for_users, for_items):
-        for iteration in range(step.record["iteration"] if step else 0, settings.max_iter):
-            with steps.new_version(iteration=iteration + 1) as step:
+        for n_done in range(step.record["iteration"] if step else 0, settings.max_iter):
+            with steps.new_version(iteration=n_done + 1) as step:
                 users = step.write("user_factors", for_users.solve(items, n_items))
                 items = step.write("item_factors", for_items.solve(users, n_users))
                 error = items.selectExpr("sqrt(sum(squared_error) / sum(n_ratings))").first()[0]
                 step.record["train_rmse"] = error
-            log.info("iteration %d has a training error of %s", iteration + 1, error)
+            log.info("iteration %d has a training error of %s", n_done + 1, error)
     return step
 
 
+def _under_source_ids(factors: DataFrame, id_map: IdMap) -> DataFrame:
+    index = f"{id_map.side}_index"
+    mapped = factors.withColumnRenamed("id", index).join(id_map.table, index)
+    return mapped.select(f"{id_map.side}_id", "features")
+
+
+def _random_vectors(id_map: IdMap, settings: FactorSettings) -> DataFrame:
+    key = f"{id_map.side}_id"
+    draw = f"float(xxhash64({key}, i, {settings.seed}) / power(2, 64) + 0.5)"
+    features = f"transform(sequence(1, {settings.rank}), i -> {draw}) AS features"
+    return id_map.table.selectExpr(key, features)
+
+
 @contextmanager
 def _solvers(ratings: DataFrame, rank: int, reg_param: float) -> Iterator[list[SideSolver]]:
     solvers = concurrently(
         ratings.sparkSession,
         *(partial(SideSolver, ratings, f"{side}_id", rank, reg_param) for side in SIDES),
     )
-    with cached(solvers[0].blocks), cached(solvers[1].blocks):
+    with cached(solvers[0].groups), cached(solvers[1].groups):
         yield solvers

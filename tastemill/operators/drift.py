@@ -1,66 +1,65 @@
 """Month-by-month signs that the data is moving away from what the models learned."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize
+from tastemill.cluster import concurrently, materialize
 from tastemill.functions.times import utc_month
 from tastemill.functions.vectors import dot
-from tastemill.operators.factor_model import vector_length
+from tastemill.operators.factor_model import shape
 from tastemill.operators.metrics import rmse
 from tastemill.operators.ratings import RATING_VALUES, is_rating
 from tastemill.operators.skew import lookup
-from tastemill.operators.tfidf import count_terms, without_stop_words
+from tastemill.operators.tfidf import count_terms, everywhere, without_stop_words
+from tastemill.settings import AlertSettings
 
 
 def rating_shift(interactions: DataFrame) -> DataFrame:
     """Each month's ratings against all earlier ones, by the population stability index (psi)."""
-    bins = {f"n_{value}": F.col("rating") == value for value in RATING_VALUES}
+    bins = {f"n_{value}": value for value in RATING_VALUES}
     first_month = F.min("month_start").over(Window.partitionBy("user_id"))
     months = (
-        interactions.where(is_rating() & F.col("ts").isNotNull())
+        interactions.where(is_rating() & F.isnotnull("ts"))
         .distinct()
         .groupBy("user_id", utc_month("ts").alias("month_start"))
-        .agg(*(F.count_if(in_bin).alias(name) for name, in_bin in bins.items()))
+        .agg(*(F.expr(f"count_if(rating = {value}) AS {name}") for name, value in bins.items()))
         .withColumn("is_new", F.col("month_start") == first_month)
         .groupBy("month_start")
         .agg(*(F.sum(name).alias(name) for name in bins), F.count_if("is_new").alias("n_new_users"))
         .withColumn("n_ratings", F.expr(" + ".join(bins)))
     )
-
-    # By now there is one row per month, so this window over the whole table is tiny.
-    earlier = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
     psi = F.lit(0.0)
     for name in bins:
-        now = (F.col(name) + 1) / (F.col("n_ratings") + len(bins))
-        before = (F.sum(name).over(earlier) + 1) / (F.sum("n_ratings").over(earlier) + len(bins))
+        now = F.expr(f"({name} + 1) / (n_ratings + {len(bins)})")
+        before = (_earlier_sum(name) + 1) / (_earlier_sum("n_ratings") + len(bins))
         psi += (now - before) * F.log(now / before)
-    mean = sum(value * F.col(f"n_{value}") for value in RATING_VALUES) / F.col("n_ratings")
-    return months.select(
-        "month_start", "n_ratings", mean.alias("mean_rating"), psi.alias("psi"), "n_new_users"
-    )
+    total = " + ".join(f"{value} * {name}" for name, value in bins.items())
+    mean = F.expr(f"({total}) / n_ratings AS mean_rating")
+    return months.select("month_start", "n_ratings", mean, psi.alias("psi"), "n_new_users")
 
 
-def error_by_month(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """How many of each month's ratings every stage can score, and how far off it is."""
-    dated = materialize(
-        ratings.where("ts IS NOT NULL").withColumn("month_start", utc_month("ts")).drop("ts")
+def error_by_month(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """How many of each month's ratings every ``stage`` of factors can score, and how well."""
+    dated = ratings.where("ts IS NOT NULL").withColumn("month_start", utc_month("ts")).drop("ts")
+    dated, n_users, (n_items, rank) = concurrently(
+        ratings.sparkSession, lambda: materialize(dated), users.count, lambda: shape(items)
     )
-    paired = lookup(dated, user_factors.withColumnRenamed("features", "taste"), "user_id")
+    tastes = users.withColumnRenamed("features", "taste")
+    paired = lookup(dated, tastes, "user_id", size=n_users)
     errors = (
-        lookup(paired, item_factors, ["item_id", "stage"])
-        .withColumn("prediction", dot("taste", "features", vector_length(item_factors)))
+        lookup(paired, items, ["item_id", "stage"], size=n_items)
+        .withColumn("prediction", dot("taste", "features", rank))
         .groupBy("stage", "month_start")
         .agg(
-            F.count("*").alias("n_scored"),
+            F.expr("count(*) AS n_scored"),
             rmse(F.col("prediction")).alias("rmse"),
-            F.avg(F.col("prediction") - F.col("rating")).alias("mean_error"),
+            F.expr("avg(prediction - rating) AS mean_error"),
         )
     )
-    months = dated.groupBy("month_start").agg(F.count("*").alias("n_ratings"))
+    months = dated.groupBy("month_start").agg(F.expr("count(*) AS n_ratings"))
     calendar = months.agg(F.collect_list(F.struct("*"))).scalar()
     return (
-        user_factors.select("stage")
+        users.select("stage")
         .distinct()
         .withColumn("calendar", calendar)
         .select("stage", F.inline("calendar"))
@@ -69,27 +68,68 @@ def error_by_month(ratings: DataFrame, user_factors: DataFrame, item_factors: Da
     )
 
 
-def vocabulary_coverage(updates: DataFrame, vocabulary: DataFrame, stop_words: DataFrame) -> DataFrame:
+def vocabulary_coverage(
+    updates: DataFrame, vocabulary: DataFrame, stop_words: DataFrame
+) -> DataFrame:
     """How much of each month's incoming item text lies outside the vocabulary."""
     dated = updates.dropDuplicates(["update_id"]).withColumn("month_start", utc_month("updated_at"))
-    terms = count_terms(dated, ["update_id", "month_start"], "description").where("term IS NOT NULL")
+    terms = count_terms(dated, ["update_id", "month_start"], "description")
     usage = (
         without_stop_words(terms, stop_words)
-        .join(F.broadcast(vocabulary.select("term", "idf")), "term", "left")
+        .join(everywhere(vocabulary), "term", "left")
         .groupBy("month_start")
         .agg(
-            F.sum("n_occurrences").alias("n_tokens"),
+            F.expr("sum(n_occurrences) AS n_tokens"),
             F.expr("sum(if(idf IS NULL, n_occurrences, 0)) AS n_unknown"),
-            F.expr("count(DISTINCT term) FILTER (WHERE idf IS NULL) AS n_unknown_terms"),
-            F.expr("count(DISTINCT update_id) FILTER (WHERE idf IS NOT NULL) AS n_covered"),
+            F.expr("count(DISTINCT if(idf IS NULL, term, NULL)) AS n_unknown_terms"),
+            F.expr("count(DISTINCT if(idf IS NULL, NULL, update_id)) AS n_covered"),
         )
     )
     return (
         dated.groupBy("month_start")
-        .agg(F.count("*").alias("n_updates"))
+        .agg(F.expr("count(*) AS n_updates"))
         .join(usage, "month_start", "left")
         .fillna(0)
         .withColumn("unknown_share", F.try_divide("n_unknown", "n_tokens"))
-        .withColumn("n_zero_vectors", F.col("n_updates") - F.col("n_covered"))
+        .withColumn("n_zero_vectors", F.expr("n_updates - n_covered"))
         .drop("n_covered")
     )
+
+
+def retraining_reasons(
+    shifts: DataFrame, errors: DataFrame, words: DataFrame, limits: AlertSettings
+) -> DataFrame:
+    """Per month, which of the three reports above crosses a limit. ``errors`` holds one stage."""
+    earlier_rmse = F.sqrt(_earlier_ratio("rmse * rmse * n_scored", "n_scored"))
+    coverage = F.try_divide("n_scored", "n_ratings")
+    months = (
+        shifts.select("month_start", "psi")
+        .join(errors, "month_start", "full")
+        .join(words, "month_start", "full")
+        .withColumn("rmse_ratio", F.try_divide("rmse", earlier_rmse))
+        .withColumn("coverage_drop", _earlier_ratio("n_scored", "n_ratings") - coverage)
+        .withColumn(
+            "unknown_words_rise", F.col("unknown_share") - _earlier_ratio("n_unknown", "n_tokens")
+        )
+    )
+    maxima = {
+        "psi": limits.max_psi,
+        "rmse_ratio": limits.max_rmse_ratio,
+        "coverage_drop": limits.max_coverage_drop,
+        "unknown_words_rise": limits.max_unknown_words_rise,
+    }
+    crossed = (F.when(F.col(measure) > limit, measure) for measure, limit in maxima.items())
+    reasons = F.array_compact(F.array(*crossed))
+    return months.select(
+        "month_start", *maxima, reasons.alias("reasons"), (F.size(reasons) > 0).alias("retrain")
+    )
+
+
+def _earlier_sum(expression: str) -> Column:
+    """A sum over all earlier months. It is used on one row per month, so its window is tiny."""
+    earlier = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    return F.expr(f"sum({expression})").over(earlier)
+
+
+def _earlier_ratio(numerator: str, denominator: str) -> Column:
+    return F.try_divide(_earlier_sum(numerator), _earlier_sum(denominator))

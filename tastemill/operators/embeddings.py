@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import SparseRows, from_matrix
 from tastemill.operators.matrix_sums import sum_over_batches
-from tastemill.operators.tfidf import TextModel
+from tastemill.operators.text_model import TextModel
 
 _OVERSAMPLING = 3
 _MAX_PASSES = 30
@@ -58,11 +58,9 @@ def embedding(directions: np.ndarray) -> Column:
 
 def directions_table(model: TextModel, directions: np.ndarray) -> DataFrame:
     """Each term with its ``loadings``, one per direction, for embedding further text."""
-    loadings = pa.table({"term_index": np.arange(len(directions)), "loadings": from_matrix(directions)})
-    spark = model.vocabulary.sparkSession
-    return model.vocabulary.select("term_index", "term", "idf").join(
-        spark.createDataFrame(loadings), "term_index"
-    )
+    columns = {"term_index": np.arange(len(directions)), "loadings": from_matrix(directions)}
+    loadings = model.vocabulary.sparkSession.createDataFrame(pa.table(columns))
+    return model.vocabulary.select("term_index", "term", "idf").join(loadings, "term_index")
 
 
 def _gram_times(batch: pa.RecordBatch, basis: np.ndarray) -> np.ndarray:

@@ -5,18 +5,15 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize
+from tastemill.cluster import concurrently, materialize
 from tastemill.functions.vectors import dot
-from tastemill.operators.id_maps import stack_sides
 from tastemill.operators.lists import once_per_user
 from tastemill.operators.search.dense import CosineIndex, DotProductIndex
+from tastemill.operators.search.neighbours import nearest_others
 from tastemill.operators.skew import lookup
 from tastemill.sources.datasets import Version
 
-INT8_MAX = 127
-
 
 @dataclass
 class FactorModel:
@@ -25,10 +22,6 @@ class FactorModel:
     users: DataFrame
     items: DataFrame
 
-    @classmethod
-    def of_stage(cls, user_factors: DataFrame, item_factors: DataFrame, stage: str) -> Self:
-        return cls(stage_rows(user_factors, stage), stage_rows(item_factors, stage))
-
     @classmethod
     def load(cls, version: Version) -> Self:
         return cls(
@@ -36,36 +29,37 @@ class FactorModel:
             version.read("item_factors").select("item_id", "features"),
         )
 
-    def save(self, version: Version) -> Self:
-        """Write both tables and return the model as read back."""
+    def save(self, version: Version) -> None:
         version.write_all(user_factors=self.users, item_factors=self.items)
-        return self.load(version)
 
-    def materialized(self) -> Self:
-        """The same model with its vectors computed once, for jobs that read them repeatedly."""
-        return type(self)(materialize(self.users), materialize(self.items))
-
-    @cached_property
-    def rank(self) -> int:
-        return vector_length(self.items)
+    def materialized(self) -> "FactorModel":
+        """The same vectors computed once, for jobs that read them repeatedly."""
+        steps = (lambda: materialize(self.users), lambda: materialize(self.items))
+        return FactorModel(*concurrently(self.users.sparkSession, *steps))
 
     @cached_property
     def index(self) -> DotProductIndex:
-        return DotProductIndex(self.items.withColumn("precedence", F.col("item_id")))
-
-    def vectors(self) -> DataFrame:
-        return stack_sides(self.users, self.items)
-
-    def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add a ``prediction``. Pairs with an unknown id are dropped, or null if ``how='left'``."""
-        scored = lookup(pairs, self.users.selectExpr("user_id", "features taste"), "user_id", how)
-        scored = lookup(scored, self.items.selectExpr("item_id", "features traits"), "item_id", how)
-        prediction = F.when(F.col("traits").isNotNull(), dot("taste", "traits", self.rank))
-        return scored.select(*pairs.columns, prediction.alias("prediction"))
+        return DotProductIndex(self.items.selectExpr("*", "item_id AS tie_rank"))
+
+    def predict(
+        self, pairs: DataFrame, how: str = "inner", origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Add a ``prediction``. Pairs with an unknown id are dropped, or null if ``how='left'``.
+
+        ``origin`` is a cheaper table in which to look for hot ids, as in ``salted_join``.
+        """
+        origin = pairs if origin is None else origin
+        (n_users, _), (n_items, rank) = self._shapes
+        users = self.users.selectExpr("user_id", "features AS user_vector")
+        items = self.items.selectExpr("item_id", "features AS item_vector")
+        joined = lookup(pairs, users, "user_id", how, n_users, origin)
+        joined = lookup(joined, items, "item_id", how, n_items, origin)
+        prediction = dot("user_vector", "item_vector", rank).alias("prediction")
+        return joined.select(*pairs.columns, prediction)
 
     def queries(self, k: int) -> DataFrame:
         """Every user, asking for ``k`` items."""
-        return self.users.select("user_id", "features", F.lit(k).alias("k"))
+        return self.users.selectExpr("user_id", "features", f"{k} AS k")
 
     def recommend_all(self, k: int, seen: DataFrame | None = None) -> DataFrame:
         """Ranked lists for all users, leaving out the distinct pairs in ``seen``."""
@@ -80,32 +74,22 @@ class FactorModel:
         """Ranked lists for the requests of known users."""
         return once_per_user(requests, self.recommend)
 
-
-def similar_items(item_factors: DataFrame, k: int) -> DataFrame:
-    """Ranked lists of each item's nearest other items by cosine. Zero vectors take no part."""
-    items = item_factors.where("exists(features, x -> x != 0)")
-    queries = items.withColumns({"k": F.lit(k), "seen": F.array("item_id")})
-    return CosineIndex(items.withColumn("precedence", F.col("item_id"))).search(queries, "item_id")
+    @cached_property
+    def _shapes(self) -> list[tuple[int, int]]:
+        steps = (lambda: shape(self.users), lambda: shape(self.items))
+        return concurrently(self.users.sparkSession, *steps)
 
 
-def stage_rows(factors: DataFrame, stage: str) -> DataFrame:
-    return factors.where(F.col("stage") == stage).drop("stage")
+def shape(factors: DataFrame) -> tuple[int, int]:
+    """The number of vectors in a table, and the length that they share."""
+    return tuple(factors.selectExpr("count(*)", "coalesce(max(size(features)), 0)").first())
 
 
-def vector_length(factors: DataFrame) -> int:
-    """The length that all vectors of a table share; 0 if it has none."""
-    first = factors.select(F.size("features")).first()
-    return first[0] if first else 0
+def similar_items(item_factors: DataFrame, k: int) -> DataFrame:
+    """Ranked lists of each item's nearest other items by cosine. Zero vectors take no part."""
 
+    def search(items: DataFrame, queries: DataFrame) -> DataFrame:
+        return CosineIndex(items).search(queries, "item_id")
 
-def quantize(factors: DataFrame) -> DataFrame:
-    """Replace ``features`` by 8-bit ``codes`` times a ``step_size``, and state the worst error."""
-    code = f"tinyint(if(peak = 0, 0, round(double(x) * {INT8_MAX} / peak)))"
-    errors = "zip_with(features, codes, (x, code) -> abs(double(x) - code * step_size))"
-    return (
-        factors.withColumn("peak", F.expr("double(array_max(transform(features, x -> abs(x))))"))
-        .withColumn("step_size", F.col("peak") / INT8_MAX)
-        .withColumn("codes", F.expr(f"transform(features, x -> {code})"))
-        .withColumn("max_error", F.expr(f"round(array_max({errors}), 9)"))
-        .drop("features", "peak")
-    )
+    directed = item_factors.where("exists(features, x -> x != 0)")
+    return nearest_others(directed.selectExpr("*", "item_id AS tie_rank"), ["features"], k, search)

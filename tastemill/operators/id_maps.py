@@ -1,85 +1,81 @@
-"""Dense 32-bit indices for 64-bit user and item ids.
+"""Dense 32-bit indices for 64-bit user and item ids."""
 
-The maps of both sides share one table: ``side``, ``source_id``, ``dense_index``, ``n_ratings``.
-"""
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.cluster import concurrently
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.skew import lookup
 
 SIDES = ("user", "item")
+MAX_IDS = 2**31
 
 
-def count_partners(pairs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
-    """How many of the distinct user-item ``pairs`` each id takes part in."""
-    entries = ", ".join(f"'{side}', {side}_id" for side in sides)
-    return (
-        pairs.selectExpr(f"stack({len(sides)}, {entries}) AS (side, source_id)")
-        .groupBy("side", "source_id")
-        .agg(F.count("*").alias("n_ratings"))
-    )
-
+@dataclass(frozen=True)
+class IdMap:
+    """For the user side, ``table`` holds ``user_id``, ``user_index`` and ``n_ratings``."""
 
-def number_ids(counts: DataFrame) -> DataFrame:
-    """Index each side from 0: most ratings first, then by the id's text, so 10 precedes 9."""
-    order = [F.desc("n_ratings"), F.col("source_id").cast("string")]
-    numbered = number_rows(counts, "side", order, "position")
-    return numbered.select("side", "source_id", _as_index(F.col("position")), "n_ratings")
+    side: str
+    table: DataFrame
+    size: int
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, side: str, first_index: int = 0) -> Self:
+        """Most ratings first, then by the id's text, so that 10 precedes 9."""
+        order = [F.desc("n_ratings"), F.expr(f"string({side}_id)")]
+        numbered, size = number_rows(counts, order, "position")
+        if first_index + size > MAX_IDS:
+            raise OverflowError(f"there are more {side}s than a 32-bit index can number")
+        index = f"int(position + {first_index}) AS {side}_index"
+        return cls(side, numbered.selectExpr(f"{side}_id", index, "n_ratings"), size)
 
-def build_id_maps(pairs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
-    return number_ids(count_partners(pairs, sides))
+    @classmethod
+    def from_pairs(cls, pairs: DataFrame, side: str) -> Self:
+        return cls.from_counts(count_partners(pairs, side), side)
 
 
-def new_id_entries(stored: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Entries for the ids in ``pairs`` that ``stored`` lacks, numbered after its last index."""
-    unmapped = count_partners(pairs).join(stored, ["side", "source_id"], "left_anti")
-    one_row_per_side = stored.groupBy("side").agg(F.count("*").alias("n_stored"))
-    index = F.col("dense_index") + F.coalesce("n_stored", F.lit(0))
-    return (
-        number_ids(unmapped)
-        .join(F.broadcast(one_row_per_side), "side", "left")
-        .select("side", "source_id", _as_index(index), "n_ratings")
-    )
+def count_partners(pairs: DataFrame, side: str) -> DataFrame:
+    """How many of the distinct user-item ``pairs`` each id of one side takes part in."""
+    return pairs.groupBy(f"{side}_id").agg(F.expr("count(*) AS n_ratings"))
 
 
-def side_map(id_maps: DataFrame, side: str) -> DataFrame:
-    """One side's map under its own column names, such as ``user_id`` and ``user_index``."""
-    return id_maps.where(F.col("side") == side).selectExpr(
-        f"source_id AS {side}_id", f"dense_index AS {side}_index", "n_ratings"
-    )
+def build_id_maps(pairs: DataFrame) -> list[IdMap]:
+    """The user map and the item map."""
+    steps = (partial(IdMap.from_pairs, pairs, side) for side in SIDES)
+    return concurrently(pairs.sparkSession, *steps)
 
 
-def map_sizes(id_maps: DataFrame) -> DataFrame:
-    """One row with the dimensions of the rating matrix that both maps were built from."""
-    return id_maps.selectExpr(
-        "count_if(side = 'user') AS n_users",
-        "count_if(side = 'item') AS n_items",
-        "coalesce(sum(n_ratings) FILTER (WHERE side = 'user'), 0) AS n_ratings",
-        "coalesce(max(n_ratings), 0) AS most_ratings_of_an_id",
-    )
+def map_new_ids(stored: DataFrame, pairs: DataFrame, side: str) -> IdMap:
+    """A map of the ids in ``pairs`` that the ``stored`` one lacks, going on from its last index."""
+    unmapped = count_partners(pairs, side).join(stored, f"{side}_id", "left_anti")
+    return IdMap.from_counts(unmapped, side, first_index=stored.count())
 
 
-def index_ratings(ratings: DataFrame, id_maps: DataFrame) -> DataFrame:
+def index_ratings(ratings: DataFrame, *id_maps: IdMap) -> DataFrame:
     """The training matrix. Ratings with an unmapped id are left out."""
-    for side in SIDES:
-        ratings = lookup(ratings, side_map(id_maps, side).drop("n_ratings"), f"{side}_id")
-    return ratings.selectExpr("user_index", "item_index", "float(rating) AS rating")
+    indexed = ratings
+    for id_map in id_maps:
+        indices = id_map.table.drop("n_ratings")
+        indexed = lookup(indexed, indices, f"{id_map.side}_id", size=id_map.size, origin=ratings)
+    return indexed.selectExpr("user_index", "item_index", "float(rating) AS rating")
 
 
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
-    """A table per side as one table keyed by ``side`` and ``source_id``."""
+    """A table per side as one, with ``side``, ``source_id`` and, if indexed, ``dense_index``."""
     users, items = (
-        rows.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "source_id")
+        rows.selectExpr(f"'{side}' AS side", "*").withColumnsRenamed(
+            {f"{side}_id": "source_id", f"{side}_index": "dense_index"}
+        )
         for side, rows in zip(SIDES, (users, items))
     )
     return users.unionByName(items, allowMissingColumns=True)
 
 
-def _as_index(position: Column) -> Column:
-    overflow = F.raise_error(F.lit("a side has more ids than a 32-bit index can number"))
-    return F.coalesce(position.try_cast("int"), overflow).alias("dense_index")
+def one_side(stacked: DataFrame, side: str) -> DataFrame:
+    """The inverse of ``stack_sides``."""
+    names = {"source_id": f"{side}_id", "dense_index": f"{side}_index"}
+    return stacked.where(f"side = '{side}'").drop("side").withColumnsRenamed(names)

@@ -4,53 +4,45 @@ This is one half-step of alternating least squares, in double precision. Each ra
 a few sums, so the ratings of a hot id are added up in many tasks and only the sums meet.
 """
 
-import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize
-from tastemill.functions.arrays import from_matrix, to_matrix
+from tastemill.cluster import Limit, materialize, spread
+from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, to_matrix
 from tastemill.functions.vectors import sum_arrays
-from tastemill.operators.factor_model import FactorModel, vector_length
+from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
-from tastemill.operators.skew import Lanes, lookup
+from tastemill.operators.skew import HotKeys, lookup, salted_join
 
 _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
-_BLOCKS_PER_TASK = 4
+
+# For a batch of groups: their ratings, whose columns are rows of the matrix of partner vectors.
+Unpack = Callable[[pa.RecordBatch], tuple[SparseRows, np.ndarray]]
 
 
 class SideSolver:
     """Solves for the vectors of one side, ``owner`` being ``user_id`` or ``item_id``.
 
-    ``blocks`` holds the ratings grouped for this side. A loop caches it, and then solving against
-    a partner table that is small enough to broadcast shuffles no rating again.
+    ``groups`` holds each owner's ratings as lists, those of a hot owner in many rows. A loop caches
+    it, and then no rating is shuffled again while the partners are few enough to broadcast.
     """
 
     def __init__(self, ratings: DataFrame, owner: str, rank: int, reg_param: float) -> None:
-        spark = ratings.sparkSession
         self.owner, self.partner = owner, _PARTNER[owner]
         self.rank, self.reg_param = rank, reg_param
-        ratings = ratings.selectExpr("user_id", "item_id", "double(rating) AS rating")
-        self._lanes = Lanes(ratings, [owner])
-        n_tasks = max(
-            spark.sparkContext.defaultParallelism,
-            math.ceil(ratings.count() / Limit.TASK_ROWS.of(spark) / _BLOCKS_PER_TASK),
-        )
-        block = F.pmod(F.xxhash64(owner, "lane"), F.lit(n_tasks * _BLOCKS_PER_TASK))
-        self.blocks = (
-            self._lanes.spread(ratings)
-            .select(*ratings.columns, block.alias("block"))
-            .repartition(n_tasks, "block")
-            .sortWithinPartitions("block")
-        )
+        self._hot = HotKeys(ratings, [owner])
+        self._ratings = self._hot.salted(
+            ratings.selectExpr("user_id", "item_id", "double(rating) AS rating")
+        ).withColumnRenamed("salt", "owner_salt")
+        self.groups = self._grouped(self._ratings, self.partner)
 
-    def solve(
-        self, partners: DataFrame, n_partners: int | None = None, implicit: bool = False
-    ) -> DataFrame:
+    def solve(self, partners: DataFrame, n_partners: int, implicit: bool = False) -> DataFrame:
         """``n_ratings``, ``features`` and ``squared_error`` of each owner with a known partner.
 
         With ``implicit``, ratings are counts that raise the confidence in a preference of 1, all
@@ -58,33 +50,40 @@ class SideSolver:
         """
         owner, rank = self.owner, self.rank
         partners = partners.select(self.partner, "features")
-        rated = lookup(self.blocks, partners, self.partner, size=n_partners)
-        blocks = rated.drop(self.partner).groupBy("block")
+        if 0 < n_partners <= Limit.BROADCAST_ROWS.of(partners.sparkSession):
+            groups, unpack = self.groups, _from_broadcast(partners, self.partner)
+        else:
+            joined = salted_join(self._ratings, partners, [self.partner])
+            groups, unpack = self._grouped(joined, "features"), _from_lists
         background = _gram_matrix(partners, rank) if implicit else np.zeros((rank, rank))
-        add_up = partial(_add_up, owner=owner, implicit=implicit)
+        add_up = partial(_add_up, owner=owner, unpack=unpack, implicit=implicit)
         solve = partial(_solve, owner=owner, reg_param=self.reg_param, background=background)
         solved = f"{owner} long, n_ratings long, features array<double>, squared_error double"
 
-        if not self._lanes.any_split:
-            return blocks.applyInArrow(lambda block: pa.table(solve(add_up(block))), solved)
+        if not self._hot.found:
+            return groups.mapInArrow(lambda batches: map(solve, add_up(batches)), solved)
         n_sums = (rank + 1) * (rank + 2) // 2
         return (
-            blocks.applyInArrow(
-                lambda block: pa.table(add_up(block)),
-                f"{owner} long, n_ratings long, sums array<double>",
-            )
+            groups.mapInArrow(add_up, f"{owner} long, n_ratings long, sums array<double>")
             .groupBy(owner)
             .agg(F.sum("n_ratings").alias("n_ratings"), sum_arrays("sums", n_sums).alias("sums"))
             .mapInArrow(lambda batches: map(solve, batches), solved)
         )
 
+    def _grouped(self, ratings: DataFrame, detail: str) -> DataFrame:
+        return (
+            spread(ratings, self.owner, "owner_salt")
+            .groupBy(self.owner, "owner_salt")
+            .agg(F.expr(f"collect_list(struct({detail}, rating)) AS entries"))
+            .select(self.owner, f"entries.{detail}", "entries.rating")
+        )
+
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float, owner: str) -> DataFrame:
     """Vectors for the owners that ``model`` lacks, from their ratings of partners that it has."""
     vectors = {"user_id": model.users, "item_id": model.items}
     known, partners = vectors[owner], vectors[_PARTNER[owner]]
-    flagged = lookup(ratings, known.select(owner, F.lit(True).alias("is_known")), owner, "left")
-    of_newcomers = materialize(flagged.where("is_known IS NULL"))
+    of_newcomers = materialize(lookup(ratings, known.select(owner), owner, "left_anti"))
     return solve_against(of_newcomers, partners, owner, reg_param)
 
 
@@ -92,21 +91,48 @@ def solve_against(
     ratings: DataFrame, partners: DataFrame, owner: str, reg_param: float
 ) -> DataFrame:
     """One half-step: each owner's ``n_ratings`` and ``features`` for fixed partner vectors."""
-    solver = SideSolver(ratings, owner, vector_length(partners), reg_param)
-    return solver.solve(partners).drop("squared_error")
-
-
-def _add_up(block: pa.Table, owner: str, implicit: bool) -> pa.RecordBatch:
-    """Per owner, the upper triangle of Z'Z, where a row of Z is a partner's vector and the target."""
-    block = block.sort_by(owner)
-    owners, starts, counts = np.unique(block[owner].to_numpy(), return_index=True, return_counts=True)
-    vectors, targets = to_matrix(block["features"]).T, block["rating"].to_numpy()
-    if implicit:
-        # Scaled so that Z'Z holds the sums of count * y y' and of (1 + count) * y.
-        vectors, targets = vectors * np.sqrt(targets), (1 + targets) / np.sqrt(targets)
-    columns = np.ascontiguousarray(np.vstack([vectors, targets]))
-    sums = [np.add.reduceat(columns[i] * columns[i:], starts, axis=1) for i in range(len(columns))]
-    return pa.record_batch({owner: owners, "n_ratings": counts, "sums": from_matrix(np.vstack(sums).T)})
+    n_partners, rank = shape(partners)
+    solved = SideSolver(ratings, owner, rank, reg_param).solve(partners, n_partners)
+    return solved.drop("squared_error")
+
+
+def _from_broadcast(partners: DataFrame, partner: str) -> Unpack:
+    table = partners.toArrow()
+    context = partners.sparkSession.sparkContext
+    shared = context.broadcast((table[partner].combine_chunks(), to_matrix(table["features"])))
+
+    def unpack(groups: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
+        ids, vectors = shared.value
+        ratings = SparseRows.from_lists(groups[partner], groups["rating"])
+        rows = pc.index_in(ratings.columns, ids).fill_null(-1).to_numpy()
+        return SparseRows(ratings.lengths, rows, ratings.values).where(rows >= 0), vectors
+
+    return unpack
+
+
+def _from_lists(groups: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
+    lengths, values = groups["rating"].value_lengths().to_numpy(), flat_values(groups["rating"])
+    vectors = to_matrix(groups["features"].flatten())
+    return SparseRows(lengths, np.arange(len(values)), values), vectors
+
+
+def _add_up(
+    batches: Iterator[pa.RecordBatch], owner: str, unpack: Unpack, implicit: bool
+) -> Iterator[pa.RecordBatch]:
+    """Per group, the upper triangle of Z'Z, where a row of Z is a partner's vector and a target."""
+    for groups in filter(len, batches):
+        ratings, vectors = unpack(groups)
+        upper = np.triu_indices(vectors.shape[1] + 1)
+        sums = np.zeros((len(ratings), len(upper[0])))
+        for rows, partners, values in ratings.stacks:
+            inputs, targets = vectors.take(partners, axis=0), values[:, :, None]
+            if implicit:
+                # Scaled so that Z'Z holds the sums of count * y y' and of (1 + count) * y.
+                inputs, targets = inputs * np.sqrt(targets), (1 + targets) / np.sqrt(targets)
+            z = np.concatenate([inputs, targets], axis=2)
+            sums[rows] = (z.swapaxes(1, 2) @ z)[:, *upper]
+        totals = {owner: groups[owner], "n_ratings": ratings.lengths.astype(np.int64)}
+        yield pa.record_batch(totals | {"sums": from_matrix(sums)}).filter(ratings.lengths > 0)
 
 
 def _solve(
@@ -115,7 +141,8 @@ def _solve(
     rank = len(background)
     upper, lower = np.triu_indices(rank + 1)
     moments = np.empty((len(totals), rank + 1, rank + 1))
-    moments[:, upper, lower] = moments[:, lower, upper] = to_matrix(totals["sums"])
+    sums = flat_values(totals["sums"]).reshape(-1, len(upper))
+    moments[:, upper, lower] = moments[:, lower, upper] = sums
     penalties = reg_param * totals["n_ratings"].to_numpy()[:, None, None] * np.eye(rank)
     systems = moments[:, :rank, :rank] + background + penalties
     vectors = np.linalg.solve(systems, moments[:, :rank, rank:])[:, :, 0]

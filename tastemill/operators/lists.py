@@ -19,6 +19,12 @@ def or_empty(items: str) -> Column:
     return F.coalesce(items, F.array())
 
 
+def scored_items() -> Column:
+    """The list as structs of ``item_id`` and ``score``; empty where an outer join found none."""
+    zipped = F.arrays_zip(or_empty("item_ids"), or_empty("scores"))
+    return zipped.cast("array<struct<item_id: bigint, score: double>>")
+
+
 def as_rows(lists: DataFrame, *keys: str) -> DataFrame:
     """One row per listed item: the ``keys``, ``item_rank`` from 1, ``item_id`` and ``score``."""
     entries = lists.select(*keys, F.posexplode(F.arrays_zip("item_ids", "scores")))
@@ -52,6 +58,12 @@ def once_per_user(requests: DataFrame, search: Callable[[DataFrame], DataFrame])
     return lookup(asked, lists, "user_id", size=n_entries).select("request_id", "user_id", *first_k)
 
 
+def unfilled(queries: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """The queries whose list is missing or shorter than their ``k``."""
+    lengths = lists.selectExpr(key, "size(item_ids) AS n_listed")
+    return queries.join(lengths, key, "left").where("coalesce(n_listed, 0) < k").drop("n_listed")
+
+
 def blend(queries: DataFrame, first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     """Each query's first list, then the second's other items, cut to the query's ``k``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
 from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.id_maps import IdMap, count_partners
 from tastemill.operators.lists import as_rows, or_empty
 from tastemill.operators.ratings import PAIR
 
@@ -35,14 +36,22 @@ def rating_errors(model: FactorModel, ratings: DataFrame, guess: float | None) -
 
 
 def compare_errors(incumbent: FactorModel, candidate: FactorModel, ratings: DataFrame) -> dict:
-    """Both models' errors on the ratings that both can score."""
+    """Both models' errors on the ratings that both can score, and whether the candidate wins."""
     scored = incumbent.predict(ratings).withColumnRenamed("prediction", "incumbent")
-    errors = candidate.predict(scored).agg(
+    errors = candidate.predict(scored, origin=ratings).agg(
         F.count("*").alias("n_compared"),
         rmse(F.col("incumbent")).alias("production_rmse"),
         rmse(F.col("prediction")).alias("candidate_rmse"),
     )
-    return errors.first().asDict()
+    verdict = errors.selectExpr("*", "(candidate_rmse < production_rmse) IS TRUE AS promoted")
+    return verdict.first().asDict()
+
+
+def popularity(items: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The baseline to beat: ``items`` with a ``score`` that orders them by their ratings' count."""
+    counts = items.join(count_partners(ratings, "item"), "item_id", "left").fillna({"n_ratings": 0})
+    ranked = IdMap.from_counts(counts, "item").table
+    return ranked.selectExpr("item_id", "item_index AS tie_rank", "-item_index AS score")
 
 
 def liked_pairs(ratings: DataFrame) -> DataFrame:

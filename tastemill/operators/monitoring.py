@@ -34,7 +34,8 @@ def exact_percentiles(
     """
     rows = rows.where(F.col(value).isNotNull()).select(*keys, value)
     margin = 3 / _QUANTILE_ACCURACY
-    edges = [min(1.0, max(0.0, p / 100 + side)) for p in percents.values() for side in (-margin, margin)]
+    shares = (percent / 100 + side for percent in percents.values() for side in (-margin, margin))
+    edges = [min(1.0, max(0.0, share)) for share in shares]
     sketch = F.percentile_approx(value, edges, _QUANTILE_ACCURACY)
     brackets = materialize(rows.groupBy(*keys).agg(sketch.alias("edges")))
     clamped = ", ".join(
@@ -112,7 +113,7 @@ def monthly_latency(responses: DataFrame) -> DataFrame:
 
 
 def active_counts(interactions: DataFrame) -> DataFrame:
-    """Sketched numbers of distinct users, items and pairs per UTC month and overall, in one scan."""
+    """Sketched counts of distinct users, items and pairs per UTC month and overall, in one scan."""
     counted = {"n_users": "user_id", "n_items": "item_id", "n_pairs": "xxhash64(user_id, item_id)"}
     months = materialize(
         interactions.where(has_ids())

@@ -1,6 +1,7 @@
 """Ranks and row numbers that never sort a whole table in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,27 +10,25 @@ from tastemill.cluster import materialize
 
 Order = Sequence[Column | str]
 
+# monotonically_increasing_id() counts each partition's rows from 0 in its lowest 33 bits.
+_ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
-def number_rows(rows: DataFrame, within: str, order: Order, name: str) -> DataFrame:
-    """Number the rows of each ``within`` value from 0 by ``order``, which must leave no ties.
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """The rows numbered from 0 by ``order``, which must leave no ties, and their count.
 
     The rows are sorted in ranges, and each range learns only how many rows lie before it.
     """
     ranges = materialize(
-        rows.repartitionByRange(within, *order)
-        .sortWithinPartitions(within, *order)
-        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    rows_before = F.sum("n_rows").over(Window.partitionBy(within).orderBy("part")) - F.col("n_rows")
-    # One row per partition and value of `within`, whatever the size of the table.
-    shifts = (
-        ranges.groupBy(within, "part")
-        .agg(F.count("*").alias("n_rows"), F.min("serial").alias("first_serial"))
-        .select(within, "part", (rows_before - F.col("first_serial")).alias("shift"))
-        .toArrow()
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS part", f"{_ROW_IN_PARTITION} AS serial")
     )
-    shifted = ranges.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), [within, "part"])
-    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+    sizes = dict(ranges.groupBy("part").count().collect())
+    n_parts = max(sizes, default=0) + 1
+    starts = list(accumulate((sizes.get(part, 0) for part in range(n_parts)), initial=0))
+    number = f"array({', '.join(f'{start}L' for start in starts)})[part] + serial AS {name}"
+    return ranges.selectExpr(*rows.columns, number), starts[-1]
 
 
 def top_per_group(rows: DataFrame, key: str, order: Order, count: int | Column) -> DataFrame:

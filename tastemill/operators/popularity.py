@@ -1,35 +1,84 @@
-"""The items with the most distinct users in each sliding week."""
+"""The items with the most distinct users in each sliding week, kept up to date by increments.
+
+A window starts at every UTC midnight, so a visit lies in seven. Rather than seven rows, the windows
+in which a user met an item are the bits of one number per ``block`` of consecutive windows, and an
+item's audiences are one list of counts per block.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.times import utc_date
+from tastemill.functions.times import DAY, period_number
 from tastemill.operators.engagement import visits
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.ratings import PAIR
 
 WINDOW_DAYS = 7
+BLOCK_WINDOWS = 32
+
+VISIT_KEY = ["block", *PAIR]
+AUDIENCE_KEY = ["block", "item_id"]
+
+
+def visited_windows(interactions: DataFrame) -> DataFrame:
+    """Per ``VISIT_KEY``, the ``windows`` that hold a visit."""
+    first_window = period_number("ts", DAY) - (WINDOW_DAYS - 1)
+    place = f"int(pmod(first_window, {BLOCK_WINDOWS}))"
+    own_part = f"block, bits & {2**BLOCK_WINDOWS - 1}"
+    overhang = f"block + 1, shiftright(bits, {BLOCK_WINDOWS})"
+    return (
+        visits(interactions)
+        .withColumn("first_window", first_window)
+        .selectExpr(
+            *PAIR,
+            f"int((first_window - {place}) div {BLOCK_WINDOWS}) AS block",
+            f"shiftleft({2**WINDOW_DAYS - 1}L, {place}) AS bits",
+        )
+        .selectExpr(*PAIR, f"stack(2, {own_part}, {overhang}) AS (block, windows)")
+        .where("windows != 0")
+        .groupBy(VISIT_KEY)
+        .agg(F.bit_or("windows").alias("windows"))
+    )
 
 
-def weekly_visits(interactions: DataFrame) -> DataFrame:
-    """Each visit once for every window that holds it. A window starts at each UTC midnight."""
-    day = utc_date("ts")
-    starts = F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day))
-    return visits(interactions).select(*PAIR, starts.alias("window_start"))
+def uncounted_windows(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """Those of the ``arrived`` windows that none of the ``counted`` rows holds yet."""
+    earlier = counted.groupBy(VISIT_KEY).agg(F.bit_or("windows").alias("earlier"))
+    return (
+        arrived.join(earlier, VISIT_KEY, "left")
+        .selectExpr(*VISIT_KEY, "windows & ~coalesce(earlier, 0) AS windows")
+        .where("windows != 0")
+    )
 
 
-def count_users(distinct_visits: DataFrame) -> DataFrame:
-    return distinct_visits.groupBy("window_start", "item_id").agg(F.count("*").alias("n_users"))
+def grow_audiences(uncounted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new ``audiences``, users per window, of each ``AUDIENCE_KEY`` that gained a user."""
+    gains = ", ".join(f"sum(getbit(windows, {place}))" for place in range(BLOCK_WINDOWS))
+    totals = "coalesce(zip_with(audiences, gains, (held, gain) -> held + gain), gains) AS audiences"
+    return (
+        uncounted.groupBy(AUDIENCE_KEY)
+        .agg(F.expr(f"array({gains}) AS gains"))
+        .join(stored, AUDIENCE_KEY, "left")
+        .selectExpr(*AUDIENCE_KEY, totals)
+    )
 
 
 def update_leaders(leaders: DataFrame, grown: DataFrame, k: int) -> DataFrame:
-    """Each window's best ``k`` items, given its earlier ``leaders`` and the counts that changed.
+    """Each window's best ``k`` items, given its earlier ``leaders`` and the audiences that grew.
 
-    Counts only grow, so an item that neither led nor changed cannot have moved up.
+    Audiences never shrink, so an item that neither led nor grew cannot have moved up.
     """
+    window_start = f"date_from_unix_date(block * {BLOCK_WINDOWS} + place) AS window_start"
     counts = (
-        grown.unionByName(leaders.drop("item_rank"))
+        grown.selectExpr(*AUDIENCE_KEY, "posexplode(audiences) AS (place, n_users)")
+        .where("n_users > 0")
+        .selectExpr(window_start, "item_id", "n_users")
+    )
+    order = [F.desc("n_users"), "item_id"]
+    contenders = (
+        top_per_group(counts, "window_start", order, k)
+        .unionByName(leaders)
         .groupBy("window_start", "item_id")
         .agg(F.max("n_users").alias("n_users"))
     )
-    return top_per_group(counts, "window_start", [F.desc("n_users"), "item_id"], k)
+    return top_per_group(contenders, "window_start", order, k)

@@ -1,14 +1,15 @@
 """From raw interaction events to current ratings, counts, histories and a held-out split."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize
+from tastemill.cluster import concurrently, materialize
 from tastemill.functions.times import HOUR, period_number, utc_date
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.skew import Lanes, lookup
+from tastemill.operators.skew import HotKeys, flag_known
 
 PAIR = ["user_id", "item_id"]
 EVENT = [*PAIR, "rating", "ts"]
@@ -71,10 +72,7 @@ def seen_pairs(interactions: DataFrame) -> DataFrame:
 
 
 def latest_ratings(interactions: DataFrame) -> DataFrame:
-    """Each pair's latest usable rating; null times are oldest and ties go to the higher rating.
-
-    Works on streams as well as on tables.
-    """
+    """Each pair's latest usable rating; null times are oldest and ties go to the higher rating."""
     return _latest_recency(interactions, "recency").selectExpr(*PAIR, *_UNPACKED)
 
 
@@ -156,11 +154,11 @@ def hold_out(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def mark_cold(test: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``is_cold``: the test rating's user or item has no training rating."""
-    marked = test
-    for key in PAIR:
-        trained = materialize(train.select(key, F.lit(True).alias(f"has_{key}")).distinct())
-        marked = lookup(marked, trained, key, "left")
-    return marked.selectExpr(*test.columns, "has_user_id IS NULL OR has_item_id IS NULL AS is_cold")
+    steps = (partial(materialize, train.select(key).distinct()) for key in PAIR)
+    users, items = concurrently(train.sparkSession, *steps)
+    marked = flag_known(test, users, "user_id", "has_user")
+    marked = flag_known(marked, items, "item_id", "has_item")
+    return marked.selectExpr(*test.columns, "NOT (has_user AND has_item) AS is_cold")
 
 
 def full_histories(ratings: DataFrame) -> DataFrame:
@@ -171,7 +169,7 @@ def full_histories(ratings: DataFrame) -> DataFrame:
     """
     history = F.expr("sort_array(collect_list(struct(ts, item_id))).item_id AS history")
     last_ts = F.max("ts").alias("last_ts")
-    if Lanes(ratings, ["user_id"]).any_split:
+    if HotKeys(ratings, ["user_id"]).found:
         histories = (
             ratings.groupBy("user_id", period_number("ts", HOUR).alias("hour"))
             .agg(history, last_ts)

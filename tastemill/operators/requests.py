@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.request_json import decoded_request
+from tastemill.operators.skew import flag_known
 
 
 def is_ok() -> Column:
@@ -20,10 +21,20 @@ def check_requests(requests: DataFrame, default_k: int) -> DataFrame:
     )
 
 
-def check_routed_requests(requests: DataFrame, default_k: int) -> DataFrame:
-    """As ``check_requests``, for the interface whose flag picks one model per request."""
+def check_routed_requests(
+    requests: DataFrame, default_k: int, known_users: DataFrame | None = None
+) -> DataFrame:
+    """As ``check_requests``, for the interface whose flag picks one model per request.
+
+    Given the factor model's ``known_users``, a request for that model fails for any other user.
+    """
     renamed = requests.withColumnRenamed("num_recommendations", "k")
-    return check_requests(renamed.fillna({"use_content_based": False}), default_k)
+    checked = check_requests(renamed.fillna({"use_content_based": False}), default_k)
+    if known_users is None:
+        return checked
+    status = "if(status = 'ok' AND NOT (use_content_based OR is_known), 'unknown_user', status)"
+    flagged = flag_known(checked, known_users, "user_id", "is_known")
+    return flagged.withColumn("status", F.expr(status)).drop("is_known")
 
 
 def decode_bodies(bodies: DataFrame, default_k: int) -> DataFrame:

@@ -10,48 +10,30 @@ from pyspark.sql import functions as F
 from tastemill.cluster import materialize
 from tastemill.functions.arrays import to_matrix, unit_rows
 from tastemill.operators.ordering import hash_sample
-from tastemill.operators.search.index import Ceilings, ItemIndex, tie_winners_first
-from tastemill.operators.search.shards import TILE_CELLS, Shard, Shards
+from tastemill.operators.search.index import ItemIndex, UpperBounds, per_tile, tie_winners_first
+from tastemill.operators.search.scorers import CosineScorer, DotProductScorer
+from tastemill.operators.search.shards import Shards
 
-# Dense queries are cheap to copy, so small shards with tight ceilings pay off.
+# Dense queries are cheap to copy, so small shards with tight bounds pay off.
 _SHARDS_PER_LIMIT = 8
 _SHAPE_SAMPLE = 4096
 _MAX_PIVOTS = 16_384
 _SHELLS_PER_DOUBLING = 256
 
 
-class DotProductShard(Shard):
-    def __init__(self, items: pa.Table) -> None:
-        super().__init__(items)
-        self.vectors = np.ascontiguousarray(self.prepare(self.items).T)
-
-    @staticmethod
-    def prepare(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return to_matrix(rows["features"])
-
-    def scores(self, queries: pa.RecordBatch) -> np.ndarray:
-        return self.prepare(queries) @ self.vectors
-
-
-class CosineShard(DotProductShard):
-    @staticmethod
-    def prepare(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return unit_rows(to_matrix(rows["features"]))
-
-
 class DotProductIndex(ItemIndex):
     """Shards are shells around the mean item, outermost first.
 
     With mean m and covariance C of the items, an item at Mahalanobis distance r from m scores at
     most q.m + r * sqrt(q'Cq). Only outliers can lead a list, so most queries stop after the outer
-    shells however large the catalogue is.
+    shells, which are a shrinking share of a growing catalogue.
     """
 
     vector_columns = ("features",)
-    open_shard = DotProductShard
+    make_scorer = DotProductScorer
 
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, Ceilings]:
-        # The ceiling holds for any centre and shape; a sample merely makes it tight.
+    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
+        # The bound holds for any centre and shape; a sample merely makes it tight.
         sample = to_matrix(hash_sample(items, "item_id", _SHAPE_SAMPLE).toArrow()["features"])
         centre = sample.mean(axis=0)
         variances, axes = np.linalg.eigh((sample - centre).T @ (sample - centre) / len(sample))
@@ -67,12 +49,12 @@ class DotProductIndex(ItemIndex):
         shards = Shards.cut(tie_winners_first(measured, shell, capacity), capacity)
         radii = shards.summarize(F.max("radius"), 0.0)
 
-        def ceilings(queries: pa.RecordBatch) -> np.ndarray:
+        def bounds(queries: pa.RecordBatch) -> np.ndarray:
             vectors = to_matrix(queries["features"])
             reach = np.linalg.norm(vectors @ axes * spreads, axis=1)
             return (vectors @ centre)[:, None] + np.outer(reach, radii)
 
-        return shards, ceilings
+        return shards, bounds
 
 
 class CosineIndex(ItemIndex):
@@ -83,36 +65,34 @@ class CosineIndex(ItemIndex):
     """
 
     vector_columns = ("features",)
-    open_shard = CosineShard
+    make_scorer = CosineScorer
 
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, Ceilings]:
+    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
         capacity = limit // _SHARDS_PER_LIMIT
         n_pivots = min(_MAX_PIVOTS, math.ceil(items.agg(F.sum("n_bytes")).first()[0] / capacity))
-        sample = CosineShard.prepare(hash_sample(items, "item_id", n_pivots).toArrow())
+        sample = CosineScorer.vectors(hash_sample(items, "item_id", n_pivots).toArrow())
         pivots = unit_rows(np.unique(sample.round(3), axis=0))
 
-        @F.arrow_udf("long")
-        def nearest_pivot(features: pa.Array) -> pa.Array:
-            tiles = np.array_split(to_matrix(features), len(features) * len(pivots) // TILE_CELLS + 1)
-            return pa.array(np.concatenate([(tile @ pivots.T).argmax(axis=1) for tile in tiles]))
+        def nearest_pivot(tile: pa.RecordBatch) -> pa.Array:
+            return pa.array((to_matrix(tile["features"]) @ pivots.T).argmax(axis=1))
 
-        located = materialize(items.withColumn("cell", nearest_pivot("features")))
-        shards = Shards.cut(located, capacity, share_shards=False)
+        located = materialize(items.withColumn("cell", per_tile(nearest_pivot, "long", "features")))
+        shards = Shards.cut(located, capacity, mix_cells=False)
         pivot_of_shard = shards.summarize(F.min("cell"), 0)
 
-        def ceilings(queries: pa.RecordBatch) -> np.ndarray:
-            cosines = CosineShard.prepare(queries) @ pivots.T
+        def bounds(queries: pa.RecordBatch) -> np.ndarray:
+            cosines = CosineScorer.vectors(queries) @ pivots.T
             lead = cosines.max(axis=1, keepdims=True) - cosines
             squared_gaps = 2 - 2 * pivots[cosines.argmax(axis=1)] @ pivots.T
             squared_sines = lead**2 / (squared_gaps + 1e-12)
             return np.sqrt(np.maximum(1 - squared_sines, 0.0))[:, pivot_of_shard]
 
-        return shards, ceilings
+        return shards, bounds
 
 
 def best_overall(
     items: DataFrame, queries: DataFrame, key: str, seen: DataFrame | None = None
 ) -> DataFrame:
     """Ranked lists by a ``score`` of the items that is the same for every query."""
-    index = DotProductIndex(items.withColumn("features", F.array(F.col("score").cast("double"))))
-    return index.search(queries.select(key, "k", F.array(F.lit(1.0)).alias("features")), key, seen)
+    index = DotProductIndex(items.withColumn("features", F.expr("array(double(score))")))
+    return index.search(queries.selectExpr(key, "k", "array(1D) AS features"), key, seen)

@@ -10,45 +10,49 @@ from pyspark.sql import functions as F
 
 from tastemill.cluster import Limit, materialize
 from tastemill.functions.arrays import SparseRows, rounded, slices
+from tastemill.functions.top_k import ANY_SCORE
 from tastemill.functions.vectors import SCORE_DECIMALS
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.search.shards import ANY_SCORE, Shard, Shards
+from tastemill.operators.search.scorers import Scorer
+from tastemill.operators.search.shards import MakeScorer, Shards
 
 # What an item costs a task: its vector entries, and its column in a tile of scores.
 BYTES_PER_ENTRY = 12
 BYTES_PER_ITEM = 512
 
-_ROUTING_TILE_ROWS = 64
 _FLOAT_SLACK = 1e-9
+_TIE_WINNERS_CELL = -(2**31)
+_TIE_WINNERS_SHARE_OF_SHARD = 1 / 16
 
-Ceilings = Callable[[pa.RecordBatch], np.ndarray]
+# For a tile of queries, a matrix with a score for each shard that none of its items exceeds.
+UpperBounds = Callable[[pa.RecordBatch], np.ndarray]
 
 
 class ItemIndex:
-    """Items to search: ``item_id``, a unique ``precedence`` (lower wins a tie) and a vector.
+    """Items to search: ``item_id``, a unique ``tie_rank`` (the lower wins a tie) and a vector.
 
-    Items that fit the index size limit are searched as one broadcast piece. More are cut into
-    shards, for each of which a subclass can state a ceiling: a score that no item in it exceeds
-    for a given query. A query then searches its most promising shard, takes the k-th score found
-    there as a floor, and visits only the shards whose ceiling reaches that floor.
+    Items that fit the index size limit are searched as one broadcast shard. More are cut into
+    many, for each of which a subclass can bound a query's scores. A query then searches its most
+    promising shard, takes the k-th score found there as its floor, and visits only the other
+    shards whose bound reaches that floor.
     """
 
     vector_columns: tuple[str, ...]
-    open_shard: Callable[[pa.Table], Shard]
+    make_scorer: MakeScorer
 
-    def __init__(self, items: DataFrame) -> None:
-        items = items.select("item_id", F.col("precedence").cast("long"), *self.vector_columns)
-        n_bytes = F.size(self.vector_columns[0]) * BYTES_PER_ENTRY + BYTES_PER_ITEM
-        n_items, total_bytes = items.agg(F.count("*"), F.sum(n_bytes)).first()
+    def __init__(self, items: DataFrame, *further_columns: str) -> None:
+        items = items.selectExpr(
+            "item_id", "bigint(tie_rank) AS tie_rank", *self.vector_columns, *further_columns
+        )
+        length = f"size({self.vector_columns[0]})"
+        sizes = items.selectExpr("count(*)", f"coalesce(sum({length}), 0)")
+        self.n_items, self.n_entries = sizes.first()
         limit = Limit.INDEX_BYTES.of(items.sparkSession)
-        if (total_bytes or 0) <= limit:
-            self.shards = Shards(items.withColumn("shard", F.lit(0)), 1, n_items)
+        if self.n_entries * BYTES_PER_ENTRY + self.n_items * BYTES_PER_ITEM <= limit:
+            self.shards = Shards(items.withColumn("shard", F.lit(0)), 1, self.n_items)
         else:
-            self.shards, self._ceilings = self._cut(items.withColumn("n_bytes", n_bytes), limit)
-
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, Ceilings]:
-        """Shards within ``limit`` bytes, and a function giving a ceiling per query and shard."""
-        raise NotImplementedError
+            n_bytes = F.expr(f"{length} * {BYTES_PER_ENTRY} + {BYTES_PER_ITEM}")
+            self.shards, self._bounds = self._cut(items.withColumn("n_bytes", n_bytes), limit)
 
     def search(
         self, queries: DataFrame, key: str, seen: DataFrame | None = None, least: float = ANY_SCORE
@@ -59,82 +63,93 @@ class ItemIndex:
         are those a query has seen: either rows of ``key`` and ``item_id`` in ``seen``, or a short
         list in a column of the queries that is called ``seen``.
         """
-        seen_by_shard = seen and self.shards.gather(seen, key, "seen")
+        if seen is not None:
+            seen = self.shards.item_lists(seen, key, "seen")
+            seen = seen if self.shards.count == 1 else materialize(seen)
 
-        def visit(probes: DataFrame) -> DataFrame:
-            if seen_by_shard:
-                probes = probes.join(seen_by_shard, [key, "shard"], "left")
-            return self._rank(probes, key, least)
+        def visit(visits: DataFrame) -> DataFrame:
+            if seen is not None:
+                visits = visits.join(seen, [key, "shard"], "left")
+            return self._rank(visits, key, least)
 
         if self.shards.count == 1:
             return visit(queries.withColumn("shard", F.lit(0))).select(key, "item_ids", "scores")
+        return _merge_lists(self._visit_shards(queries, key, least, visit), key)
 
-        seen_by_shard = seen_by_shard and materialize(seen_by_shard)
-        queries = materialize(queries.withColumn("shard", self._home_shard()))
-        at_home = materialize(visit(queries))
-        floors = at_home.where("size(item_ids) = k").selectExpr(
-            key, "scores[k - 1] AS floor", "precedences[k - 1] AS floor_precedence"
+    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
+        """Shards within ``limit`` bytes, and the function that bounds their scores."""
+        raise NotImplementedError
+
+    def _visit_shards(
+        self, queries: DataFrame, key: str, least: float, visit: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Each query's lists from all shards that can hold one of its best items."""
+        queries = materialize(queries.withColumn("shard", self._first_shard()))
+        first_lists = materialize(visit(queries))
+        floors = first_lists.where("size(item_ids) = k").selectExpr(
+            key, "scores[k - 1] AS floor", "tie_ranks[k - 1] AS floor_tie_rank"
         )
         unfinished = materialize(
             queries.join(floors, key, "left")
-            .fillna({"floor": float("-inf"), "floor_precedence": 0})
-            .withColumn("shard", self._rival_shards(least))
+            .fillna({"floor": float("-inf"), "floor_tie_rank": 0})
+            .withColumn("shard", self._further_shards(least))
             .where("size(shard) > 0")
         )
-        elsewhere = visit(unfinished.withColumn("shard", F.explode("shard")))
-        return _merge_lists(at_home.unionByName(elsewhere), key)
+        return first_lists.unionByName(visit(unfinished.withColumn("shard", F.explode("shard"))))
 
-    def _rank(self, probes: DataFrame, key: str, least: float = ANY_SCORE) -> DataFrame:
+    def _rank(self, visits: DataFrame, key: str, least: float = ANY_SCORE) -> DataFrame:
         return self.shards.scan(
-            probes.withColumn("k", F.col("k").cast("int")),
+            visits.withColumn("k", F.expr("int(k)")),
             key,
-            self.open_shard,
-            partial(Shard.rank, key=key, least=least),
-            f"{key} long, k int, item_ids array<long>, scores array<double>, precedences array<long>",
+            self.make_scorer,
+            partial(Scorer.rank, key=key, least=least),
+            f"{key} long, k int, item_ids array<long>, scores array<double>, tie_ranks array<long>",
         )
 
-    def _home_shard(self) -> Column:
-        ceilings = self._ceilings
+    def _first_shard(self) -> Column:
+        bounds = self._bounds
 
-        def home(tile: pa.RecordBatch) -> pa.Array:
-            return pa.array(ceilings(tile).argmax(axis=1), pa.int32())
+        def most_promising(tile: pa.RecordBatch) -> pa.Array:
+            return pa.array(bounds(tile).argmax(axis=1), pa.int32())
 
-        return _per_tile(home, "int", *self.vector_columns)
+        return per_tile(most_promising, "int", *self.vector_columns)
 
-    def _rival_shards(self, least: float) -> Column:
-        ceilings = self._ceilings
-        first_precedences = self.shards.summarize(F.min("precedence"), np.iinfo(np.int64).max)
+    def _further_shards(self, least: float) -> Column:
+        bounds = self._bounds
+        best_tie_ranks = self.shards.summarize(F.min("tie_rank"), np.iinfo(np.int64).max)
 
-        def rivals(tile: pa.RecordBatch) -> pa.Array:
-            highest = ceilings(tile)
-            highest *= 1 + np.sign(highest) * _FLOAT_SLACK
+        def worth_a_visit(tile: pa.RecordBatch) -> pa.Array:
+            highest = bounds(tile)
+            highest += np.abs(highest) * _FLOAT_SLACK
             best = rounded(highest + _FLOAT_SLACK, SCORE_DECIMALS)
             floor = tile["floor"].to_numpy()[:, None]
-            wins_tie = first_precedences < tile["floor_precedence"].to_numpy()[:, None]
+            wins_tie = best_tie_ranks < tile["floor_tie_rank"].to_numpy()[:, None]
             promising = (highest >= least) & ((best > floor) | (best == floor) & wins_tie)
             promising[np.arange(len(tile)), tile["shard"].to_numpy()] = False
             shards = SparseRows.from_dense(best, promising)
             return shards.to_lists(shards.columns.astype(np.int32))
 
-        columns = (*self.vector_columns, "shard", "floor", "floor_precedence")
-        return _per_tile(rivals, "array<int>", *columns)
+        columns = (*self.vector_columns, "shard", "floor", "floor_tie_rank")
+        return per_tile(worth_a_visit, "array<int>", *columns)
 
 
 def tie_winners_first(items: DataFrame, cell: Column, capacity: int) -> DataFrame:
-    """Add ``cell``, but put the items of lowest precedence in a cell of their own, the first.
+    """Add ``cell``, but put the items that win most ties in a cell of their own, the first.
 
     A zero query scores all items alike. It then finds its whole list in the first shard.
     """
-    count = max(1, capacity // BYTES_PER_ITEM // 16)
-    last = items.select("precedence").orderBy("precedence").limit(count).agg(F.max("precedence"))
-    is_winner = F.col("precedence") <= last.first()[0]
-    return items.withColumn("cell", F.when(is_winner, -(2**31)).otherwise(cell))
+    count = max(1, int(capacity / BYTES_PER_ITEM * _TIE_WINNERS_SHARE_OF_SHARD))
+    last = items.select("tie_rank").orderBy("tie_rank").limit(count).agg(F.max("tie_rank"))
+    is_winner = F.col("tie_rank") <= last.first()[0]
+    return items.withColumn("cell", F.when(is_winner, _TIE_WINNERS_CELL).otherwise(cell))
+
 
+def per_tile(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, *columns: str) -> Column:
+    """A column of type ``kind`` that is computed from ``columns``, a tile of rows at a time."""
 
-def _per_tile(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, *columns: str) -> Column:
     @F.arrow_udf(kind)
-    def apply(queries: pa.Array) -> pa.Array:
-        tiles = slices(pa.RecordBatch.from_struct_array(queries), _ROUTING_TILE_ROWS)
+    def apply(rows: pa.Array) -> pa.Array:
+        tiles = slices(pa.RecordBatch.from_struct_array(rows), Scorer.tile_rows)
         return pa.concat_arrays([compute(tile) for tile in tiles])
 
     # Marked so that the optimiser does not evaluate it a second time inside a filter.
@@ -142,9 +157,9 @@ def _per_tile(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, *columns
 
 
 def _merge_lists(lists: DataFrame, key: str) -> DataFrame:
-    entries = lists.select(key, "k", F.inline(F.arrays_zip("item_ids", "scores", "precedences")))
+    entries = lists.select(key, "k", F.inline(F.arrays_zip("item_ids", "scores", "tie_ranks")))
     return (
-        top_per_group(entries, key, [F.desc("scores"), "precedences"], F.col("k"))
+        top_per_group(entries, key, [F.desc("scores"), "tie_ranks"], F.col("k"))
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(item_rank, item_ids, scores))) AS entries"))
         .select(key, "entries.item_ids", "entries.scores")

@@ -1,10 +1,9 @@
 """An item table in pieces that fit in a task, and the join that brings queries to them."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,93 +11,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize, task_count
-from tastemill.functions.arrays import SparseRows, rounded, slices
-from tastemill.functions.vectors import SCORE_DECIMALS
+from tastemill.cluster import Limit, materialize, spread
+from tastemill.operators.search.scorers import Scorer
 from tastemill.operators.skew import lookup
 
 # Bounds every per-shard summary. A catalogue that would need more shards gets larger ones.
 MAX_SHARDS = 65_536
 
-# Queries are scored a tile at a time, so that a task holds a few megabytes of scores.
-TILE_CELLS = 1 << 20
-MIN_TILE_ROWS = 32
-
-ANY_SCORE = np.finfo(np.float64).min
-ABOVE_ZERO = np.finfo(np.float64).tiny
-
-
-class Shard:
-    """One piece of the item table inside a task, ordered so that earlier items win ties."""
-
-    def __init__(self, items: pa.Table) -> None:
-        self.items = items.sort_by("precedence")
-        self.item_ids = self.items["item_id"].to_numpy()
-        self.precedences = self.items["precedence"].to_numpy()
-        self.tile_rows = max(MIN_TILE_ROWS, TILE_CELLS // len(items))
-        self._by_id = np.argsort(self.item_ids)
-        self._sorted_ids = self.item_ids[self._by_id]
-
-    def scores(self, queries: pa.RecordBatch) -> np.ndarray:
-        """A new matrix with a row per query and a column per item."""
-        raise NotImplementedError
-
-    def tiles(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Slices that are scored in one go. Queries for long lists end up together."""
-        if "k" in queries.schema.names:
-            queries = queries.sort_by("k")
-        return slices(queries, self.tile_rows)
-
-    def locate(self, item_ids: pa.ListArray) -> SparseRows:
-        """The columns of those listed items that lie in this shard."""
-        listed = SparseRows.from_lists(item_ids)
-        nearest = self._by_id.take(np.searchsorted(self._sorted_ids, listed.columns), mode="clip")
-        found = self.item_ids[nearest] == listed.columns
-        return SparseRows(listed.lengths, nearest, listed.values).where(found)
-
-    def candidates(self, queries: pa.RecordBatch, depth: int, least: float) -> SparseRows:
-        """Each query's best ``depth`` unseen items that score ``least`` or more, and a few more."""
-        scores = self.scores(queries)
-        if "seen" in queries.schema.names:
-            seen = self.locate(queries["seen"])
-            scores[seen.rows, seen.columns] = -np.inf
-        return contenders(scores, depth, least)
-
-    def rank(self, queries: pa.RecordBatch, key: str, least: float) -> pa.RecordBatch:
-        """The ranked list of each query that has a candidate here."""
-        k = queries["k"].to_numpy()
-        found = self.candidates(queries, int(k.max()), least)
-        best = found.with_values(rounded(found.values, SCORE_DECIMALS)).largest(k)
-        if "floor" in queries.schema.names:
-            best = best.where(best.values >= queries["floor"].to_numpy()[best.rows])
-        lists = {
-            key: queries[key],
-            "k": queries["k"],
-            "item_ids": best.to_lists(self.item_ids[best.columns]),
-            "scores": best.to_lists(best.values),
-            "precedences": best.to_lists(self.precedences[best.columns]),
-        }
-        return pa.record_batch(lists).filter(best.lengths > 0)
-
-
-def contenders(scores: np.ndarray, depth: int, least: float) -> SparseRows:
-    """The few entries of each row that can be among its best ``depth`` once rounded.
-
-    The maxima of disjoint column groups are distinct entries, so the ``depth``-th largest of them
-    is a bar that the best entries all reach. Finding it takes one pass and no sort.
-    """
-    n_rows, width = scores.shape
-    bar = np.full(n_rows, least)
-    if depth < width:
-        groups = min(width, max(256, 4 * depth))
-        maxima = scores[:, : width - width % groups].reshape(n_rows, -1, groups).max(axis=1)
-        rounding_margin = 2 * 10.0**-SCORE_DECIMALS
-        bar = np.maximum(bar, np.partition(maxima, -depth, axis=1)[:, -depth] - rounding_margin)
-    return SparseRows.from_dense(scores, scores >= bar[:, None])
-
-
-OpenShard = Callable[[pa.Table], Shard]
-Answer = Callable[[Shard, pa.RecordBatch], pa.RecordBatch]
+MakeScorer = Callable[[pa.Table], Scorer]
+Answer = Callable[[Scorer, pa.RecordBatch], pa.RecordBatch]
 
 
 class Shards:
@@ -111,31 +32,31 @@ class Shards:
         self.n_items = n_items
 
     @classmethod
-    def cut(cls, items: DataFrame, capacity: int, share_shards: bool = True) -> Shards:
+    def cut(cls, items: DataFrame, capacity: int, mix_cells: bool = True) -> Self:
         """Fill shards of about ``capacity`` bytes with items in order of their ``cell``.
 
         Cells come from a small fixed range. Laid end to end they cover the items' total
-        ``n_bytes``, and each item hashes to a spot in its cell's stretch, so a crowded cell simply
-        spans many shards. Without ``share_shards`` every cell starts a new one.
+        ``n_bytes``, and each item hashes to a spot within its cell's span, so a crowded cell is
+        split over many shards. Without ``mix_cells`` every cell starts a new shard.
         """
         cells = (
             items.groupBy("cell")
-            .agg(F.sum("n_bytes").alias("extent"), F.count("*").alias("n_items"))
+            .agg(F.sum("n_bytes").alias("span"), F.count("*").alias("n_items"))
             .toArrow()
             .sort_by("cell")
         )
-        extents = cells["extent"].to_numpy()
-        capacity = max(capacity, math.ceil(extents.sum() / MAX_SHARDS))
-        if not share_shards:
-            extents = -(-extents // capacity) * capacity
-        stretches = {"cell": cells["cell"], "extent": extents, "start": extents.cumsum() - extents}
-        spot = "start + pmod(xxhash64(item_id), extent)"
+        spans = cells["span"].to_numpy()
+        capacity = max(capacity, math.ceil(spans.sum() / MAX_SHARDS))
+        if not mix_cells:
+            spans = np.ceil(spans / capacity).astype(np.int64) * capacity
+        layout = pa.table({"cell": cells["cell"], "span": spans, "start": spans.cumsum() - spans})
+        spot = "start + pmod(xxhash64(item_id), span)"
         placed = (
-            items.join(F.broadcast(items.sparkSession.createDataFrame(pa.table(stretches))), "cell")
+            items.join(F.broadcast(items.sparkSession.createDataFrame(layout)), "cell")
             .withColumn("shard", F.expr(f"int(({spot}) div {capacity})"))
-            .drop("extent", "start", "n_bytes")
+            .drop("span", "start", "n_bytes")
         )
-        count = math.ceil(extents.sum() / capacity)
+        count = math.ceil(spans.sum() / capacity)
         return cls(materialize(placed), count, int(cells["n_items"].to_numpy().sum()))
 
     def summarize(self, aggregate: Column, if_empty: float) -> np.ndarray:
@@ -145,8 +66,8 @@ class Shards:
         values[found["shard"].to_numpy()] = found["value"].to_numpy()
         return values
 
-    def gather(self, pairs: DataFrame, key: str, name: str) -> DataFrame:
-        """Each key's items as one list per shard, so that no list outgrows a shard."""
+    def item_lists(self, pairs: DataFrame, key: str, name: str) -> DataFrame:
+        """Each key's known items as one list per shard, so that no list outgrows a shard."""
         placement = self.items.select("item_id", "shard")
         return (
             lookup(pairs.select(key, "item_id"), placement, "item_id", size=self.n_items)
@@ -155,45 +76,41 @@ class Shards:
         )
 
     def scan(
-        self, probes: DataFrame, key: str, open_shard: OpenShard, answer: Answer, schema: str
+        self, visits: DataFrame, key: str, make_scorer: MakeScorer, answer: Answer, schema: str
     ) -> DataFrame:
-        """Call ``answer`` on tiles of ``probes``, each with the ``shard`` that it names.
+        """Call ``answer`` on tiles of ``visits``, which are queries that each name a ``shard``.
 
-        A lone shard is broadcast. Several meet their probes in a shuffle, each copied once for
-        every few thousand probes, so that a shard which everyone asks is spread over many tasks.
+        A lone shard is broadcast. Several meet their visits in a shuffle, each copied once for
+        every few thousand visits, so that a shard which everyone asks is spread over many tasks.
         """
 
         def answers(batches: Iterable[pa.RecordBatch], items: pa.Table) -> Iterator[pa.RecordBatch]:
-            shard = None
+            scorer = None
             for batch in batches:
                 if len(batch) and len(items):
-                    shard = shard or open_shard(items)
-                    yield pa.concat_batches([answer(shard, tile) for tile in shard.tiles(batch)])
+                    scorer = scorer or make_scorer(items)
+                    yield pa.concat_batches([answer(scorer, tile) for tile in scorer.tiles(batch)])
 
         if self.count == 1:
             whole = self._broadcast
-            return probes.repartition(task_count(self.spark), key).mapInArrow(
-                lambda batches: answers(batches, whole.value), schema
-            )
+            return spread(visits, key).mapInArrow(lambda rows: answers(rows, whole.value), schema)
 
-        def answer_lane(asked: pa.Table, items: pa.Table) -> pa.Table:
+        def answer_group(asked: pa.Table, items: pa.Table) -> pa.Table:
             batches = list(answers(asked.to_batches(), items))
             return pa.Table.from_batches(batches) if batches else pa.table({})
 
-        n_lanes = F.ceil(F.count("*") / Limit.TASK_QUERIES.of(self.spark)).alias("n_lanes")
-        per_shard = probes.groupBy("shard").agg(n_lanes).toArrow()
-        lanes = F.broadcast(self.spark.createDataFrame(per_shard))
-        asked = probes.join(lanes, "shard").selectExpr("*", f"pmod(xxhash64({key}), n_lanes) lane")
-        copies = self.items.join(lanes, "shard").selectExpr(
-            "*", "explode(sequence(0L, n_lanes - 1)) AS lane"
+        n_salts = F.ceil(F.count("*") / Limit.TASK_QUERIES.of(self.spark)).alias("n_salts")
+        demand = visits.groupBy("shard").agg(n_salts).toArrow()
+        demand = F.broadcast(self.spark.createDataFrame(demand))
+        asked = visits.join(demand, "shard").selectExpr("*", f"pmod(xxhash64({key}), n_salts) salt")
+        copies = self.items.join(demand, "shard").selectExpr(
+            "*", "explode(sequence(0L, n_salts - 1)) AS salt"
         )
         # Renaming gives the columns new identities, as both sides may stem from one table.
         copies = copies.toDF(*copies.columns)
-        return (
-            asked.groupBy("shard", "lane")
-            .cogroup(copies.groupBy("shard", "lane"))
-            .applyInArrow(answer_lane, schema)
-        )
+        left, right = (spread(side, "shard", "salt") for side in (asked, copies))
+        groups = left.groupBy("shard", "salt").cogroup(right.groupBy("shard", "salt"))
+        return groups.applyInArrow(answer_group, schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast:

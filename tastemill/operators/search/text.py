@@ -10,85 +10,24 @@ from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
 from tastemill.functions.arrays import SparseRows
-from tastemill.operators.search.index import Ceilings, ItemIndex, tie_winners_first
-from tastemill.operators.search.shards import MIN_TILE_ROWS, TILE_CELLS, Shard, Shards
-
-# A term shared by this part of all query-item pairs is cheaper in a dense matrix product than
-# by walking its postings. The dense block has a fixed size limit.
-_DENSE_FROM_SHARE = 0.004
-_MAX_DENSE_CELLS = 1 << 24
-
-# Ceilings are kept per group of shards, so their table has a fixed size.
-_CEILING_CELLS = 1 << 21
-
-
-class TextShard(Shard):
-    """An inverted index. A query without a vector stands for the mean of the items it has seen."""
-
-    def __init__(self, items: pa.Table, n_terms: int) -> None:
-        super().__init__(items)
-        self.n_terms = n_terms
-        self.tile_rows = max(MIN_TILE_ROWS, TILE_CELLS // max(len(items), n_terms))
-        self.vectors = SparseRows.from_lists(self.items["terms"], self.items["weights"])
-        self.postings = self.vectors.transposed(n_terms)
-        self._dense_slots = self._dense_postings = None
-
-    def summed(self, listed: SparseRows) -> SparseRows:
-        """The sum of the vectors of each row's items."""
-        sums = listed.times(self.vectors, self.n_terms)
-        return SparseRows.from_dense(sums, sums > 0)
-
-    def directions(self, queries: pa.RecordBatch) -> SparseRows:
-        if "terms" in queries.schema.names:
-            return SparseRows.from_lists(queries["terms"], queries["weights"]).unit_rows()
-        return self.summed(self.locate(queries["seen"])).unit_rows()
-
-    def scores(self, queries: pa.RecordBatch) -> np.ndarray:
-        directions = self.directions(queries)
-        if self._dense_slots is None:
-            self._choose_dense_terms(directions)
-        slots = self._dense_slots[directions.columns]
-        scores = directions.where(slots < 0).times(self.postings, len(self.item_ids))
-        common = SparseRows(directions.lengths, slots, directions.values).where(slots >= 0)
-        scores += common.dense(len(self._dense_postings)) @ self._dense_postings
-        return scores
-
-    def _choose_dense_terms(self, typical: SparseRows) -> None:
-        n_items = len(self.item_ids)
-        n_queries = np.bincount(typical.columns, minlength=self.n_terms)
-        shares = n_queries * self.postings.lengths / (len(typical) * n_items)
-        terms = np.argsort(-shares)[: _MAX_DENSE_CELLS // n_items]
-        terms = terms[shares[terms] >= _DENSE_FROM_SHARE]
-        self._dense_slots = np.full(self.n_terms, -1)
-        self._dense_slots[terms] = np.arange(len(terms))
-        self._dense_postings = self.postings.take(terms).dense(n_items)
-
-    def cosines(self, directions: SparseRows, chosen: SparseRows) -> SparseRows:
-        """The scores of just the ``chosen`` items of each query."""
-        items = self.vectors.take(chosen.columns)
-        queries = np.repeat(chosen.rows, items.lengths)
-        products = directions.dense(self.n_terms)[queries, items.columns] * items.values
-        return chosen.with_values(items.row_sums(products))
-
-    def score_chosen(self, queries: pa.RecordBatch, key: str) -> pa.RecordBatch:
-        scored = self.cosines(self.directions(queries), self.locate(queries["chosen"]))
-        columns = [queries[key].take(scored.rows), self.item_ids[scored.columns], scored.values]
-        return pa.record_batch(columns, names=[key, "item_id", "score"])
-
-    def average_seen(self, queries: pa.RecordBatch, key: str) -> pa.RecordBatch:
-        listed = self.locate(queries["seen"])
-        sums = self.summed(listed)
-        terms = sums.to_lists(sums.columns.astype(np.int32))
-        weights = sums.to_lists(sums.values / listed.lengths[sums.rows])
-        columns = [queries[key], listed.lengths, terms, weights]
-        return pa.record_batch(columns, names=[key, "n_items", "terms", "weights"])
+from tastemill.functions.vectors import sparse_entries
+from tastemill.operators.search.index import ItemIndex, UpperBounds, tie_winners_first
+from tastemill.operators.search.scorers import TextScorer
+from tastemill.operators.search.shards import Shards
+from tastemill.operators.skew import lookup
+
+# Bounds are kept per group of shards, so that their table has this fixed number of cells.
+_BOUND_CELLS = 1 << 21
+_SHARDS_PER_LIMIT = 2
 
 
 class TextIndex(ItemIndex):
     """Item vectors with positive weights over term numbers below ``n_terms``.
 
-    Shards group items by their heaviest term. A shard's ceiling is the score of an imaginary item
-    that has the shard's highest weight for every term.
+    Shards group items by their heaviest term. A shard's bound is the score of an imaginary item
+    that has the shard's highest weight for every term, so a query skips the shards that use other
+    words than it does. Where all shards share one vocabulary, the approximate search is the one
+    whose cost per query stays low.
 
     A ``history`` is a table of a key and ``item_id``, in which repeated rows count each time and
     items outside the index are ignored.
@@ -96,21 +35,22 @@ class TextIndex(ItemIndex):
 
     vector_columns = ("terms", "weights")
 
-    def __init__(self, items: DataFrame, n_terms: int) -> None:
-        self.n_terms = n_terms
-        self.open_shard = partial(TextShard, n_terms=n_terms)
-        super().__init__(items)
+    def __init__(self, items: DataFrame, n_terms: int, *further_columns: str) -> None:
+        self.n_terms = max(1, n_terms)
+        self.make_scorer = partial(TextScorer, n_terms=self.n_terms)
+        super().__init__(items, *further_columns)
 
     def profiles(self, history: DataFrame, key: str) -> DataFrame:
         """The mean vector of each key's ``n_items`` known history entries."""
-        means = self.shards.scan(
-            self.shards.gather(history, key, "seen"),
+        if self.shards.count > 1:
+            return self._profiles_by_join(history, key)
+        return self.shards.scan(
+            self.shards.item_lists(history, key, "seen"),
             key,
-            self.open_shard,
-            partial(TextShard.average_seen, key=key),
+            self.make_scorer,
+            partial(TextScorer.profiles, key=key),
             f"{key} long, n_items long, terms array<int>, weights array<double>",
         )
-        return means if self.shards.count == 1 else _pool_means(materialize(means), key)
 
     def recommend(self, queries: DataFrame, history: DataFrame, key: str) -> DataFrame:
         """For each query of ``key`` and ``k``, the unseen items most like its history's profile."""
@@ -118,65 +58,64 @@ class TextIndex(ItemIndex):
         if self.shards.count > 1:
             return self.search(self.profiles(history, key).join(queries, key), key, history)
         # With all items at hand, a task builds the profiles itself and they are never shipped.
-        probes = self.shards.gather(history, key, "seen").join(queries, key)
-        return self._rank(probes, key).select(key, "item_ids", "scores")
+        visits = self.shards.item_lists(history, key, "seen").join(queries, key)
+        return self._rank(visits, key).select(key, "item_ids", "scores")
 
     def similarities(self, pairs: DataFrame, history: DataFrame, key: str) -> DataFrame:
         """The ``score`` of distinct pairs of ``key`` and ``item_id``, where both are known."""
         if self.shards.count > 1:
             tastes = materialize(self.profiles(history, key))
         else:
-            tastes = self.shards.gather(history, key, "seen").drop("shard")
+            tastes = self.shards.item_lists(history, key, "seen").drop("shard")
         return self.shards.scan(
-            self.shards.gather(pairs, key, "chosen").join(tastes, key),
+            self.shards.item_lists(pairs, key, "chosen").join(tastes, key),
             key,
-            self.open_shard,
-            partial(TextShard.score_chosen, key=key),
+            self.make_scorer,
+            partial(TextScorer.score_chosen, key=key),
             f"{key} long, item_id long, score double",
         )
 
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, Ceilings]:
-        n_terms, capacity = self.n_terms, limit // 2
-        heaviest_term = F.expr(
-            "coalesce(get(terms, int(array_position(weights, array_max(weights))) - 1), -1)"
+    def _profiles_by_join(self, history: DataFrame, key: str) -> DataFrame:
+        """Weights are summed per key and term, so no group outgrows the vocabulary."""
+        vectors = self.shards.items.select("item_id", *self.vector_columns)
+        known = lookup(history.select(key, "item_id"), vectors, "item_id", size=self.n_entries)
+        sums = (
+            known.select(key, sparse_entries())
+            .groupBy(key, "term_index")
+            .agg(F.sum("weight").alias("total"))
+            .groupBy(key)
+            .agg(F.expr("sort_array(collect_list(struct(term_index, total))) AS entries"))
+        )
+        counts = known.groupBy(key).agg(F.count("*").alias("n_items"))
+        return counts.join(sums, key, "left").selectExpr(
+            key,
+            "n_items",
+            "coalesce(entries.term_index, array()) AS terms",
+            "coalesce(transform(entries.total, x -> x / n_items), array()) AS weights",
         )
-        shards = Shards.cut(tie_winners_first(items, heaviest_term, capacity), capacity)
 
-        group_size = math.ceil(shards.count * n_terms / _CEILING_CELLS)
+    def _with_cells(self, items: DataFrame, capacity: int) -> DataFrame:
+        heaviest = "get(terms, int(array_position(weights, array_max(weights))) - 1)"
+        return tie_winners_first(items, F.expr(f"coalesce({heaviest}, -1)"), capacity)
+
+    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
+        n_terms, capacity = self.n_terms, limit // _SHARDS_PER_LIMIT
+        shards = Shards.cut(self._with_cells(items, capacity), capacity)
+
+        group_size = math.ceil(shards.count * n_terms / _BOUND_CELLS)
         group_of_shard = np.arange(shards.count) // group_size
         found = (
-            shards.items.selectExpr(f"shard div {group_size} AS grp", "inline(arrays_zip(terms, weights))")
-            .groupBy("terms", "grp")
-            .agg(F.max("weights").alias("peak"))
+            shards.items.select(F.expr(f"shard div {group_size} AS shard_group"), sparse_entries())
+            .groupBy("term_index", "shard_group")
+            .agg(F.max("weight"))
             .toArrow()
         )
+        terms, groups, weights = (column.to_numpy() for column in found.columns)
         peaks = np.zeros((n_terms, group_of_shard[-1] + 1))
-        peaks[found["terms"].to_numpy(), found["grp"].to_numpy()] = found["peak"].to_numpy()
+        peaks[terms, groups] = weights
 
-        def ceilings(queries: pa.RecordBatch) -> np.ndarray:
+        def bounds(queries: pa.RecordBatch) -> np.ndarray:
             directions = SparseRows.from_lists(queries["terms"], queries["weights"]).unit_rows()
             return (directions.dense(n_terms) @ peaks)[:, group_of_shard]
 
-        return shards, ceilings
-
-
-def _pool_means(means: DataFrame, key: str) -> DataFrame:
-    """Combine each key's means over single shards into its mean over all of them."""
-    sums = (
-        means.select(key, "n_items", F.inline(F.arrays_zip("terms", "weights")))
-        .groupBy(key, "terms")
-        .agg(F.sum(F.col("weights") * F.col("n_items")).alias("total"))
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(terms, total))) AS entries"))
-    )
-    return (
-        means.groupBy(key)
-        .agg(F.sum("n_items").alias("n_items"))
-        .join(sums, key, "left")
-        .selectExpr(
-            key,
-            "n_items",
-            "coalesce(entries.terms, array()) AS terms",
-            "coalesce(transform(entries.total, x -> x / n_items), array()) AS weights",
-        )
-    )
+        return shards, bounds

@@ -5,45 +5,73 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize
+from tastemill.cluster import Limit
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.001% of the rows.
 MAX_HOT_KEYS = 100_000
 
+# Keys are counted in a sample in which a task's worth of rows shows up about this often.
+_SAMPLED_PER_TASK = 200
 
-class Lanes:
-    """Splits each key with more rows than a task should hold into as many lanes as it needs."""
+
+class HotKeys:
+    """The keys with more rows than a task should hold, each with as many salts as it needs.
+
+    The sample that finds them only balances the work. No result depends on it.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         spark = rows.sparkSession
         self.keys = list(keys)
+        task_rows = Limit.TASK_ROWS.of(spark)
+        share = min(1.0, _SAMPLED_PER_TASK / task_rows)
         hot = (
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / Limit.TASK_ROWS.of(spark)).alias("n_lanes"))
-            .where("n_lanes > 1")
-            .orderBy(F.desc("n_lanes"))
+            rows.select(*keys)
+            .sample(share, seed=0)
+            .groupBy(*keys)
+            .agg(F.expr(f"ceil(count(*) / {share * task_rows}D) AS n_salts"))
+            .where("n_salts > 1")
+            .orderBy(F.desc("n_salts"))
             .limit(MAX_HOT_KEYS)
-            .select(F.struct(*keys).alias("hot_key"), "n_lanes")
+            .select(F.struct(*keys).alias("hot_key"), "n_salts")
             .toArrow()
         )
-        self.any_split = hot.num_rows > 0
-        self._hot = F.broadcast(spark.createDataFrame(hot)) if self.any_split else None
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Add ``lane``. It depends on the row's values only, so a retried task picks the same."""
-        lane = F.pmod(F.xxhash64(*rows.columns), F.col("n_lanes"))
-        return self._counted(rows).withColumn("lane", lane).drop("n_lanes")
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row into every lane of its key."""
-        lane = F.expr("explode(sequence(0L, n_lanes - 1))")
-        return self._counted(rows).withColumn("lane", lane).drop("n_lanes")
-
-    def _counted(self, rows: DataFrame) -> DataFrame:
-        if not self.any_split:
-            return rows.withColumn("n_lanes", F.lit(1))
+        self.found = hot.num_rows > 0
+        self._hot = F.broadcast(spark.createDataFrame(hot)) if self.found else None
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add a ``salt``. It depends on the row's values only, so a retried task picks the same."""
+        salt = F.pmod(F.xxhash64(*rows.columns), F.col("n_salts"))
+        return self._with_salt_counts(rows).withColumn("salt", salt).drop("n_salts")
+
+    def replicated(self, rows: DataFrame) -> DataFrame:
+        """Copy each row once for every ``salt`` of its key."""
+        salt = F.expr("explode(sequence(0L, n_salts - 1))")
+        return self._with_salt_counts(rows).withColumn("salt", salt).drop("n_salts")
+
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        if not self.found:
+            return rows.withColumn("n_salts", F.lit(1))
         joined = rows.join(self._hot, F.struct(*self.keys) == F.col("hot_key"), "left")
-        return joined.drop("hot_key").fillna({"n_lanes": 1})
+        return joined.drop("hot_key").fillna({"n_salts": 1})
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join in which the hot keys of ``facts`` are split over many tasks.
+
+    Finding them takes a pass over ``facts``, or over an ``origin`` that is cheaper to read and has
+    the same keys about as often.
+    """
+    hot = HotKeys(facts if origin is None else origin, keys)
+    if not hot.found:
+        return facts.join(dimension, list(keys), how)
+    return hot.salted(facts).join(hot.replicated(dimension), [*keys, "salt"], how).drop("salt")
 
 
 def lookup(
@@ -52,19 +80,24 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     size: int | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with few narrow rows per key.
 
-    A dimension within the broadcast limit is broadcast. A larger one is joined by a shuffle in
-    which hot keys are salted. ``size`` is the dimension's row count where the caller knows it, or
-    its number of list entries where rows vary in width.
+    A dimension within the broadcast limit is broadcast, and a larger one gets a ``salted_join``.
+    ``size`` is the dimension's row count where the caller knows it, or its number of list entries
+    where rows vary in width.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     size = dimension.count() if size is None else size
     if size <= Limit.BROADCAST_ROWS.of(facts.sparkSession):
         return facts.join(F.broadcast(dimension), keys, how)
-    facts = materialize(facts)
-    lanes = Lanes(facts, keys)
-    if not lanes.any_split:
-        return facts.join(dimension, keys, how)
-    return lanes.spread(facts).join(lanes.replicate(dimension), [*keys, "lane"], how).drop("lane")
+    return salted_join(facts, dimension, keys, how, origin)
+
+
+def flag_known(
+    facts: DataFrame, known: DataFrame, key: str, name: str, size: int | None = None
+) -> DataFrame:
+    """Add the boolean ``name``: the row's ``key`` is one of the distinct ones in ``known``."""
+    marks = known.selectExpr(key, f"true AS {name}")
+    return lookup(facts, marks, key, "left", size).fillna({name: False})

@@ -1,182 +1,124 @@
 """TF-IDF: a vocabulary fitted on a corpus, and unit-length vectors for any text."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize, task_count
-from tastemill.functions.arrays import SparseRows, rounded
+from tastemill.cluster import spread
+from tastemill.functions.arrays import SparseRows
 from tastemill.functions.text import tokens
-from tastemill.functions.vectors import norm, total
-from tastemill.operators.search.shards import ABOVE_ZERO
-from tastemill.operators.search.text import TextIndex
+from tastemill.functions.top_k import ABOVE_ZERO, Scores, top_k
+from tastemill.functions.vectors import norm, sparse_entries
+from tastemill.operators.search.index import per_tile
 from tastemill.settings import TextSettings
-from tastemill.sources.datasets import Version
 
 _WEIGHT_DECIMALS = 9
 
 
-def rated_descriptions(catalog: DataFrame, item_map: DataFrame) -> DataFrame:
-    """The main corpus: descriptions of rated items. Items with more raters win ties."""
-    return catalog.join(item_map, "item_id").selectExpr(
-        "item_id", "bigint(item_index) AS precedence", "description AS text"
-    )
-
-
-def titled_descriptions(catalog: DataFrame) -> DataFrame:
-    """The second corpus: title and description of every item. Smaller ids win ties."""
-    return catalog.selectExpr(
-        "item_id", "item_id AS precedence", "concat_ws(' ', title, description) AS text"
-    )
-
-
-def count_terms(documents: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-    """``n_occurrences`` of each ``term`` per document; one without tokens keeps a null term."""
+def count_terms(documents: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """``n_occurrences`` of each ``term`` per document. The first of the ``keys`` is unique."""
     return (
-        documents.select(*keys, text)
-        .repartition(task_count(documents.sparkSession), keys[0])
-        .select(*keys, F.explode_outer(tokens(text)).alias("term"))
+        spread(documents.select(*keys, text), keys[0])
+        .select(*keys, F.explode(tokens(text)).alias("term"))
         .groupBy(*keys, "term")
-        .agg(F.count("term").alias("n_occurrences"))
+        .agg(F.expr("count(*) AS n_occurrences"))
     )
 
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+    return rows.join(stop_words, F.expr("term = word"), "left_anti")
 
 
 def select_vocabulary(
-    counts: DataFrame, n_documents: int, stop_words: DataFrame | None, settings: TextSettings
+    corpus: DataFrame, text: str, stop_words: DataFrame | None, settings: TextSettings
 ) -> DataFrame:
-    """The commonest terms that enough documents hold, numbered in code point order, with idf."""
+    """The commonest terms that enough items hold, numbered in code point order, with their idf."""
     terms = (
-        counts.where("term IS NOT NULL")
+        count_terms(corpus, ["item_id"], text)
         .groupBy("term")
-        .agg(F.count("*").alias("doc_count"), F.sum("n_occurrences").alias("total_count"))
-        .where(F.col("doc_count") >= settings.min_df)
+        .agg(F.expr("count(*) AS doc_count"), F.expr("sum(n_occurrences) AS total_count"))
+        .where(f"doc_count >= {settings.min_df}")
     )
     if stop_words is not None:
         terms = without_stop_words(terms, stop_words)
-    kept = terms.orderBy(F.desc("total_count"), "term").limit(settings.max_features)
-    numbered = kept.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("kept")).select(
-        F.posexplode("kept").alias("term_index", "entry")
-    )
-    idf = F.log((1 + n_documents) / (1 + F.col("entry.doc_count"))) + 1
-    return numbered.select(
-        "entry.term", "term_index", "entry.doc_count", "entry.total_count", idf.alias("idf")
+    n_items = corpus.agg(F.count("*")).scalar()
+    return (
+        terms.orderBy(F.desc("total_count"), "term")
+        .limit(settings.max_features)
+        .agg(F.expr("sort_array(collect_list(struct(term, doc_count, total_count))) AS kept"))
+        .selectExpr("posexplode(kept) AS (term_index, entry)")
+        .select("entry.term", "term_index", "entry.doc_count", "entry.total_count")
+        .withColumn("idf", F.log((1 + n_items) / (1 + F.col("doc_count"))) + 1)
     )
 
 
-def weigh_terms(counts: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """Each document's vector as ``terms`` (ascending indices) and ``weights``, possibly empty."""
-    entry = "if(idf IS NULL, NULL, struct(term_index, n_occurrences * idf AS raw))"
+def vectorize(
+    documents: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFrame
+) -> DataFrame:
+    """Each document's vector as ``terms`` (ascending indices) and ``weights``, possibly empty.
+
+    Documents are partitioned once, and their terms are counted and weighed where they lie.
+    """
+    entry = "if(term_index IS NULL, NULL, struct(term_index, raw))"
     return (
-        counts.join(_everywhere(vocabulary), "term", "left")
+        spread(documents.select(*keys, text), keys[0])
+        .select(*keys, F.explode_outer(tokens(text)).alias("term"))
+        .join(everywhere(vocabulary), "term", "left")
+        .groupBy(*keys, "term_index")
+        .agg(F.expr("count(*) * max(idf) AS raw"))
         .groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-        .select(*keys, "entries", norm("entries.raw").alias("length"))
+        .withColumn("length", norm("entries.raw"))
         .selectExpr(
             *keys, "entries.term_index AS terms", "transform(entries.raw, x -> x / length) weights"
         )
     )
 
 
-def vectorize(
-    documents: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFrame
-) -> DataFrame:
-    """Vectors for new text under a vocabulary that stays as it is."""
-    return weigh_terms(count_terms(documents, keys, text), keys, vocabulary)
-
-
 def spell_out(vectors: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """One row per vector entry, with the ``term`` itself and its ``weight``."""
-    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term_index", "weight")
-    return (
-        vectors.select(*keys, entries)
-        .join(_everywhere(vocabulary), "term_index")
-        .select(*keys, "term", "weight")
-    )
-
+    entries = vectors.select(*keys, sparse_entries())
+    return entries.join(everywhere(vocabulary), "term_index").select(*keys, "term", "weight")
 
-def term_names(vocabulary: DataFrame, heaviest: int | None = None) -> Column:
-    """A vector's terms as words: all in their order, or only the ``heaviest``, by weight."""
-    words = vocabulary.toArrow().sort_by("term_index")["term"].combine_chunks()
 
-    @F.arrow_udf("array<string>")
-    def names(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        rows = SparseRows.from_lists(terms, weights)
-        if heaviest is not None:
-            rows = rows.with_values(rounded(rows.values, _WEIGHT_DECIMALS)).largest(heaviest)
-        return rows.to_lists(words.take(rows.columns))
-
-    return names("terms", "weights")
-
-
-def _everywhere(vocabulary: DataFrame) -> DataFrame:
+def everywhere(vocabulary: DataFrame) -> DataFrame:
     """Safe to broadcast: a vocabulary has at most ``max_features`` rows."""
     return F.broadcast(vocabulary.select("term", "term_index", "idf"))
 
 
-@dataclass
-class TextModel:
-    """A vocabulary, and a vector for every item of the corpus, zero vectors included."""
-
-    vocabulary: DataFrame
-    vectors: DataFrame
+def term_names(vocabulary: DataFrame) -> Column:
+    """The list of indices in ``terms`` as a list of words."""
+    words = _words(vocabulary)
 
-    @classmethod
-    def fit(cls, corpus: DataFrame, stop_words: DataFrame | None, settings: TextSettings) -> Self:
-        keys = ["item_id", "precedence"]
-        counts = materialize(count_terms(corpus, keys))
-        vocabulary = materialize(select_vocabulary(counts, corpus.count(), stop_words, settings))
-        return cls(vocabulary, weigh_terms(counts, keys, vocabulary))
-
-    @classmethod
-    def load(cls, version: Version) -> Self:
-        return cls(version.read("vocabulary"), version.read("item_vectors"))
-
-    def save(self, version: Version) -> Self:
-        """Write both tables and return the model as read back."""
-        version.write_all(vocabulary=self.vocabulary, item_vectors=self.vectors)
-        return self.load(version)
-
-    def materialized(self) -> Self:
-        """The same model with its vectors computed once, for jobs that read them repeatedly."""
-        return type(self)(self.vocabulary, materialize(self.vectors))
-
-    @cached_property
-    def n_terms(self) -> int:
-        return self.vocabulary.count()
-
-    @cached_property
-    def index(self) -> TextIndex:
-        return TextIndex(self.vectors, max(1, self.n_terms))
+    @F.arrow_udf("array<string>")
+    def names(terms: pa.Array) -> pa.Array:
+        rows = SparseRows.from_lists(terms)
+        return rows.to_lists(words.take(rows.columns))
 
-    def weights(self) -> DataFrame:
-        return spell_out(self.vectors, ["item_id"], self.vocabulary)
+    return names("terms")
 
-    def weight_sums(self) -> DataFrame:
-        """Each item's ``score`` against a profile that holds every term once."""
-        return self.vectors.select("item_id", "precedence", total("weights").alias("score"))
 
-    def item_summaries(self) -> DataFrame:
-        return self.vectors.select(
-            "item_id", F.size("terms").alias("n_terms"), total("weights").alias("weight_sum")
-        )
+def vector_summary(vocabulary: DataFrame, n_top_terms: int) -> Column:
+    """A struct of the vector's ``n_terms``, its ``norm`` and its heaviest words, ``top_terms``."""
+    words = _words(vocabulary)
 
+    def summarize(tile: pa.RecordBatch) -> pa.Array:
+        vectors = SparseRows.from_lists(tile["terms"], tile["weights"])
+        weights, counts = Scores([vectors.dense(len(words) + 1)]), np.full(len(tile), n_top_terms)
+        heaviest = top_k(weights, counts, ABOVE_ZERO, decimals=_WEIGHT_DECIMALS)
+        columns = {
+            "n_terms": vectors.lengths.astype(np.int32),
+            "norm": vectors.norms(),
+            "top_terms": heaviest.to_lists(words.take(heaviest.columns)),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
-def neighbour_queries(vectors: DataFrame, k: int) -> DataFrame:
-    """Items as queries for their ``k`` nearest other items. Zero vectors have none."""
-    return vectors.where("size(terms) > 0").select(
-        "item_id", "terms", "weights", F.lit(k).alias("k"), F.array("item_id").alias("seen")
-    )
+    kind = "struct<n_terms: int, norm: double, top_terms: array<string>>"
+    return per_tile(summarize, kind, "terms", "weights")
 
 
-def find_neighbours(index: TextIndex, queries: DataFrame) -> DataFrame:
-    """Ranked lists of the indexed items that share a term with each querying item."""
-    return index.search(queries, "item_id", least=ABOVE_ZERO)
+def _words(vocabulary: DataFrame) -> pa.Array:
+    return vocabulary.toArrow().sort_by("term_index")["term"].combine_chunks()

@@ -13,7 +13,7 @@ liked AS (SELECT user_id, item_id FROM held WHERE split_name = 'test' AND rating
 
 
 def _ranking_metrics(model: str) -> str:
-    """Judges the tables ``evaluated`` and ``listed``, in which column ``model`` names the model."""
+    """Reads the tables ``evaluated`` and ``listed``, in which column ``model`` names the model."""
     return f"""
     SELECT {model}, count(*) AS n_users, avg(coalesce(n_hits, 0) / 10) AS precision_at_10,
            avg(coalesce(n_hits, 0) / n_liked) AS recall_at_10,
@@ -105,3 +105,22 @@ SELECT *, engagement_rate
           / (SELECT nullif(engagement_rate, 0) FROM stages WHERE stage = 'Production') AS rate_ratio
 FROM stages
 """
+
+AB_SIGNIFICANCE = f"""
+WITH users AS (
+    SELECT stage, count(DISTINCT response_id) AS n,
+           count(DISTINCT response_id) FILTER (WHERE first_ts IS NOT NULL) AS engaged
+    FROM ({IMPRESSION_OUTCOMES}) GROUP BY stage, user_id
+), stages AS (
+    SELECT stage, count(*) AS n_users, rate AS engagement_rate,
+           sqrt(sum((engaged - rate * n) ** 2) * n_users / nullif(n_users - 1, 0)) / sum(n)
+               AS std_error
+    FROM users
+    JOIN (SELECT stage, sum(engaged) / sum(n) AS rate FROM users GROUP BY stage) r USING (stage)
+    GROUP BY stage, rate
+)
+SELECT s.*, if(s.stage <> p.stage, s.engagement_rate - p.engagement_rate, NULL) AS difference,
+       difference / nullif(sqrt(s.std_error ** 2 + p.std_error ** 2), 0) AS z_score,
+       abs(z_score) > 1.959964 AS is_significant
+FROM stages s LEFT JOIN stages p ON p.stage = 'Production'
+"""

@@ -1,22 +1,23 @@
 """Jobs that clean raw interactions and the catalogue, and keep their stored forms current."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize
+from tastemill.cluster import concurrently, materialize
 from tastemill.operators import catalog, id_maps, ratings
+from tastemill.operators.id_maps import SIDES, IdMap
+from tastemill.plans import models
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
 
 
 def current_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each user's last rating of each item, and set unusable events aside."""
-    run = Run(spark, data_dir, settings)
-    events = run.read("interactions")
-    invalid = ratings.invalid_events(events)
-    return run.publish("current_ratings", ratings.latest_ratings(events), invalid=invalid)
+    with Run.of("current_ratings", spark, data_dir, settings) as run:
+        events = run.read("interactions")
+        return run.publish(ratings.latest_ratings(events), invalid=ratings.invalid_events(events))
 
 
 def validate_interactions(
@@ -26,104 +27,109 @@ def validate_interactions(
 
     The dropped events are published too, with their verdict and their number of copies.
     """
-    run = Run(spark, data_dir, settings)
-    audited = materialize(ratings.audit_events(run.read("interactions")))
-    dropped = audited.where("verdict != 'kept'")
-    return run.publish("validate_interactions", ratings.count_verdicts(audited), dropped=dropped)
+    with Run.of("validate_interactions", spark, data_dir, settings) as run:
+        audited = materialize(ratings.audit_events(run.read("interactions")))
+        dropped = audited.where("verdict != 'kept'")
+        return run.publish(ratings.count_verdicts(audited), dropped=dropped)
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the items that a model cannot serve for lack of a row, text, factors or raters."""
-    run = Run(spark, data_dir, settings)
-    pairs = ratings.rated_pairs(run.read("interactions"))
-    gaps = catalog.find_gaps(run.read("catalog_items"), pairs, run.factors("item"))
-    return run.publish("catalog_gaps", gaps)
+    with Run.of("catalog_gaps", spark, data_dir, settings) as run:
+        items, pairs = run.read("catalog_items"), ratings.rated_pairs(run.read("interactions"))
+        return run.publish(catalog.find_gaps(items, pairs, models.factors(run, "item")))
 
 
 def user_id_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Number the users from 0, those who rated the most items first."""
-    return _publish_id_map(Run(spark, data_dir, settings), "user")
+    with Run.of("user_id_map", spark, data_dir, settings) as run:
+        pairs = ratings.rated_pairs(run.read("interactions"))
+        return run.publish(IdMap.from_pairs(pairs, "user").table)
 
 
 def item_id_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Number the items from 0, those with the most raters first."""
-    return _publish_id_map(Run(spark, data_dir, settings), "item")
-
-
-def _publish_id_map(run: Run, side: str) -> DataFrame:
-    maps = id_maps.build_id_maps(ratings.rated_pairs(run.read("interactions")), [side])
-    return run.publish(f"{side}_id_map", id_maps.side_map(maps, side))
+    with Run.of("item_id_map", spark, data_dir, settings) as run:
+        pairs = ratings.rated_pairs(run.read("interactions"))
+        return run.publish(IdMap.from_pairs(pairs, "item").table)
 
 
 def interactions_indexed(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the training matrix: the current ratings under dense user and item indices."""
-    run = Run(spark, data_dir, settings)
-    current = run.ratings()
-    maps = id_maps.build_id_maps(current)
-    return run.publish("interactions_indexed", id_maps.index_ratings(current, maps), id_maps=maps)
+    with Run.of("interactions_indexed", spark, data_dir, settings) as run:
+        current = run.ratings()
+        users, items = id_maps.build_id_maps(current)
+        matrix = id_maps.index_ratings(current, users, items)
+        return run.publish(matrix, user_map=users.table, item_map=items.table)
 
 
 def interaction_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count how often each user met each item: the input of the implicit-feedback model."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("interaction_counts", ratings.count_events(run.read("interactions")))
+    with Run.of("interaction_counts", spark, data_dir, settings) as run:
+        return run.publish(ratings.count_events(run.read("interactions")))
 
 
 def user_histories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List all items that each user has rated, oldest first."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("user_histories", ratings.full_histories(run.ratings()))
+    with Run.of("user_histories", spark, data_dir, settings) as run:
+        return run.publish(ratings.full_histories(run.ratings()))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the current ratings into a training and a test set that every run agrees on."""
-    run = Run(spark, data_dir, settings)
-    train, test = ratings.hold_out(run.ratings().drop("ts"))
-    train = train.withColumns({"split_name": F.lit("train"), "is_cold": F.lit(False)})
-    test = ratings.mark_cold(test.withColumn("split_name", F.lit("test")), train)
-    return run.publish("holdout_split", train.unionByName(test))
+    with Run.of("holdout_split", spark, data_dir, settings) as run:
+        train, test = ratings.hold_out(run.ratings().drop("ts"))
+        test = ratings.mark_cold(test.selectExpr("*", "'test' AS split_name"), train)
+        train = train.selectExpr("*", "'train' AS split_name", "false AS is_cold")
+        return run.publish(train.unionByName(test))
 
 
 def merge_new_ratings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert the events since the backfill into the stored ratings, with each pair's outcome."""
-    run = Run(spark, data_dir, settings)
-    backfill, batch = ratings.split_at(run.read("interactions"), settings.backfill_until)
-    stored = _stored(run, "merge_new_ratings", lambda: ratings.latest_ratings(backfill))
-    return run.publish("merge_new_ratings", ratings.merge_ratings(stored, batch))
+    with Run.of("merge_new_ratings", spark, data_dir, settings) as run:
+        backfill, batch = ratings.split_at(run.read("interactions"), settings.backfill_until)
+        stored = _stored(run, lambda: ratings.latest_ratings(backfill))
+        return run.publish(ratings.merge_ratings(stored, batch))
 
 
 def merge_catalog_updates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert the feed of new and edited items into the catalogue."""
-    run = Run(spark, data_dir, settings)
-    updates = run.read("catalog_updates")
-    merged = catalog.merge_updates(run.read("catalog_items"), updates)
-    without_item = updates.where("item_id IS NULL").dropDuplicates(["update_id"])
-    return run.publish("merge_catalog_updates", merged, without_item=without_item)
+    with Run.of("merge_catalog_updates", spark, data_dir, settings) as run:
+        updates = run.read("catalog_updates")
+        merged = catalog.merge_updates(run.read("catalog_items"), updates)
+        without_item = updates.where("item_id IS NULL").dropDuplicates(["update_id"])
+        return run.publish(merged, without_item=without_item)
 
 
 def extend_id_maps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the ids seen since the backfill to the stored maps, moving no existing index."""
-    run = Run(spark, data_dir, settings)
-    periods = ratings.split_at(run.read("interactions"), settings.backfill_until)
-    backfill, batch = map(ratings.rated_pairs, periods)
-    stored = _stored(run, "extend_id_maps", lambda: id_maps.build_id_maps(backfill))
-    added = id_maps.new_id_entries(stored, batch)
-    old, new = (
-        entries.select("side", "source_id", "dense_index", F.lit(is_new).alias("is_new"))
-        for entries, is_new in ((stored, False), (added, True))
-    )
-    return run.publish("extend_id_maps", old.union(new))
-
-
-def _stored(run: Run, name: str, seed: Callable[[], DataFrame]) -> DataFrame:
+    with Run.of("extend_id_maps", spark, data_dir, settings) as run:
+        periods = ratings.split_at(run.read("interactions"), settings.backfill_until)
+        backfill, batch = map(ratings.rated_pairs, periods)
+        stored = _stored(run, lambda: _entries(id_maps.build_id_maps(materialize(backfill))))
+        batch = materialize(batch)
+        steps = (
+            partial(id_maps.map_new_ids, id_maps.one_side(stored, side), batch, side)
+            for side in SIDES
+        )
+        old = stored.drop("is_new").selectExpr("*", "false AS is_new")
+        return run.publish(old.unionByName(_entries(concurrently(spark, *steps))))
+
+
+def _entries(new_maps: list[IdMap]) -> DataFrame:
+    stacked = id_maps.stack_sides(*(id_map.table for id_map in new_maps))
+    return stacked.selectExpr("side", "source_id", "dense_index", "true AS is_new")
+
+
+def _stored(run: Run, seed: Callable[[], DataFrame]) -> DataFrame:
     """The table that the last run left; the first run publishes its ``seed``."""
-    version = run.dataset(name).latest()
-    return version.read() if version else run.publish(name, seed())
+    version = run.dataset().latest()
+    return version.read() if version else run.publish(seed())

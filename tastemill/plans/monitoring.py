@@ -1,58 +1,83 @@
 """Jobs that watch the service and the data for trouble."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastemill.cluster import concurrently
 from tastemill.operators import drift, monitoring
+from tastemill.operators.id_maps import SIDES
 from tastemill.operators.ratings import latest_ratings
+from tastemill.plans import models
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
 
 
 def serving_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report each stage's daily throughput, errors, empty answers and latency."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("serving_health", monitoring.daily_health(_responses(run)))
+    with Run.of("serving_health", spark, data_dir, settings) as run:
+        return run.publish(monitoring.daily_health(_responses(run)))
 
 
 def latency_percentiles_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate each stage's median and tail latency per month."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("latency_percentiles_approx", monitoring.monthly_latency(_responses(run)))
-
-
-def _responses(run: Run) -> DataFrame:
-    return run.read("response_log").dropDuplicates(["response_id"])
+    with Run.of("latency_percentiles_approx", spark, data_dir, settings) as run:
+        return run.publish(monitoring.monthly_latency(_responses(run)))
 
 
 def active_counts_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate the numbers of active users, items and user-item pairs, per month and overall."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("active_counts_approx", monitoring.active_counts(run.read("interactions")))
+    with Run.of("active_counts_approx", spark, data_dir, settings) as run:
+        return run.publish(monitoring.active_counts(run.read("interactions")))
 
 
 def rating_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each month's distribution of ratings with that of all earlier months."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("rating_drift", drift.rating_shift(run.read("interactions")))
+    with Run.of("rating_drift", spark, data_dir, settings) as run:
+        return run.publish(drift.rating_shift(run.read("interactions")))
 
 
 def model_error_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Track the coverage and the rating error of each stage's stored factors, month by month."""
-    run = Run(spark, data_dir, settings)
-    ratings = latest_ratings(run.read("interactions"))
-    errors = drift.error_by_month(ratings, run.read("user_factors"), run.read("item_factors"))
-    return run.publish("model_error_drift", errors)
+    """Track the coverage and the rating error of each stage's factors, month by month."""
+    with Run.of("model_error_drift", spark, data_dir, settings) as run:
+        users, items = (models.factors_of_all_stages(run, side) for side in SIDES)
+        ratings = latest_ratings(run.read("interactions"))
+        return run.publish(drift.error_by_month(ratings, users, items))
 
 
-def vocabulary_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def vocabulary_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track how much of each month's new item text the vocabulary no longer covers."""
-    run = Run(spark, data_dir, settings)
+    with Run.of("vocabulary_drift", spark, data_dir, settings) as run:
+        return run.publish(_vocabulary_coverage(run))
+
+
+def retraining_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Say for each month whether ratings, errors, coverage or new words call for retraining."""
+    with Run.of("retraining_alerts", spark, data_dir, settings) as run:
+        events, stage = run.read("interactions"), F.lit(settings.serving.stage)
+        users, items = (models.factors(run, side).withColumn("stage", stage) for side in SIDES)
+        errors, words = concurrently(
+            spark,
+            lambda: drift.error_by_month(latest_ratings(events), users, items),
+            lambda: _vocabulary_coverage(run),
+        )
+        shifts = drift.rating_shift(events)
+        return run.publish(drift.retraining_reasons(shifts, errors, words, settings.alerts))
+
+
+def _responses(run: Run) -> DataFrame:
+    return run.read("response_log").dropDuplicates(["response_id"])
+
+
+def _vocabulary_coverage(run: Run) -> DataFrame:
     updates, stop_words = run.read("catalog_updates"), run.read("stop_words")
-    coverage = drift.vocabulary_coverage(updates, run.vocabulary(), stop_words)
-    return run.publish("vocabulary_drift", coverage)
+    return drift.vocabulary_coverage(updates, models.vocabulary(run), stop_words)

@@ -82,3 +82,26 @@ FROM (SELECT DISTINCT update_id, updated_at FROM catalog_updates) u
 LEFT JOIN words USING (update_id)
 GROUP BY month_start
 """
+
+RETRAINING_ALERTS = f"""
+WITH months AS (
+    SELECT month_start, psi,
+           rmse / nullif(sqrt(sum(rmse ** 2 * n_scored) OVER past / sum(n_scored) OVER past), 0)
+               AS rmse_ratio,
+           sum(n_scored) OVER past / sum(e.n_ratings) OVER past - n_scored / e.n_ratings
+               AS coverage_drop,
+           unknown_share - sum(n_unknown) OVER past / nullif(sum(n_tokens) OVER past, 0)
+               AS unknown_words_rise
+    FROM ({RATING_DRIFT}) r
+    FULL JOIN (SELECT * FROM ({MODEL_ERROR_DRIFT}) WHERE stage = 'Production') e USING (month_start)
+    FULL JOIN ({VOCABULARY_DRIFT}) v USING (month_start)
+    WINDOW past AS (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT *, len(reasons) > 0 AS retrain
+FROM (
+    SELECT *, if(psi > 0.1, ['psi'], []) || if(rmse_ratio > 1.1, ['rmse_ratio'], [])
+              || if(coverage_drop > 0.05, ['coverage_drop'], [])
+              || if(unknown_words_rise > 0.05, ['unknown_words_rise'], []) AS reasons
+    FROM months
+)
+"""

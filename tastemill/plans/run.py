@@ -1,41 +1,63 @@
-"""One run of a job: where it reads and writes, and the inputs and models that many jobs share."""
+"""One run of a job: where it reads and writes, and the cleaned inputs that many jobs share."""
 
 import hashlib
 import json
-from contextlib import AbstractContextManager
-from dataclasses import asdict
-from typing import Any
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.cluster import materialize, new_shared_path
-from tastemill.operators.factor_model import FactorModel, stage_rows
-from tastemill.operators.hybrid import Recommender
-from tastemill.operators.id_maps import build_id_maps, side_map
+from tastemill.cluster import concurrently, materialize, scratch_scope, shared_dir
 from tastemill.operators.ratings import is_rating, latest_ratings, rated_pairs
 from tastemill.operators.requests import check_requests, is_ok
-from tastemill.operators.tfidf import TextModel, count_terms, rated_descriptions, select_vocabulary
 from tastemill.settings import Settings
 from tastemill.sources.datasets import Dataset, Version
 from tastemill.sources.files import Location
 from tastemill.sources.inputs import read_input, stream_input
 from tastemill.sources.registry import ModelRegistry
 
+log = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
 class Run:
     """Input ``name`` is ``<data_dir>/<name>.parquet`` unless the settings place it elsewhere."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
-        self.spark = spark
-        self.settings = settings
-        self.k = settings.serving.default_k
-        self.data_dir = str(data_dir).rstrip("/")
-        self.output_dir = (settings.output_dir or new_shared_path(spark, "output")).rstrip("/")
-        self.registry = ModelRegistry(spark, f"{self.output_dir}/models")
-        self._inputs: dict[str, DataFrame] = {}
+    job: str
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+    settings: Settings
+    _inputs: dict[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    @contextmanager
+    def of(cls, job: str, spark: SparkSession, data_dir: str, settings: Settings) -> Iterator[Self]:
+        """Run a job in this block. Its intermediate tables are removed when the block ends."""
+        output_dir = settings.output_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}"
+        log.info("%s reads from %s and writes to %s", job, data_dir, output_dir)
+        with scratch_scope(spark):
+            yield cls(job, spark, str(data_dir).rstrip("/"), output_dir.rstrip("/"), settings)
+
+    @property
+    def k(self) -> int:
+        return self.settings.serving.default_k
+
+    @property
+    def registry(self) -> ModelRegistry:
+        return ModelRegistry.under(self.spark, self.output_dir)
+
+    def as_job(self, job: str) -> Self:
+        """This run in the role of another job, whose output it needs."""
+        return replace(self, job=job)
 
     def path(self, table: str) -> str:
         return self.settings.inputs.get(table, f"{self.data_dir}/{table}.parquet")
@@ -45,6 +67,10 @@ class Run:
             self._inputs[table] = read_input(self.spark, table, self.path(table))
         return self._inputs[table]
 
+    def require(self, *tables: str) -> None:
+        """Check inputs now that a long job would otherwise read only late."""
+        concurrently(self.spark, *(partial(self.read, table) for table in tables))
+
     def stream(self, table: str) -> DataFrame:
         max_files = self.settings.stream.max_files_per_trigger
         return stream_input(self.spark, table, self.path(table), max_files)
@@ -54,18 +80,19 @@ class Run:
         files = {path: Location(self.spark, path).signature() for path in map(self.path, tables)}
         return hashlib.sha256(json.dumps([asdict(section), files]).encode()).hexdigest()[:16]
 
-    def dataset(self, name: str) -> Dataset:
-        return Dataset(self.spark, f"{self.output_dir}/{name}")
+    def dataset(self, *below: str) -> Dataset:
+        """The job's dataset, or a further one ``below`` it."""
+        return Dataset(self.spark, "/".join([self.output_dir, self.job, *below]))
 
-    def new_version(self, name: str, **record: Any) -> AbstractContextManager[Version]:
-        """Start a version of one of the run's datasets that records the run's settings."""
-        return self.dataset(name).new_version(settings=asdict(self.settings), **record)
+    def new_version(self, **record: Any) -> AbstractContextManager[Version]:
+        """Start a version of the job's dataset that records the run's settings."""
+        return self.dataset().new_version(settings=asdict(self.settings), **record)
 
     def publish(
-        self, name: str, result: DataFrame, record: dict | None = None, **further: DataFrame
+        self, result: DataFrame, record: dict | None = None, **further: DataFrame
     ) -> DataFrame:
         """Commit the result and any ``further`` tables together, and read the result back."""
-        with self.new_version(name, **(record or {})) as version:
+        with self.new_version(**(record or {})) as version:
             return version.write_all(result=result, **further)[0]
 
     def report(self, rows: list[dict], schema: str) -> DataFrame:
@@ -82,53 +109,11 @@ class Run:
     def rated_catalog(self) -> DataFrame:
         """The catalogue rows of the items that somebody has rated."""
         rated = self.read("interactions").where(is_rating()).select("item_id").distinct()
-        return self.read("catalog_items").join(rated, "item_id")
+        return self.read("catalog_items").join(materialize(rated), "item_id", "left_semi")
 
     def requests(self) -> DataFrame:
-        return check_requests(self.read("hybrid_requests"), self.k)
+        """The distinct hybrid requests, each with its ``status``."""
+        return materialize(check_requests(self.read("hybrid_requests"), self.k))
 
     def valid_requests(self) -> DataFrame:
-        return materialize(self.requests().where(is_ok()))
-
-    def factors(self, side: str, stage: str | None = None) -> DataFrame:
-        """One side's vectors in service: those promoted to the stage, else the input table's."""
-        stage = stage or self.settings.serving.stage
-        if version := self.registry.in_service(self.settings.serving.factor_model, stage):
-            return version.read(f"{side}_factors").select(f"{side}_id", "features")
-        return stage_rows(self.read(f"{side}_factors"), stage)
-
-    def factor_model(self, stage: str | None = None) -> FactorModel:
-        stage = stage or self.settings.serving.stage
-        if version := self.registry.in_service(self.settings.serving.factor_model, stage):
-            return FactorModel.load(version)
-        return FactorModel.of_stage(self.read("user_factors"), self.read("item_factors"), stage)
-
-    def fit_text_model(self, id_maps: DataFrame | None = None) -> TextModel:
-        """A new text model of the rated items' descriptions."""
-        id_maps = id_maps or build_id_maps(rated_pairs(self.read("interactions")), ["item"])
-        corpus = rated_descriptions(self.read("catalog_items"), side_map(id_maps, "item"))
-        return TextModel.fit(corpus, self.read("stop_words"), self.settings.text)
-
-    def fit_vocabulary(self) -> DataFrame:
-        """The vocabulary of ``fit_text_model`` alone."""
-        corpus = self.rated_catalog()
-        counts = count_terms(corpus, ["item_id"], "description")
-        return select_vocabulary(counts, corpus.count(), self.read("stop_words"), self.settings.text)
-
-    def text_model(self) -> TextModel:
-        """The text model in service: the one promoted to the stage, else one fitted now."""
-        return self._promoted_text_model() or self.fit_text_model().materialized()
-
-    def vocabulary(self) -> DataFrame:
-        """The vocabulary in service, or else a new one, published and loaded again."""
-        if model := self._promoted_text_model():
-            return model.vocabulary
-        return self.publish("fit_vocabulary", self.fit_vocabulary())
-
-    def recommender(self) -> Recommender:
-        return Recommender.load(self.spark, self.factor_model, self.text_model)
-
-    def _promoted_text_model(self) -> TextModel | None:
-        serving = self.settings.serving
-        version = self.registry.in_service(serving.text_model, serving.stage)
-        return version and TextModel.load(version)
+        return self.requests().where(is_ok())

@@ -1,103 +1,93 @@
 """Jobs that turn item text into vocabularies, TF-IDF vectors and embeddings."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.cluster import concurrently
 from tastemill.operators import embeddings, tfidf
-from tastemill.operators.id_maps import build_id_maps, map_sizes
-from tastemill.operators.ratings import rated_pairs
-from tastemill.operators.tfidf import TextModel
+from tastemill.operators.text_model import TextModel
+from tastemill.plans import models
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
-from tastemill.sources.datasets import Version
-
-TITLE_MODEL = "tfidf-titles"
-
-
-def fit_title_model(run: Run) -> TextModel:
-    """The second text model: titles and descriptions of all items, stop words kept."""
-    corpus = tfidf.titled_descriptions(run.read("catalog_items"))
-    return TextModel.fit(corpus, None, run.settings.text)
-
-
-def register_text_model(run: Run, name: str, model: TextModel, **record: object) -> Version:
-    """Publish a text model with its settings and sizes."""
-    settings = asdict(run.settings.text)
-    with run.registry.model(name).new_version(settings=settings, **record) as version:
-        saved = model.save(version)
-        version.record["sizes"] = {"n_terms": saved.n_terms, "n_items": saved.vectors.count()}
-    return version
 
 
 def term_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the words in each rated item's description, leaving out stop words."""
-    run = Run(spark, data_dir, settings)
-    counts = tfidf.count_terms(run.rated_catalog(), ["item_id"], "description")
-    words = tfidf.without_stop_words(counts.where("term IS NOT NULL"), run.read("stop_words"))
-    return run.publish("term_frequency", words)
+    with Run.of("term_frequency", spark, data_dir, settings) as run:
+        counts = tfidf.count_terms(run.rated_catalog(), ["item_id"], "description")
+        return run.publish(tfidf.without_stop_words(counts, run.read("stop_words")))
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the text model's terms, with their frequencies and idf."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("fit_vocabulary", run.fit_vocabulary())
+    with Run.of("fit_vocabulary", spark, data_dir, settings) as run:
+        return run.publish(models.fit_vocabulary(run))
 
 
 def item_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and register the text model, and list the weights of every rated item."""
-    run = Run(spark, data_dir, settings)
-    model = register_text_model(run, settings.serving.text_model, run.fit_text_model())
-    return run.publish("item_vectors", TextModel.load(model).weights())
+    with Run.of("item_vectors", spark, data_dir, settings) as run:
+        name = settings.serving.text_model
+        version = models.register_text_model(run, name, models.fit_text_model(run))
+        return run.publish(TextModel.load(version).weights(), {"model": version.name})
 
 
 def item_vectors_with_titles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the weights of every catalogue item under the model of titles and descriptions."""
-    run = Run(spark, data_dir, settings)
-    return run.publish("item_vectors_with_titles", fit_title_model(run).weights())
+    with Run.of("item_vectors_with_titles", spark, data_dir, settings) as run:
+        return run.publish(models.fit_title_model(run).weights())
 
 
 def transform_new_text(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn every catalogue update into a vector, leaving the vocabulary as it is."""
-    run = Run(spark, data_dir, settings)
-    keys, vocabulary = ["update_id", "item_id"], run.vocabulary()
-    updates = run.read("catalog_updates").dropDuplicates(["update_id"])
-    vectors = tfidf.vectorize(updates, keys, "description", vocabulary)
-    weights = tfidf.spell_out(vectors, keys, vocabulary)
-    return run.publish("transform_new_text", weights.select("update_id", "term", "item_id", "weight"))
+    """Turn every catalogue update into a vector, leaving the stored vocabulary as it is."""
+    with Run.of("transform_new_text", spark, data_dir, settings) as run:
+        keys, vocabulary = ["update_id", "item_id"], models.vocabulary(run)
+        updates = run.read("catalog_updates").dropDuplicates(["update_id"])
+        vectors = tfidf.vectorize(updates, keys, "description", vocabulary)
+        weights = tfidf.spell_out(vectors, keys, vocabulary)
+        return run.publish(weights.select("update_id", "term", "item_id", "weight"))
 
 
 def text_embeddings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compress each item's TF-IDF vector into a short dense embedding."""
-    run = Run(spark, data_dir, settings)
-    model = run.text_model()
-    directions = embeddings.learn_directions(model, settings.text.embedding_size)
-    embedded = model.vectors.select(
-        "item_id",
-        F.size("terms").alias("n_terms"),
-        embeddings.embedding(directions).alias("embedding"),
-    )
-    loadings = embeddings.directions_table(model, directions)
-    return run.publish("text_embeddings", embedded, directions=loadings)
+    with Run.of("text_embeddings", spark, data_dir, settings) as run:
+        model = models.text_model(run)
+        directions = embeddings.learn_directions(model, settings.text.embedding_size)
+        embedded = model.vectors.select(
+            "item_id",
+            F.size("terms").alias("n_terms"),
+            embeddings.embedding(directions).alias("embedding"),
+        )
+        return run.publish(embedded, directions=embeddings.directions_table(model, directions))
 
 
 def matrix_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the size and density of the rating matrix and of the item-term matrix."""
-    run = Run(spark, data_dir, settings)
-    id_maps = build_id_maps(rated_pairs(run.read("interactions")))
-    model = run.fit_text_model(id_maps)
-    n_documents, n_weights = model.vectors.agg(F.count("*"), F.sum(F.size("terms"))).first()
-    text_sizes = {"n_corpus_items": n_documents, "n_terms": model.n_terms, "n_weights": n_weights}
-    stats = (
-        map_sizes(id_maps)
-        .select("n_users", "n_items", "n_ratings")
-        .withColumn("rating_density", F.expr("try_divide(n_ratings, double(n_users) * n_items)"))
-        .withColumns({name: F.lit(size or 0).cast("long") for name, size in text_sizes.items()})
-        .withColumn("term_density", F.expr("try_divide(n_weights, n_corpus_items * n_terms)"))
-    )
-    return run.publish("matrix_stats", stats)
+    with Run.of("matrix_stats", spark, data_dir, settings) as run:
+        pairs, corpus = concurrently(spark, run.rated_pairs, run.rated_catalog)
+        # A term has one weight in each item that holds it.
+        term_sizes = models.fit_vocabulary(run, corpus).selectExpr(
+            "count(*) AS n_terms", "coalesce(sum(doc_count), 0) AS n_weights"
+        )
+        counted = {
+            "n_users": pairs.select("user_id").distinct(),
+            "n_items": pairs.select("item_id").distinct(),
+            "n_ratings": pairs,
+            "n_corpus_items": corpus,
+        }
+        counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
+        stats = term_sizes.withColumns(counts).selectExpr(
+            "n_users",
+            "n_items",
+            "n_ratings",
+            "try_divide(n_ratings, double(n_users) * n_items) AS rating_density",
+            "n_corpus_items",
+            "n_terms",
+            "n_weights",
+            "try_divide(n_weights, double(n_corpus_items) * n_terms) AS term_density",
+        )
+        return run.publish(stats)

@@ -4,7 +4,7 @@ from tastemill.plans.ingest_sql import ITEM_ID_MAP, RATED_PAIRS
 
 
 def tokens(text: str) -> str:
-    """One row per token. DuckDB lacks Unicode's two special lower-casing rules, so they go first."""
+    """One row per token. Two special lower-casing rules, which DuckDB lacks, go first."""
     special = rf"regexp_replace(replace({text}, 'İ', 'i̇'), '(\p{{L}})Σ(\P{{L}}|$)', '\1ς\2', 'g')"
     return rf"unnest(regexp_extract_all(lower({special}), '[\p{{L}}\p{{N}}_]{{2,}}'))"
 

@@ -1,68 +1,28 @@
 """Jobs that fit models and publish them in the registry."""
 
-from collections.abc import Collection
-from dataclasses import asdict, replace
+from collections.abc import Sequence
+from dataclasses import asdict
 from decimal import Decimal
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.cluster import concurrently, materialize
 from tastemill.operators import metrics
-from tastemill.operators.als import TrainingSet, refit
+from tastemill.operators.als import refit
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.id_maps import SIDES, side_map, stack_sides
+from tastemill.operators.id_maps import SIDES, stack_sides
 from tastemill.operators.lists import as_rows
 from tastemill.operators.ratings import PAIR, count_events, hold_out
 from tastemill.operators.requests import check_routed_requests, is_ok
-from tastemill.operators.tfidf import TextModel
+from tastemill.operators.text_model import TextModel
+from tastemill.operators.tuning import grid_search
+from tastemill.plans import models
 from tastemill.plans.run import Run
-from tastemill.plans.text import TITLE_MODEL, fit_title_model, register_text_model
-from tastemill.settings import DEFAULTS, FactorSettings, Settings
+from tastemill.settings import DEFAULTS, Settings
 from tastemill.sources.datasets import Version
 
-_SIDE_KEY = ["side", "source_id"]
-
-
-def fit_and_register(
-    run: Run,
-    training: TrainingSet,
-    settings: FactorSettings,
-    implicit: bool = False,
-    **record: object,
-) -> Version:
-    """Fit a factor model and publish it, with the id maps, settings and sizes that go with it."""
-    fitted = training.fit(settings, implicit)
-    record |= {"settings": asdict(settings), "implicit": implicit, "sizes": training.sizes}
-    maps = {f"{side}_map": side_map(training.id_maps, side) for side in SIDES}
-    with run.registry.model(run.settings.serving.factor_model).new_version(**record) as version:
-        concurrently(run.spark, partial(fitted.save, version), partial(version.write_all, **maps))
-    return version
-
-
-def train_both_models(run: Run) -> tuple[Version, Version]:
-    """Publish the factor and the text model, unless these inputs and settings already gave one."""
-    settings, names = run.settings, run.settings.serving
-    factor_print = run.fingerprint(settings.factors, "interactions")
-    text_print = run.fingerprint(settings.text, "interactions", "catalog_items", "stop_words")
-    factors = run.registry.find(names.factor_model, factor_print)
-    text = run.registry.find(names.text_model, text_print)
-    if factors and text:
-        return factors, text
-
-    training = TrainingSet.of(run.ratings())
-
-    def fit_factors() -> Version:
-        return fit_and_register(run, training, settings.factors, fingerprint=factor_print)
-
-    def fit_text() -> Version:
-        model = run.fit_text_model(training.id_maps)
-        return register_text_model(run, names.text_model, model, fingerprint=text_print)
-
-    return tuple(concurrently(run.spark, lambda: factors or fit_factors(), lambda: text or fit_text()))
-
 
 def process_and_train(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -71,18 +31,11 @@ def process_and_train(
 
     Returns a row per user and item with what was published for it.
     """
-    run = Run(spark, data_dir, settings)
-    factors, text = train_both_models(run)
-    users, items = (
-        factors.read(f"{side}_map").selectExpr(f"{side}_id", f"{side}_index AS dense_index")
-        for side in SIDES
-    )
-    published = (
-        stack_sides(users, items)
-        .join(FactorModel.load(factors).vectors(), _SIDE_KEY)
-        .join(_text_summaries(text), _SIDE_KEY, "left")
-    )
-    return run.publish("process_and_train", published, {"models": [factors.path, text.path]})
+    with Run.of("process_and_train", spark, data_dir, settings) as run:
+        factors, text = models.train_both_models(run)
+        users, items = (_mapped_factors(factors, side).drop("n_ratings") for side in SIDES)
+        items = items.join(TextModel.load(text).item_summaries(), "item_id", "left")
+        return run.publish(stack_sides(users, items), {"models": [factors.path, text.path]})
 
 
 def train_on_source_ids(
@@ -92,171 +45,156 @@ def train_on_source_ids(
 
     Returns a row per rating user and per rated or catalogued item with what was saved for it.
     """
-    run = Run(spark, data_dir, settings)
-    training = TrainingSet.of(run.ratings())
-    factors, text = concurrently(
-        spark,
-        lambda: fit_and_register(run, training, settings.factors),
-        lambda: register_text_model(run, TITLE_MODEL, fit_title_model(run)),
-    )
-    saved = (
-        training.id_maps.select(*_SIDE_KEY, "n_ratings")
-        .join(FactorModel.load(factors).vectors(), _SIDE_KEY)
-        .join(_text_summaries(text), _SIDE_KEY, "full")
-        .fillna({"n_ratings": 0})
-    )
-    return run.publish("train_on_source_ids", saved, {"models": [factors.path, text.path]})
-
-
-def _text_summaries(text: Version) -> DataFrame:
-    summaries = TextModel.load(text).item_summaries()
-    return summaries.withColumnRenamed("item_id", "source_id").withColumn("side", F.lit("item"))
+    with Run.of("train_on_source_ids", spark, data_dir, settings) as run:
+        run.require("interactions", "catalog_items")
+        register_titles = partial(models.register_text_model, run, models.TITLE_MODEL)
+        factors, text = concurrently(
+            spark,
+            lambda: models.train_factor_model(run, run.ratings()),
+            lambda: register_titles(models.fit_title_model(run)),
+        )
+        users, items = (_mapped_factors(factors, side) for side in SIDES)
+        items = items.join(TextModel.load(text).item_summaries(), "item_id", "full")
+        saved = stack_sides(users, items).drop("dense_index").fillna({"n_ratings": 0})
+        return run.publish(saved, {"models": [factors.path, text.path]})
 
 
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit a candidate, and put it into service only if it beats the incumbent on held-out data."""
-    run = Run(spark, data_dir, settings)
-    incumbent = run.factor_model()
-    train, test = hold_out(run.ratings())
-    training = TrainingSet.of(train)
-    candidate = fit_and_register(run, training, settings.factors)
-    verdict = metrics.compare_errors(incumbent, FactorModel.load(candidate), test)
-    better = verdict["n_compared"] > 0 and verdict["candidate_rmse"] < verdict["production_rmse"]
-    verdict |= {"n_train": training.sizes["n_ratings"], "promoted": better}
-    report = run.report(
-        [verdict],
-        "n_train long, n_compared long, production_rmse double, candidate_rmse double,"
-        " promoted boolean",
-    )
-    report = run.publish("retrain_and_promote", report, {"candidate": candidate.name, **verdict})
-    if better:
-        run.registry.promote(settings.serving.factor_model, candidate.name, settings.serving.stage)
-    return report
+    with Run.of("retrain_and_promote", spark, data_dir, settings) as run:
+        incumbent, serving = models.factor_model(run), settings.serving
+        train, test = hold_out(run.ratings())
+        candidate = models.train_factor_model(run, train)
+        verdict = metrics.compare_errors(incumbent, FactorModel.load(candidate), test)
+        verdict["n_train"] = candidate.record["sizes"]["n_ratings"]
+        report = run.report(
+            [verdict],
+            "n_train long, n_compared long, production_rmse double, candidate_rmse double,"
+            " promoted boolean",
+        )
+        report = run.publish(report, {"candidate": candidate.name, **verdict})
+        if verdict["promoted"]:
+            run.registry.promote(serving.factor_model, candidate.name, serving.stage)
+        return report
 
 
 def als_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit on the training ratings and predict the held-out ones of known users and items."""
-    run = Run(spark, data_dir, settings)
-    train, test = hold_out(run.ratings())
-    predicted = _fitted(run, train).predict(test.drop("ts"))
-    return run.publish("als_predict", _as_float(predicted, "prediction"))
+    with Run.of("als_predict", spark, data_dir, settings) as run:
+        train, test = hold_out(run.ratings())
+        return run.publish(_as_float(_trained(run, train).predict(test.drop("ts")), "prediction"))
 
 
 def als_rmse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure a new model's error on held-out ratings against always guessing the mean."""
-    run = Run(spark, data_dir, settings)
-    train, test = hold_out(run.ratings())
-    errors = partial(metrics.rating_errors, _fitted(run, train), guess=metrics.mean_rating(train))
-    on_train, on_test, n_test = concurrently(
-        spark, partial(errors, train), partial(errors, test), test.count
-    )
-    figures = on_test | {
-        "n_train": on_train["n_scored"],
-        "n_dropped": n_test - on_test["n_scored"],
-        "train_rmse": on_train["rmse"],
-    }
-    report = run.report(
-        [figures],
-        "n_train long, n_scored long, n_dropped long,"
-        " baseline_rmse double, train_rmse double, rmse double",
-    )
-    return run.publish("als_rmse", report, figures)
+    with Run.of("als_rmse", spark, data_dir, settings) as run:
+        train, test = hold_out(run.ratings())
+        model, guess, n_test = concurrently(
+            spark, partial(_trained, run, train), partial(metrics.mean_rating, train), test.count
+        )
+        steps = (partial(metrics.rating_errors, model, part, guess) for part in (train, test))
+        on_train, on_test = concurrently(spark, *steps)
+        figures = on_test | {
+            "n_train": on_train["n_scored"],
+            "n_dropped": n_test - on_test["n_scored"],
+            "train_rmse": on_train["rmse"],
+        }
+        report = run.report(
+            [figures],
+            "n_train long, n_scored long, n_dropped long,"
+            " baseline_rmse double, train_rmse double, rmse double",
+        )
+        return run.publish(report, figures)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare ranks and penalties on the same held-out ratings, and register the best model."""
-    run = Run(spark, data_dir, settings)
-    train, test = hold_out(run.ratings())
-    training, guess = TrainingSet.of(train), metrics.mean_rating(train)
-    grid = [
-        replace(settings.factors, rank=rank, reg_param=reg_param)
-        for rank, reg_param in product(settings.tuning.ranks, settings.tuning.reg_params)
-    ]
-
-    def trial(choice: FactorSettings) -> tuple[FactorSettings, FactorModel, dict]:
-        model = training.fit(choice).materialized()
-        return choice, model, metrics.rating_errors(model, test, guess)
-
-    steps = (partial(trial, choice) for choice in grid)
-    trials = concurrently(spark, *steps, at_a_time=settings.tuning.parallel_fits)
-    best, model, errors = min(trials, key=lambda t: (t[2]["rmse"] or 0, t[0].rank, -t[0].reg_param))
-    record = {"settings": asdict(best), "sizes": training.sizes, **errors}
-    with run.registry.model(settings.serving.factor_model).new_version(**record) as version:
-        model.save(version)
-
-    penalties = {choice: Decimal(str(choice.reg_param)) for choice in grid}
-    rows = [
-        {"n_factors": choice.rank, "reg_param": penalties[choice], "is_best": choice is best} | errors
-        for choice, _, errors in trials
-    ]
-    report = run.report(
-        rows,
-        f"n_factors int, reg_param {_decimal_type(penalties.values())}, n_scored long,"
-        " baseline_rmse double, rmse double, is_best boolean",
-    )
-    return run.publish("als_grid_search", report, {"best_model": version.name})
-
-
-def _decimal_type(values: Collection[Decimal]) -> str:
-    """A type that holds all values exactly, with at least two decimals."""
-    scale = max(2, *(-value.as_tuple().exponent for value in values))
-    return f"decimal({len(str(int(max(values)))) + scale}, {scale})"
+    with Run.of("als_grid_search", spark, data_dir, settings) as run:
+        trials = grid_search(*hold_out(run.ratings()), settings.factors, settings.tuning)
+        best = trials[0]
+        version = models.register_factor_model(
+            run, best.model, settings=asdict(best.settings), **best.errors
+        )
+        rows = [
+            {
+                "n_factors": trial.settings.rank,
+                "reg_param": Decimal(str(trial.settings.reg_param)),
+                "is_best": trial is best,
+                **trial.errors,
+            }
+            for trial in trials
+        ]
+        report = run.report(
+            rows,
+            f"n_factors int, reg_param {_decimal_type([row['reg_param'] for row in rows])},"
+            " n_scored long, baseline_rmse double, rmse double, is_best boolean",
+        )
+        return run.publish(report, {"best_model": version.name})
 
 
 def als_recommend_all(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit on all current ratings and precompute every user's best items."""
-    run = Run(spark, data_dir, settings)
-    lists = _fitted(run, run.ratings()).recommend_all(run.k)
-    return run.publish("als_recommend_all", _as_float(as_rows(lists, "user_id"), "score"))
+    with Run.of("als_recommend_all", spark, data_dir, settings) as run:
+        lists = _trained(run, run.ratings()).recommend_all(run.k)
+        return run.publish(_as_float(as_rows(lists, "user_id"), "score"))
 
 
 def als_recommend_subset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit on all current ratings and answer just the requests that ask for the factor model."""
-    run = Run(spark, data_dir, settings)
-    requests = check_routed_requests(run.read("routed_requests"), run.k)
-    wanted = requests.where(is_ok() & ~F.col("use_content_based"))
-    rows = as_rows(_fitted(run, run.ratings()).answer(wanted), "request_id", "user_id")
-    rows = rows.select("request_id", "item_rank", "user_id", "item_id", "score")
-    return run.publish("als_recommend_subset", _as_float(rows, "score"))
+    with Run.of("als_recommend_subset", spark, data_dir, settings) as run:
+        requests = check_routed_requests(run.read("routed_requests"), run.k)
+        wanted = materialize(requests.where(is_ok() & ~F.col("use_content_based")))
+        rows = as_rows(_trained(run, run.ratings()).answer(wanted), "request_id", "user_id")
+        rows = rows.select("request_id", "item_rank", "user_id", "item_id", "score")
+        return run.publish(_as_float(rows, "score"))
 
 
 def als_implicit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit on how often users met items, not on their ratings, and list every user's best items."""
-    run = Run(spark, data_dir, settings)
-    counts = count_events(run.read("interactions")).selectExpr(*PAIR, "n_events AS rating")
-    lists = _fitted(run, materialize(counts), implicit=True).recommend_all(run.k)
-    return run.publish("als_implicit", _as_float(as_rows(lists, "user_id"), "score"))
+    with Run.of("als_implicit", spark, data_dir, settings) as run:
+        counts = count_events(run.read("interactions")).selectExpr(*PAIR, "n_events AS rating")
+        lists = _trained(run, materialize(counts), implicit=True).recommend_all(run.k)
+        return run.publish(_as_float(as_rows(lists, "user_id"), "score"))
 
 
 def als_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Retrain from the item vectors in service. A rerun goes on from the last whole iteration."""
-    run = Run(spark, data_dir, settings)
-    serving = settings.serving
-    promoted = run.registry.in_service(serving.factor_model, serving.stage)
-    inputs = ["interactions"] if promoted else ["interactions", "item_factors"]
-    start = promoted.name if promoted else serving.stage
-    steps = run.dataset(f"als_warm_start/from-{start}-{run.fingerprint(settings.factors, *inputs)}")
-    last = refit(run.ratings(), run.factors("item"), settings.factors, steps)
-
-    users, items = (last.read(f"{side}_factors").drop("squared_error") for side in SIDES)
-    errors = [step.record["train_rmse"] for step in steps.history()][::-1]
-    record = {"settings": asdict(settings.factors), "train_rmse_by_iteration": errors}
-    with run.registry.model(serving.factor_model).new_version(**record) as version:
-        FactorModel(users, items).save(version)
-    return run.publish("als_warm_start", stack_sides(users, items), {"model": version.name})
-
-
-def _fitted(run: Run, ratings: DataFrame, implicit: bool = False) -> FactorModel:
+    with Run.of("als_warm_start", spark, data_dir, settings) as run:
+        if promoted := models.promoted_factors(run, settings.serving.stage):
+            start, inputs = promoted.name, ["interactions"]
+        else:
+            start, inputs = settings.serving.stage, ["interactions", "item_factors"]
+        steps = run.dataset(f"from-{start}-{run.fingerprint(settings.factors, *inputs)}")
+        last = refit(run.ratings(), models.factors(run, "item"), settings.factors, steps)
+
+        users, items = (last.read(f"{side}_factors").drop("squared_error") for side in SIDES)
+        errors = [step.record["train_rmse"] for step in steps.history()][::-1]
+        version = models.register_factor_model(
+            run, FactorModel(users, items), train_rmse_by_iteration=errors
+        )
+        return run.publish(stack_sides(users, items), {"model": version.name})
+
+
+def _trained(run: Run, ratings: DataFrame, implicit: bool = False) -> FactorModel:
     """A model of these ratings, loaded again from what was published."""
-    training = TrainingSet.of(ratings)
-    return FactorModel.load(fit_and_register(run, training, run.settings.factors, implicit))
+    return FactorModel.load(models.train_factor_model(run, ratings, implicit))
+
+
+def _mapped_factors(version: Version, side: str) -> DataFrame:
+    return version.read(f"{side}_map").join(version.read(f"{side}_factors"), f"{side}_id")
 
 
 def _as_float(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.col(column).cast("float"))
+
+
+def _decimal_type(values: Sequence[Decimal]) -> str:
+    """A type that holds all values exactly, with at least two decimals."""
+    scale = max(2, *(-value.as_tuple().exponent for value in values))
+    return f"decimal({len(str(int(max(values)))) + scale}, {scale})"

@@ -44,6 +44,8 @@ class TuningSettings:
 
     def __post_init__(self) -> None:
         _require_positive(self, "parallel_fits")
+        if not (self.ranks and self.reg_params):
+            raise SettingsError("ranks and reg_params must not be empty")
 
 
 @dataclass(frozen=True)
@@ -88,10 +90,25 @@ class ServingSettings:
 
     def __post_init__(self) -> None:
         _require_positive(self, "default_k", "staging_one_in", "target_recall")
+        if self.target_recall > 1:
+            raise SettingsError(f"target_recall must be at most 1, not {self.target_recall}")
         if not (self.stage and self.factor_model and self.text_model):
             raise SettingsError("stage, factor_model and text_model must not be empty")
 
 
+@dataclass(frozen=True)
+class AlertSettings:
+    """How far a month may drift before it calls for retraining.
+
+    All but the population stability index are measured against the earlier months together.
+    """
+
+    max_psi: float = 0.1
+    max_rmse_ratio: float = 1.1
+    max_coverage_drop: float = 0.05
+    max_unknown_words_rise: float = 0.05
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """Without a ``trigger_interval`` a stream works off the files that have arrived and stops."""
@@ -107,11 +124,13 @@ class StreamSettings:
 class Settings:
     """Everything a job can be told.
 
+    The command line passes ``data_dir`` to the jobs, and ``inputs`` moves single tables out of it.
     ``output_dir`` receives datasets, models and stream checkpoints; left out, each run gets a new
-    folder in the cluster's shared space. ``inputs`` moves single tables out of the data folder.
-    The incremental jobs seed their stored tables from the interactions before ``backfill_until``.
+    folder in the cluster's shared space. The incremental jobs seed their stored tables from the
+    interactions before ``backfill_until``.
     """
 
+    data_dir: str | None = None
     output_dir: str | None = None
     inputs: dict[str, str] = field(default_factory=dict)
     backfill_until: date = date(2022, 12, 1)
@@ -120,6 +139,7 @@ class Settings:
     text: TextSettings = TextSettings()
     ranker: RankerSettings = RankerSettings()
     serving: ServingSettings = ServingSettings()
+    alerts: AlertSettings = AlertSettings()
     stream: StreamSettings = StreamSettings()
 
 
@@ -129,7 +149,10 @@ DEFAULTS = Settings()
 def load_settings(path: str | os.PathLike) -> Settings:
     """Read a TOML file. ``${NAME}`` in a string stands for that environment variable."""
     with open(path, "rb") as file:
-        return _build(Settings, tomllib.load(file))
+        try:
+            return _build(Settings, tomllib.load(file))
+        except tomllib.TOMLDecodeError as error:
+            raise SettingsError(f"{path} is not valid TOML: {error}") from None
 
 
 def _build(section: type, values: dict[str, Any]) -> Any:

@@ -40,7 +40,10 @@ class Version:
         return self.path.rpartition("/")[2]
 
     def read(self, table: str = RESULT) -> DataFrame:
-        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path}/{table}")
+        path = f"{self.path}/{table}"
+        if table not in self.schemas or not Location(self.spark, path).exists():
+            raise FileNotFoundError(f"{self.path} has no table {table}")
+        return self.spark.read.schema(self.schemas[table]).parquet(path)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write one table and return it as read back from its files."""
@@ -54,11 +57,12 @@ class Version:
 
 
 class Dataset:
-    """The versions of one output."""
+    """The versions of one output, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_number: int | None = None
 
     def version(self, name: str) -> Version | None:
         """The version of that name, if it was committed."""
@@ -84,15 +88,21 @@ class Dataset:
     @contextmanager
     def new_version(self, **record: Any) -> Iterator[Version]:
         """Start a version, and commit it if the block ends without an error."""
-        folders = self._folders()
-        number = int(_VERSION_NAME.fullmatch(folders[0])[1]) + 1 if folders else 1
-        path = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/v{self._next_number():08d}-{uuid.uuid4().hex[:8]}"
         version = Version(self.spark, path, record=record)
         yield version
         Location(self.spark, f"{path}/{MANIFEST}").create_json(
             {"committed": datetime.now(UTC), "schemas": version.schemas, "record": version.record}
         )
 
+    def _next_number(self) -> int:
+        """The folder is listed only once, as a stream goes on to add thousands of versions."""
+        if self._last_number is None:
+            numbers = (int(_VERSION_NAME.fullmatch(name)[1]) for name in self._folders())
+            self._last_number = max(numbers, default=0)
+        self._last_number += 1
+        return self._last_number
+
     def _folders(self) -> list[str]:
         names = Location(self.spark, self.path).children()
         return sorted(filter(_VERSION_NAME.fullmatch, names), reverse=True)

@@ -1,6 +1,7 @@
 """Small-file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,8 +11,8 @@ class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self.path = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -52,7 +53,17 @@ class Location:
         finally:
             stream.close()
         if not self._system.rename(pending, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+            raise OSError(f"could not create {self.path}")
 
-    def remove(self) -> None:
+
+class ScratchFolder(Location):
+    """A folder under a new random name. Such folders are all that this library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def new_table_path(self) -> str:
+        return f"{self.path}/{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
         self._system.delete(self._path, True)

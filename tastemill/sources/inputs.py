@@ -1,5 +1,7 @@
 """The input tables: their schemas, and readers that refuse a table which does not match."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,35 +38,40 @@ _ALSO_READS = {
 }
 
 
-class SchemaMismatch(ValueError):
-    """An input table lacks a column or stores it with another type."""
+class BadInput(ValueError):
+    """An input table is missing or unreadable, lacks a column or stores it with another type."""
 
 
 def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read the Parquet file or folder at ``path`` as the input ``table``."""
-    return spark.read.schema(_checked_schema(spark, table, path)).parquet(path)
+    _check_columns(spark, table, path)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_input(spark: SparkSession, table: str, path: str, max_files: int) -> DataFrame:
     """Read the input ``table`` as a stream of arriving files, ``max_files`` per micro-batch."""
-    schema = _checked_schema(spark, table, path)
-    if Location(spark, path).is_file():
+    source = Location(spark, path)
+    if source.children() or not source.exists():
+        _check_columns(spark, table, path)
+    if source.is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
-def _checked_schema(spark: SparkSession, table: str, path: str) -> StructType:
-    schema = StructType.fromDDL(SCHEMAS[table])
-    stored = dict(spark.read.parquet(path).dtypes)
+def _check_columns(spark: SparkSession, table: str, path: str) -> None:
+    try:
+        stored = dict(spark.read.parquet(path).dtypes)
+    except (AnalysisException, Py4JJavaError) as error:
+        raise BadInput(f"{table} at {path} cannot be read as Parquet") from error
     problems = []
-    for column in schema:
+    for column in StructType.fromDDL(SCHEMAS[table]):
         wanted, found = column.dataType.simpleString(), stored.get(column.name)
         if found is None:
             problems.append(f"column {column.name} is missing")
         elif found != wanted and found not in _ALSO_READS.get(wanted, ()):
             problems.append(f"column {column.name} is {found}, not {wanted}")
     if problems:
-        raise SchemaMismatch(f"{table} at {path}: {'; '.join(problems)}")
-    return schema
+        raise BadInput(f"{table} at {path}: {'; '.join(problems)}")

@@ -1,8 +1,11 @@
 """Named models, their published versions, and which version each stage serves."""
 
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 from tastemill.sources.datasets import Dataset, Version
+from tastemill.sources.files import Location
 
 
 class ModelUnavailable(RuntimeError):
@@ -16,17 +19,23 @@ class ModelRegistry:
         self.spark = spark
         self.path = path
 
+    @classmethod
+    def under(cls, spark: SparkSession, output_dir: str) -> Self:
+        """The registry that the jobs with this output folder share."""
+        return cls(spark, f"{output_dir.rstrip('/')}/models")
+
     def model(self, name: str) -> Dataset:
         return Dataset(self.spark, f"{self.path}/{name}")
 
-    def version(self, name: str, version: str) -> Version:
-        found = self.model(name).version(version)
+    def version(self, name: str, version: str | None = None) -> Version:
+        """A published version of the model, by default the newest."""
+        found = self.model(name).version(version) if version else self.model(name).latest()
         if found is None:
-            raise ModelUnavailable(f"model {name} has no fully published version {version}")
+            raise ModelUnavailable(f"model {name} has no published version {version or 'at all'}")
         return found
 
     def find(self, name: str, fingerprint: str) -> Version | None:
-        """The newest version that was trained from the inputs and settings with this fingerprint."""
+        """The newest version trained from the inputs and settings with this fingerprint."""
         versions = self.model(name).history()
         return next((v for v in versions if v.record.get("fingerprint") == fingerprint), None)
 
@@ -40,5 +49,10 @@ class ModelRegistry:
         pointer = self._stage(name, stage).latest()
         return pointer and self.version(name, pointer.record["version"])
 
+    def stages(self, name: str) -> dict[str, Version]:
+        """Every stage that serves a version of the model."""
+        names = Location(self.spark, f"{self.path}/{name}/stages").children()
+        return {stage: version for stage in names if (version := self.in_service(name, stage))}
+
     def _stage(self, name: str, stage: str) -> Dataset:
         return Dataset(self.spark, f"{self.path}/{name}/stages/{stage}")
