@@ -47,7 +47,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def _time(random: Random) -> datetime:
-    return _START + timedelta(hours=6 * random.randrange(260), seconds=random.choice([0, 0, -1, 30]))
+    hours, seconds = 6 * random.randrange(260), random.choice([0, 0, -1, 30])
+    return _START + timedelta(hours=hours, seconds=seconds)
 
 
 def _redelivered(rows: list[tuple], random: Random) -> list[tuple]:
@@ -127,7 +128,8 @@ def _factors(ids: list[int], random: Random) -> list[tuple]:
     rows = []
     for stage, missing in (("Production", ids[3::5]), ("Staging", ids[2::6])):
         special = {2: [0.0] * 10} | dict.fromkeys(range(10, 23), _vector(random))
-        rows += [(key, stage, special.get(key, _vector(random))) for key in ids if key not in missing]
+        known = [key for key in ids if key not in missing]
+        rows += [(key, stage, special.get(key, _vector(random))) for key in known]
     return rows
 
 

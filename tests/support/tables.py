@@ -18,9 +18,10 @@ from tastemill.sources.inputs import SCHEMAS
 
 
 def write_file(path: Path, table: str, rows: Sequence[tuple]) -> None:
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table].replace("timestamp", "timestamp_ntz")))
+    stored = StructType.fromDDL(SCHEMAS[table].replace("timestamp", "timestamp_ntz"))
+    records = [dict(zip(stored.names, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(stored)), path)
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:

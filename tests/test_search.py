@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tastemill.cluster import Limit
 from tastemill.functions.arrays import unit_rows
 from tastemill.operators.content import approximate_lists_for_all
 from tastemill.operators.factor_model import similar_items
@@ -44,7 +45,7 @@ def dense_items(spark, matrix):
 
 
 def dense_queries(spark, matrix, lengths):
-    rows = [(user, int(k), vector.tolist()) for user, (vector, k) in enumerate(zip(matrix, lengths))]
+    rows = [(user, int(lengths[user]), vector.tolist()) for user, vector in enumerate(matrix)]
     return spark.createDataFrame(rows, "user_id long, k int, features array<double>")
 
 
@@ -90,7 +91,9 @@ def test_dot_product_search_with_ties_zeros_and_seen_items(spark, random, either
 
 
 def test_dot_product_queries_skip_most_shards(spark, random, tight_limits, visits):
-    items, users = random.normal(size=(600, 3)), random.normal(size=(30, 3))
+    # Shards of about a hundred items. Much smaller ones would give the first visit no useful floor.
+    spark.conf.set(Limit.INDEX_BYTES.key, "440000")
+    items, users = random.normal(size=(20_000, 3)), random.normal(size=(30, 3))
     users[:10] = 0
     index = DotProductIndex(dense_items(spark, items))
 
