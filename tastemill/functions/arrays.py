@@ -23,6 +23,11 @@ def flat_values(lists: ArrowColumn) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def list_lengths(lists: ArrowColumn) -> np.ndarray:
+    """A null list counts as empty."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
 def to_matrix(lists: ArrowColumn) -> np.ndarray:
     """Lists of one length as the rows of a matrix of doubles."""
     return flat_values(lists).astype(np.float64, copy=False).reshape(len(lists), -1)
@@ -65,9 +70,8 @@ class SparseRows:
     def from_lists(cls, columns: ArrowColumn, values: ArrowColumn | None = None) -> SparseRows:
         """Pair a list column of positions with one of values, which are 1 if left out."""
         positions = flat_values(columns).astype(np.int64, copy=False)
-        lengths = pc.list_value_length(columns).fill_null(0).to_numpy().astype(np.int64)
         weights = np.ones(len(positions)) if values is None else flat_values(values)
-        return cls(lengths, positions, weights)
+        return cls(list_lengths(columns), positions, weights)
 
     @classmethod
     def from_dense(cls, matrix: np.ndarray, keep: np.ndarray) -> SparseRows:

@@ -20,10 +20,6 @@ def total(values: str) -> Column:
     return F.expr(f"aggregate({values}, 0D, (sum, x) -> sum + x)")
 
 
-def norm(values: str) -> Column:
-    return F.expr(f"sqrt(aggregate({values}, 0D, (sum, x) -> sum + double(x) * x))")
-
-
 def sparse_entries() -> Column:
     """One row of ``term_index`` and ``weight`` per entry of the lists ``terms`` and ``weights``."""
     return F.expr("inline(arrays_zip(terms, weights)) AS (term_index, weight)")

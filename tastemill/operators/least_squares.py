@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import Limit, materialize, spread
-from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, to_matrix
+from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, list_lengths, to_matrix
 from tastemill.functions.vectors import sum_arrays
 from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
@@ -111,7 +111,7 @@ def _from_broadcast(partners: DataFrame, partner: str) -> Unpack:
 
 
 def _from_lists(groups: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
-    lengths, values = groups["rating"].value_lengths().to_numpy(), flat_values(groups["rating"])
+    lengths, values = list_lengths(groups["rating"]), flat_values(groups["rating"])
     vectors = to_matrix(groups["features"].flatten())
     return SparseRows(lengths, np.arange(len(values)), values), vectors
 
@@ -131,8 +131,8 @@ def _add_up(
                 inputs, targets = inputs * np.sqrt(targets), (1 + targets) / np.sqrt(targets)
             z = np.concatenate([inputs, targets], axis=2)
             sums[rows] = (z.swapaxes(1, 2) @ z)[:, *upper]
-        totals = {owner: groups[owner], "n_ratings": ratings.lengths.astype(np.int64)}
-        yield pa.record_batch(totals | {"sums": from_matrix(sums)}).filter(ratings.lengths > 0)
+        totals = {owner: groups[owner], "n_ratings": ratings.lengths, "sums": from_matrix(sums)}
+        yield pa.record_batch(totals).filter(ratings.lengths > 0)
 
 
 def _solve(

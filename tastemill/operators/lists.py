@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import lookup, shuffle_join
 
 COLLABORATIVE = "collaborative"
 CONTENT = "content"
@@ -42,7 +42,7 @@ def as_neighbour_rows(lists: DataFrame) -> DataFrame:
 
 def with_recommendations(requests: DataFrame, lists: DataFrame) -> DataFrame:
     """Give each request its list as ``recommendations``, which is empty if it has none."""
-    joined = requests.join(lists.select("request_id", "item_ids"), "request_id", "left")
+    joined = shuffle_join(requests, lists.select("request_id", "item_ids"), "request_id", "left")
     return joined.withColumn("recommendations", or_empty("item_ids")).drop("item_ids")
 
 
@@ -74,7 +74,7 @@ def blend(queries: DataFrame, first: DataFrame, second: DataFrame, key: str) ->
     for name, lists in (("first", first), ("second", second)):
         ids, scores = f"{name}_ids", f"{name}_scores"
         renamed = lists.select(key, "item_ids", "scores").toDF(key, ids, scores)
-        joined = joined.join(renamed, key, "left").withColumns(
+        joined = shuffle_join(joined, renamed, key, "left").withColumns(
             {ids: or_empty(ids), scores: or_empty(scores)}
         )
     added_scores = "transform(added, id -> second_scores[array_position(second_ids, id) - 1])"

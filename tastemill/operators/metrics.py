@@ -11,6 +11,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.id_maps import IdMap, count_partners
 from tastemill.operators.lists import as_rows, or_empty
 from tastemill.operators.ratings import PAIR
+from tastemill.operators.skew import shuffle_join
 
 LIKED_FROM_RATING = 4
 
@@ -90,7 +91,7 @@ def ranking_metrics(lists: DataFrame, users: DataFrame, relevant: DataFrame, k:
 def compare_top_lists(production: FactorModel, staging: FactorModel, k: int) -> DataFrame:
     """For each user, which models know them and how far their two best-``k`` lists agree."""
     old, new = (
-        model.users.join(model.recommend_all(k), "user_id", "left").select(
+        shuffle_join(model.users, model.recommend_all(k), "user_id", "left").select(
             "user_id", or_empty("item_ids").alias(name)
         )
         for name, model in (("old", production), ("new", staging))

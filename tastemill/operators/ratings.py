@@ -101,36 +101,28 @@ def split_at(interactions: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     return interactions.where(earlier), interactions.where(~earlier)
 
 
-def audit_events(interactions: DataFrame) -> DataFrame:
-    """Every distinct event with a ``verdict`` and ``n_rows``, the copies that get this verdict."""
-    events = materialize(interactions.groupBy(EVENT).agg(F.count("*").alias("n_rows")))
-    winners = _latest_recency(events, "recency").withColumn("verdict", F.lit("kept"))
-    first_copies = (
-        events.where(is_rating())
-        .withColumns({"recency": F.expr(_RECENCY), "n_rows": F.lit(1)})
-        .join(winners, [*PAIR, "recency"], "left")
-        .drop("recency")
-        .fillna({"verdict": "superseded"})
+def dropped_events(interactions: DataFrame) -> DataFrame:
+    """The events that give no current rating, with a ``verdict`` for ``n_rows`` copies each."""
+    events = materialize(interactions.groupBy(EVENT).agg(F.expr("count(*) AS n_rows")))
+    usable = events.where(is_rating())
+    repeated = usable.where("n_rows > 1").selectExpr(*EVENT, "n_rows - 1", "'repeated'")
+    superseded = (
+        usable.withColumn("recency", F.expr(_RECENCY))
+        .join(_latest_recency(events, "recency"), [*PAIR, "recency"], "left_anti")
+        .selectExpr(*EVENT, "1L", "'superseded'")
     )
-    other_copies = events.where(is_rating() & (F.col("n_rows") > 1)).withColumns(
-        {"verdict": F.lit("repeated"), "n_rows": F.col("n_rows") - 1}
-    )
-    return invalid_events(events).unionByName(first_copies).unionByName(other_copies)
+    return invalid_events(events).union(repeated).union(superseded)
 
 
-def count_verdicts(audited: DataFrame) -> DataFrame:
-    """Rows per verdict, with a line for verdicts that no row got."""
-    zeros = audited.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(VERDICTS))).alias("verdict"), F.lit(0).alias("n_rows")
-    )
-    return (
-        audited.unionByName(zeros, allowMissingColumns=True)
-        .groupBy("verdict")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.expr("sum(if(ts IS NULL, n_rows, 0))").alias("n_without_ts"),
-        )
+def count_verdicts(interactions: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows per verdict, also for verdicts that no row got. Whatever is not dropped is kept."""
+    arrived = interactions.selectExpr("'kept' AS verdict", "1L AS n_rows", "ts")
+    moved = dropped.selectExpr("stack(2, verdict, n_rows, 'kept', -n_rows)", "ts")
+    zeros = interactions.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(VERDICTS))), F.lit(0), F.lit(None)
     )
+    counts = F.expr("sum(n_rows) AS n_rows"), F.expr("sum(if(ts IS NULL, n_rows, 0)) n_without_ts")
+    return arrived.union(moved).union(zeros).groupBy("verdict").agg(*counts)
 
 
 def count_events(interactions: DataFrame) -> DataFrame:

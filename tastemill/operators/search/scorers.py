@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tastemill.functions.arrays import SparseRows, slices, to_matrix, unit_rows
+from tastemill.functions.arrays import SparseRows, list_lengths, slices, to_matrix, unit_rows
 from tastemill.functions.top_k import Scores, column_blocks, top_k
 from tastemill.functions.vectors import SCORE_DECIMALS
 
@@ -33,10 +33,12 @@ class Scorer:
         raise NotImplementedError
 
     def tiles(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Slices that are scored in one go. Queries for long lists end up together."""
-        if "k" in queries.schema.names:
-            queries = queries.sort_by("k")
-        return slices(queries, self.tile_rows)
+        """Slices that are scored in one go. Queries of like size and list length go together."""
+        names = queries.schema.names
+        sizes = [list_lengths(queries[name]) for name in ("seen", "terms") if name in names]
+        if "k" in names:
+            sizes.append(queries["k"].to_numpy())
+        return slices(queries.take(np.lexsort(sizes)), self.tile_rows)
 
     def locate(self, item_ids: pa.ListArray) -> SparseRows:
         """The columns of those listed items that lie in this shard."""
@@ -95,6 +97,7 @@ class TextScorer(Scorer):
         super().__init__(items)
         self.n_terms = n_terms
         self.vectors = SparseRows.from_lists(self.items["terms"], self.items["weights"])
+        self.screening_cost = len(self.vectors.values)
         # All weights are positive, so this bounds the relative error of a single-precision score.
         self._error = (self.vectors.lengths.max() + 2) * float(np.finfo(np.float32).eps)
 
@@ -140,7 +143,7 @@ class TextScorer(Scorer):
 
     def _follows_postings(self, directions: SparseRows) -> bool:
         n_postings = self._doc_counts[directions.columns].sum()
-        return n_postings * _POSTING_COST <= len(directions) * len(self.vectors.values)
+        return n_postings * _POSTING_COST <= len(directions) * self.screening_cost
 
     def _posting_scores(self, directions: SparseRows) -> np.ndarray:
         holders, weights = self._postings

@@ -14,7 +14,7 @@ from tastemill.functions.vectors import sparse_entries
 from tastemill.operators.search.index import ItemIndex, UpperBounds, tie_winners_first
 from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.shards import Shards
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import lookup, shuffle_join
 
 # Bounds are kept per group of shards, so that their table has this fixed number of cells.
 _BOUND_CELLS = 1 << 21
@@ -56,7 +56,8 @@ class TextIndex(ItemIndex):
         """For each query of ``key`` and ``k``, the unseen items most like its history's profile."""
         queries = queries.select(key, "k")
         if self.shards.count > 1:
-            return self.search(self.profiles(history, key).join(queries, key), key, history)
+            profiles = shuffle_join(self.profiles(history, key), queries, key)
+            return self.search(profiles, key, history)
         # With all items at hand, a task builds the profiles itself and they are never shipped.
         visits = self.shards.item_lists(history, key, "seen").join(queries, key)
         return self._rank(visits, key).select(key, "item_ids", "scores")
@@ -87,7 +88,7 @@ class TextIndex(ItemIndex):
             .agg(F.expr("sort_array(collect_list(struct(term_index, total))) AS entries"))
         )
         counts = known.groupBy(key).agg(F.count("*").alias("n_items"))
-        return counts.join(sums, key, "left").selectExpr(
+        return shuffle_join(counts, sums, key, "left").selectExpr(
             key,
             "n_items",
             "coalesce(entries.term_index, array()) AS terms",

@@ -56,6 +56,17 @@ class HotKeys:
         return joined.drop("hot_key").fillna({"n_salts": 1})
 
 
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join that broadcasts neither side.
+
+    Spark sizes exploded rows and the output of Python tasks by their input, so it would otherwise
+    broadcast tables that are thousands of times larger than it thinks.
+    """
+    return left.join(right.hint("merge"), keys if isinstance(keys, str) else list(keys), how)
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -70,8 +81,9 @@ def salted_join(
     """
     hot = HotKeys(facts if origin is None else origin, keys)
     if not hot.found:
-        return facts.join(dimension, list(keys), how)
-    return hot.salted(facts).join(hot.replicated(dimension), [*keys, "salt"], how).drop("salt")
+        return shuffle_join(facts, dimension, keys, how)
+    joined = shuffle_join(hot.salted(facts), hot.replicated(dimension), [*keys, "salt"], how)
+    return joined.drop("salt")
 
 
 def lookup(

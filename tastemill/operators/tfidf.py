@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tastemill.cluster import spread
 from tastemill.functions.arrays import SparseRows
 from tastemill.functions.text import tokens
-from tastemill.functions.top_k import ABOVE_ZERO, Scores, top_k
-from tastemill.functions.vectors import norm, sparse_entries
+from tastemill.functions.top_k import ABOVE_ZERO, Scores, column_blocks, top_k
+from tastemill.functions.vectors import sparse_entries
 from tastemill.operators.search.index import per_tile
 from tastemill.settings import TextSettings
 
@@ -70,8 +70,10 @@ def vectorize(
         .groupBy(*keys, "term_index")
         .agg(F.expr("count(*) * max(idf) AS raw"))
         .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-        .withColumn("length", norm("entries.raw"))
+        .agg(
+            F.expr(f"sort_array(collect_list({entry})) AS entries"),
+            F.expr("sqrt(sum(raw * raw)) AS length"),
+        )
         .selectExpr(
             *keys, "entries.term_index AS terms", "transform(entries.raw, x -> x / length) weights"
         )
@@ -107,7 +109,8 @@ def vector_summary(vocabulary: DataFrame, n_top_terms: int) -> Column:
 
     def summarize(tile: pa.RecordBatch) -> pa.Array:
         vectors = SparseRows.from_lists(tile["terms"], tile["weights"])
-        weights, counts = Scores([vectors.dense(len(words) + 1)]), np.full(len(tile), n_top_terms)
+        weights = Scores(column_blocks(vectors.dense(max(1, len(words)))))
+        counts = np.full(len(tile), n_top_terms)
         heaviest = top_k(weights, counts, ABOVE_ZERO, decimals=_WEIGHT_DECIMALS)
         columns = {
             "n_terms": vectors.lengths.astype(np.int32),

@@ -11,6 +11,7 @@ from tastemill.operators.id_maps import SIDES, IdMap
 from tastemill.plans import models
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
+from tastemill.sources.datasets import RESULT
 
 
 def current_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,9 +29,10 @@ def validate_interactions(
     The dropped events are published too, with their verdict and their number of copies.
     """
     with Run.of("validate_interactions", spark, data_dir, settings) as run:
-        audited = materialize(ratings.audit_events(run.read("interactions")))
-        dropped = audited.where("verdict != 'kept'")
-        return run.publish(ratings.count_verdicts(audited), dropped=dropped)
+        events = run.read("interactions")
+        with run.new_version() as version:
+            dropped = version.write("dropped", ratings.dropped_events(events))
+            return version.write(RESULT, ratings.count_verdicts(events, dropped))
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
