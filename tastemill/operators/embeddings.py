@@ -4,6 +4,7 @@ See Halko, Martinsson and Tropp, "Finding structure with randomness", SIAM Revie
 The item-term matrix stays distributed. Only a basis with one row per vocabulary term travels.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -18,6 +19,8 @@ from tastemill.operators.text_model import TextModel
 _OVERSAMPLING = 3
 _MAX_PASSES = 30
 _SETTLED_GAIN = 0.005
+# Every task hands back a whole basis, so it should have enough items to be worth that.
+_MIN_TASK_ITEMS = 2048
 
 
 def learn_directions(model: TextModel, size: int, seed: int = 0) -> np.ndarray:
@@ -31,7 +34,8 @@ def learn_directions(model: TextModel, size: int, seed: int = 0) -> np.ndarray:
     if width == 0:
         return directions
 
-    vectors = model.vectors.select("terms", "weights")
+    n_tasks = math.ceil(model.vectors.count() / _MIN_TASK_ITEMS)
+    vectors = model.vectors.select("terms", "weights").coalesce(n_tasks)
     image, kept = np.random.default_rng(seed).standard_normal((model.n_terms, width)), 0.0
     for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(image).Q

@@ -76,6 +76,12 @@ def latest_ratings(interactions: DataFrame) -> DataFrame:
     return _latest_recency(interactions, "recency").selectExpr(*PAIR, *_UNPACKED)
 
 
+def first_ratings(interactions: DataFrame) -> DataFrame:
+    """Each pair's earliest usable rating, which nothing that happens later can change."""
+    earliest = F.expr(f"min({_RECENCY}) AS recency")
+    return interactions.where(is_rating()).groupBy(PAIR).agg(earliest).selectExpr(*PAIR, *_UNPACKED)
+
+
 def merge_ratings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert raw events into current ratings, with the ``outcome`` for each pair."""
     return (

@@ -89,7 +89,7 @@ class Shards:
             for batch in batches:
                 if len(batch) and len(items):
                     scorer = scorer or make_scorer(items)
-                    yield pa.concat_batches([answer(scorer, tile) for tile in scorer.tiles(batch)])
+                    yield from (answer(scorer, tile) for tile in scorer.tiles(batch))
 
         if self.count == 1:
             whole = self._broadcast

@@ -36,10 +36,13 @@ def select_vocabulary(
     corpus: DataFrame, text: str, stop_words: DataFrame | None, settings: TextSettings
 ) -> DataFrame:
     """The commonest terms that enough items hold, numbered in code point order, with their idf."""
+    # Each text lists its tokens and then its distinct ones, so one small hash table counts both.
     terms = (
-        count_terms(corpus, ["item_id"], text)
+        spread(corpus.select("item_id", text), "item_id")
+        .select(tokens(text).alias("words"))
+        .selectExpr("size(words) n", "posexplode(words || array_distinct(words)) AS (i, term)")
         .groupBy("term")
-        .agg(F.expr("count(*) AS doc_count"), F.expr("sum(n_occurrences) AS total_count"))
+        .agg(F.expr("count_if(i >= n) AS doc_count"), F.expr("count_if(i < n) AS total_count"))
         .where(f"doc_count >= {settings.min_df}")
     )
     if stop_words is not None:

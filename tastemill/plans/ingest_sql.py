@@ -16,7 +16,7 @@ QUALIFY row_number() OVER ({_LATEST_FIRST}) = 1
 """
 
 INTERACTION_VERDICTS = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT ts, CASE WHEN user_id IS NULL THEN 'missing_user'
                     WHEN item_id IS NULL THEN 'missing_item'
                     WHEN rating IS NULL THEN 'missing_rating'
@@ -32,8 +32,8 @@ WITH judged AS (
     SELECT unnest(['missing_user', 'missing_item', 'missing_rating', 'bad_rating',
                    'repeated', 'superseded', 'kept']) AS verdict
 )
-SELECT v.verdict, count(j.verdict) AS n_rows, count(j.verdict) - count(j.ts) AS n_without_ts
-FROM verdicts v LEFT JOIN judged j ON j.verdict = v.verdict
+SELECT v.verdict, count(c.verdict) AS n_rows, count(c.verdict) - count(c.ts) AS n_without_ts
+FROM verdicts v LEFT JOIN classified c ON c.verdict = v.verdict
 GROUP BY ALL
 """
 

@@ -24,6 +24,8 @@ from tastemill.sources.datasets import Version
 TITLE_MODEL = "tfidf-titles"
 RANKER_MODEL = "click-ranker"
 
+_TEXT_INPUTS = ("interactions", "catalog_items", "stop_words")
+
 
 def factor_model(run: Run, stage: str | None = None) -> FactorModel:
     stage = stage or run.settings.serving.stage
@@ -68,7 +70,7 @@ def vocabulary(run: Run) -> DataFrame:
 
 
 def recommender(run: Run) -> Recommender:
-    return Recommender.load(run.spark, lambda: factor_model(run), lambda: text_model(run))
+    return Recommender(lambda: factor_model(run), lambda: text_model(run))
 
 
 def fit_vocabulary(run: Run, corpus: DataFrame | None = None) -> DataFrame:
@@ -79,6 +81,7 @@ def fit_vocabulary(run: Run, corpus: DataFrame | None = None) -> DataFrame:
 
 def fit_text_model(run: Run, pairs: DataFrame | None = None) -> TextModel:
     """The main text model: descriptions of rated items. Items with more raters win ties."""
+    run.require(*_TEXT_INPUTS)
     catalog = run.read("catalog_items")
     pairs = rated_pairs(run.read("interactions")) if pairs is None else pairs
     raters = materialize(count_partners(pairs, "item"))
@@ -130,10 +133,9 @@ def train_factor_model(
 def train_both_models(run: Run) -> list[Version]:
     """Publish the factor and the text model, unless these inputs and settings already gave one."""
     settings, names = run.settings, run.settings.serving
-    text_inputs = ("interactions", "catalog_items", "stop_words")
-    run.require(*text_inputs)
+    run.require(*_TEXT_INPUTS)
     factor_print = run.fingerprint(settings.factors, "interactions")
-    text_print = run.fingerprint(settings.text, *text_inputs)
+    text_print = run.fingerprint(settings.text, *_TEXT_INPUTS)
     factor_version = run.registry.find(names.factor_model, factor_print)
     text_version = run.registry.find(names.text_model, text_print)
     if factor_version and text_version:

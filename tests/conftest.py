@@ -1,7 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +14,8 @@ from tastemill.settings import DEFAULTS, Settings
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
+JOBS_AT_A_TIME = 5
+
 # Limits under which a few dozen rows take the paths that are meant for huge tables.
 TIGHT_LIMITS = {
     Limit.BROADCAST_ROWS: 3,
@@ -32,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.ui.explainMode": "simple",
     }
-    session = local_session("tests", 3, properties)
+    session = local_session("tests", 4, properties)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -48,6 +52,29 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def started_runs() -> dict[str, dict]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, started_runs: dict[str, dict]) -> Callable:
+    """For a test with a parameter ``job``: gives what ``run(job)`` returns or raises.
+
+    A job on small tables mostly waits, so the first case runs all selected ones a few at a time.
+    """
+    cases = [case for case in request.session.items if case.function is request.function]
+
+    def result_of(run: Callable) -> Any:
+        if cases[0].nodeid not in started_runs:
+            with ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+                jobs = (case.callspec.params["job"] for case in cases)
+                started_runs[cases[0].nodeid] = {job: pool.submit(run, job) for job in jobs}
+        return started_runs[cases[0].nodeid][request.node.callspec.params["job"]].result()
+
+    return result_of
+
+
 @pytest.fixture
 def settings(tmp_path: Path) -> Settings:
     """The defaults, with an output folder that all runs of one test share."""

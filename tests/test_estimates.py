@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from tastemill.operators.click_model import ClickModel
+from tastemill.operators.engagement import IMPRESSION
+from tastemill.operators.signals import split_click_log
 from tastemill.plans import (
     content,
     content_sql,
@@ -21,6 +23,7 @@ from tastemill.plans import (
 )
 from tastemill.settings import RankerSettings
 from tastemill.sources.datasets import Dataset
+from tastemill.sources.inputs import SCHEMAS
 from tests.support.brute_force import best_items
 from tests.support.tables import assert_same_rows, lists_of, query, rows_of, write_tables
 
@@ -132,6 +135,23 @@ def test_the_network_learns_what_no_line_separates_and_survives_8_bits(spark, tm
     assert np.abs(full - quantized).mean() < 0.02
 
 
+def test_signals_use_no_rating_that_gives_a_label_away(spark):
+    days = [datetime(2022, 1, day) for day in range(1, 21)]
+    responses = [(n, day, 1, "Production", 200, 1.0, [5, 6]) for n, day in enumerate(days[1:])]
+    hour = timedelta(hours=1)
+    events = [(1, 5, 2, days[0]), (1, 5, 4, days[3] + hour), (1, 6, 4, days[3] + hour)]
+    events += [(1, 7, 3, days[9]), (1, 8, 3, days[19])]
+
+    clicks = split_click_log(
+        spark.createDataFrame(responses, SCHEMAS["response_log"]),
+        spark.createDataFrame(events, SCHEMAS["interactions"]),
+    )
+
+    assert clicks.examples.count() == 2 * len(responses)
+    assert_same_rows(clicks.examples.where("label = 1").select(IMPRESSION), [(2, 5), (2, 6)])
+    assert_same_rows(clicks.ratings, [(1, 5, 2), (1, 7, 3)])
+
+
 @pytest.fixture(scope="module")
 def click_world(spark, tmp_path_factory):
     """A made-up service whose users click items of their own parity.

@@ -103,8 +103,8 @@ def job_name(job):
     return job.__name__
 
 
-def assert_matches_sql(job, spark, data_dir, settings=DEFAULTS):
-    result, expected = job(spark, data_dir, settings), query(data_dir, SQL[job])
+def assert_matches_sql(job, result, data_dir):
+    expected = query(data_dir, SQL[job])
     assert len(expected) > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
@@ -120,15 +120,16 @@ def with_promoted_text_model(spark, sample_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", SQL, ids=job_name)
-def test_on_odd_rows(job, spark, odd_dir):
-    assert_matches_sql(job, spark, odd_dir)
+def test_on_odd_rows(job, spark, odd_dir, side_by_side):
+    assert_matches_sql(job, side_by_side(lambda job: job(spark, odd_dir)), odd_dir)
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=job_name)
-def test_beyond_the_size_limits(job, spark, odd_dir, tight_limits):
-    assert_matches_sql(job, spark, odd_dir)
+def test_beyond_the_size_limits(job, spark, odd_dir, tight_limits, side_by_side):
+    assert_matches_sql(job, side_by_side(lambda job: job(spark, odd_dir)), odd_dir)
 
 
 @pytest.mark.parametrize("job", SQL, ids=job_name)
-def test_on_the_sample_tables(job, spark, sample_dir, with_promoted_text_model):
-    assert_matches_sql(job, spark, sample_dir, with_promoted_text_model)
+def test_on_the_sample_tables(job, spark, sample_dir, with_promoted_text_model, side_by_side):
+    result = side_by_side(lambda job: job(spark, sample_dir, with_promoted_text_model))
+    assert_matches_sql(job, result, sample_dir)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tastemill.functions.text import tokens
 from tastemill.operators.factor_model import FactorModel
@@ -116,10 +117,7 @@ def test_serving_goes_on_without_one_model_but_not_without_both(spark, settings,
 
 def test_a_fault_while_loading_is_not_taken_for_a_missing_model(spark):
     vectors = spark.sql("SELECT 1L AS user_id, 1L AS item_id, array(1.0) AS features")
+    faulty = Recommender(lambda: FactorModel(vectors, vectors), lambda: spark.sql("SELECT typo()"))
 
-    with pytest.raises(Exception, match="no_such_function"):
-        Recommender.load(
-            spark,
-            lambda: FactorModel(vectors, vectors),
-            lambda: spark.sql("SELECT no_such_function()"),
-        )
+    with pytest.raises(AnalysisException, match="typo"):
+        faulty.load(spark)
