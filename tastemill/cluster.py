@@ -35,11 +35,15 @@ class Limit(Enum):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions where it sets them, and at least one task per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition for work that is heavy per row, which adaptive execution would merge by size."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.times import DAY, period_number
-from tastemill.operators.engagement import visits
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.ratings import PAIR
+from tastemill.operators.ratings import PAIR, has_ids
 
 WINDOW_DAYS = 7
 BLOCK_WINDOWS = 32
@@ -27,7 +26,7 @@ def visited_windows(interactions: DataFrame) -> DataFrame:
     own_part = f"block, bits & {2**BLOCK_WINDOWS - 1}"
     overhang = f"block + 1, shiftright(bits, {BLOCK_WINDOWS})"
     return (
-        visits(interactions)
+        interactions.where(has_ids() & F.isnotnull("ts"))
         .withColumn("first_window", first_window)
         .selectExpr(
             *PAIR,

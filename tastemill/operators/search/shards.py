@@ -8,15 +8,17 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize, spread
+from tastemill.cluster import Limit, materialize, spread, task_count
 from tastemill.operators.search.scorers import Scorer
 from tastemill.operators.skew import lookup
 
 # Bounds every per-shard summary. A catalogue that would need more shards gets larger ones.
 MAX_SHARDS = 65_536
+# Scoring tasks differ in length, which evens out over a few waves of them.
+_WAVES = 3
 
 MakeScorer = Callable[[pa.Table], Scorer]
 Answer = Callable[[Scorer, pa.RecordBatch], pa.RecordBatch]
@@ -99,18 +101,29 @@ class Shards:
             batches = list(answers(asked.to_batches(), items))
             return pa.Table.from_batches(batches) if batches else pa.table({})
 
-        n_salts = F.ceil(F.count("*") / Limit.TASK_QUERIES.of(self.spark)).alias("n_salts")
-        demand = visits.groupBy("shard").agg(n_salts).toArrow()
-        demand = F.broadcast(self.spark.createDataFrame(demand))
-        asked = visits.join(demand, "shard").selectExpr("*", f"pmod(xxhash64({key}), n_salts) salt")
-        copies = self.items.join(demand, "shard").selectExpr(
-            "*", "explode(sequence(0L, n_salts - 1)) AS salt"
-        )
+        asked, copies = self._salted(visits, key)
+        return asked.cogroup(copies).applyInArrow(answer_group, schema)
+
+    def _salted(self, visits: DataFrame, key: str) -> list[GroupedData]:
+        """Visits and copies of their shards, grouped by a salt that is unique to one shard.
+
+        Groups are few and heavy, so they are dealt out to the tasks in turn rather than hashed.
+        """
+        demand = visits.groupBy("shard").count().toArrow().sort_by("shard")
+        n_visits, n_tasks = demand["count"].to_numpy(), task_count(self.spark)
+        group_size = min(Limit.TASK_QUERIES.of(self.spark), n_visits.sum() // n_tasks + 1)
+        n_salts = np.ceil(n_visits / group_size).astype(np.int64)
+        salts = {"shard": demand["shard"], "n_salts": n_salts, "last_salt": n_salts.cumsum() - 1}
+        salts = F.broadcast(self.spark.createDataFrame(pa.table(salts)))
+
+        one_salt = f"int(last_salt - pmod(xxhash64({key}), n_salts)) AS salt"
+        every_salt = "explode(sequence(int(last_salt - n_salts + 1), int(last_salt))) AS salt"
+        asked = visits.join(salts, "shard").selectExpr(*visits.columns, one_salt)
+        copies = self.items.join(salts, "shard").selectExpr(*self.items.columns, every_salt)
         # Renaming gives the columns new identities, as both sides may stem from one table.
-        copies = copies.toDF(*copies.columns)
-        left, right = (spread(side, "shard", "salt") for side in (asked, copies))
-        groups = left.groupBy("shard", "salt").cogroup(right.groupBy("shard", "salt"))
-        return groups.applyInArrow(answer_group, schema)
+        sides = asked, copies.toDF(*copies.columns)
+        n_parts = int(np.clip(n_salts.sum(), 1, _WAVES * n_tasks))
+        return [side.repartitionById(n_parts, "salt").groupBy("salt") for side in sides]
 
     @cached_property
     def _broadcast(self) -> Broadcast:
