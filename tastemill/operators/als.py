@@ -73,21 +73,23 @@ class TrainingSet:
         return replace(self, matrix=materialize(self.matrix))
 
     def fit(self, settings: FactorSettings, implicit: bool = False) -> FittedModel:
-        """Fit with MLlib, unless one id has more ratings than a block should hold.
+        """Fit with MLlib, unless one id has more ratings than a block's share of them.
 
         MLlib keeps all ratings of an id in one task, so such data goes to the solver that splits
         them. With ``implicit``, a rating is a count and gives its pair the confidence 1 + count.
         """
-        id_maps = [self.users, self.items]
-        block_rows = Limit.TASK_ROWS.of(self.ratings.sparkSession) * _TASKS_PER_BLOCK
+        spark, id_maps = self.ratings.sparkSession, [self.users, self.items]
         if self.n_ratings == 0:
             return FittedModel(*(_random_vectors(id_map, settings) for id_map in id_maps), id_maps)
-        if self.most_ratings_of_an_id > block_rows:
+        task_rows = Limit.TASK_ROWS.of(spark)
+        n_blocks = max(
+            _MIN_BLOCKS,
+            min(spark.sparkContext.defaultParallelism, self.n_ratings // _SMALL_BLOCK_ROWS),
+            math.ceil(self.n_ratings / task_rows / _TASKS_PER_BLOCK),
+        )
+        if self.most_ratings_of_an_id > max(task_rows, self.n_ratings / n_blocks):
             return FittedModel(*self._fit_splitting_hot_ids(settings, implicit), id_maps)
 
-        n_cores = self.ratings.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(n_cores, self.n_ratings // _SMALL_BLOCK_ROWS)
-        n_blocks = max(_MIN_BLOCKS, worthwhile, math.ceil(self.n_ratings / block_rows))
         model = ALS(
             userCol="user_index",
             itemCol="item_index",

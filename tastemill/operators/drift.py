@@ -9,7 +9,7 @@ from tastemill.functions.vectors import dot
 from tastemill.operators.factor_model import shape
 from tastemill.operators.metrics import rmse
 from tastemill.operators.ratings import RATING_VALUES, is_rating
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import lookup, size_of_vectors
 from tastemill.operators.tfidf import count_terms, everywhere, without_stop_words
 from tastemill.settings import AlertSettings
 
@@ -45,9 +45,9 @@ def error_by_month(ratings: DataFrame, users: DataFrame, items: DataFrame) -> Da
         ratings.sparkSession, lambda: materialize(dated), users.count, lambda: shape(items)
     )
     tastes = users.withColumnRenamed("features", "taste")
-    paired = lookup(dated, tastes, "user_id", size=n_users)
+    paired = lookup(dated, tastes, "user_id", size=size_of_vectors(n_users, rank))
     errors = (
-        lookup(paired, items, ["item_id", "stage"], size=n_items)
+        lookup(paired, items, ["item_id", "stage"], size=size_of_vectors(n_items, rank))
         .withColumn("prediction", dot("taste", "features", rank))
         .groupBy("stage", "month_start")
         .agg(

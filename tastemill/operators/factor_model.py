@@ -11,7 +11,7 @@ from tastemill.functions.vectors import dot
 from tastemill.operators.lists import once_per_user
 from tastemill.operators.search.dense import CosineIndex, DotProductIndex
 from tastemill.operators.search.neighbours import nearest_others
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import lookup, size_of_vectors
 from tastemill.sources.datasets import Version
 
 
@@ -52,8 +52,8 @@ class FactorModel:
         (n_users, _), (n_items, rank) = self._shapes
         users = self.users.selectExpr("user_id", "features AS user_vector")
         items = self.items.selectExpr("item_id", "features AS item_vector")
-        joined = lookup(pairs, users, "user_id", how, n_users, origin)
-        joined = lookup(joined, items, "item_id", how, n_items, origin)
+        joined = lookup(pairs, users, "user_id", how, size_of_vectors(n_users, rank), origin)
+        joined = lookup(joined, items, "item_id", how, size_of_vectors(n_items, rank), origin)
         prediction = dot("user_vector", "item_vector", rank).alias("prediction")
         return joined.select(*pairs.columns, prediction)
 

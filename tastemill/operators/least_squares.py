@@ -18,7 +18,7 @@ from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, lis
 from tastemill.functions.vectors import sum_arrays
 from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
-from tastemill.operators.skew import HotKeys, lookup, salted_join
+from tastemill.operators.skew import HotKeys, lookup, salted_join, size_of_vectors
 
 _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
 
@@ -50,7 +50,7 @@ class SideSolver:
         """
         owner, rank = self.owner, self.rank
         partners = partners.select(self.partner, "features")
-        if 0 < n_partners <= Limit.BROADCAST_ROWS.of(partners.sparkSession):
+        if 0 < size_of_vectors(n_partners, rank) <= Limit.BROADCAST_ROWS.of(partners.sparkSession):
             groups, unpack = self.groups, _from_broadcast(partners, self.partner)
         else:
             joined = salted_join(self._ratings, partners, [self.partner])

@@ -1,15 +1,12 @@
-"""From raw interaction events to current ratings, counts, histories and a held-out split."""
+"""From raw interaction events to current ratings, and an account of the events left out."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import concurrently, materialize
-from tastemill.functions.times import HOUR, period_number, utc_date
-from tastemill.operators.ordering import top_per_group
-from tastemill.operators.skew import HotKeys, flag_known
+from tastemill.cluster import materialize
+from tastemill.functions.times import utc_date
 
 PAIR = ["user_id", "item_id"]
 EVENT = [*PAIR, "rating", "ts"]
@@ -52,11 +49,6 @@ def defect() -> Column:
     )
 
 
-def is_held_out() -> Column:
-    """True for the tenth of all pairs whose ids add up to a multiple of 10."""
-    return F.expr("(pmod(user_id, 10) + pmod(item_id, 10)) % 10 = 0")
-
-
 def invalid_events(interactions: DataFrame) -> DataFrame:
     return interactions.withColumn("verdict", defect()).where("verdict IS NOT NULL")
 
@@ -143,51 +135,3 @@ def count_events(interactions: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-
-
-def hold_out(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training and test ratings. A pair's side depends on its ids alone, so it never moves."""
-    return ratings.where(~is_held_out()), ratings.where(is_held_out())
-
-
-def mark_cold(test: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``is_cold``: the test rating's user or item has no training rating."""
-    steps = (partial(materialize, train.select(key).distinct()) for key in PAIR)
-    users, items = concurrently(train.sparkSession, *steps)
-    marked = flag_known(test, users, "user_id", "has_user")
-    marked = flag_known(marked, items, "item_id", "has_item")
-    return marked.selectExpr(*test.columns, "NOT (has_user AND has_item) AS is_cold")
-
-
-def full_histories(ratings: DataFrame) -> DataFrame:
-    """One row per user with all rated items, oldest first.
-
-    The row of a very active user has to be put together in one task. That user's ratings are
-    sorted hour by hour across the cluster first, so the task only joins finished runs of ids.
-    """
-    history = F.expr("sort_array(collect_list(struct(ts, item_id))).item_id AS history")
-    last_ts = F.max("ts").alias("last_ts")
-    if HotKeys(ratings, ["user_id"]).found:
-        histories = (
-            ratings.groupBy("user_id", period_number("ts", HOUR).alias("hour"))
-            .agg(history, last_ts)
-            .groupBy("user_id")
-            .agg(
-                F.expr("flatten(sort_array(collect_list(struct(hour, history))).history) history"),
-                F.max("last_ts").alias("last_ts"),
-            )
-        )
-    else:
-        histories = ratings.groupBy("user_id").agg(history, last_ts)
-    return histories.select("user_id", "history", F.size("history").alias("n_items"), "last_ts")
-
-
-def recent_histories(ratings: DataFrame, length: int) -> DataFrame:
-    """Each user's ``length`` most recently rated items (``history``) with their ``times``."""
-    latest = ratings.groupBy(PAIR).agg(F.max("ts").alias("ts"))
-    return (
-        top_per_group(latest, "user_id", [F.desc_nulls_last("ts"), "item_id"], length)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(item_rank, item_id, ts))) AS entries"))
-        .selectExpr("user_id", "entries.item_id AS history", "entries.ts AS times")
-    )

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
 from tastemill.functions.arrays import to_matrix, unit_rows
+from tastemill.functions.vectors import SCORE_DECIMALS
 from tastemill.operators.ordering import hash_sample
 from tastemill.operators.search.index import ItemIndex, UpperBounds, per_tile, tie_winners_first
-from tastemill.operators.search.scorers import CosineScorer, DotProductScorer
+from tastemill.operators.search.scorers import CosineScorer, DotProductScorer, SharedRankingScorer
 from tastemill.operators.search.shards import Shards
 
 # Dense queries are cheap to copy, so small shards with tight bounds pay off.
@@ -57,6 +58,16 @@ class DotProductIndex(ItemIndex):
         return shards, bounds
 
 
+class SharedRankingIndex(DotProductIndex):
+    """Items with a fixed ``score``. To the shards and their bounds it is a vector of length 1."""
+
+    make_scorer = SharedRankingScorer
+
+    def __init__(self, items: DataFrame) -> None:
+        score = F.expr(f"round(double(score), {SCORE_DECIMALS})")
+        super().__init__(items.withColumns({"score": score, "features": F.array(score)}), "score")
+
+
 class CosineIndex(ItemIndex):
     """For non-zero vectors. Shards hold the items that lie nearest to one of many pivot items.
 
@@ -94,5 +105,5 @@ def best_overall(
     items: DataFrame, queries: DataFrame, key: str, seen: DataFrame | None = None
 ) -> DataFrame:
     """Ranked lists by a ``score`` of the items that is the same for every query."""
-    index = DotProductIndex(items.withColumn("features", F.expr("array(double(score))")))
-    return index.search(queries.selectExpr(key, "k", "array(1D) AS features"), key, seen)
+    alike = queries.selectExpr(key, "k", "array(1D) AS features")
+    return SharedRankingIndex(items).search(alike, key, seen)

@@ -8,21 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tastemill.functions.arrays import SparseRows, list_lengths, slices, to_matrix, unit_rows
+from tastemill.functions.arrays import SparseRows, list_lengths, to_matrix, unit_rows
 from tastemill.functions.top_k import Scores, column_blocks, top_k
 from tastemill.functions.vectors import SCORE_DECIMALS
 
 # Following one posting takes about as long as this many multiplications in a matrix product.
 _POSTING_COST = 10
 
+# A query takes up a row of its tile for every so many entries of its longest list.
+_ENTRIES_PER_ROW = 2048
+_LIST_COLUMNS = ("chosen", "seen", "terms")
+
 
 class Scorer:
     """A shard's items, ordered so that earlier ones win ties."""
 
     tile_rows = 64
+    order = [("tie_rank", "ascending")]
 
     def __init__(self, items: pa.Table) -> None:
-        self.items = items.sort_by("tie_rank")
+        self.items = items.sort_by(self.order)
         self.item_ids = self.items["item_id"].to_numpy()
         self.tie_ranks = self.items["tie_rank"].to_numpy()
         self._by_id = np.argsort(self.item_ids)
@@ -33,12 +38,15 @@ class Scorer:
         raise NotImplementedError
 
     def tiles(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Slices that are scored in one go. Queries of like size and list length go together."""
+        """Slices that are scored in one go: queries of like size, and fewer the larger they are."""
         names = queries.schema.names
-        sizes = [list_lengths(queries[name]) for name in ("seen", "terms") if name in names]
+        sizes = [list_lengths(queries[name]) for name in _LIST_COLUMNS if name in names]
         if "k" in names:
             sizes.append(queries["k"].to_numpy())
-        return slices(queries.take(np.lexsort(sizes)), self.tile_rows)
+        order = np.lexsort(sizes)
+        loads = np.clip(np.max(sizes, axis=0)[order] // _ENTRIES_PER_ROW, 1, self.tile_rows)
+        _, starts = np.unique((loads.cumsum() - 1) // self.tile_rows, return_index=True)
+        return (queries.take(rows) for rows in np.split(order, starts[1:]))
 
     def locate(self, item_ids: pa.ListArray) -> SparseRows:
         """The columns of those listed items that lie in this shard."""
@@ -86,6 +94,16 @@ class CosineScorer(DotProductScorer):
         return unit_rows(to_matrix(rows["features"]))
 
 
+class SharedRankingScorer(Scorer):
+    """Every query gives an item the same ``score``, so only the first few items can be listed."""
+
+    order = [("score", "descending"), *Scorer.order]
+
+    def scores(self, queries: pa.RecordBatch, seen: SparseRows | None) -> Scores:
+        leaders = self.items["score"].to_numpy()[: _depths(queries, seen).max()]
+        return Scores(np.tile(block, (len(queries), 1)) for block in column_blocks(leaders))
+
+
 class TextScorer(Scorer):
     """Cosines with sparse unit vectors. A query without a vector is the mean of its seen items.
 
@@ -105,7 +123,7 @@ class TextScorer(Scorer):
         directions = self._directions(queries, seen)
         if self._follows_postings(directions):
             return Scores(column_blocks(self._posting_scores(directions)))
-        depths = queries["k"].to_numpy().astype(np.int64) + (0 if seen is None else seen.lengths)
+        depths = _depths(queries, seen)
         rescore = partial(self._rescore, directions.dense(self.n_terms), depths)
         return Scores(self._screen(directions, depths), 2 * self._error, rescore)
 
@@ -136,9 +154,13 @@ class TextScorer(Scorer):
         return self._sum_of(seen).unit_rows()
 
     def _sum_of(self, listed: SparseRows) -> SparseRows:
-        items = self.vectors.take(listed.columns)
-        lengths = np.diff(items.offsets[listed.offsets])
-        sums = SparseRows(lengths, items.columns, items.values).dense(self.n_terms)
+        n_items = len(self.item_ids)
+        cells, repeats = np.unique(listed.rows * n_items + listed.columns, return_counts=True)
+        rows, columns = np.divmod(cells, n_items)
+        items = self.vectors.take(columns)
+        lengths = np.bincount(rows, items.lengths, len(listed)).astype(np.int64)
+        weights = items.values * np.repeat(repeats, items.lengths)
+        sums = SparseRows(lengths, items.columns, weights).dense(self.n_terms)
         return SparseRows.from_dense(sums, sums > 0)
 
     def _follows_postings(self, directions: SparseRows) -> bool:
@@ -205,3 +227,8 @@ class TextScorer(Scorer):
             counts.append(met[vector])
             met[vector] += 1
         return np.array(counts)
+
+
+def _depths(queries: pa.RecordBatch, seen: SparseRows | None) -> np.ndarray:
+    """How many items are sure to fill each query's list, whichever of them it has seen."""
+    return queries["k"].to_numpy().astype(np.int64) + (0 if seen is None else seen.lengths)

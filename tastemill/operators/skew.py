@@ -1,5 +1,6 @@
 """Joins and groups that stay balanced when one user or item holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ MAX_HOT_KEYS = 100_000
 # Keys are counted in a sample in which a task's worth of rows shows up about this often.
 _SAMPLED_PER_TASK = 200
 
+_NUMBERS_PER_NARROW_ROW = 16
+
 
 class HotKeys:
     """The keys with more rows than a task should hold, each with as many salts as it needs.
@@ -107,9 +110,12 @@ def lookup(
     return salted_join(facts, dimension, keys, how, origin)
 
 
-def flag_known(
-    facts: DataFrame, known: DataFrame, key: str, name: str, size: int | None = None
-) -> DataFrame:
+def size_of_vectors(count: int, length: int) -> int:
+    """The ``size`` for a ``lookup`` in a table of vectors, which may be far from narrow."""
+    return count * max(1, math.ceil(length / _NUMBERS_PER_NARROW_ROW))
+
+
+def flag_known(facts: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean ``name``: the row's ``key`` is one of the distinct ones in ``known``."""
     marks = known.selectExpr(key, f"true AS {name}")
-    return lookup(facts, marks, key, "left", size).fillna({name: False})
+    return lookup(facts, marks, key, "left").fillna({name: False})

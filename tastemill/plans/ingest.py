@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.cluster import concurrently, materialize
-from tastemill.operators import catalog, id_maps, ratings
+from tastemill.operators import catalog, histories, holdout, id_maps, ratings
 from tastemill.operators.id_maps import SIDES, IdMap
 from tastemill.plans import models
 from tastemill.plans.run import Run
@@ -78,25 +78,25 @@ def interaction_counts(
 def user_histories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List all items that each user has rated, oldest first."""
     with Run.of("user_histories", spark, data_dir, settings) as run:
-        return run.publish(ratings.full_histories(run.ratings()))
+        return run.publish(histories.full_histories(run.ratings()))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the current ratings into a training and a test set that every run agrees on."""
     with Run.of("holdout_split", spark, data_dir, settings) as run:
-        train, test = ratings.hold_out(run.ratings().drop("ts"))
-        test = ratings.mark_cold(test.selectExpr("*", "'test' AS split_name"), train)
+        train, test = holdout.hold_out(run.ratings().drop("ts"))
+        test = holdout.mark_cold(test.selectExpr("*", "'test' AS split_name"), train)
         train = train.selectExpr("*", "'train' AS split_name", "false AS is_cold")
-        return run.publish(train.unionByName(test))
+        with run.new_version() as version:
+            return DataFrame.union(*version.write_all(train=train, test=test))
 
 
 def merge_new_ratings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the events since the backfill into the stored ratings, with each pair's outcome."""
+    """Upsert a batch of events into the stored ratings, with each pair's outcome."""
     with Run.of("merge_new_ratings", spark, data_dir, settings) as run:
-        backfill, batch = ratings.split_at(run.read("interactions"), settings.backfill_until)
-        stored = _stored(run, lambda: ratings.latest_ratings(backfill))
+        stored, batch = _stored_table_and_batch(run, seed=ratings.latest_ratings)
         return run.publish(ratings.merge_ratings(stored, batch))
 
 
@@ -112,12 +112,10 @@ def merge_catalog_updates(
 
 
 def extend_id_maps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append the ids seen since the backfill to the stored maps, moving no existing index."""
+    """Append a batch's new user and item ids to the stored maps, moving no existing index."""
     with Run.of("extend_id_maps", spark, data_dir, settings) as run:
-        periods = ratings.split_at(run.read("interactions"), settings.backfill_until)
-        backfill, batch = map(ratings.rated_pairs, periods)
-        stored = _stored(run, lambda: _entries(id_maps.build_id_maps(materialize(backfill))))
-        batch = materialize(batch)
+        stored, events = _stored_table_and_batch(run, seed=_first_entries)
+        batch = materialize(ratings.rated_pairs(events))
         steps = (
             partial(id_maps.map_new_ids, id_maps.one_side(stored, side), batch, side)
             for side in SIDES
@@ -126,12 +124,25 @@ def extend_id_maps(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         return run.publish(old.unionByName(_entries(concurrently(spark, *steps))))
 
 
+def _first_entries(events: DataFrame) -> DataFrame:
+    return _entries(id_maps.build_id_maps(materialize(ratings.rated_pairs(events))))
+
+
 def _entries(new_maps: list[IdMap]) -> DataFrame:
     stacked = id_maps.stack_sides(*(id_map.table for id_map in new_maps))
     return stacked.selectExpr("side", "source_id", "dense_index", "true AS is_new")
 
 
-def _stored(run: Run, seed: Callable[[], DataFrame]) -> DataFrame:
-    """The table that the last run left; the first run publishes its ``seed``."""
-    version = run.dataset().latest()
-    return version.read() if version else run.publish(seed())
+def _stored_table_and_batch(
+    run: Run, seed: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The table that the job's last run left, and the events to merge into it.
+
+    The first run has no such table, so it publishes a ``seed`` from the events before the day
+    ``backfill_until`` and merges the others. Later runs merge all events, however old.
+    """
+    events = run.read("interactions")
+    if version := run.dataset().latest():
+        return version.read(), events
+    backfill, batch = ratings.split_at(events, run.settings.backfill_until)
+    return run.publish(seed(backfill)), batch

@@ -12,9 +12,10 @@ from tastemill.cluster import concurrently, materialize
 from tastemill.operators import metrics
 from tastemill.operators.als import refit
 from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.holdout import hold_out
 from tastemill.operators.id_maps import SIDES, stack_sides
 from tastemill.operators.lists import as_rows
-from tastemill.operators.ratings import PAIR, count_events, hold_out
+from tastemill.operators.ratings import PAIR, count_events
 from tastemill.operators.requests import check_routed_requests, is_ok
 from tastemill.operators.text_model import TextModel
 from tastemill.operators.tuning import grid_search

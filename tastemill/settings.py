@@ -17,8 +17,9 @@ class SettingsError(ValueError):
 
 def _require_positive(section: object, *names: str) -> None:
     for name in names:
-        if not getattr(section, name) > 0:
-            raise SettingsError(f"{name} must be above 0, not {getattr(section, name)}")
+        value = getattr(section, name)
+        if not (isinstance(value, int | float) and value > 0):
+            raise SettingsError(f"{name} must be above 0, not {value!r}")
 
 
 @dataclass(frozen=True)

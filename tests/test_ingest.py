@@ -1,5 +1,7 @@
 """What the ingest jobs write beside their result, and what a second run does."""
 
+from datetime import datetime
+
 from tastemill.plans import ingest, ingest_sql
 from tastemill.sources.datasets import Dataset
 from tests.support.odd_tables import odd_tables
@@ -36,6 +38,18 @@ def test_merging_the_same_ratings_again_changes_nothing(spark, odd_dir, settings
     assert_same_rows(second, [(*row[:-1], "unchanged") for row in first])
 
 
+def test_a_later_batch_may_bring_old_events(spark, settings, tmp_path):
+    january, june = datetime(2022, 1, 1), datetime(2022, 6, 1)
+    first = write_tables(tmp_path / "first", interactions=[(1, 1, 3, june), (1, 2, 3, january)])
+    late = [(1, 1, 5, january), (1, 2, 5, june), (1, 3, 5, january)]
+    ingest.merge_new_ratings(spark, first, settings)
+
+    merged = ingest.merge_new_ratings(spark, write_tables(tmp_path, interactions=late), settings)
+
+    expected = [(1, 3, "unchanged"), (2, 5, "updated"), (3, 5, "inserted")]
+    assert_same_rows(merged.select("item_id", "rating", "outcome"), expected)
+
+
 def test_extending_the_maps_again_adds_nothing(spark, odd_dir, settings):
     first = rows_of(ingest.extend_id_maps(spark, odd_dir, settings))
 

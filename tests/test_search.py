@@ -1,6 +1,7 @@
 """The indexes against brute force, as one broadcast shard and as many shuffled ones."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemill.cluster import Limit
@@ -11,6 +12,7 @@ from tastemill.operators.lists import as_rows
 from tastemill.operators.search.approximate import shortlisted_index
 from tastemill.operators.search.dense import DotProductIndex, best_overall
 from tastemill.operators.search.neighbours import COPIES_PER_PLACE, nearest_others
+from tastemill.operators.search.scorers import Scorer
 from tastemill.operators.search.shards import Shards
 from tastemill.operators.search.text import TextIndex
 from tests.support.brute_force import best_items
@@ -116,6 +118,15 @@ def test_text_search_for_short_and_long_histories(spark, random, either_strategy
     assert lists_of(as_rows(lists, "user_id")) == expected
 
 
+def test_queries_with_huge_histories_do_not_share_a_tile():
+    scorer = Scorer(pa.table({"item_id": [1], "tie_rank": [1]}))
+    histories = [np.ones(200_000, np.int64)] * 3 + [[1]] * 100
+
+    tiles = scorer.tiles(pa.record_batch({"seen": histories}))
+
+    assert [len(tile) for tile in tiles] == [64, 36, 1, 1, 1]
+
+
 def test_text_similarities_of_given_pairs(spark, random, either_strategy):
     matrix = topical_vectors(random, 60)
     history, chosen = {1: [0, 12, 12], 2: [999]}, {1: [24, 1, 999], 2: [0], 3: [0]}
@@ -176,7 +187,7 @@ def test_clustered_search_gives_full_lists_with_true_scores(spark, random, eithe
         assert set(found[user]) <= set(everything)
         hits += [score >= everything[:5][-1][1] for _, score in found[user]]
     assert np.mean(hits) >= 0.9
-    assert record["n_probes"] <= record["n_clusters"] / 2
+    assert record["approximate"] and record["n_probes"] <= record["n_clusters"] / 2
 
 
 def test_shortlist_reaches_its_recall_with_few_items(spark, random):
