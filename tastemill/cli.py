@@ -54,7 +54,10 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tastemill", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+    jobs.set_defaults(command=_describe_jobs)
 
     run = commands.add_parser("run", parents=[located], help="run jobs, one after the other")
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
@@ -74,7 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs(options: argparse.Namespace) -> None:
+def _describe_jobs(options: argparse.Namespace) -> None:
+    if options.job:
+        print(inspect.getdoc(JOBS[options.job]).replace("``", ""))
+        return
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")

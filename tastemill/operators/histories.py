@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.times import HOUR, period_number
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.ratings import PAIR
+from tastemill.operators.ratings import PAIR, latest_ratings
 from tastemill.operators.skew import HotKeys
 
 
-def full_histories(ratings: DataFrame) -> DataFrame:
-    """One row per user with all rated items, oldest first.
+def full_histories(interactions: DataFrame) -> DataFrame:
+    """One row per user with all rated items, in the order of their latest ratings.
 
     The row of a very active user has to be put together in one task. That user's ratings are
     sorted hour by hour across the cluster first, so the task only joins finished runs of ids.
     """
+    ratings = latest_ratings(interactions)
     history = F.expr("sort_array(collect_list(struct(ts, item_id))).item_id AS history")
     last_ts = F.max("ts").alias("last_ts")
-    if HotKeys(ratings, ["user_id"]).found:
+    if HotKeys(interactions, ["user_id"]).found:
         histories = (
             ratings.groupBy("user_id", period_number("ts", HOUR).alias("hour"))
             .agg(history, last_ts)

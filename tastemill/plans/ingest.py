@@ -15,7 +15,11 @@ from tastemill.sources.datasets import RESULT
 
 
 def current_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep each user's last rating of each item, and set unusable events aside."""
+    """Keep each user's last rating of each item, and set unusable events aside.
+
+    Training needs one rating per pair. Returns ``user_id``, ``item_id``, ``rating`` and ``ts``;
+    events without both ids or a rating from 1 to 5 go to the table ``invalid``.
+    """
     with Run.of("current_ratings", spark, data_dir, settings) as run:
         events = run.read("interactions")
         return run.publish(ratings.latest_ratings(events), invalid=ratings.invalid_events(events))
@@ -26,7 +30,8 @@ def validate_interactions(
 ) -> DataFrame:
     """Count the raw events that training would keep, and say why it drops each of the others.
 
-    The dropped events are published too, with their verdict and their number of copies.
+    Returns every ``verdict`` with its ``n_rows`` and ``n_without_ts``, so that a broken feed shows
+    before a model is trained on it. The events themselves go to the table ``dropped``.
     """
     with Run.of("validate_interactions", spark, data_dir, settings) as run:
         events = run.read("interactions")
@@ -36,21 +41,33 @@ def validate_interactions(
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the items that a model cannot serve for lack of a row, text, factors or raters."""
+    """List the items that a model cannot serve for lack of a row, text, factors or raters.
+
+    Returns ``item_id``, ``in_catalog``, ``has_text``, ``has_factors`` and ``n_raters``, for those
+    items only that lack something.
+    """
     with Run.of("catalog_gaps", spark, data_dir, settings) as run:
         items, pairs = run.read("catalog_items"), ratings.rated_pairs(run.read("interactions"))
         return run.publish(catalog.find_gaps(items, pairs, models.factors(run, "item")))
 
 
 def user_id_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Number the users from 0, those who rated the most items first."""
+    """Number the users from 0, those who rated the most items first.
+
+    Matrix factorisation needs small dense ids. Returns ``user_id``, ``user_index`` and
+    ``n_ratings``.
+    """
     with Run.of("user_id_map", spark, data_dir, settings) as run:
         pairs = ratings.rated_pairs(run.read("interactions"))
         return run.publish(IdMap.from_pairs(pairs, "user").table)
 
 
 def item_id_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Number the items from 0, those with the most raters first."""
+    """Number the items from 0, those with the most raters first.
+
+    Returns ``item_id``, ``item_index`` and ``n_ratings``. Content lists break their ties in this
+    order.
+    """
     with Run.of("item_id_map", spark, data_dir, settings) as run:
         pairs = ratings.rated_pairs(run.read("interactions"))
         return run.publish(IdMap.from_pairs(pairs, "item").table)
@@ -59,7 +76,11 @@ def item_id_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def interactions_indexed(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the training matrix: the current ratings under dense user and item indices."""
+    """Build the training matrix: the current ratings under dense user and item indices.
+
+    Returns ``user_index``, ``item_index`` and ``rating``. Both maps are published with it, as the
+    indices mean nothing without them.
+    """
     with Run.of("interactions_indexed", spark, data_dir, settings) as run:
         current = run.ratings()
         users, items = id_maps.build_id_maps(current)
@@ -70,19 +91,30 @@ def interactions_indexed(
 def interaction_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count how often each user met each item: the input of the implicit-feedback model."""
+    """Count how often each user met each item: the input of the implicit-feedback model.
+
+    Unrated views count too. Returns each pair with ``n_events``, ``first_ts`` and ``last_ts``.
+    """
     with Run.of("interaction_counts", spark, data_dir, settings) as run:
         return run.publish(ratings.count_events(run.read("interactions")))
 
 
 def user_histories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List all items that each user has rated, oldest first."""
+    """List all items that each user has rated, oldest first.
+
+    This is what a caller passes as a request's history. Returns ``user_id``, ``history``,
+    ``n_items`` and ``last_ts``.
+    """
     with Run.of("user_histories", spark, data_dir, settings) as run:
-        return run.publish(histories.full_histories(run.ratings()))
+        return run.publish(histories.full_histories(run.read("interactions")))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split the current ratings into a training and a test set that every run agrees on."""
+    """Split the current ratings into a training and a test set that every run agrees on.
+
+    Publishes the tables ``train`` and ``test``, and returns both with a ``split_name``. A test
+    rating ``is_cold`` if training never meets its user or its item.
+    """
     with Run.of("holdout_split", spark, data_dir, settings) as run:
         train, test = holdout.hold_out(run.ratings().drop("ts"))
         test = holdout.mark_cold(test.selectExpr("*", "'test' AS split_name"), train)
@@ -94,7 +126,11 @@ def holdout_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def merge_new_ratings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert a batch of events into the stored ratings, with each pair's outcome."""
+    """Upsert a batch of events into the stored ratings, with each pair's outcome.
+
+    Returns the whole new table, whose ``outcome`` is 'inserted', 'updated' or 'unchanged'. Merging
+    a batch twice does no harm.
+    """
     with Run.of("merge_new_ratings", spark, data_dir, settings) as run:
         stored, batch = _stored_table_and_batch(run, seed=ratings.latest_ratings)
         return run.publish(ratings.merge_ratings(stored, batch))
@@ -103,7 +139,11 @@ def merge_new_ratings(
 def merge_catalog_updates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the feed of new and edited items into the catalogue."""
+    """Upsert the feed of new and edited items into the catalogue.
+
+    Returns every item with its winning ``update_id`` and an ``outcome``. Updates that name no item
+    go to the table ``without_item``.
+    """
     with Run.of("merge_catalog_updates", spark, data_dir, settings) as run:
         updates = run.read("catalog_updates")
         merged = catalog.merge_updates(run.read("catalog_items"), updates)
@@ -112,7 +152,11 @@ def merge_catalog_updates(
 
 
 def extend_id_maps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append a batch's new user and item ids to the stored maps, moving no existing index."""
+    """Append a batch's new user and item ids to the stored maps, moving no existing index.
+
+    A trained model stays valid under the longer maps. Returns ``side``, ``source_id``,
+    ``dense_index`` and ``is_new``.
+    """
     with Run.of("extend_id_maps", spark, data_dir, settings) as run:
         stored, events = _stored_table_and_batch(run, seed=_first_entries)
         batch = materialize(ratings.rated_pairs(events))

@@ -13,7 +13,11 @@ from tastemill.settings import DEFAULTS, Settings
 
 
 def serving_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report each stage's daily throughput, errors, empty answers and latency."""
+    """Report each stage's daily throughput, errors, empty answers and latency.
+
+    Returns a row per ``stage`` and day ``served_on``. The percentiles ``p50_ms`` and ``p99_ms`` are
+    exact.
+    """
     with Run.of("serving_health", spark, data_dir, settings) as run:
         return run.publish(monitoring.daily_health(_responses(run)))
 
@@ -21,7 +25,11 @@ def serving_health(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def latency_percentiles_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate each stage's median and tail latency per month."""
+    """Estimate each stage's median and tail latency per month.
+
+    One pass with a sketch is enough for a trend. Returns ``stage``, ``month_start``, ``n_timed``,
+    ``p50_ms``, ``p95_ms`` and ``p99_ms``.
+    """
     with Run.of("latency_percentiles_approx", spark, data_dir, settings) as run:
         return run.publish(monitoring.monthly_latency(_responses(run)))
 
@@ -29,13 +37,21 @@ def latency_percentiles_approx(
 def active_counts_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the numbers of active users, items and user-item pairs, per month and overall."""
+    """Estimate the numbers of active users, items and user-item pairs, per month and overall.
+
+    Sketches spare the shuffle of an exact count, and are off by about 1%. Returns ``period_name``,
+    the exact ``n_rows``, ``n_users``, ``n_items`` and ``n_pairs``.
+    """
     with Run.of("active_counts_approx", spark, data_dir, settings) as run:
         return run.publish(monitoring.active_counts(run.read("interactions")))
 
 
 def rating_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each month's distribution of ratings with that of all earlier months."""
+    """Compare each month's distribution of ratings with that of all earlier months.
+
+    Returns ``month_start``, ``n_ratings``, ``mean_rating``, ``n_new_users`` and the population
+    stability index ``psi``, which is 0 for no change.
+    """
     with Run.of("rating_drift", spark, data_dir, settings) as run:
         return run.publish(drift.rating_shift(run.read("interactions")))
 
@@ -43,7 +59,11 @@ def rating_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def model_error_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Track the coverage and the rating error of each stage's factors, month by month."""
+    """Track the coverage and the rating error of each stage's factors, month by month.
+
+    Returns ``stage``, ``month_start``, ``n_ratings``, how many of them it scores (``n_scored``),
+    ``rmse`` and the signed ``mean_error``.
+    """
     with Run.of("model_error_drift", spark, data_dir, settings) as run:
         users, items = (models.factors_of_all_stages(run, side) for side in SIDES)
         ratings = latest_ratings(run.read("interactions"))
@@ -53,7 +73,11 @@ def model_error_drift(
 def vocabulary_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Track how much of each month's new item text the vocabulary no longer covers."""
+    """Track how much of each month's new item text the vocabulary no longer covers.
+
+    Returns a row per ``month_start``, with the ``unknown_share`` of its words and
+    ``n_zero_vectors``, the updates that the text model cannot place at all.
+    """
     with Run.of("vocabulary_drift", spark, data_dir, settings) as run:
         return run.publish(_vocabulary_coverage(run))
 
@@ -61,7 +85,11 @@ def vocabulary_drift(
 def retraining_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Say for each month whether ratings, errors, coverage or new words call for retraining."""
+    """Say for each month whether ratings, errors, coverage or new words call for retraining.
+
+    Returns ``month_start``, the four measures, those beyond their limit in the settings as
+    ``reasons``, and ``retrain`` for a scheduler to act on.
+    """
     with Run.of("retraining_alerts", spark, data_dir, settings) as run:
         events, stage = run.read("interactions"), F.lit(settings.serving.stage)
         users, items = (models.factors(run, side).withColumn("stage", stage) for side in SIDES)

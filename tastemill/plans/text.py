@@ -12,20 +12,31 @@ from tastemill.settings import DEFAULTS, Settings
 
 
 def term_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the words in each rated item's description, leaving out stop words."""
+    """Count the words in each rated item's description, leaving out stop words.
+
+    Returns ``item_id``, ``term`` and ``n_occurrences``, before any limit on the vocabulary.
+    """
     with Run.of("term_frequency", spark, data_dir, settings) as run:
         counts = tfidf.count_terms(run.rated_catalog(), ["item_id"], "description")
         return run.publish(tfidf.without_stop_words(counts, run.read("stop_words")))
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Choose the text model's terms, with their frequencies and idf."""
+    """Choose the text model's terms, with their frequencies and idf.
+
+    Returns ``term``, ``term_index``, ``doc_count``, ``total_count`` and ``idf``. Jobs that handle
+    new text reuse this table until a text model is promoted.
+    """
     with Run.of("fit_vocabulary", spark, data_dir, settings) as run:
         return run.publish(models.fit_vocabulary(run))
 
 
 def item_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit and register the text model, and list the weights of every rated item."""
+    """Fit and register the text model, and list the weights of every rated item.
+
+    Returns ``item_id``, ``term`` and ``weight``. An item's weights have length 1, so that a dot
+    product is a cosine.
+    """
     with Run.of("item_vectors", spark, data_dir, settings) as run:
         name = settings.serving.text_model
         version = models.register_text_model(run, name, models.fit_text_model(run))
@@ -35,7 +46,10 @@ def item_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def item_vectors_with_titles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the weights of every catalogue item under the model of titles and descriptions."""
+    """List the weights of every catalogue item under the model of titles and descriptions.
+
+    This model needs no ratings and keeps stop words. Returns ``item_id``, ``term`` and ``weight``.
+    """
     with Run.of("item_vectors_with_titles", spark, data_dir, settings) as run:
         return run.publish(models.fit_title_model(run).weights())
 
@@ -43,7 +57,11 @@ def item_vectors_with_titles(
 def transform_new_text(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn every catalogue update into a vector, leaving the stored vocabulary as it is."""
+    """Turn every catalogue update into a vector, leaving the stored vocabulary as it is.
+
+    The vectors are thus comparable with those in service. Returns ``update_id``, ``term``,
+    ``item_id`` and ``weight``.
+    """
     with Run.of("transform_new_text", spark, data_dir, settings) as run:
         keys, vocabulary = ["update_id", "item_id"], models.vocabulary(run)
         updates = run.read("catalog_updates").dropDuplicates(["update_id"])
@@ -53,7 +71,11 @@ def transform_new_text(
 
 
 def text_embeddings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compress each item's TF-IDF vector into a short dense embedding."""
+    """Compress each item's TF-IDF vector into a short dense embedding.
+
+    Returns ``item_id``, ``n_terms`` and ``embedding``. The table ``directions`` holds each term's
+    loadings, for embedding further text.
+    """
     with Run.of("text_embeddings", spark, data_dir, settings) as run:
         model = models.text_model(run)
         directions = embeddings.learn_directions(model, settings.text.embedding_size)
@@ -66,7 +88,10 @@ def text_embeddings(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def matrix_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report the size and density of the rating matrix and of the item-term matrix."""
+    """Report the size and density of the rating matrix and of the item-term matrix.
+
+    Returns one row of exact counts, for sizing a cluster and for noticing that an input has shrunk.
+    """
     with Run.of("matrix_stats", spark, data_dir, settings) as run:
         pairs, corpus = concurrently(spark, run.rated_pairs, run.rated_catalog)
         # A term has one weight in each item that holds it.

@@ -30,7 +30,8 @@ def process_and_train(
 ) -> DataFrame:
     """The main batch job: from raw inputs to published id maps, factors, vocabulary and vectors.
 
-    Returns a row per user and item with what was published for it.
+    Returns each ``side`` and ``source_id`` with its ``dense_index`` and ``features``, and an item's
+    ``n_terms`` and ``weight_sum``. A rerun on the same inputs reuses finished models.
     """
     with Run.of("process_and_train", spark, data_dir, settings) as run:
         factors, text = models.train_both_models(run)
@@ -44,7 +45,8 @@ def train_on_source_ids(
 ) -> DataFrame:
     """Train factors that are addressed by the original ids, and the text model with titles.
 
-    Returns a row per rating user and per rated or catalogued item with what was saved for it.
+    Returns each rating user and each rated or catalogued item as ``side`` and ``source_id``, with
+    ``n_ratings``, ``features``, ``n_terms`` and ``weight_sum``.
     """
     with Run.of("train_on_source_ids", spark, data_dir, settings) as run:
         run.require("interactions", "catalog_items")
@@ -63,7 +65,11 @@ def train_on_source_ids(
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit a candidate, and put it into service only if it beats the incumbent on held-out data."""
+    """Fit a candidate, and put it into service only if it beats the incumbent on held-out data.
+
+    Returns one row with both errors and whether it was ``promoted``. The candidate is registered
+    either way, and the switch comes last, so a stop leaves the incumbent serving.
+    """
     with Run.of("retrain_and_promote", spark, data_dir, settings) as run:
         incumbent, serving = models.factor_model(run), settings.serving
         train, test = hold_out(run.ratings())
@@ -82,14 +88,22 @@ def retrain_and_promote(
 
 
 def als_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit on the training ratings and predict the held-out ones of known users and items."""
+    """Fit on the training ratings and predict the held-out ones of known users and items.
+
+    Returns ``user_id``, ``item_id``, the true ``rating`` and the ``prediction``, made by the model
+    as loaded from its files.
+    """
     with Run.of("als_predict", spark, data_dir, settings) as run:
         train, test = hold_out(run.ratings())
         return run.publish(_as_float(_trained(run, train).predict(test.drop("ts")), "prediction"))
 
 
 def als_rmse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure a new model's error on held-out ratings against always guessing the mean."""
+    """Measure a new model's error on held-out ratings against always guessing the mean.
+
+    Returns one row with the counts, ``baseline_rmse``, ``train_rmse`` and ``rmse``; the manifest
+    keeps them with the settings.
+    """
     with Run.of("als_rmse", spark, data_dir, settings) as run:
         train, test = hold_out(run.ratings())
         model, guess, n_test = concurrently(
@@ -111,7 +125,10 @@ def als_rmse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare ranks and penalties on the same held-out ratings, and register the best model."""
+    """Compare ranks and penalties on the same held-out ratings, and register the best model.
+
+    Returns each ``n_factors`` and ``reg_param`` with its errors and ``is_best``.
+    """
     with Run.of("als_grid_search", spark, data_dir, settings) as run:
         trials = grid_search(*hold_out(run.ratings()), settings.factors, settings.tuning)
         best = trials[0]
@@ -138,7 +155,11 @@ def als_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def als_recommend_all(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit on all current ratings and precompute every user's best items."""
+    """Fit on all current ratings and precompute every user's best items.
+
+    Returns ``user_id``, ``item_rank``, ``item_id`` and ``score``. Items that the user has rated may
+    be listed.
+    """
     with Run.of("als_recommend_all", spark, data_dir, settings) as run:
         lists = _trained(run, run.ratings()).recommend_all(run.k)
         return run.publish(_as_float(as_rows(lists, "user_id"), "score"))
@@ -147,7 +168,11 @@ def als_recommend_all(
 def als_recommend_subset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit on all current ratings and answer just the requests that ask for the factor model."""
+    """Fit on all current ratings and answer just the requests that ask for the factor model.
+
+    Reads the routed requests. Returns ``request_id``, ``item_rank``, ``user_id``, ``item_id`` and
+    ``score``; unknown users get nothing.
+    """
     with Run.of("als_recommend_subset", spark, data_dir, settings) as run:
         requests = check_routed_requests(run.read("routed_requests"), run.k)
         wanted = materialize(requests.where(is_ok() & ~F.col("use_content_based")))
@@ -157,7 +182,11 @@ def als_recommend_subset(
 
 
 def als_implicit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit on how often users met items, not on their ratings, and list every user's best items."""
+    """Fit on how often users met items, not on their ratings, and list every user's best items.
+
+    This learns from unrated views too. Returns the columns of ``als_recommend_all``, with a
+    preference from about 0 to 1 as ``score``.
+    """
     with Run.of("als_implicit", spark, data_dir, settings) as run:
         counts = count_events(run.read("interactions")).selectExpr(*PAIR, "n_events AS rating")
         lists = _trained(run, materialize(counts), implicit=True).recommend_all(run.k)
@@ -165,7 +194,11 @@ def als_implicit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def als_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Retrain from the item vectors in service. A rerun goes on from the last whole iteration."""
+    """Retrain from the item vectors in service. A rerun goes on from the last whole iteration.
+
+    Starting there keeps the new vectors close to the old ones. Returns ``side``, ``source_id``,
+    ``n_ratings`` and ``features``, and registers the model with each iteration's error.
+    """
     with Run.of("als_warm_start", spark, data_dir, settings) as run:
         if promoted := models.promoted_factors(run, settings.serving.stage):
             start, inputs = promoted.name, ["interactions"]

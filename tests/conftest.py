@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # A join that lacks a key fails.
+        "spark.sql.crossJoin.enabled": "false",
         # On tables this small, optimising the JVM's code takes longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.ui.explainMode": "simple",

@@ -12,6 +12,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_one_job_is_described_in_full(capsys):
+    assert main(["jobs", "user_id_map"]) == 0
+
+    assert "user_index" in capsys.readouterr().out
+
+
 def test_run_promote_and_list_from_a_configuration(spark, odd_dir, tmp_path, capsys):
     path = tmp_path / "settings.toml"
     path.write_text(f"data_dir = '{odd_dir}'\noutput_dir = '{tmp_path}'\n[text]\nmax_features = 4")
