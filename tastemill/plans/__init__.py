@@ -2,5 +2,6 @@
 
 Every job takes ``(spark, data_dir, settings)``, publishes its tables as a new version of a dataset
 named after it, and returns its main table as read back from there. Next to each module, a ``_sql``
-module states the same results as plain DuckDB queries, which the tests compare them with.
+module states the same results as brute-force DuckDB queries, which the tests compare them with on
+small tables.
 """

@@ -64,9 +64,7 @@ def vocabulary(run: Run) -> DataFrame:
     """The vocabulary in service, else the one last published, else a new one as published."""
     if model := _promoted_text_model(run):
         return model.vocabulary
-    fitting = run.as_job("fit_vocabulary")
-    published = fitting.dataset().latest()
-    return published.read() if published else fitting.publish(fit_vocabulary(run))
+    return run.as_job("fit_vocabulary").publish_once(lambda: fit_vocabulary(run))
 
 
 def recommender(run: Run) -> Recommender:

@@ -4,7 +4,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -95,6 +95,11 @@ class Run:
         with self.new_version(**(record or {})) as version:
             return version.write_all(result=result, **further)[0]
 
+    def publish_once(self, make: Callable[[], DataFrame]) -> DataFrame:
+        """The result that was published last, or else a new one."""
+        version = self.dataset().latest()
+        return version.read() if version else self.publish(make())
+
     def report(self, rows: list[dict], schema: str) -> DataFrame:
         """A few computed figures as a table."""
         columns = to_arrow_schema(StructType.fromDDL(schema))
