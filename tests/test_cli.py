@@ -2,6 +2,8 @@ import json
 
 from tastemill.cli import JOBS, main
 from tastemill.sources.datasets import Dataset
+from tastemill.streaming.tables import LiveTable
+from tests.support.tables import assert_same_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -32,6 +34,15 @@ def test_run_promote_and_list_from_a_configuration(spark, odd_dir, tmp_path, cap
     assert Dataset(spark, f"{tmp_path}/item_vectors").read().select("term").distinct().count() == 4
 
 
+def test_locations_may_be_uris(spark, odd_dir, tmp_path):
+    places = ["--data", f"file://{odd_dir}/", "--output", tmp_path.as_uri()]
+
+    assert main(["run", "current_ratings", "stream_current_ratings", *places]) == 0
+
+    streamed = LiveTable.open(Dataset(spark, f"{tmp_path}/stream_current_ratings")).read()
+    assert_same_rows(streamed, Dataset(spark, f"{tmp_path}/current_ratings").read())
+
+
 def test_expected_failures_are_one_line(spark, tmp_path, capsys):
     folder = str(tmp_path)
 
