@@ -59,13 +59,18 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/tastemill"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the enclosing ``scratch_scope`` will remove."""
+    return (_scratch.get() or ScratchFolder(spark, shared_dir(spark))).new_table_path()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
 
     The table outlives any executor, cuts the lineage and tells the optimiser its true size.
     """
     spark = reader or rows.sparkSession
-    path = (_scratch.get() or ScratchFolder(spark, shared_dir(spark))).new_table_path()
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -18,6 +18,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 

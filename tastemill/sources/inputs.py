@@ -28,6 +28,10 @@ SCHEMAS = {
         "response_id bigint, served_at timestamp, user_id bigint, stage string,"
         " http_status int, duration_ms double, shown_items array<bigint>"
     ),
+    "exploration_log": (
+        "impression_id bigint, served_at timestamp, user_id bigint, item_id bigint,"
+        " display_prob double, clicked boolean, watch_seconds int"
+    ),
 }
 
 # Stored types that Parquet reads as a declared type without loss. Times without a zone are UTC.
@@ -42,17 +46,18 @@ class BadInput(ValueError):
     """An input table is missing or unreadable, lacks a column or stores it with another type."""
 
 
-def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read the Parquet file or folder at ``path`` as the input ``table``."""
-    _check_columns(spark, table, path)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+def read_input(spark: SparkSession, table: str, path: str, schema: str | None = None) -> DataFrame:
+    """Read the Parquet file or folder at ``path`` as ``table``, known here or of this ``schema``."""
+    schema = schema or SCHEMAS[table]
+    _check_columns(spark, table, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_input(spark: SparkSession, table: str, path: str, max_files: int) -> DataFrame:
     """Read the input ``table`` as a stream of arriving files, ``max_files`` per micro-batch."""
     source = Location(spark, path)
     if source.children() or not source.exists():
-        _check_columns(spark, table, path)
+        _check_columns(spark, table, path, SCHEMAS[table])
     if source.is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
@@ -61,13 +66,13 @@ def stream_input(spark: SparkSession, table: str, path: str, max_files: int) ->
     return reader.parquet(path)
 
 
-def _check_columns(spark: SparkSession, table: str, path: str) -> None:
+def _check_columns(spark: SparkSession, table: str, path: str, schema: str) -> None:
     try:
         stored = dict(spark.read.parquet(path).dtypes)
     except (AnalysisException, Py4JJavaError) as error:
         raise BadInput(f"{table} at {path} cannot be read as Parquet") from error
     problems = []
-    for column in StructType.fromDDL(SCHEMAS[table]):
+    for column in StructType.fromDDL(schema):
         wanted, found = column.dataType.simpleString(), stored.get(column.name)
         if found is None:
             problems.append(f"column {column.name} is missing")
