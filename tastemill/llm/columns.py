@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.llm.kernels.texts import Texts
@@ -14,6 +14,10 @@ from tastemill.operators.skew import lookup
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -36,8 +40,7 @@ def per_text(
     measure: Callable[[Texts], dict], schema: str, text: Column | str, piece_bytes: int = 1 << 19
 ) -> Column:
     """A struct of the arrays that ``measure`` returns for about ``piece_bytes`` of texts at a time."""
-    fields = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(fields)
+    arrow_type = pa.struct(arrow_schema(schema))
 
     def measure_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -46,7 +49,7 @@ def per_text(
             yield pa.concat_arrays([pa.array([], arrow_type), *structs])
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
-    return F.arrow_udf(measure_batches, fields).asNondeterministic()(text)
+    return F.arrow_udf(measure_batches, schema).asNondeterministic()(text)
 
 
 def attach(rows: DataFrame, key: Column, values: DataFrame, name: str, **sizing) -> DataFrame:
@@ -58,3 +61,10 @@ def attach(rows: DataFrame, key: Column, values: DataFrame, name: str, **sizing)
     joined = lookup(packed, values.select("key", "value"), "key", "left", **sizing)
     others = [column for column in rows.columns if column.lower() != name.lower()]
     return joined.select(*(F.col("row")[c].alias(c) for c in others), F.col("value").alias(name))
+
+
+def filter_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps by ``doc_id`` and ``text``, untouched by any column it adds."""
+    names = [f"`{name}`" for name in docs.columns]
+    others = F.struct(*(name for name in names if name != "`text`")).alias("others")
+    return choose(docs.select("doc_id", "text", others)).select("others.*", "text").select(*names)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
-from tastemill.llm.columns import attach, or_empty, windows
+from tastemill.llm.columns import attach, filter_rows, or_empty, windows
 from tastemill.operators.skew import lookup, shuffle_join
 
 # Words are compared without case and punctuation, which quoting often changes.
@@ -53,13 +53,9 @@ def mark_contaminated(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``mark_contaminated`` finds clean."""
-    packed = docs.select("doc_id", "text", F.struct(*_others(docs)).alias("others"))
-    clean = mark_contaminated(packed, benchmark, **options).where("size(leaks) = 0")
-    return clean.select("others.*", "text").select(*(f"`{name}`" for name in docs.columns))
-
-
-def _others(docs: DataFrame) -> list[str]:
-    return [f"`{name}`" for name in docs.columns if name != "text"]
+    return filter_rows(
+        docs, lambda rows: mark_contaminated(rows, benchmark, **options).where("size(leaks) = 0")
+    )
 
 
 def _words(rows: DataFrame, *kept: str) -> DataFrame:

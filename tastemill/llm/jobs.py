@@ -4,12 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
-from tastemill.llm import decontamination, mixing, quality, simhash, substring_dedup
+from tastemill.llm import (
+    capture_index,
+    decontamination,
+    mixing,
+    quality,
+    simhash,
+    substring_dedup,
+    warc,
+)
 from tastemill.llm.language_id import learn_languages
+from tastemill.llm.ngram_counts import train_model
+from tastemill.llm.pii.examples import planted_examples
+from tastemill.llm.pii.redaction import find_personal_data
+from tastemill.llm.pii.rules import RULE_KINDS
+from tastemill.llm.pii.selection import learn_selector
 from tastemill.llm.tables import read_table
 from tastemill.operators.skew import shuffle_join
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
+from tastemill.sources.datasets import RESULT
 
 
 def repeated_substrings(
@@ -60,6 +74,59 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, settings: Settings = DEF
         return run.publish(report, leaks=marked.select("doc_id", F.inline("leaks")))
 
 
+def archive_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the pages as WARC archives, each repeated payload once, and index their captures.
+
+    Per page: its record as read back from the archives, and its place in the merged index. The
+    folders ``warc`` and ``index`` lie beside the result, with the tables that list their files.
+    """
+    with Run.of("archive_pages", spark, data_dir, settings) as run, run.new_version() as version:
+        folder, index = f"{version.path}/warc", f"{version.path}/index"
+        archives = warc.write_archives(read_table(run, "pages"), folder, min_revisit_bytes=1000)
+        records = warc.read_records(archives, folder, with_payload=False)
+        blocks = capture_index.build_index(records, index)
+        report = capture_index.read_captures(blocks, index).select(
+            *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+            *("url_key", "timestamp", "index_part", "index_line"),
+        )
+        return version.write_all(result=report, archives=archives, index_blocks=blocks)[0]
+
+
+def ngram_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score each document's fluency with a trigram model of six sevenths of the corpus.
+
+    Per document: whether it was ``held_out``, its token counts, its log10 probability under add-one
+    unigrams and under the model, and its perplexity. The ``model`` folder lies beside the result.
+    """
+    with Run.of("ngram_scores", spark, data_dir, settings) as run, run.new_version() as version:
+        docs = read_table(run, "documents").withColumn("held_out", _in_fold(2, of=7))
+        model = train_model(docs.where("NOT held_out"), f"{version.path}/model", order=3)
+        report = model.score(docs).select(
+            *("doc_id", "held_out", "fluency.n_tokens", "fluency.n_known"),
+            F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+            *("fluency.base_score", "fluency.score", "fluency.perplexity"),
+        )
+        return version.write(RESULT, report)
+
+
+def personal_data(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the personal data that must be redacted before training.
+
+    Per document: how many spans of each kind the rules found, a digest of those, and all ``spans``,
+    the selector's included, as ``kind:start:end``.
+    """
+    with Run.of("personal_data", spark, data_dir, settings) as run:
+        docs = read_table(run, "documents")
+        selector = learn_selector(planted_examples(docs))
+        report = find_personal_data(docs, selector).select(
+            "doc_id",
+            *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS),
+            F.sha2(_listed(_spans_of(*RULE_KINDS)), 256).alias("base_sha256"),
+            _listed(F.col("spans")).alias("spans"),
+        )
+        return run.publish(report, {"thresholds": selector.thresholds})
+
+
 def simhash_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group near copies: documents whose SimHash fingerprints are linked by 2 bits or fewer.
 
@@ -118,3 +185,12 @@ def document_languages(
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")
