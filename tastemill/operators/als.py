@@ -1,121 +1,82 @@
-"""Fitting factor models by alternating least squares."""
+"""Fitting factor models by alternating least squares.
+
+The start depends only on the ids and the seed, and every half-step is solved exactly. A model is
+therefore the same, up to the order of sums, on any cluster and however hot its ids are.
+"""
 
 import logging
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, cached, concurrently, materialize
+from tastemill.cluster import concurrently
 from tastemill.operators.factor_model import FactorModel, shape
-from tastemill.operators.id_maps import SIDES, IdMap, build_id_maps, index_ratings
-from tastemill.operators.least_squares import SideSolver
+from tastemill.operators.id_maps import SIDES, IdMap, build_id_maps
+from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.settings import FactorSettings
 from tastemill.sources.datasets import Dataset, Version
 
 log = logging.getLogger(__name__)
 
-# MLlib packs ratings into primitive arrays, so a block holds many times a task's usual rows.
-_TASKS_PER_BLOCK = 16
-# With fewer ratings than this in a block, its messages cost more than its arithmetic.
-_SMALL_BLOCK_ROWS = 80_000
-_MIN_BLOCKS = 2
-_ITERATIONS_PER_CHECKPOINT = 6
-
 
 @dataclass
 class FittedModel(FactorModel):
-    """A new model with the maps that it was trained under, and MLlib's form if that trained it."""
+    """A new model with the dense indices of the ids that it was trained on."""
 
     id_maps: list[IdMap]
-    mllib: ALSModel | None = None
 
     def save(self, version: Version) -> None:
         maps = {f"{id_map.side}_map": id_map.table for id_map in self.id_maps}
-        steps = [partial(super().save, version), partial(version.write_all, **maps)]
-        if self.mllib is not None:
-            steps.append(partial(self.mllib.save, f"{version.path}/mllib"))
-        concurrently(version.spark, *steps)
+        version.write_all(user_factors=self.users, item_factors=self.items, **maps)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with one row per pair, their id maps, and the ``matrix`` under dense indices."""
+    """Ratings with one row per pair, laid out for any number of fits, and their id maps."""
 
-    ratings: DataFrame
     users: IdMap
     items: IdMap
-    matrix: DataFrame
-    n_ratings: int
-    most_ratings_of_an_id: int
+    for_users: SideSolver
+    for_items: SideSolver
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> Self:
+    @contextmanager
+    def of(cls, ratings: DataFrame) -> Iterator[Self]:
         """``ratings`` is read several times, so it should come straight from files."""
-        users, items = build_id_maps(ratings)
-        counts = users.table.select("n_ratings").union(items.table.select("n_ratings"))
-        n_ratings, most = counts.selectExpr("sum(n_ratings) div 2", "max(n_ratings)").first()
-        matrix = index_ratings(ratings, users, items)
-        return cls(ratings, users, items, matrix, n_ratings or 0, most or 0)
+        steps = (partial(SideSolver, ratings, f"{side}_id") for side in SIDES)
+        id_maps, for_users, for_items = concurrently(
+            ratings.sparkSession, partial(build_id_maps, ratings), *steps
+        )
+        with for_users.resident(), for_items.resident():
+            yield cls(*id_maps, for_users, for_items)
 
     @property
     def sizes(self) -> dict[str, int]:
-        return {"n_users": self.users.size, "n_items": self.items.size, "n_ratings": self.n_ratings}
-
-    def materialized(self) -> Self:
-        """The same set with its matrix computed once, for several fits."""
-        return replace(self, matrix=materialize(self.matrix))
+        n_ratings = self.for_users.n_ratings
+        return {"n_users": self.users.size, "n_items": self.items.size, "n_ratings": n_ratings}
 
     def fit(self, settings: FactorSettings, implicit: bool = False) -> FittedModel:
-        """Fit with MLlib, unless one id has more ratings than a block's share of them.
-
-        MLlib keeps all ratings of an id in one task, so such data goes to the solver that splits
-        them. With ``implicit``, a rating is a count and gives its pair the confidence 1 + count.
-        """
-        spark, id_maps = self.ratings.sparkSession, [self.users, self.items]
-        if self.n_ratings == 0:
-            return FittedModel(*(_random_vectors(id_map, settings) for id_map in id_maps), id_maps)
-        task_rows = Limit.TASK_ROWS.of(spark)
-        n_blocks = max(
-            _MIN_BLOCKS,
-            min(spark.sparkContext.defaultParallelism, self.n_ratings // _SMALL_BLOCK_ROWS),
-            math.ceil(self.n_ratings / task_rows / _TASKS_PER_BLOCK),
-        )
-        if self.most_ratings_of_an_id > max(task_rows, self.n_ratings / n_blocks):
-            return FittedModel(*self._fit_splitting_hot_ids(settings, implicit), id_maps)
-
-        model = ALS(
-            userCol="user_index",
-            itemCol="item_index",
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            implicitPrefs=implicit,
-            rank=settings.rank,
-            maxIter=settings.max_iter,
-            regParam=settings.reg_param,
-            seed=settings.seed,
-            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-            coldStartStrategy="drop",
-        ).fit(self.matrix)
-        factors = map(_under_source_ids, (model.userFactors, model.itemFactors), id_maps)
-        return FittedModel(*factors, id_maps, model)
-
-    def _fit_splitting_hot_ids(
-        self, settings: FactorSettings, implicit: bool
-    ) -> tuple[DataFrame, DataFrame]:
-        items = _random_vectors(self.items, settings)
-        with _solvers(self.ratings, settings.rank, settings.reg_param) as (for_users, for_items):
-            for _ in range(settings.max_iter):
-                users = materialize(for_users.solve(items, self.items.size, implicit))
-                items = materialize(for_items.solve(users, self.users.size, implicit))
+        """With ``implicit``, a rating is a count and gives its pair the confidence 1 + count."""
+
+        def half_step(solver: SideSolver, fixed: FixedSide, count: int) -> FixedSide:
+            with fixed:
+                solved = solver.solve(fixed, settings.reg_param, implicit)
+                return FixedSide(solved, solver.owner, count, settings.rank)
+
+        start = _random_vectors(self.items, settings)
+        items = FixedSide(start, "item_id", self.items.size, settings.rank)
+        for _ in range(settings.max_iter):
+            users = half_step(self.for_users, items, self.users.size)
+            items = half_step(self.for_items, users, self.items.size)
         features = F.col("features").cast("array<float>")
-        return users.select("user_id", features), items.select("item_id", features)
+        with items:
+            factors = (side.rows.withColumn("features", features) for side in (users, items))
+            return FittedModel(*factors, [self.users, self.items])
 
 
 def refit(
@@ -126,46 +87,31 @@ def refit(
     Each iteration is committed to ``steps`` with both factor tables and its training error, and
     a later call goes on from the last one there. Returns the final iteration.
     """
-    rating_users, rated_items = (ratings.select(f"{side}_id").distinct() for side in SIDES)
-    n_users, n_items, (_, stored_rank) = concurrently(
-        ratings.sparkSession, rating_users.count, rated_items.count, partial(shape, start)
-    )
-    rank = stored_rank or settings.rank
-    if step := steps.latest():
-        items = step.read("item_factors")
-    else:
-        features = f"coalesce(cast(features AS array<double>), array_repeat(0D, {rank})) features"
-        items = rated_items.join(start, "item_id", "left").selectExpr("item_id", features)
-
-    with _solvers(ratings, rank, settings.reg_param) as (for_users, for_items):
+    rank = shape(start)[1] or settings.rank
+    with TrainingSet.of(ratings) as training:
+        if step := steps.latest():
+            items = step.read("item_factors")
+        else:
+            features = f"coalesce(cast(features AS array<double>), array_repeat(0D, {rank}))"
+            known = training.items.table.join(start, "item_id", "left")
+            items = known.selectExpr("item_id", f"{features} AS features")
+
         for n_done in range(step.record["iteration"] if step else 0, settings.max_iter):
             with steps.new_version(iteration=n_done + 1) as step:
-                users = step.write("user_factors", for_users.solve(items, n_items))
-                items = step.write("item_factors", for_items.solve(users, n_users))
+                with FixedSide(items, "item_id", training.items.size, rank) as fixed:
+                    users = training.for_users.solve(fixed, settings.reg_param)
+                    users = step.write("user_factors", users)
+                with FixedSide(users, "user_id", training.users.size, rank) as fixed:
+                    items = training.for_items.solve(fixed, settings.reg_param)
+                    items = step.write("item_factors", items)
                 error = items.selectExpr("sqrt(sum(squared_error) / sum(n_ratings))").first()[0]
                 step.record["train_rmse"] = error
             log.info("iteration %d has a training error of %s", n_done + 1, error)
     return step
 
 
-def _under_source_ids(factors: DataFrame, id_map: IdMap) -> DataFrame:
-    index = f"{id_map.side}_index"
-    mapped = factors.withColumnRenamed("id", index).join(id_map.table, index)
-    return mapped.select(f"{id_map.side}_id", "features")
-
-
 def _random_vectors(id_map: IdMap, settings: FactorSettings) -> DataFrame:
     key = f"{id_map.side}_id"
     draw = f"float(xxhash64({key}, i, {settings.seed}) / power(2, 64) + 0.5)"
     features = f"transform(sequence(1, {settings.rank}), i -> {draw}) AS features"
     return id_map.table.selectExpr(key, features)
-
-
-@contextmanager
-def _solvers(ratings: DataFrame, rank: int, reg_param: float) -> Iterator[list[SideSolver]]:
-    solvers = concurrently(
-        ratings.sparkSession,
-        *(partial(SideSolver, ratings, f"{side}_id", rank, reg_param) for side in SIDES),
-    )
-    with cached(solvers[0].groups), cached(solvers[1].groups):
-        yield solvers

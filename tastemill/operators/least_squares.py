@@ -4,8 +4,11 @@ This is one half-step of alternating least squares, in double precision. Each ra
 a few sums, so the ratings of a hot id are added up in many tasks and only the sums meet.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import cached_property, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,70 +16,125 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize, spread
-from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, list_lengths, to_matrix
+from tastemill.cluster import Limit, cached, materialize, spread, task_count
+from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, to_matrix
 from tastemill.functions.vectors import sum_arrays
 from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
-from tastemill.operators.skew import HotKeys, lookup, salted_join, size_of_vectors
+from tastemill.operators.skew import HotKeys, lookup, shuffle_join, size_of_vectors
 
 _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
 
-# For a batch of groups: their ratings, whose columns are rows of the matrix of partner vectors.
-Unpack = Callable[[pa.RecordBatch], tuple[SparseRows, np.ndarray]]
+# With fewer ratings than this in a block, starting its task costs more than its arithmetic.
+_SMALL_BLOCK_ROWS = 50_000
+_GROUPS_PER_BATCH = 10_000
+
+# From a block's groups of ratings and the partner vectors that it needs to rows of results.
+BlockWork = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
+
+
+class FixedSide:
+    """The ``count`` vectors that a half-step holds fixed, computed once.
+
+    They are broadcast if they are within the limit, and else kept as a table. Leaving a ``with``
+    block frees the broadcast, so whatever is solved against it must be written by then.
+    """
+
+    def __init__(self, vectors: DataFrame, key: str, count: int, rank: int) -> None:
+        self.spark, self.rank, self.shared = vectors.sparkSession, rank, None
+        vectors = vectors.select(key, "features")
+        if 0 < size_of_vectors(count, rank) <= Limit.BROADCAST_ROWS.of(self.spark):
+            self._table = vectors.toArrow().combine_chunks()
+            self.shared = self.spark.sparkContext.broadcast(self._table)
+        else:
+            self.rows = materialize(vectors)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self.shared:
+            self.shared.destroy()
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.spark.createDataFrame(self._table)
+
+    def gram_matrix(self) -> np.ndarray:
+        """Y'Y over all vectors."""
+        if self.shared:
+            return _gram_matrix(self._table)
+        return sum_over_batches(self.rows, _gram_matrix, (self.rank, self.rank))
 
 
 class SideSolver:
     """Solves for the vectors of one side, ``owner`` being ``user_id`` or ``item_id``.
 
-    ``groups`` holds each owner's ratings as lists, those of a hot owner in many rows. A loop caches
-    it, and then no rating is shuffled again while the partners are few enough to broadcast.
+    The ratings are dealt into blocks by owner, those of a hot owner into many. While ``resident``,
+    no rating moves again: a partner's vector is broadcast, or sent once to each block that needs it.
     """
 
-    def __init__(self, ratings: DataFrame, owner: str, rank: int, reg_param: float) -> None:
-        self.owner, self.partner = owner, _PARTNER[owner]
-        self.rank, self.reg_param = rank, reg_param
+    def __init__(self, ratings: DataFrame, owner: str) -> None:
+        spark, n_ratings = ratings.sparkSession, ratings.count()
+        self.owner, self.partner, self.n_ratings = owner, _PARTNER[owner], n_ratings
         self._hot = HotKeys(ratings, [owner])
-        self._ratings = self._hot.salted(
-            ratings.selectExpr("user_id", "item_id", "double(rating) AS rating")
-        ).withColumnRenamed("salt", "owner_salt")
-        self.groups = self._grouped(self._ratings, self.partner)
+        self._n_tasks = min(task_count(spark), n_ratings // _SMALL_BLOCK_ROWS + 1)
+        n_blocks = max(self._n_tasks, math.ceil(n_ratings / Limit.TASK_ROWS.of(spark)))
+        salted = self._hot.salted(ratings.selectExpr("user_id", "item_id", "double(rating) rating"))
+        block = F.expr(f"int(pmod(xxhash64({owner}, salt), {n_blocks}))")
+        self._groups = (
+            salted.withColumn("block", block)
+            .repartitionById(self._n_tasks, "block")
+            .groupBy("block", owner, "salt")
+            .agg(F.expr(f"collect_list(struct({self.partner}, rating)) AS entries"))
+            .select("block", owner, f"entries.{self.partner}", "entries.rating")
+            .sortWithinPartitions("block")
+        )
+        needs = self._groups.select("block", F.explode(self.partner).alias(self.partner)).distinct()
+        blocks = F.collect_list("block").alias("blocks")
+        self._routes = spread(needs, self.partner).groupBy(self.partner).agg(blocks)
+
+    @contextmanager
+    def resident(self) -> Iterator[Self]:
+        """Keep the blocks, and once they are needed the routes to them, on the executors."""
+        with cached(self._groups), cached(self._routes):
+            yield self
 
-    def solve(self, partners: DataFrame, n_partners: int, implicit: bool = False) -> DataFrame:
+    def solve(self, fixed: FixedSide, reg_param: float, implicit: bool = False) -> DataFrame:
         """``n_ratings``, ``features`` and ``squared_error`` of each owner with a known partner.
 
         With ``implicit``, ratings are counts that raise the confidence in a preference of 1, all
         other pairs have preference 0, and the error has no meaning.
         """
-        owner, rank = self.owner, self.rank
-        partners = partners.select(self.partner, "features")
-        if 0 < size_of_vectors(n_partners, rank) <= Limit.BROADCAST_ROWS.of(partners.sparkSession):
-            groups, unpack = self.groups, _from_broadcast(partners, self.partner)
-        else:
-            joined = salted_join(self._ratings, partners, [self.partner])
-            groups, unpack = self._grouped(joined, "features"), _from_lists
-        background = _gram_matrix(partners, rank) if implicit else np.zeros((rank, rank))
-        add_up = partial(_add_up, owner=owner, unpack=unpack, implicit=implicit)
-        solve = partial(_solve, owner=owner, reg_param=self.reg_param, background=background)
+        owner, rank = self.owner, fixed.rank
+        background = fixed.gram_matrix() if implicit else np.zeros((rank, rank))
+        add_up = partial(_add_up, owner=owner, implicit=implicit)
+        solve = partial(_solve, owner=owner, reg_param=reg_param, background=background)
         solved = f"{owner} long, n_ratings long, features array<double>, squared_error double"
 
         if not self._hot.found:
-            return groups.mapInArrow(lambda batches: map(solve, add_up(batches)), solved)
+            return self._per_block(fixed, lambda *block: map(solve, add_up(*block)), solved)
         n_sums = (rank + 1) * (rank + 2) // 2
         return (
-            groups.mapInArrow(add_up, f"{owner} long, n_ratings long, sums array<double>")
+            self._per_block(fixed, add_up, f"{owner} long, n_ratings long, sums array<double>")
             .groupBy(owner)
             .agg(F.sum("n_ratings").alias("n_ratings"), sum_arrays("sums", n_sums).alias("sums"))
             .mapInArrow(lambda batches: map(solve, batches), solved)
         )
 
-    def _grouped(self, ratings: DataFrame, detail: str) -> DataFrame:
-        return (
-            spread(ratings, self.owner, "owner_salt")
-            .groupBy(self.owner, "owner_salt")
-            .agg(F.expr(f"collect_list(struct({detail}, rating)) AS entries"))
-            .select(self.owner, f"entries.{detail}", "entries.rating")
+    def _per_block(self, fixed: FixedSide, work: BlockWork, schema: str) -> DataFrame:
+        if shared := fixed.shared:
+            return self._groups.mapInArrow(lambda batches: work(batches, shared.value), schema)
+
+        def of_block(groups: pa.Table, partners: pa.Table) -> pa.Table:
+            done = list(work(groups.to_batches(_GROUPS_PER_BATCH), partners)) if partners else []
+            return pa.Table.from_batches(done) if done else pa.table({})
+
+        sent = shuffle_join(self._routes, fixed.rows, self.partner).select(
+            F.explode("blocks").alias("block"), self.partner, "features"
         )
+        arrived = sent.repartitionById(self._n_tasks, "block").groupBy("block")
+        return self._groups.groupBy("block").cogroup(arrived).applyInArrow(of_block, schema)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float, owner: str) -> DataFrame:
@@ -84,45 +142,21 @@ def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float, owner: str
     vectors = {"user_id": model.users, "item_id": model.items}
     known, partners = vectors[owner], vectors[_PARTNER[owner]]
     of_newcomers = materialize(lookup(ratings, known.select(owner), owner, "left_anti"))
-    return solve_against(of_newcomers, partners, owner, reg_param)
-
-
-def solve_against(
-    ratings: DataFrame, partners: DataFrame, owner: str, reg_param: float
-) -> DataFrame:
-    """One half-step: each owner's ``n_ratings`` and ``features`` for fixed partner vectors."""
-    n_partners, rank = shape(partners)
-    solved = SideSolver(ratings, owner, rank, reg_param).solve(partners, n_partners)
-    return solved.drop("squared_error")
-
-
-def _from_broadcast(partners: DataFrame, partner: str) -> Unpack:
-    table = partners.toArrow()
-    context = partners.sparkSession.sparkContext
-    shared = context.broadcast((table[partner].combine_chunks(), to_matrix(table["features"])))
-
-    def unpack(groups: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
-        ids, vectors = shared.value
-        ratings = SparseRows.from_lists(groups[partner], groups["rating"])
-        rows = pc.index_in(ratings.columns, ids).fill_null(-1).to_numpy()
-        return SparseRows(ratings.lengths, rows, ratings.values).where(rows >= 0), vectors
-
-    return unpack
-
-
-def _from_lists(groups: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
-    lengths, values = list_lengths(groups["rating"]), flat_values(groups["rating"])
-    vectors = to_matrix(groups["features"].flatten())
-    return SparseRows(lengths, np.arange(len(values)), values), vectors
+    with FixedSide(partners, _PARTNER[owner], *shape(partners)) as fixed:
+        solved = SideSolver(of_newcomers, owner).solve(fixed, reg_param)
+        return materialize(solved.drop("squared_error"))
 
 
 def _add_up(
-    batches: Iterator[pa.RecordBatch], owner: str, unpack: Unpack, implicit: bool
+    batches: Iterable[pa.RecordBatch], fixed: pa.Table, owner: str, implicit: bool
 ) -> Iterator[pa.RecordBatch]:
     """Per group, the upper triangle of Z'Z, where a row of Z is a partner's vector and a target."""
+    ids, vectors = fixed[_PARTNER[owner]].combine_chunks(), to_matrix(fixed["features"])
+    upper = np.triu_indices(vectors.shape[1] + 1)
     for groups in filter(len, batches):
-        ratings, vectors = unpack(groups)
-        upper = np.triu_indices(vectors.shape[1] + 1)
+        listed = SparseRows.from_lists(groups[_PARTNER[owner]], groups["rating"])
+        places = pc.index_in(listed.columns, ids).fill_null(-1).to_numpy()
+        ratings = SparseRows(listed.lengths, places, listed.values).where(places >= 0)
         sums = np.zeros((len(ratings), len(upper[0])))
         for rows, partners, values in ratings.stacks:
             inputs, targets = vectors.take(partners, axis=0), values[:, :, None]
@@ -152,11 +186,6 @@ def _solve(
     return pa.record_batch(columns, names=[owner, "n_ratings", "features", "squared_error"])
 
 
-def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
-    """Y'Y over all vectors of a table."""
-
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = to_matrix(batch["features"])
-        return vectors.T @ vectors
-
-    return sum_over_batches(factors, of_batch, (rank, rank))
+def _gram_matrix(factors: pa.Table | pa.RecordBatch) -> np.ndarray:
+    vectors = to_matrix(factors["features"])
+    return vectors.T @ vectors

@@ -24,12 +24,9 @@ def grid_search(
     train: DataFrame, test: DataFrame, base: FactorSettings, tuning: TuningSettings
 ) -> list[Trial]:
     """A trial per setting, best first: lowest error, then smaller rank, then larger penalty."""
-    spark = train.sparkSession
-    training, guess = concurrently(
-        spark, lambda: TrainingSet.of(train).materialized(), lambda: mean_rating(train)
-    )
+    guess = mean_rating(train)
 
-    def run_trial(rank: int, reg_param: float) -> Trial:
+    def run_trial(training: TrainingSet, rank: int, reg_param: float) -> Trial:
         settings = replace(base, rank=rank, reg_param=reg_param)
         model = training.fit(settings).materialized()
         return Trial(settings, model, rating_errors(model, test, guess))
@@ -39,5 +36,7 @@ def grid_search(
 
     # The largest models start first, so that none of them is left to finish alone.
     grid = product(sorted(tuning.ranks, reverse=True), tuning.reg_params)
-    steps = (partial(run_trial, *choice) for choice in grid)
-    return sorted(concurrently(spark, *steps, at_a_time=tuning.parallel_fits), key=badness)
+    with TrainingSet.of(train) as training:
+        steps = (partial(run_trial, training, *choice) for choice in grid)
+        trials = concurrently(train.sparkSession, *steps, at_a_time=tuning.parallel_fits)
+    return sorted(trials, key=badness)

@@ -7,11 +7,12 @@ import pytest
 
 from tastemill.cluster import Limit
 from tastemill.operators.als import TrainingSet
-from tastemill.operators.least_squares import SideSolver
+from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.plans import factors, ingest_sql, training
 from tastemill.settings import FactorSettings
 from tastemill.sources.registry import ModelRegistry
 from tests.support.brute_force import as_vectors, ridge, rmse, stored_factors
+from tests.support.meters import shuffle_meter
 from tests.support.tables import assert_same_rows, query, rows_of
 
 
@@ -82,9 +83,10 @@ def test_implicit_half_step_counts_every_unmet_item(spark, ratings, by_user, eit
     matrix = np.random.default_rng(0).normal(size=(len(ids), 3))
     items = spark.createDataFrame(zip(ids, matrix.tolist()), "item_id long, features array<double>")
 
-    solved = SideSolver(ratings, "user_id", 3, 0.1).solve(items, len(ids), implicit=True)
+    with FixedSide(items, "item_id", len(ids), 3) as fixed:
+        solved = SideSolver(ratings, "user_id").solve(fixed, 0.1, implicit=True)
+        found = as_vectors(rows_of(solved.select("user_id", "features")))
 
-    found = as_vectors(rows_of(solved.select("user_id", "features")))
     assert found.keys() == {user for user, _, _ in by_user}
     for user, vector in found.items():
         met = {item: count for owner, item, count in by_user if owner == user}
@@ -97,11 +99,26 @@ def test_implicit_half_step_counts_every_unmet_item(spark, ratings, by_user, eit
 def test_an_id_too_large_for_a_block_is_trained_in_pieces(spark, ratings, by_item, tight_limits):
     spark.conf.set(Limit.TASK_ROWS.key, "2")
 
-    model = TrainingSet.of(ratings).fit(FactorSettings(rank=3, max_iter=2))
+    with TrainingSet.of(ratings) as training_set:
+        model = training_set.fit(FactorSettings(rank=3, max_iter=2))
 
-    assert model.mllib is None
     users, items = as_vectors(rows_of(model.users)), as_vectors(rows_of(model.items))
     for item, vector in vectors_of(ridge(by_item, users)).items():
         assert items[item] == pytest.approx(vector, abs=1e-4)
     error = rmse(users[user] @ items[item] - rating for item, user, rating in by_item)
     assert error < np.std([rating for *_, rating in by_item])
+
+
+def test_beyond_the_broadcast_limit_a_half_step_moves_no_rating(spark, ratings, by_item, tight_limits):
+    items = ratings.select("item_id").distinct().selectExpr("item_id", "array(1D, 2D) AS features")
+    n_items = items.count()
+    spark.conf.set(Limit.TASK_ROWS.key, str(len(by_item) // 2 + 1))
+
+    with SideSolver(ratings, "user_id").resident() as solver:
+        fixed = FixedSide(items, "item_id", n_items, 2)
+        solver.solve(fixed, 0.1).collect()
+        with shuffle_meter(spark) as shuffled:
+            solver.solve(fixed, 0.1).collect()
+
+    # Each vector meets its route, and then goes to at most both blocks.
+    assert 0 < shuffled["rows"] <= 3 * n_items < len(by_item) / 2

@@ -6,8 +6,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALSModel
 
+from tastemill.cluster import Limit
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import FactorModel
 from tastemill.plans import content_sql, factors, ingest_sql, models, serving, text_sql, training
@@ -76,7 +76,7 @@ def test_main_job_publishes_what_serving_then_reuses(
     assert_same_rows(summaries_in(published), expected)
     version = registry.version(settings.serving.factor_model)
     assert version.record["sizes"]["n_ratings"] == len(ratings)
-    assert ALSModel.load(f"{version.path}/mllib").rank == version.record["settings"]["rank"]
+    assert {len(vector) for vector in users.values()} == {version.record["settings"]["rank"]}
 
     responses = serving.train_and_serve(spark, sample_dir, settings).collect()
 
@@ -174,6 +174,24 @@ def test_implicit_model_finds_more_met_items_than_popularity(
     assert sum((user, item) in met for user in lists for item, _ in lists[user]) >= by_popularity
 
 
+@pytest.mark.parametrize("job", [training.als_recommend_all, training.als_implicit])
+def test_the_model_is_the_same_beyond_the_size_limits(
+    spark, sample_dir, settings, registry, newest_factors, job, request
+):
+    job(spark, sample_dir, settings)
+    within, tables = newest_factors(), registry.version(settings.serving.factor_model).schemas
+    request.getfixturevalue("tight_limits")
+    for limit, value in {Limit.TASK_ROWS: 500, Limit.INDEX_BYTES: 1 << 20}.items():
+        spark.conf.set(limit.key, str(value))
+
+    job(spark, sample_dir, settings)
+
+    assert registry.version(settings.serving.factor_model).schemas == tables
+    for side, beyond in zip(within, newest_factors()):
+        assert side.keys() == beyond.keys()
+        assert max(np.abs(side[key] - beyond[key]).max() for key in side) < 1e-4
+
+
 def test_a_better_candidate_goes_into_service(spark, odd_dir, settings, registry, newest_factors):
     verdict = training.retrain_and_promote(spark, odd_dir, settings).first()
 
