@@ -1,6 +1,5 @@
 """How the jobs use a cluster: size limits, parallelism and shared scratch space."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from enum import Enum
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.session import checkpoint_dir
 from tastemill.sources.files import ScratchFolder
 
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
@@ -24,6 +24,8 @@ class Limit(Enum):
     TASK_ROWS = ("spark.tastemill.taskRows", 250_000)
     # The most item vectors that a task may hold, in bytes.
     INDEX_BYTES = ("spark.tastemill.indexBytes", 96 << 20)
+    # The most query vectors and lists that a task may hold, in bytes.
+    QUERY_BYTES = ("spark.tastemill.queryBytes", 96 << 20)
     # A shard of item vectors is copied once for so many of the queries that visit it.
     TASK_QUERIES = ("spark.tastemill.taskQueries", 8192)
 
@@ -48,15 +50,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def shared_dir(spark: SparkSession) -> str:
     """The library's folder inside ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tastemill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return f"{folder.rstrip('/')}/tastemill"
+    return f"{checkpoint_dir(spark).rstrip('/')}/tastemill"
 
 
 def scratch_path(spark: SparkSession) -> str:

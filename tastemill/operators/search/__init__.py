@@ -1,8 +1,9 @@
 """Top-k search: for every row of a query table, the items whose vectors score highest.
 
-``index``        the exact search, which sends a query only to shards that can improve its list
+``index``        the exact search, which sends a short query only to shards that can improve its list
 ``dense``        its bounds for factor vectors, by dot product and by cosine
-``text``         its bounds for TF-IDF vectors, and taste profiles as queries
+``text``         the exact search for TF-IDF vectors, and taste profiles as queries
+``sweep``        how shards are streamed past those long queries
 ``approximate``  searches that give up a measured share of the exact lists to do less work
 ``neighbours``   items as queries for other items
 ``shards``       how an item table is cut into pieces and joined with the queries

@@ -11,7 +11,7 @@ from tastemill.cluster import materialize
 from tastemill.functions.arrays import to_matrix, unit_rows
 from tastemill.functions.vectors import SCORE_DECIMALS
 from tastemill.operators.ordering import hash_sample
-from tastemill.operators.search.index import ItemIndex, UpperBounds, per_tile, tie_winners_first
+from tastemill.operators.search.index import BoundedIndex, per_tile, tie_winners_first
 from tastemill.operators.search.scorers import CosineScorer, DotProductScorer, SharedRankingScorer
 from tastemill.operators.search.shards import Shards
 
@@ -22,7 +22,7 @@ _MAX_PIVOTS = 16_384
 _SHELLS_PER_DOUBLING = 256
 
 
-class DotProductIndex(ItemIndex):
+class DotProductIndex(BoundedIndex):
     """Shards are shells around the mean item, outermost first.
 
     With mean m and covariance C of the items, an item at Mahalanobis distance r from m scores at
@@ -33,7 +33,7 @@ class DotProductIndex(ItemIndex):
     vector_columns = ("features",)
     make_scorer = DotProductScorer
 
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
+    def _cut(self, items: DataFrame, limit: int) -> Shards:
         # The bound holds for any centre and shape; a sample merely makes it tight.
         sample = to_matrix(hash_sample(items, "item_id", _SHAPE_SAMPLE).toArrow()["features"])
         centre = sample.mean(axis=0)
@@ -55,7 +55,8 @@ class DotProductIndex(ItemIndex):
             reach = np.linalg.norm(vectors @ axes * spreads, axis=1)
             return (vectors @ centre)[:, None] + np.outer(reach, radii)
 
-        return shards, bounds
+        self._bounds = bounds
+        return shards
 
 
 class SharedRankingIndex(DotProductIndex):
@@ -68,7 +69,7 @@ class SharedRankingIndex(DotProductIndex):
         super().__init__(items.withColumns({"score": score, "features": F.array(score)}), "score")
 
 
-class CosineIndex(ItemIndex):
+class CosineIndex(BoundedIndex):
     """For non-zero vectors. Shards hold the items that lie nearest to one of many pivot items.
 
     An item of pivot p lies beyond the plane halfway between p and the query's own pivot, so the
@@ -78,7 +79,7 @@ class CosineIndex(ItemIndex):
     vector_columns = ("features",)
     make_scorer = CosineScorer
 
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
+    def _cut(self, items: DataFrame, limit: int) -> Shards:
         capacity = limit // _SHARDS_PER_LIMIT
         n_pivots = min(_MAX_PIVOTS, math.ceil(items.agg(F.sum("n_bytes")).first()[0] / capacity))
         sample = CosineScorer.vectors(hash_sample(items, "item_id", n_pivots).toArrow())
@@ -98,7 +99,8 @@ class CosineIndex(ItemIndex):
             squared_sines = lead**2 / (squared_gaps + 1e-12)
             return np.sqrt(np.maximum(1 - squared_sines, 0.0))[:, pivot_of_shard]
 
-        return shards, bounds
+        self._bounds = bounds
+        return shards
 
 
 def best_overall(

@@ -1,5 +1,6 @@
 """Exact top-k search that sends a query only to the shards which can still improve its list."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
 
@@ -14,11 +15,7 @@ from tastemill.functions.top_k import ANY_SCORE
 from tastemill.functions.vectors import SCORE_DECIMALS
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.search.scorers import Scorer
-from tastemill.operators.search.shards import MakeScorer, Shards
-
-# What an item costs a task: its vector entries, and its column in a tile of scores.
-BYTES_PER_ENTRY = 12
-BYTES_PER_ITEM = 512
+from tastemill.operators.search.shards import BYTES_PER_ENTRY, BYTES_PER_ITEM, MakeScorer, Shards
 
 _FLOAT_SLACK = 1e-9
 _TIE_WINNERS_CELL = -(2**31)
@@ -28,13 +25,11 @@ _TIE_WINNERS_SHARE_OF_SHARD = 1 / 16
 UpperBounds = Callable[[pa.RecordBatch], np.ndarray]
 
 
-class ItemIndex:
+class ItemIndex(ABC):
     """Items to search: ``item_id``, a unique ``tie_rank`` (the lower wins a tie) and a vector.
 
     Items that fit the index size limit are searched as one broadcast shard. More are cut into
-    many, for each of which a subclass can bound a query's scores. A query then searches its most
-    promising shard, takes the k-th score found there as its floor, and visits only the other
-    shards whose bound reaches that floor.
+    many, and a subclass says how those meet the queries.
     """
 
     vector_columns: tuple[str, ...]
@@ -52,7 +47,7 @@ class ItemIndex:
             self.shards = Shards(items.withColumn("shard", F.lit(0)), 1, self.n_items)
         else:
             n_bytes = F.expr(f"{length} * {BYTES_PER_ENTRY} + {BYTES_PER_ITEM}")
-            self.shards, self._bounds = self._cut(items.withColumn("n_bytes", n_bytes), limit)
+            self.shards = self._cut(items.withColumn("n_bytes", n_bytes), limit)
 
     def search(
         self, queries: DataFrame, key: str, seen: DataFrame | None = None, least: float = ANY_SCORE
@@ -65,25 +60,42 @@ class ItemIndex:
         """
         if seen is not None:
             seen = self.shards.item_lists(seen, key, "seen")
-            seen = seen if self.shards.count == 1 else materialize(seen)
+        if self.shards.count > 1:
+            return self._search_shards(queries, key, seen, least)
+        visits = _with_seen(queries.withColumn("shard", F.lit(0)), key, seen)
+        return self._rank(visits, key, least).select(key, "item_ids", "scores")
+
+    def _rank(self, visits: DataFrame, key: str, least: float = ANY_SCORE) -> DataFrame:
+        return rank_visits(self.shards, self.make_scorer, visits, key, least)
+
+    @abstractmethod
+    def _cut(self, items: DataFrame, limit: int) -> Shards:
+        """Shards within ``limit`` bytes."""
+
+    @abstractmethod
+    def _search_shards(
+        self, queries: DataFrame, key: str, seen: DataFrame | None, least: float
+    ) -> DataFrame:
+        """``search`` over several shards, with the ``seen`` items as a list per key and shard."""
 
-        def visit(visits: DataFrame) -> DataFrame:
-            if seen is not None:
-                visits = visits.join(seen, [key, "shard"], "left")
-            return self._rank(visits, key, least)
 
-        if self.shards.count == 1:
-            return visit(queries.withColumn("shard", F.lit(0))).select(key, "item_ids", "scores")
-        return _merge_lists(self._visit_shards(queries, key, least, visit), key)
+class BoundedIndex(ItemIndex):
+    """An index whose cut sets ``_bounds`` on a query's scores in each shard.
 
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
-        """Shards within ``limit`` bytes, and the function that bounds their scores."""
-        raise NotImplementedError
+    A query searches its most promising shard, takes the k-th score found there as its floor, and
+    visits only the other shards whose bound reaches that floor.
+    """
 
-    def _visit_shards(
-        self, queries: DataFrame, key: str, least: float, visit: Callable[[DataFrame], DataFrame]
+    _bounds: UpperBounds
+
+    def _search_shards(
+        self, queries: DataFrame, key: str, seen: DataFrame | None, least: float
     ) -> DataFrame:
-        """Each query's lists from all shards that can hold one of its best items."""
+        seen = None if seen is None else materialize(seen)
+
+        def visit(visits: DataFrame) -> DataFrame:
+            return self._rank(_with_seen(visits, key, seen), key, least)
+
         queries = materialize(queries.withColumn("shard", self._first_shard()))
         first_lists = materialize(visit(queries))
         floors = first_lists.where("size(item_ids) = k").selectExpr(
@@ -95,16 +107,8 @@ class ItemIndex:
             .withColumn("shard", self._further_shards(least))
             .where("size(shard) > 0")
         )
-        return first_lists.unionByName(visit(unfinished.withColumn("shard", F.explode("shard"))))
-
-    def _rank(self, visits: DataFrame, key: str, least: float = ANY_SCORE) -> DataFrame:
-        return self.shards.scan(
-            visits.withColumn("k", F.expr("int(k)")),
-            key,
-            self.make_scorer,
-            partial(Scorer.rank, key=key, least=least),
-            f"{key} long, k int, item_ids array<long>, scores array<double>, tie_ranks array<long>",
-        )
+        further_lists = visit(unfinished.withColumn("shard", F.explode("shard")))
+        return merge_lists(first_lists.unionByName(further_lists), key)
 
     def _first_shard(self) -> Column:
         bounds = self._bounds
@@ -156,7 +160,21 @@ def per_tile(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, *columns:
     return apply.asNondeterministic()(F.struct(*columns))
 
 
-def _merge_lists(lists: DataFrame, key: str) -> DataFrame:
+def rank_visits(
+    shards: Shards, make_scorer: MakeScorer, visits: DataFrame, key: str, least: float
+) -> DataFrame:
+    """The ranked list of each visit of a query to a shard."""
+    return shards.scan(
+        visits.withColumn("k", F.expr("int(k)")),
+        key,
+        make_scorer,
+        partial(Scorer.rank, key=key, least=least),
+        f"{key} long, k int, item_ids array<long>, scores array<double>, tie_ranks array<long>",
+    )
+
+
+def merge_lists(lists: DataFrame, key: str) -> DataFrame:
+    """One list per key from those of its visits."""
     entries = lists.select(key, "k", F.inline(F.arrays_zip("item_ids", "scores", "tie_ranks")))
     return (
         top_per_group(entries, key, [F.desc("scores"), "tie_ranks"], F.col("k"))
@@ -164,3 +182,7 @@ def _merge_lists(lists: DataFrame, key: str) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(item_rank, item_ids, scores))) AS entries"))
         .select(key, "entries.item_ids", "entries.scores")
     )
+
+
+def _with_seen(visits: DataFrame, key: str, seen: DataFrame | None) -> DataFrame:
+    return visits if seen is None else visits.join(seen, [key, "shard"], "left")

@@ -37,6 +37,10 @@ class Scorer:
         """A row per query and a column per item."""
         raise NotImplementedError
 
+    def best(self, queries: pa.RecordBatch, seen: SparseRows | None, least: np.ndarray) -> SparseRows:
+        """Each query's ``k`` best unseen items that reach ``least``, as columns with their scores."""
+        return top_k(self.scores(queries, seen), queries["k"].to_numpy(), least, seen)
+
     def tiles(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Slices that are scored in one go: queries of like size, and fewer the larger they are."""
         names = queries.schema.names
@@ -63,7 +67,7 @@ class Scorer:
         seen = self.locate(queries["seen"]) if "seen" in queries.schema.names else None
         if "floor" in queries.schema.names:
             least = np.maximum(least, queries["floor"].to_numpy() - 10.0**-SCORE_DECIMALS)
-        best = top_k(self.scores(queries, seen), queries["k"].to_numpy(), least, seen)
+        best = self.best(queries, seen, least)
         lists = {
             key: queries[key],
             "k": queries["k"],
@@ -100,7 +104,7 @@ class SharedRankingScorer(Scorer):
     order = [("score", "descending"), *Scorer.order]
 
     def scores(self, queries: pa.RecordBatch, seen: SparseRows | None) -> Scores:
-        leaders = self.items["score"].to_numpy()[: _depths(queries, seen).max()]
+        leaders = self.items["score"].to_numpy()[: list_depths(queries, seen).max()]
         return Scores(np.tile(block, (len(queries), 1)) for block in column_blocks(leaders))
 
 
@@ -123,10 +127,20 @@ class TextScorer(Scorer):
         directions = self._directions(queries, seen)
         if self._follows_postings(directions):
             return Scores(column_blocks(self._posting_scores(directions)))
-        depths = _depths(queries, seen)
+        depths = list_depths(queries, seen)
         rescore = partial(self._rescore, directions.dense(self.n_terms), depths)
         return Scores(self._screen(directions, depths), 2 * self._error, rescore)
 
+    def promising(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """The queries that an item with this shard's highest weight for every term would improve."""
+        peaks = np.zeros(self.n_terms)
+        np.maximum.at(peaks, self.vectors.columns, self.vectors.values)
+        vectors = SparseRows.from_lists(queries["terms"], queries["weights"])
+        bounds = vectors.row_sums(vectors.values * peaks[vectors.columns])
+        floors = np.maximum(queries["floor"].to_numpy() - 2 * 10.0**-SCORE_DECIMALS, 0)
+        reachable = bounds >= floors * vectors.norms()
+        return queries if reachable.all() else queries.filter(reachable)
+
     def profiles(self, queries: pa.RecordBatch, key: str) -> pa.RecordBatch:
         """The mean vector of each query's ``seen`` items."""
         seen = self.locate(queries["seen"])
@@ -229,6 +243,6 @@ class TextScorer(Scorer):
         return np.array(counts)
 
 
-def _depths(queries: pa.RecordBatch, seen: SparseRows | None) -> np.ndarray:
+def list_depths(queries: pa.RecordBatch, seen: SparseRows | None) -> np.ndarray:
     """How many items are sure to fill each query's list, whichever of them it has seen."""
     return queries["k"].to_numpy().astype(np.int64) + (0 if seen is None else seen.lengths)

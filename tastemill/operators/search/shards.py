@@ -15,7 +15,11 @@ from tastemill.cluster import Limit, materialize, spread, task_count
 from tastemill.operators.search.scorers import Scorer
 from tastemill.operators.skew import lookup
 
-# Bounds every per-shard summary. A catalogue that would need more shards gets larger ones.
+# What an item costs a task: its vector entries, and its column in a tile of scores.
+BYTES_PER_ENTRY = 12
+BYTES_PER_ITEM = 512
+
+# Bounds every per-shard summary.
 MAX_SHARDS = 65_536
 # Scoring tasks differ in length, which evens out over a few waves of them.
 _WAVES = 3
@@ -24,6 +28,26 @@ MakeScorer = Callable[[pa.Table], Scorer]
 Answer = Callable[[Scorer, pa.RecordBatch], pa.RecordBatch]
 
 
+def deal(
+    rows: DataFrame, key: str, name: str, capacity: int, mix_cells: bool = True
+) -> tuple[DataFrame, int]:
+    """Fill pieces of about ``capacity`` bytes with rows in order of their ``cell``; and count them.
+
+    Cells come from a small fixed range. Laid end to end they cover the rows' total ``n_bytes``, and
+    each ``key`` hashes to a spot within its cell's span, so a crowded cell is split over many pieces.
+    Without ``mix_cells`` every cell starts a new piece. The column ``name`` numbers the pieces.
+    """
+    cells = rows.groupBy("cell").agg(F.sum("n_bytes").alias("span")).toArrow().sort_by("cell")
+    spans = cells["span"].to_numpy()
+    if not mix_cells:
+        spans = np.ceil(spans / capacity).astype(np.int64) * capacity
+    layout = pa.table({"cell": cells["cell"], "span": spans, "start": spans.cumsum() - spans})
+    piece = F.expr(f"int((start + pmod(xxhash64({key}), span)) div {capacity})")
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell")
+    dealt = placed.withColumn(name, piece).drop("span", "start", "n_bytes")
+    return dealt, math.ceil(spans.sum() / capacity)
+
+
 class Shards:
     """``items`` with a ``shard`` number below ``count``, each shard of a checked size."""
 
@@ -35,31 +59,27 @@ class Shards:
 
     @classmethod
     def cut(cls, items: DataFrame, capacity: int, mix_cells: bool = True) -> Self:
-        """Fill shards of about ``capacity`` bytes with items in order of their ``cell``.
+        """Shards of about ``capacity`` bytes, as ``deal`` makes them."""
+        placed, count = deal(items, "item_id", "shard", capacity, mix_cells)
+        if count > MAX_SHARDS:
+            raise ValueError(
+                f"the items need {count} shards, but {MAX_SHARDS} are the most;"
+                f" raise {Limit.INDEX_BYTES.key} and the executors' memory with it"
+            )
+        placed = materialize(placed)
+        return cls(placed, count, placed.count())
 
-        Cells come from a small fixed range. Laid end to end they cover the items' total
-        ``n_bytes``, and each item hashes to a spot within its cell's span, so a crowded cell is
-        split over many shards. Without ``mix_cells`` every cell starts a new shard.
-        """
-        cells = (
-            items.groupBy("cell")
-            .agg(F.sum("n_bytes").alias("span"), F.count("*").alias("n_items"))
-            .toArrow()
-            .sort_by("cell")
-        )
-        spans = cells["span"].to_numpy()
-        capacity = max(capacity, math.ceil(spans.sum() / MAX_SHARDS))
-        if not mix_cells:
-            spans = np.ceil(spans / capacity).astype(np.int64) * capacity
-        layout = pa.table({"cell": cells["cell"], "span": spans, "start": spans.cumsum() - spans})
-        spot = "start + pmod(xxhash64(item_id), span)"
-        placed = (
-            items.join(F.broadcast(items.sparkSession.createDataFrame(layout)), "cell")
-            .withColumn("shard", F.expr(f"int(({spot}) div {capacity})"))
-            .drop("span", "start", "n_bytes")
-        )
-        count = math.ceil(spans.sum() / capacity)
-        return cls(materialize(placed), count, int(cells["n_items"].to_numpy().sum()))
+    @cached_property
+    def packed(self) -> DataFrame:
+        """A row per ``shard`` with its ``items`` as one Arrow stream, which is cheap to copy."""
+
+        def pack(items: pa.Table) -> pa.Table:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, items.schema) as writer:
+                writer.write_table(items)
+            return pa.table({"shard": items["shard"][:1], "items": [sink.getvalue().to_pybytes()]})
+
+        return materialize(self.items.groupBy("shard").applyInArrow(pack, "shard int, items binary"))
 
     def summarize(self, aggregate: Column, if_empty: float) -> np.ndarray:
         """One aggregate of its items for each shard."""
@@ -109,10 +129,14 @@ class Shards:
 
         Groups are few and heavy, so they are dealt out to the tasks in turn rather than hashed.
         """
-        demand = visits.groupBy("shard").count().toArrow().sort_by("shard")
+        lengths = [f"coalesce(size({name}), 0)" for name, kind in visits.dtypes if "array" in kind]
+        n_bytes = F.expr(f"sum({' + '.join(lengths)}) * {BYTES_PER_ENTRY} AS n_bytes")
+        demand = visits.groupBy("shard").agg(F.count("*").alias("count"), n_bytes)
+        demand = demand.toArrow().sort_by("shard")
         n_visits, n_tasks = demand["count"].to_numpy(), task_count(self.spark)
         group_size = min(Limit.TASK_QUERIES.of(self.spark), n_visits.sum() // n_tasks + 1)
-        n_salts = np.ceil(n_visits / group_size).astype(np.int64)
+        by_bytes = demand["n_bytes"].to_numpy() / Limit.QUERY_BYTES.of(self.spark)
+        n_salts = np.ceil(np.maximum(n_visits / group_size, by_bytes)).astype(np.int64)
         salts = {"shard": demand["shard"], "n_salts": n_salts, "last_salt": n_salts.cumsum() - 1}
         salts = F.broadcast(self.spark.createDataFrame(pa.table(salts)))
 

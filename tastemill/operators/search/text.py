@@ -1,6 +1,6 @@
 """Cosine search over sparse unit vectors, held as parallel lists ``terms`` and ``weights``."""
 
-import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -8,26 +8,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize
+from tastemill.cluster import materialize, spread
 from tastemill.functions.arrays import SparseRows
 from tastemill.functions.vectors import sparse_entries
-from tastemill.operators.search.index import ItemIndex, UpperBounds, tie_winners_first
+from tastemill.operators.search.index import ItemIndex
 from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.shards import Shards
-from tastemill.operators.skew import lookup, shuffle_join
+from tastemill.operators.search.sweep import sweep
+from tastemill.operators.skew import HotKeys, lookup, salted_join
 
-# Bounds are kept per group of shards, so that their table has this fixed number of cells.
-_BOUND_CELLS = 1 << 21
 _SHARDS_PER_LIMIT = 2
 
 
 class TextIndex(ItemIndex):
     """Item vectors with positive weights over term numbers below ``n_terms``.
 
-    Shards group items by their heaviest term. A shard's bound is the score of an imaginary item
-    that has the shard's highest weight for every term, so a query skips the shards that use other
-    words than it does. Where all shards share one vocabulary, the approximate search is the one
-    whose cost per query stays low.
+    Shards group items by their heaviest term and are swept past the queries, each of which skips
+    those that use other words than it does. Where all shards share one vocabulary, the approximate
+    search is the one whose cost per query stays low.
 
     A ``history`` is a table of a key and ``item_id``, in which repeated rows count each time and
     items outside the index are ignored.
@@ -56,8 +54,8 @@ class TextIndex(ItemIndex):
         """For each query of ``key`` and ``k``, the unseen items most like its history's profile."""
         queries = queries.select(key, "k")
         if self.shards.count > 1:
-            profiles = shuffle_join(self.profiles(history, key), queries, key)
-            return self.search(profiles, key, history)
+            asked = materialize(lookup(history.select(key, "item_id"), queries, key))
+            return self.search(self._profiles_by_join(asked, key, "k"), key, asked)
         # With all items at hand, a task builds the profiles itself and they are never shipped.
         visits = self.shards.item_lists(history, key, "seen").join(queries, key)
         return self._rank(visits, key).select(key, "item_ids", "scores")
@@ -65,9 +63,8 @@ class TextIndex(ItemIndex):
     def similarities(self, pairs: DataFrame, history: DataFrame, key: str) -> DataFrame:
         """The ``score`` of distinct pairs of ``key`` and ``item_id``, where both are known."""
         if self.shards.count > 1:
-            tastes = materialize(self.profiles(history, key))
-        else:
-            tastes = self.shards.item_lists(history, key, "seen").drop("shard")
+            return self._similarities_by_join(pairs, materialize(self.profiles(history, key)), key)
+        tastes = self.shards.item_lists(history, key, "seen").drop("shard")
         return self.shards.scan(
             self.shards.item_lists(pairs, key, "chosen").join(tastes, key),
             key,
@@ -76,47 +73,69 @@ class TextIndex(ItemIndex):
             f"{key} long, item_id long, score double",
         )
 
-    def _profiles_by_join(self, history: DataFrame, key: str) -> DataFrame:
-        """Weights are summed per key and term, so no group outgrows the vocabulary."""
+    def _with_vectors(self, rows: DataFrame) -> DataFrame:
         vectors = self.shards.items.select("item_id", *self.vector_columns)
-        known = lookup(history.select(key, "item_id"), vectors, "item_id", size=self.n_entries)
-        sums = (
-            known.select(key, sparse_entries())
-            .groupBy(key, "term_index")
-            .agg(F.sum("weight").alias("total"))
-            .groupBy(key)
-            .agg(F.expr("sort_array(collect_list(struct(term_index, total))) AS entries"))
+        return lookup(rows, vectors, "item_id", size=self.n_entries + self.n_items)
+
+    def _profiles_by_join(self, history: DataFrame, key: str, *constants: str) -> DataFrame:
+        """Each key's vectors are added up as they stream by, a hot key's in many tasks first."""
+        entries = history.select(key, *constants, "item_id")
+        hot = HotKeys(entries, [key])
+        rows = self._with_vectors(hot.salted(entries)).withColumn("n_items", F.lit(1).cast("long"))
+        add = partial(_add_vectors, key=key, n_terms=self.n_terms)
+        for keys in [(key, "salt")] * hot.found + [(key,)]:
+            rows = spread(rows, *keys).select(key, *constants, "n_items", *self.vector_columns)
+            rows = rows.sortWithinPartitions(key).mapInArrow(add, rows.schema)
+        return rows.withColumn("weights", F.expr("transform(weights, x -> x / n_items)"))
+
+    def _similarities_by_join(self, pairs: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
+        """The few entries of each item are looked up among those of the profile."""
+        norms = profiles.selectExpr(key, "sqrt(aggregate(weights, 0D, (s, x) -> s + x * x)) AS norm")
+        known = self._with_vectors(lookup(pairs.select(key, "item_id"), norms, key))
+        entry = "inline_outer(arrays_zip(terms, weights)) AS (term_index, own_weight)"
+        entries = materialize(known.selectExpr(key, "item_id", "norm", entry))
+        return (
+            salted_join(entries, profiles.select(key, sparse_entries()), [key, "term_index"], "left")
+            .groupBy(key, "item_id")
+            .agg(F.expr("coalesce(sum(try_divide(own_weight * weight, norm)), 0) AS score"))
         )
-        counts = known.groupBy(key).agg(F.count("*").alias("n_items"))
-        return shuffle_join(counts, sums, key, "left").selectExpr(
-            key,
-            "n_items",
-            "coalesce(entries.term_index, array()) AS terms",
-            "coalesce(transform(entries.total, x -> x / n_items), array()) AS weights",
-        )
-
-    def _with_cells(self, items: DataFrame, capacity: int) -> DataFrame:
-        heaviest = "get(terms, int(array_position(weights, array_max(weights))) - 1)"
-        return tie_winners_first(items, F.expr(f"coalesce({heaviest}, -1)"), capacity)
-
-    def _cut(self, items: DataFrame, limit: int) -> tuple[Shards, UpperBounds]:
-        n_terms, capacity = self.n_terms, limit // _SHARDS_PER_LIMIT
-        shards = Shards.cut(self._with_cells(items, capacity), capacity)
-
-        group_size = math.ceil(shards.count * n_terms / _BOUND_CELLS)
-        group_of_shard = np.arange(shards.count) // group_size
-        found = (
-            shards.items.select(F.expr(f"shard div {group_size} AS shard_group"), sparse_entries())
-            .groupBy("term_index", "shard_group")
-            .agg(F.max("weight"))
-            .toArrow()
-        )
-        terms, groups, weights = (column.to_numpy() for column in found.columns)
-        peaks = np.zeros((n_terms, group_of_shard[-1] + 1))
-        peaks[terms, groups] = weights
-
-        def bounds(queries: pa.RecordBatch) -> np.ndarray:
-            directions = SparseRows.from_lists(queries["terms"], queries["weights"]).unit_rows()
-            return (directions.dense(n_terms) @ peaks)[:, group_of_shard]
 
-        return shards, bounds
+    def _cut(self, items: DataFrame, limit: int) -> Shards:
+        if "cell" not in items.columns:
+            heaviest = "get(terms, int(array_position(weights, array_max(weights))) - 1)"
+            items = items.withColumn("cell", F.expr(f"coalesce({heaviest}, -1)"))
+        return Shards.cut(items, limit // _SHARDS_PER_LIMIT)
+
+    def _search_shards(
+        self, queries: DataFrame, key: str, seen: DataFrame | None, least: float
+    ) -> DataFrame:
+        return sweep(self.shards, self.make_scorer, queries, key, self._seen(queries, key, seen), least)
+
+    def _seen(self, queries: DataFrame, key: str, seen: DataFrame | None) -> DataFrame | None:
+        """The lists that queries bring, split by shard like those of a table."""
+        if "seen" not in queries.columns:
+            return seen
+        pairs = queries.selectExpr(f"{key} AS query", "explode(seen) AS item_id")
+        return self.shards.item_lists(pairs, "query", "seen")
+
+
+def _add_vectors(batches: Iterator[pa.RecordBatch], key: str, n_terms: int) -> Iterator[pa.RecordBatch]:
+    """Sum ``n_items`` and the vectors over each run of rows with one ``key``."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        _, firsts, group = np.unique(batch[key], return_index=True, return_inverse=True)
+        vectors = SparseRows.from_lists(batch["terms"], batch["weights"])
+        cells, cell = np.unique(group[vectors.rows] * n_terms + vectors.columns, return_inverse=True)
+        owners, terms = np.divmod(cells, n_terms)
+        totals = np.bincount(cell, vectors.values).astype(np.float64)
+        sums = SparseRows(np.bincount(owners, minlength=len(firsts)), terms, totals)
+        columns = dict(zip(batch.schema.names, batch.take(firsts).columns)) | {
+            "n_items": np.add.reduceat(batch["n_items"].to_numpy(), firsts),
+            "terms": sums.to_lists(terms.astype(np.int32)),
+            "weights": sums.to_lists(totals),
+        }
+        summed = pa.record_batch(columns, batch.schema)
+        unfinished = [summed[-1:]]
+        yield summed[:-1]
+    yield from unfinished

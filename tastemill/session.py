@@ -2,9 +2,33 @@
 
 import os
 from collections.abc import Mapping
+from tempfile import TemporaryDirectory
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_own_folders: list[TemporaryDirectory] = []
+_making_folder = Lock()
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that the session names as shared by all executors.
+
+    A cluster must name one. A local session that names none gets a temporary folder,
+    which is removed when the process ends.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
+    with _making_folder:
+        if not _own_folders:
+            _own_folders.append(TemporaryDirectory(prefix="tastemill-", ignore_cleanup_errors=True))
+    return _own_folders[0].name
+
 
 def open_session(name: str) -> SparkSession:
     """The session that spark-submit has configured, or else one on this machine."""

@@ -63,23 +63,26 @@ class TextSettings:
 
 @dataclass(frozen=True)
 class RankerSettings:
-    """The neural ranking layer, and how many candidates each base model offers it."""
+    """The neural ranking layer, and how many candidates each base model offers it.
+
+    The click log is cut into ``periods`` of equal traffic, and the last one is held out.
+    """
 
     hidden_units: int = 8
     max_iter: int = 30
     candidates: int = 20
+    periods: int = 5
     seed: int = 7
 
     def __post_init__(self) -> None:
-        _require_positive(self, "hidden_units", "max_iter", "candidates")
+        _require_positive(self, "hidden_units", "max_iter", "candidates", "periods")
 
 
 @dataclass(frozen=True)
 class ServingSettings:
     """Which models answer, and with how many items.
 
-    One user in ``staging_one_in`` meets the Staging model in an A/B test. Approximate jobs
-    widen their search until a trial finds ``target_recall`` of the exact lists.
+    One user in ``staging_one_in`` meets the Staging model in an A/B test.
     """
 
     stage: str = PRODUCTION
@@ -87,14 +90,32 @@ class ServingSettings:
     text_model: str = "tfidf-descriptions"
     default_k: int = 10
     staging_one_in: int = 10
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "default_k", "staging_one_in")
+        if not (self.stage and self.factor_model and self.text_model):
+            raise SettingsError("stage, factor_model and text_model must not be empty")
+
+
+@dataclass(frozen=True)
+class ApproximationSettings:
+    """Approximate jobs widen their search until ``trial_queries`` reach the ``target_recall``.
+
+    Their clusters are fitted on all rows. Every task holds the centroids, so there are at most
+    ``max_clusters``, and one for text keeps its ``centroid_terms`` heaviest terms. Poorer clusters
+    cost time but no recall.
+    """
+
     target_recall: float = 0.95
+    trial_queries: int = 512
+    iterations: int = 3
+    max_clusters: int = 16_384
+    centroid_terms: int = 256
 
     def __post_init__(self) -> None:
-        _require_positive(self, "default_k", "staging_one_in", "target_recall")
+        _require_positive(self, *(entry.name for entry in fields(self)))
         if self.target_recall > 1:
             raise SettingsError(f"target_recall must be at most 1, not {self.target_recall}")
-        if not (self.stage and self.factor_model and self.text_model):
-            raise SettingsError("stage, factor_model and text_model must not be empty")
 
 
 @dataclass(frozen=True)
@@ -140,6 +161,7 @@ class Settings:
     text: TextSettings = TextSettings()
     ranker: RankerSettings = RankerSettings()
     serving: ServingSettings = ServingSettings()
+    approximation: ApproximationSettings = ApproximationSettings()
     alerts: AlertSettings = AlertSettings()
     stream: StreamSettings = StreamSettings()
 

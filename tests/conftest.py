@@ -21,6 +21,7 @@ TIGHT_LIMITS = {
     Limit.BROADCAST_ROWS: 3,
     Limit.TASK_ROWS: 8,
     Limit.INDEX_BYTES: 16_000,
+    Limit.QUERY_BYTES: 64_000,
     Limit.TASK_QUERIES: 16,
 }
 
@@ -46,6 +47,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

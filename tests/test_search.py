@@ -9,13 +9,15 @@ from tastemill.functions.arrays import unit_rows
 from tastemill.operators.content import approximate_lists_for_all
 from tastemill.operators.factor_model import similar_items
 from tastemill.operators.lists import as_rows
-from tastemill.operators.search.approximate import shortlisted_index
+from tastemill.operators.search.approximate import search_shortlists
 from tastemill.operators.search.dense import DotProductIndex, best_overall
 from tastemill.operators.search.neighbours import COPIES_PER_PLACE, nearest_others
 from tastemill.operators.search.scorers import Scorer
 from tastemill.operators.search.shards import Shards
 from tastemill.operators.search.text import TextIndex
+from tastemill.settings import ApproximationSettings
 from tests.support.brute_force import best_items
+from tests.support.meters import shuffle_meter
 from tests.support.tables import lists_of
 
 N_TOPICS = 12
@@ -118,6 +120,27 @@ def test_text_search_for_short_and_long_histories(spark, random, either_strategy
     assert lists_of(as_rows(lists, "user_id")) == expected
 
 
+def test_text_queries_are_shuffled_once_however_many_shards_there_are(spark, random, tight_limits):
+    matrix, n_queries = topical_vectors(random, 200), 2000
+    queries = spark.range(n_queries).selectExpr(
+        "id AS user_id", "1 AS k", "sequence(0, 359, 9) terms", "array_repeat(1D + id, 40) weights"
+    )
+    spark.conf.unset(Limit.QUERY_BYTES.key)
+
+    index = text_index(spark, matrix)
+    with shuffle_meter(spark) as shuffled:
+        assert len(index.search(queries, "user_id").collect()) == n_queries
+
+    assert index.shards.count >= 10 and shuffled["rows"] < 1.2 * n_queries
+
+
+def test_too_many_shards_are_an_error(spark, random, tight_limits, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.search.shards.MAX_SHARDS", 3)
+
+    with pytest.raises(ValueError, match=Limit.INDEX_BYTES.key):
+        text_index(spark, topical_vectors(random, 200))
+
+
 def test_queries_with_huge_histories_do_not_share_a_tile():
     scorer = Scorer(pa.table({"item_id": [1], "tie_rank": [1]}))
     histories = [np.ones(200_000, np.int64)] * 3 + [[1]] * 100
@@ -178,7 +201,7 @@ def test_clustered_search_gives_full_lists_with_true_scores(spark, random, eithe
     histories |= {0: [5], 1: list(range(297))}
 
     index = text_index(spark, matrix)
-    lists, record = approximate_lists_for_all(index, pairs(spark, histories), 5, 0.9)
+    lists, record = approximate_lists_for_all(index, pairs(spark, histories), 5, ApproximationSettings(0.9))
 
     found, hits = lists_of(as_rows(lists, "user_id")), []
     for user, history in histories.items():
@@ -187,7 +210,7 @@ def test_clustered_search_gives_full_lists_with_true_scores(spark, random, eithe
         assert set(found[user]) <= set(everything)
         hits += [score >= everything[:5][-1][1] for _, score in found[user]]
     assert np.mean(hits) >= 0.9
-    assert record["approximate"] and record["n_probes"] <= record["n_clusters"] / 2
+    assert record["n_probes"] <= record["n_clusters"] / 2
 
 
 def test_shortlist_reaches_its_recall_with_few_items(spark, random):
@@ -195,11 +218,27 @@ def test_shortlist_reaches_its_recall_with_few_items(spark, random):
     queries = dense_queries(spark, users, [5] * len(users))
 
     exact = DotProductIndex(dense_items(spark, items))
-    index, record = shortlisted_index(exact, queries, "user_id", 0.95)
+    lists, record = search_shortlists(exact, queries, "user_id", 5, ApproximationSettings())
 
     fifth_best = np.sort(users @ items.T, axis=1)[:, -5].round(6)
-    found = lists_of(as_rows(index.search(queries, "user_id"), "user_id"))
+    found = lists_of(as_rows(lists, "user_id"))
     hits = [score >= fifth_best[user] for user, entries in found.items() for _, score in entries]
     assert len(hits) == 5 * len(users)
-    assert np.mean(hits) >= 0.95
-    assert record["n_items_searched"] < len(items) / 3
+    assert np.mean(hits) == pytest.approx(ApproximationSettings.target_recall, abs=0.02)
+    assert record["share_scored"] < 0.02
+
+
+def test_clustered_search_reaches_its_recall_for_users_outside_the_trial(spark, random):
+    matrix, n_users = topical_vectors(random, 2400), 4 * ApproximationSettings.trial_queries
+    histories = random.choice(2400, (n_users, 2))
+
+    history = pairs(spark, dict(enumerate(histories)))
+    lists, record = approximate_lists_for_all(text_index(spark, matrix), history, 5, ApproximationSettings())
+
+    scores = unit_rows(matrix[histories].sum(axis=1)) @ matrix.T
+    np.put_along_axis(scores, histories, -1, axis=1)
+    fifth_best = np.sort(scores, axis=1)[:, -5].round(6)
+    found = lists_of(as_rows(lists, "user_id"))
+    hits = [score >= fifth_best[user] for user, entries in found.items() for _, score in entries]
+    assert len(hits) == 5 * n_users and np.mean(hits) >= 0.93
+    assert record["share_scored"] < 0.2

@@ -33,7 +33,7 @@ def test_a_file_need_only_name_what_differs(tmp_path, monkeypatch):
         ("[factors]\nrank = 0", "rank must be above 0"),
         ("[factors]\nrank = 'ten'", "rank must be above 0"),
         ("[serving]\nstage = ''", "must not be empty"),
-        ("[serving]\ntarget_recall = 1.5", "at most 1"),
+        ("[approximation]\ntarget_recall = 1.5", "at most 1"),
         ("[tuning]\nranks = []", "must not be empty"),
         ("output_dir = '${NOT_SET_ANYWHERE}'", "NOT_SET_ANYWHERE"),
         ("output_dir =", "not valid TOML"),
