@@ -10,7 +10,7 @@ ITEM_FIELDS = ["title", "description", "genres"]
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each item's latest update, ties going to the larger id. Works on streams as well."""
-    update = F.struct("update_id", *ITEM_FIELDS)
+    update = F.struct("update_id", "updated_at", *ITEM_FIELDS)
     return (
         updates.where("item_id IS NOT NULL")
         .groupBy("item_id")
@@ -19,8 +19,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert the feed into the catalogue. An update replaces the whole row, nulls included."""
+def merge_updates(catalog: DataFrame, latest: DataFrame) -> DataFrame:
+    """Upsert ``latest_updates`` into the catalogue. Each replaces a whole row, nulls included."""
     stored = catalog.select("item_id", F.struct(*ITEM_FIELDS).alias("stored"))
     updated = F.col("update_id").isNotNull()
     fields = [
@@ -28,7 +28,7 @@ def merge_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
         for name in ITEM_FIELDS
     ]
     outcome = F.when(F.isnull("stored"), "inserted").when(updated, "updated").otherwise("unchanged")
-    return stored.join(latest_updates(updates), "item_id", "full").select(
+    return stored.join(latest, "item_id", "full").select(
         "item_id", *fields, "update_id", outcome.alias("outcome")
     )
 

@@ -1,12 +1,11 @@
 """From raw interaction events to current ratings, and an account of the events left out."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
-from tastemill.functions.times import utc_date
 
 PAIR = ["user_id", "item_id"]
 EVENT = [*PAIR, "rating", "ts"]
@@ -95,8 +94,8 @@ def _latest_recency(interactions: DataFrame, name: str) -> DataFrame:
 
 def split_at(interactions: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The events before a UTC day, and all others including those without a time."""
-    earlier = F.coalesce(utc_date("ts") < F.lit(day), F.lit(False))
-    return interactions.where(earlier), interactions.where(~earlier)
+    earlier = F.col("ts") < F.lit(datetime.combine(day, time(), UTC))
+    return interactions.where(earlier), interactions.where(~earlier | F.isnull("ts"))
 
 
 def dropped_events(interactions: DataFrame) -> DataFrame:

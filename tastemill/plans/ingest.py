@@ -141,14 +141,18 @@ def merge_catalog_updates(
 ) -> DataFrame:
     """Upsert the feed of new and edited items into the catalogue.
 
-    Returns every item with its winning ``update_id`` and an ``outcome``. Updates that name no item
-    go to the table ``without_item``.
+    Returns every item with its winning ``update_id`` and an ``outcome``. The winners are kept with
+    their times in the table ``applied`` and compete again in the next run, so feeds merged in turn
+    give what their union would. Updates that name no item go to the table ``without_item``.
     """
     with Run.of("merge_catalog_updates", spark, data_dir, settings) as run:
-        updates = run.read("catalog_updates")
-        merged = catalog.merge_updates(run.read("catalog_items"), updates)
-        without_item = updates.where("item_id IS NULL").dropDuplicates(["update_id"])
-        return run.publish(merged, without_item=without_item)
+        feed, last = run.read("catalog_updates"), run.dataset().latest()
+        without_item = feed.where("item_id IS NULL").dropDuplicates(["update_id"])
+        updates = feed.unionByName(last.read("applied")) if last else feed
+        with run.new_version() as version:
+            applied = version.write("applied", catalog.latest_updates(updates))
+            merged = catalog.merge_updates(run.read("catalog_items"), applied)
+            return version.write_all(result=merged, without_item=without_item)[0]
 
 
 def extend_id_maps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,15 +35,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def signature(self) -> list[int]:
-        """File count, bytes and time of the last change: enough to notice new or replaced data."""
-        matches = self._system.globStatus(self._path) or []
-        contents = [self._system.getContentSummary(match.getPath()) for match in matches]
-        return [
-            sum(content.getFileCount() for content in contents),
-            sum(content.getLength() for content in contents),
-            max((match.getModificationTime() for match in matches), default=0),
-        ]
+    def signature(self) -> int | None:
+        """A hash of the path, length and time of every file in or below this location."""
+        files = self._spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def read_json(self) -> Any:
         stream = self._system.open(self._path)

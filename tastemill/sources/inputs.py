@@ -46,6 +46,10 @@ class BadInput(ValueError):
     """An input table is missing or unreadable, lacks a column or stores it with another type."""
 
 
+class MissingInput(BadInput):
+    """Nothing lies at an input table's path."""
+
+
 def read_input(spark: SparkSession, table: str, path: str, schema: str | None = None) -> DataFrame:
     """Read the Parquet file or folder at ``path`` as ``table``, known here or of this ``schema``."""
     schema = schema or SCHEMAS[table]
@@ -70,6 +74,8 @@ def _check_columns(spark: SparkSession, table: str, path: str, schema: str) -> N
     try:
         stored = dict(spark.read.parquet(path).dtypes)
     except (AnalysisException, Py4JJavaError) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInput(f"{table} at {path} cannot be read: nothing is there") from error
         raise BadInput(f"{table} at {path} cannot be read as Parquet") from error
     problems = []
     for column in StructType.fromDDL(schema):
