@@ -108,19 +108,25 @@ FROM stages
 
 AB_SIGNIFICANCE = f"""
 WITH users AS (
-    SELECT stage, count(DISTINCT response_id) AS n,
+    SELECT stage, user_id, count(DISTINCT response_id) AS n,
            count(DISTINCT response_id) FILTER (WHERE first_ts IS NOT NULL) AS engaged
     FROM ({IMPRESSION_OUTCOMES}) GROUP BY stage, user_id
+), influences AS (
+    SELECT stage, user_id, count(*) OVER own AS n_users,
+           sum(engaged) OVER own / sum(n) OVER own AS rate,
+           (engaged - rate * n) / sum(n) OVER own * sqrt(n_users / nullif(n_users - 1, 0)) AS e
+    FROM users WINDOW own AS (PARTITION BY stage)
 ), stages AS (
-    SELECT stage, count(*) AS n_users, rate AS engagement_rate,
-           sqrt(sum((engaged - rate * n) ** 2) * n_users / nullif(n_users - 1, 0)) / sum(n)
-               AS std_error
-    FROM users
-    JOIN (SELECT stage, sum(engaged) / sum(n) AS rate FROM users GROUP BY stage) r USING (stage)
-    GROUP BY stage, rate
+    SELECT stage, n_users, rate AS engagement_rate, sqrt(sum(e * e)) AS std_error
+    FROM influences GROUP BY stage, n_users, rate
+), gaps AS (
+    SELECT s.stage, sum(if(i.stage = s.stage, e, -e)) AS e
+    FROM stages s JOIN influences i ON i.stage IN (s.stage, 'Production') GROUP BY s.stage, user_id
 )
 SELECT s.*, if(s.stage <> p.stage, s.engagement_rate - p.engagement_rate, NULL) AS difference,
-       difference / nullif(sqrt(s.std_error ** 2 + p.std_error ** 2), 0) AS z_score,
+       if(s.n_users > 1 AND p.n_users > 1, difference / nullif(spread, 0), NULL) AS z_score,
        abs(z_score) > 1.959964 AS is_significant
-FROM stages s LEFT JOIN stages p ON p.stage = 'Production'
+FROM stages s
+JOIN (SELECT stage, sqrt(sum(e * e)) AS spread FROM gaps GROUP BY stage) g ON g.stage = s.stage
+LEFT JOIN stages p ON p.stage = 'Production'
 """

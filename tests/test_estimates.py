@@ -1,14 +1,18 @@
 """Jobs that estimate or learn their result, against the exact answer or held-out data."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.operators.click_model import ClickModel
 from tastemill.operators.engagement import IMPRESSION
-from tastemill.operators.signals import split_click_log
+from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.signals import split_click_log, with_behaviour
+from tastemill.operators.uplift import trial_estimates
 from tastemill.plans import (
     content,
     content_sql,
@@ -24,6 +28,7 @@ from tastemill.plans import (
 from tastemill.settings import RankerSettings
 from tastemill.sources.datasets import Dataset
 from tastemill.sources.inputs import SCHEMAS
+from tastemill.sources.registry import ModelRegistry
 from tests.support.brute_force import best_items
 from tests.support.tables import assert_same_rows, lists_of, query, rows_of, write_tables
 
@@ -135,21 +140,23 @@ def test_the_network_learns_what_no_line_separates_and_survives_8_bits(spark, tm
     assert np.abs(full - quantized).mean() < 0.02
 
 
-def test_signals_use_no_rating_that_gives_a_label_away(spark):
+def test_no_signal_uses_a_rating_made_after_its_impression(spark):
     days = [datetime(2022, 1, day) for day in range(1, 21)]
     responses = [(n, day, 1, "Production", 200, 1.0, [5, 6]) for n, day in enumerate(days[1:])]
     hour = timedelta(hours=1)
     events = [(1, 5, 2, days[0]), (1, 5, 4, days[3] + hour), (1, 6, 4, days[3] + hour)]
-    events += [(1, 7, 3, days[9]), (1, 8, 3, days[19])]
+    events += [(1, 7, 1, days[9]), (1, 8, 5, days[19]), (1, 9, 5, None)]
 
     clicks = split_click_log(
         spark.createDataFrame(responses, SCHEMAS["response_log"]),
         spark.createDataFrame(events, SCHEMAS["interactions"]),
+        n_periods=3,
     )
 
-    assert clicks.examples.count() == 2 * len(responses)
     assert_same_rows(clicks.examples.where("label = 1").select(IMPRESSION), [(2, 5), (2, 6)])
-    assert_same_rows(clicks.ratings, [(1, 5, 2), (1, 7, 3)])
+    periods = clicks.described(with_behaviour).groupBy("user_mean_rating", "is_test")
+    spans = periods.agg(F.min("response_id"), F.max("response_id"))
+    assert sorted(spans.collect()) == [(2, False, 0, 5), (3, True, 12, 18), (4, False, 6, 11)]
 
 
 @pytest.fixture(scope="module")
@@ -178,18 +185,45 @@ def click_world(spark, tmp_path_factory):
     )
 
 
-def test_projected_rates_are_close_to_the_true_ones(spark, click_world):
-    stages = {row.stage: row for row in evaluation.projected_uplift(spark, click_world).collect()}
+def test_the_uplift_interval_covers_the_truth_despite_biased_exposure(spark):
+    random, chances = np.random.default_rng(0), [0.9, 0.1, 0.1, 0.9]
+    # Production lists items 0 and 1, and Staging 2 and 3. The trial mostly showed the better of
+    # Production's and the worse of Staging's, so plain averages would put Production ahead.
+    appeals, true_uplift = [0.3, 0.1, 0.4, 0.2], 0.5
+    rows = []
+    for user, eagerness in enumerate(random.uniform(0.2, 1.8, 400)):
+        for item in np.flatnonzero(random.random(80) < np.tile(chances, 20)) % 4:
+            clicked = bool(random.random() < appeals[item] * eagerness)
+            rows.append((len(rows), None, user, int(item), chances[item], clicked, 60 * clicked))
+    rows += [*rows[:50], (-1, None, 0, 2, 0.0, True, 9), (-2, None, 0, 2, 25.0, True, 9)]
+    users = spark.range(400).selectExpr("id AS user_id", "array(1D) AS features")
+    models = {
+        stage: FactorModel(users, spark.range(4).selectExpr("id item_id", f"array({sign}D * id) features"))
+        for stage, sign in {"Production": -1, "Staging": 1}.items()
+    }
+
+    estimates = trial_estimates(spark.createDataFrame(rows, SCHEMAS["exploration_log"]), models, k=2)
+
+    control, staging = estimates.orderBy("stage").collect()
+    assert (control.projected_ctr, staging.projected_ctr) == pytest.approx((0.2, 0.3), abs=0.03)
+    assert control.ctr_uplift == control.ctr_uplift_low == control.ctr_uplift_high == 0
+    assert 0.2 < staging.ctr_uplift_low < true_uplift < staging.ctr_uplift_high < 0.8
+    assert staging.engagement_uplift == pytest.approx(staging.ctr_uplift)
+
+
+def test_the_click_model_projects_the_true_rates_without_a_trial(spark, click_world, settings):
+    untried = replace(settings, inputs={"exploration_log": f"{click_world}/none"})
+
+    stages = {row.stage: row for row in evaluation.projected_uplift(spark, click_world, untried).collect()}
 
     for stage, rate in {"Production": 0.05, "Staging": 0.4}.items():
-        assert stages[stage].projected_ctr == pytest.approx(rate, abs=0.03)
-        assert stages[stage].replay_ctr == pytest.approx(rate, abs=0.03)
-        assert stages[stage].projected_engagement == pytest.approx(1 - (1 - rate) ** 10, abs=0.1)
-    assert stages["Production"].ctr_uplift == 0
-    assert stages["Staging"].ctr_uplift == pytest.approx(0.4 / 0.05 - 1, rel=0.25)
+        assert stages[stage].model_ctr == pytest.approx(rate, abs=0.03)
+        assert stages[stage].model_calibration == pytest.approx(1, abs=0.1)
+        assert stages[stage].projected_ctr is stages[stage].estimates_disagree is None
+    assert stages["Staging"].model_ctr_uplift == pytest.approx(0.4 / 0.05 - 1, rel=0.25)
 
 
-def test_the_ranker_learns_to_overrule_a_wrong_base_model(spark, click_world, settings):
+def test_the_ranker_learns_to_overrule_a_wrong_base_model(spark, click_world, settings, monkeypatch):
     ranked = evaluation.neural_ranker(spark, click_world, settings).collect()
 
     assert Counter(row.user_id for row in ranked) == dict.fromkeys(range(40), 10)
@@ -197,3 +231,8 @@ def test_the_ranker_learns_to_overrule_a_wrong_base_model(spark, click_world, se
     auc = Dataset(spark, f"{settings.output_dir}/neural_ranker").latest().record["auc"]
     assert auc["factors_alone"] < 0.5 < 0.7 < auc["full"]
     assert auc["quantized"] == pytest.approx(auc["full"], abs=0.01)
+
+    registry = ModelRegistry.under(spark, settings.output_dir)
+    registry.promote("click-ranker", registry.version("click-ranker").name, "Production")
+    monkeypatch.delattr(ClickModel, "fit")
+    assert_same_rows(evaluation.neural_ranker(spark, click_world, settings), ranked)
