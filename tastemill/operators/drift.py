@@ -13,6 +13,9 @@ from tastemill.operators.skew import lookup, size_of_vectors
 from tastemill.operators.tfidf import count_terms, everywhere, without_stop_words
 from tastemill.settings import AlertSettings
 
+# The one alert that concerns the text model.
+NEW_WORDS = "new_words"
+
 
 def rating_shift(interactions: DataFrame) -> DataFrame:
     """Each month's ratings against all earlier ones, by the population stability index (psi)."""
@@ -96,6 +99,17 @@ def vocabulary_coverage(
     )
 
 
+def unknown_shares(
+    corpus: DataFrame, stop_words: DataFrame, *vocabularies: DataFrame
+) -> list[float | None]:
+    """For each vocabulary, the share of the descriptions' words that it lacks; null without words."""
+    terms = without_stop_words(count_terms(corpus, ["item_id"], "description"), stop_words)
+    totals = materialize(terms.groupBy("term").agg(F.sum("n_occurrences").alias("n")))
+    share = F.expr("sum(if(idf IS NULL, n, 0)) / sum(n)")
+    joined = (totals.join(everywhere(vocabulary), "term", "left") for vocabulary in vocabularies)
+    return [rows.agg(share).first()[0] for rows in joined]
+
+
 def retraining_reasons(
     shifts: DataFrame, errors: DataFrame, words: DataFrame, limits: AlertSettings
 ) -> DataFrame:
@@ -113,12 +127,12 @@ def retraining_reasons(
         )
     )
     maxima = {
-        "psi": limits.max_psi,
-        "rmse_ratio": limits.max_rmse_ratio,
-        "coverage_drop": limits.max_coverage_drop,
-        "unknown_words_rise": limits.max_unknown_words_rise,
+        "psi": (limits.max_psi, "rating_drift"),
+        "rmse_ratio": (limits.max_rmse_ratio, "model_error"),
+        "coverage_drop": (limits.max_coverage_drop, "lost_coverage"),
+        "unknown_words_rise": (limits.max_unknown_words_rise, NEW_WORDS),
     }
-    crossed = (F.when(F.col(measure) > limit, measure) for measure, limit in maxima.items())
+    crossed = (F.when(F.col(name) > limit, reason) for name, (limit, reason) in maxima.items())
     reasons = F.array_compact(F.array(*crossed))
     return months.select(
         "month_start", *maxima, reasons.alias("reasons"), (F.size(reasons) > 0).alias("retrain")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import concurrently, materialize
-from tastemill.operators.ratings import PAIR
+from tastemill.operators.ratings import PAIR, first_ratings
 from tastemill.operators.skew import flag_known
 
 
@@ -20,6 +20,23 @@ def hold_out(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ratings.where(~is_held_out()), ratings.where(is_held_out())
 
 
+def exposure(ratings: DataFrame) -> dict | None:
+    """Up to when a model of these ratings has seen held-out pairs; none if it has seen none."""
+    seen = ratings.where(is_held_out()).selectExpr("count(*)", "max(unix_micros(ts))")
+    n_seen, until = seen.first()
+    return {"until_micros": until} if n_seen else None
+
+
+def unseen(test: DataFrame, interactions: DataFrame, exposure: dict | None) -> DataFrame:
+    """The test ratings of pairs that were first rated after a model's ``exposure``."""
+    if exposure is None:
+        return test
+    later = first_ratings(interactions.where(is_held_out())).where("ts IS NOT NULL")
+    if exposure["until_micros"] is not None:
+        later = later.where(F.unix_micros("ts") > exposure["until_micros"])
+    return materialize(test.join(later, PAIR, "left_semi"))
+
+
 def mark_cold(test: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``is_cold``: the test rating's user or item has no training rating."""
     steps = (partial(materialize, train.select(key).distinct()) for key in PAIR)

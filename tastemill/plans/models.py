@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import concurrently, materialize
+from tastemill.operators import holdout, metrics, ranker
 from tastemill.operators.als import TrainingSet
+from tastemill.operators.click_model import ClickModel
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.hybrid import Recommender
 from tastemill.operators.id_maps import SIDES, IdMap, count_partners
+from tastemill.operators.lists import as_neighbour_rows
+from tastemill.operators.quantization import dequantize, quantize
 from tastemill.operators.ratings import rated_pairs
+from tastemill.operators.signals import ClickLog, split_click_log
 from tastemill.operators.text_model import TextModel
 from tastemill.operators.tfidf import select_vocabulary
 from tastemill.plans.run import Run
@@ -67,6 +72,61 @@ def vocabulary(run: Run) -> DataFrame:
     return run.as_job("fit_vocabulary").publish_once(lambda: fit_vocabulary(run))
 
 
+def title_model(run: Run) -> TextModel:
+    """The title model in service, else the one that this catalogue gave, fitted only if new."""
+    promoted = run.registry.in_service(TITLE_MODEL, run.settings.serving.stage)
+    return TextModel.load(promoted or _title_version(run))
+
+
+def neighbours(run: Run) -> Version:
+    """The neighbour table that was published last, or else a new one."""
+    precomputing = run.as_job("item_neighbours")
+    return precomputing.dataset().latest() or publish_neighbours(precomputing)
+
+
+def publish_neighbours(run: Run) -> Version:
+    """The items' tie ranks go with the table, so that its readers need no model."""
+    model = text_model(run)
+    rows = as_neighbour_rows(model.similar_items(run.k))
+    with run.new_version() as version:
+        version.write_all(result=rows, tie_ranks=model.vectors.select("item_id", "tie_rank"))
+    return version
+
+
+def quantized_factors(run: Run) -> FactorModel:
+    """The vectors behind the 8-bit tables that were published last, or else behind new ones."""
+    shrinking = run.as_job("quantize_factors")
+    version = shrinking.dataset().latest() or publish_quantized_factors(shrinking)
+    return FactorModel(*(dequantize(version.read(f"{side}_factors")) for side in SIDES))
+
+
+def publish_quantized_factors(run: Run) -> Version:
+    model = factor_model(run)
+    with run.new_version() as version:
+        version.write_all(user_factors=quantize(model.users), item_factors=quantize(model.items))
+    return version
+
+
+def promoted_ranker(run: Run) -> Version | None:
+    return run.registry.in_service(RANKER_MODEL, run.settings.serving.stage)
+
+
+def click_log(run: Run) -> ClickLog:
+    periods = run.settings.ranker.periods
+    return split_click_log(run.read("response_log"), run.read("interactions"), periods)
+
+
+def train_ranker(run: Run, base: ranker.BaseModels) -> Version:
+    """Publish a network with its 8-bit form, and their AUC on the period that it never saw."""
+    examples, settings = click_log(run).described(base.with_signals), run.settings.ranker
+    train, test = examples.where("NOT is_test"), examples.where("is_test")
+    model = ClickModel.fit(train, ranker.SIGNALS, [settings.hidden_units], settings)
+    with run.registry.model(RANKER_MODEL).new_version(settings=asdict(settings)) as version:
+        model.save(version)
+        version.record["auc"] = ranker.held_out_auc(test, model, ClickModel.load_quantized(version))
+    return version
+
+
 def recommender(run: Run) -> Recommender:
     return Recommender(lambda: factor_model(run), lambda: text_model(run))
 
@@ -77,10 +137,12 @@ def fit_vocabulary(run: Run, corpus: DataFrame | None = None) -> DataFrame:
     return select_vocabulary(corpus, "description", run.read("stop_words"), run.settings.text)
 
 
-def fit_text_model(run: Run, pairs: DataFrame | None = None) -> TextModel:
+def fit_text_model(
+    run: Run, pairs: DataFrame | None = None, catalog: DataFrame | None = None
+) -> TextModel:
     """The main text model: descriptions of rated items. Items with more raters win ties."""
     run.require(*_TEXT_INPUTS)
-    catalog = run.read("catalog_items")
+    catalog = run.read("catalog_items") if catalog is None else catalog
     pairs = rated_pairs(run.read("interactions")) if pairs is None else pairs
     raters = materialize(count_partners(pairs, "item"))
     terms, item_map = concurrently(
@@ -123,9 +185,41 @@ def train_factor_model(
     run: Run, ratings: DataFrame, implicit: bool = False, **record: Any
 ) -> Version:
     """Fit a factor model and publish it with its id maps, settings and sizes."""
-    training = TrainingSet.of(ratings)
-    model = training.fit(run.settings.factors, implicit)
-    return register_factor_model(run, model, implicit=implicit, sizes=training.sizes, **record)
+    with TrainingSet.of(ratings) as training:
+        model, exposure = concurrently(
+            run.spark,
+            lambda: training.fit(run.settings.factors, implicit),
+            lambda: holdout.exposure(ratings),
+        )
+    record |= {"implicit": implicit, "sizes": training.sizes, "exposure": exposure}
+    return register_factor_model(run, model, **record)
+
+
+def train_challenger(run: Run, **record: Any) -> Version:
+    """Publish a model of the training ratings, with its ``comparison`` to the one in service.
+
+    They are compared on the held-out ratings that the incumbent was not trained on either.
+    """
+    train, test = holdout.hold_out(run.ratings())
+    if promoted := promoted_factors(run, run.settings.serving.stage):
+        test = holdout.unseen(test, run.read("interactions"), promoted.record.get("exposure"))
+    with TrainingSet.of(train) as training:
+        model = training.fit(run.settings.factors)
+    comparison = metrics.compare_errors(factor_model(run), model, test)
+    comparison["n_train"] = training.sizes["n_ratings"]
+    return register_factor_model(run, model, sizes=training.sizes, comparison=comparison, **record)
+
+
+def train_source_id_models(run: Run) -> list[Version]:
+    """Publish the factor and the title model, unless these inputs and settings already gave one."""
+    run.require("interactions", "catalog_items")
+
+    def factor_version() -> Version:
+        fingerprint = run.fingerprint(run.settings.factors, "interactions")
+        found = run.registry.find(run.settings.serving.factor_model, fingerprint)
+        return found or train_factor_model(run, run.ratings(), fingerprint=fingerprint)
+
+    return concurrently(run.spark, factor_version, lambda: _title_version(run))
 
 
 def train_both_models(run: Run) -> list[Version]:
@@ -152,6 +246,14 @@ def train_both_models(run: Run) -> list[Version]:
     )
 
 
+def _title_version(run: Run) -> Version:
+    run.require("catalog_items")
+    fingerprint = run.fingerprint(run.settings.text, "catalog_items")
+    return run.registry.find(TITLE_MODEL, fingerprint) or register_text_model(
+        run, TITLE_MODEL, fit_title_model(run), fingerprint=fingerprint
+    )
+
+
 def _input_factors(run: Run, side: str, stage: str) -> DataFrame:
     return run.read(f"{side}_factors").where(F.col("stage") == stage).drop("stage")
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.cluster import concurrently
 from tastemill.operators import drift, monitoring
 from tastemill.operators.id_maps import SIDES
 from tastemill.operators.ratings import latest_ratings
-from tastemill.plans import models
+from tastemill.plans import alerts, models
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
 
@@ -79,7 +78,7 @@ def vocabulary_drift(
     ``n_zero_vectors``, the updates that the text model cannot place at all.
     """
     with Run.of("vocabulary_drift", spark, data_dir, settings) as run:
-        return run.publish(_vocabulary_coverage(run))
+        return run.publish(alerts.vocabulary_coverage(run))
 
 
 def retraining_alerts(
@@ -87,25 +86,12 @@ def retraining_alerts(
 ) -> DataFrame:
     """Say for each month whether ratings, errors, coverage or new words call for retraining.
 
-    Returns ``month_start``, the four measures, those beyond their limit in the settings as
-    ``reasons``, and ``retrain`` for a scheduler to act on.
+    Returns ``month_start``, the four measures, and ``retrain`` if any is beyond its limit in the
+    settings. ``reasons`` names those: rating_drift, model_error, lost_coverage or new_words.
     """
     with Run.of("retraining_alerts", spark, data_dir, settings) as run:
-        events, stage = run.read("interactions"), F.lit(settings.serving.stage)
-        users, items = (models.factors(run, side).withColumn("stage", stage) for side in SIDES)
-        errors, words = concurrently(
-            spark,
-            lambda: drift.error_by_month(latest_ratings(events), users, items),
-            lambda: _vocabulary_coverage(run),
-        )
-        shifts = drift.rating_shift(events)
-        return run.publish(drift.retraining_reasons(shifts, errors, words, settings.alerts))
+        return run.publish(alerts.monthly_alerts(run))
 
 
 def _responses(run: Run) -> DataFrame:
     return run.read("response_log").dropDuplicates(["response_id"])
-
-
-def _vocabulary_coverage(run: Run) -> DataFrame:
-    updates, stop_words = run.read("catalog_updates"), run.read("stop_words")
-    return drift.vocabulary_coverage(updates, models.vocabulary(run), stop_words)

@@ -99,9 +99,9 @@ WITH months AS (
 )
 SELECT *, len(reasons) > 0 AS retrain
 FROM (
-    SELECT *, if(psi > 0.1, ['psi'], []) || if(rmse_ratio > 1.1, ['rmse_ratio'], [])
-              || if(coverage_drop > 0.05, ['coverage_drop'], [])
-              || if(unknown_words_rise > 0.05, ['unknown_words_rise'], []) AS reasons
+    SELECT *, if(psi > 0.1, ['rating_drift'], []) || if(rmse_ratio > 1.1, ['model_error'], [])
+              || if(coverage_drop > 0.05, ['lost_coverage'], [])
+              || if(unknown_words_rise > 0.05, ['new_words'], []) AS reasons
     FROM months
 )
 """

@@ -1,9 +1,11 @@
 """Jobs that fit models and publish them in the registry."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from decimal import Decimal
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +13,17 @@ from pyspark.sql import functions as F
 from tastemill.cluster import concurrently, materialize
 from tastemill.operators import metrics
 from tastemill.operators.als import refit
+from tastemill.operators.catalog import latest_updates, merge_updates
+from tastemill.operators.drift import NEW_WORDS, unknown_shares
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.holdout import hold_out
+from tastemill.operators.holdout import exposure, hold_out
 from tastemill.operators.id_maps import SIDES, stack_sides
 from tastemill.operators.lists import as_rows
 from tastemill.operators.ratings import PAIR, count_events
 from tastemill.operators.requests import check_routed_requests, is_ok
 from tastemill.operators.text_model import TextModel
 from tastemill.operators.tuning import grid_search
-from tastemill.plans import models
+from tastemill.plans import alerts, models
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
 from tastemill.sources.datasets import Version
@@ -49,13 +53,7 @@ def train_on_source_ids(
     ``n_ratings``, ``features``, ``n_terms`` and ``weight_sum``.
     """
     with Run.of("train_on_source_ids", spark, data_dir, settings) as run:
-        run.require("interactions", "catalog_items")
-        register_titles = partial(models.register_text_model, run, models.TITLE_MODEL)
-        factors, text = concurrently(
-            spark,
-            lambda: models.train_factor_model(run, run.ratings()),
-            lambda: register_titles(models.fit_title_model(run)),
-        )
+        factors, text = models.train_source_id_models(run)
         users, items = (_mapped_factors(factors, side) for side in SIDES)
         items = items.join(TextModel.load(text).item_summaries(), "item_id", "full")
         saved = stack_sides(users, items).drop("dense_index").fillna({"n_ratings": 0})
@@ -67,26 +65,73 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Fit a candidate, and put it into service only if it beats the incumbent on held-out data.
 
-    Returns one row with both errors and whether it was ``promoted``. The candidate is registered
-    either way, and the switch comes last, so a stop leaves the incumbent serving.
+    Returns one row with both errors and whether it was ``promoted``. An incumbent that was trained
+    on all ratings is judged only on pairs rated since. The candidate is registered either way, and
+    the switch comes last, so a stop leaves the incumbent serving.
     """
     with Run.of("retrain_and_promote", spark, data_dir, settings) as run:
-        incumbent, serving = models.factor_model(run), settings.serving
-        train, test = hold_out(run.ratings())
-        candidate = models.train_factor_model(run, train)
-        verdict = metrics.compare_errors(incumbent, FactorModel.load(candidate), test)
-        verdict["n_train"] = candidate.record["sizes"]["n_ratings"]
+        candidate = models.train_challenger(run)
+        verdict = candidate.record["comparison"]
         report = run.report(
             [verdict],
             "n_train long, n_compared long, production_rmse double, candidate_rmse double,"
             " promoted boolean",
         )
         report = run.publish(report, {"candidate": candidate.name, **verdict})
-        if verdict["promoted"]:
-            run.registry.promote(serving.factor_model, candidate.name, serving.stage)
+        _promote_if_better(run, settings.serving.factor_model, candidate)
         return report
 
 
+def retrain_on_alert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refit only the models that monitoring has a new alert about, and promote each if it is better.
+
+    Acts on the table that ``retraining_alerts`` last published, or has one made. New words call for
+    the text model, refitted on the catalogue with its updates; any other alert for the factors.
+    Returns one row with each model's latest alert month, figures and promotion, null where it was
+    not refitted. Alerts count as handled only once that row is committed, so a stop loses none.
+    """
+    with Run.of("retrain_on_alert", spark, data_dir, settings) as run:
+        table = run.as_job("retraining_alerts").publish_once(lambda: alerts.monthly_alerts(run))
+        raised = table.select(F.col("month_start").cast("string"), F.explode("reasons")).collect()
+        handled = last.record["handled"] if (last := run.dataset().latest()) else []
+        fresh = sorted(list(alert) for alert in raised if list(alert) not in handled)
+
+        def act(
+            model: str, refit: Callable[..., Version], columns: tuple[str, str], on_words: bool
+        ) -> dict:
+            month, promoted = columns
+            if not (own := [alert for alert in fresh if (alert[1] == NEW_WORDS) == on_words]):
+                return {promoted: False}
+            candidate = refit(run, alerts=own)
+            _promote_if_better(run, model, candidate)
+            figures = candidate.record["comparison"]
+            return figures | {month: date.fromisoformat(own[-1][0]), promoted: figures["promoted"]}
+
+        names = settings.serving
+        factors, text = concurrently(
+            spark,
+            lambda: act(
+                names.factor_model,
+                models.train_challenger,
+                ("factor_alert_month", "factors_promoted"),
+                on_words=False,
+            ),
+            lambda: act(
+                names.text_model,
+                _text_challenger,
+                ("text_alert_month", "text_promoted"),
+                on_words=True,
+            ),
+        )
+        report = run.report(
+            [factors | text],
+            "factor_alert_month date, n_train long, production_rmse double, candidate_rmse double,"
+            " factors_promoted boolean, text_alert_month date, n_weights long,"
+            " old_unknown_share double, new_unknown_share double, text_promoted boolean",
+        )
+        return run.publish(report, {"handled": handled + fresh})
+
+
 def als_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit on the training ratings and predict the held-out ones of known users and items.
 
@@ -205,16 +250,39 @@ def als_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         else:
             start, inputs = settings.serving.stage, ["interactions", "item_factors"]
         steps = run.dataset(f"from-{start}-{run.fingerprint(settings.factors, *inputs)}")
-        last = refit(run.ratings(), models.factors(run, "item"), settings.factors, steps)
+        ratings = run.ratings()
+        last = refit(ratings, models.factors(run, "item"), settings.factors, steps)
 
         users, items = (last.read(f"{side}_factors").drop("squared_error") for side in SIDES)
         errors = [step.record["train_rmse"] for step in steps.history()][::-1]
         version = models.register_factor_model(
-            run, FactorModel(users, items), train_rmse_by_iteration=errors
+            run, FactorModel(users, items), train_rmse_by_iteration=errors, exposure=exposure(ratings)
         )
         return run.publish(stack_sides(users, items), {"model": version.name})
 
 
+def _text_challenger(run: Run, **record: Any) -> Version:
+    """Publish a text model of the updated catalogue, with how much more of its text it knows."""
+    updates = latest_updates(run.read("catalog_updates"))
+    catalog = materialize(merge_updates(run.read("catalog_items"), updates))
+    model = models.fit_text_model(run, catalog=catalog).materialized()
+    corpus = catalog.join(model.vectors, "item_id", "left_semi")
+    old, new = unknown_shares(corpus, run.read("stop_words"), models.vocabulary(run), model.vocabulary)
+    comparison = {
+        "n_weights": model.index.n_entries,
+        "old_unknown_share": old,
+        "new_unknown_share": new,
+        "promoted": old is not None and new < old,
+    }
+    name = run.settings.serving.text_model
+    return models.register_text_model(run, name, model, comparison=comparison, **record)
+
+
+def _promote_if_better(run: Run, model: str, candidate: Version) -> None:
+    if candidate.record["comparison"]["promoted"]:
+        run.registry.promote(model, candidate.name, run.settings.serving.stage)
+
+
 def _trained(run: Run, ratings: DataFrame, implicit: bool = False) -> FactorModel:
     """A model of these ratings, loaded again from what was published."""
     return FactorModel.load(models.train_factor_model(run, ratings, implicit))

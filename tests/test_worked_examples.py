@@ -15,7 +15,9 @@ from tastemill.operators.id_maps import MAX_IDS, IdMap
 from tastemill.operators.lists import blend
 from tastemill.operators.quantization import quantize
 from tastemill.plans import content, serving, text
-from tastemill.settings import TextSettings
+from tastemill.settings import ServingSettings, TextSettings
+from tastemill.sources.datasets import Dataset
+from tastemill.sources.inputs import BadInput
 from tastemill.sources.registry import ModelUnavailable
 from tests.support.tables import assert_same_rows, lists_of, write_tables
 
@@ -110,6 +112,14 @@ def test_serving_goes_on_without_one_model_but_not_without_both(spark, settings,
 
     assert_same_rows(responses.select("request_id", "recommendations"), [(1, [6, 5]), (2, [])])
     assert "going on without the text model" in caplog.text
+    manifest = Dataset(spark, f"{settings.output_dir}/serve_hybrid_requests").latest().record
+    assert manifest["missing_models"] == ["content"]
+    mistyped_stage = replace(settings, inputs=lost, serving=ServingSettings(stage="production"))
+    with pytest.raises(ModelUnavailable, match="neither"):
+        serving.serve_hybrid_requests(spark, folder, mistyped_stage)
+    wrong_columns = replace(settings, inputs={"catalog_items": f"{folder}/stop_words.parquet"})
+    with pytest.raises(BadInput, match="description is missing"):
+        serving.serve_hybrid_requests(spark, folder, wrong_columns)
     lost["item_factors"] = f"{folder}/lost"
     with pytest.raises(ModelUnavailable, match="neither"):
         serving.serve_hybrid_requests(spark, folder, replace(settings, inputs=lost))
