@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from tastemill.plans import (
     content,
@@ -24,19 +25,22 @@ from tastemill.sources.inputs import BadInput
 from tastemill.sources.registry import ModelRegistry, ModelUnavailable
 from tastemill.streaming import jobs as streams
 
-_JOB_MODULES = (ingest, text, training, factors, content, serving, evaluation, monitoring, streams)
 
-# Every public function of those modules is a job.
-JOBS: dict[str, Callable] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """Every public function of a job module is a job."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+JOBS = jobs_of(ingest, text, training, factors, content, serving, evaluation, monitoring, streams)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] = JOBS) -> int:
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
     try:
@@ -47,20 +51,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
     located = argparse.ArgumentParser(add_help=False)
     located.add_argument("--config", help="TOML file with storage locations and model settings")
     located.add_argument("--output", help="folder for datasets and models; overrides output_dir")
 
     parser = argparse.ArgumentParser(prog="tastemill", description=__doc__)
+    parser.set_defaults(known=known)
     commands = parser.add_subparsers(required=True)
 
     jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
-    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+    jobs.add_argument("job", nargs="?", choices=known, metavar="JOB")
     jobs.set_defaults(command=_describe_jobs)
 
     run = commands.add_parser("run", parents=[located], help="run jobs, one after the other")
-    run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
+    run.add_argument("jobs", nargs="+", choices=known, metavar="JOB")
     run.add_argument("--data", help="folder of the input tables; overrides data_dir")
     run.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of each result")
     run.set_defaults(command=_run)
@@ -79,10 +84,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _describe_jobs(options: argparse.Namespace) -> None:
     if options.job:
-        print(inspect.getdoc(JOBS[options.job]).replace("``", ""))
+        print(inspect.getdoc(options.known[options.job]).replace("``", ""))
         return
-    width = max(map(len, JOBS))
-    for name, job in JOBS.items():
+    width = max(map(len, options.known))
+    for name, job in options.known.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
 
 
@@ -92,7 +97,7 @@ def _run(options: argparse.Namespace) -> None:
         raise SettingsError("name the input folder with --data or data_dir")
     spark = open_session(f"tastemill {' '.join(options.jobs)}")
     for name in options.jobs:
-        result = JOBS[name](spark, data_dir, settings)
+        result = options.known[name](spark, data_dir, settings)
         if options.show:
             result.show(options.show)
 
