@@ -52,7 +52,11 @@ def repetition_quality(
     """Say which documents are long and varied enough to train on, with the measures behind that."""
     with Run.of("repetition_quality", spark, data_dir, settings) as run:
         assessed = quality.assess(read_table(run, "documents"))
-        return run.publish(assessed.select("doc_id", "quality.*").drop("repeats"))
+        report = assessed.select("doc_id", "quality.*").select(
+            *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+            *("base_failed", "kept", "n_covered_words", "longest_repeat"),
+        )
+        return run.publish(report)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
