@@ -42,9 +42,9 @@ Batches = Iterator[pa.RecordBatch]
 def url_key(url: Column | str) -> Column:
     """The form under which the captures of a page sort together, and next to the rest of its site.
 
-    The host is reversed and the query sorted; case, scheme, user, ``www.``, default port and fragment
-    are dropped. ``https://www.example.org/A?b=1&a=2#c`` gives ``org,example)/a?a=2&b=1``. Anything
-    without a host stays as it is, in lower case.
+    The host is reversed and the query sorted; case, scheme, user, ``www.``, default port and
+    fragment are dropped. ``https://www.example.org/A?b=1&a=2#c`` gives ``org,example)/a?a=2&b=1``.
+    Anything without a host stays as it is, in lower case.
     """
     plain = F.lower(F.regexp_replace(or_empty(url), r"[\x00-\x20]", "%20"))
     pattern = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)(:\d*)?/?([^?#]*)\??([^#]*)"
@@ -75,7 +75,9 @@ def build_index(
     details = F.to_json(F.struct(*arrow_schema(_DETAILS).names))
     lines = records.select(F.concat_ws(" ", url_key("url"), time, details).alias("line"))
     source = SharedFolder.at(spark, scratch_path(spark))
-    blocks = materialize(lines.mapInArrow(partial(_sort_runs, source, schema, block_lines), _BLOCKS))
+    blocks = materialize(
+        lines.mapInArrow(partial(_sort_runs, source, schema, block_lines), _BLOCKS)
+    )
     n_runs = blocks.select("run").distinct().count()
     while True:
         n_runs = max(1, math.ceil(n_runs / fan_in))
@@ -109,7 +111,7 @@ def read_captures(blocks: DataFrame, path: str, url: str | None = None) -> DataF
 
 
 def _plan_merges(blocks: DataFrame, n_runs: int, part_blocks: int) -> DataFrame:
-    """A row per key range of each new run: its bounds, null if open, and the blocks that it cuts."""
+    """A row per key range of each new run: its bounds, null if open, and the blocks it cuts."""
     into = F.pmod(F.xxhash64("run"), F.lit(n_runs)).cast("string").alias("into")
     block = F.struct("run", "part", "offset", "file", "length").alias("block")
     just_after = F.concat("last", F.lit("\0"))
@@ -124,11 +126,17 @@ def _plan_merges(blocks: DataFrame, n_runs: int, part_blocks: int) -> DataFrame:
         .agg(F.explode(F.sequence(F.min("part"), F.max("part"))).alias("part"))
         .unionByName(bounds, allowMissingColumns=True)
         .groupBy("into", "part")
-        .agg(*map(F.expr, ["max(low) AS low", "max(high) AS high", "collect_list(block) AS blocks"]))
+        .agg(
+            F.max("low").alias("low"),
+            F.max("high").alias("high"),
+            F.collect_list("block").alias("blocks"),
+        )
     )
 
 
-def _sort_runs(folder: SharedFolder, schema: pa.Schema, block_lines: int, batches: Batches) -> Batches:
+def _sort_runs(
+    folder: SharedFolder, schema: pa.Schema, block_lines: int, batches: Batches
+) -> Batches:
     for batch in batches:
         lines = sorted(batch["line"].to_pylist())
         yield _write_part(folder, schema, uuid.uuid4().hex, 0, batched(lines, block_lines))
@@ -145,7 +153,9 @@ def _merge_ranges(
         runs = defaultdict(list)
         for block in sorted(merge["blocks"], key=lambda block: (block["part"], block["offset"])):
             runs[block["run"]].append(block)
-        lines = loser_tree.merge([in_range(run, merge["low"], merge["high"]) for run in runs.values()])
+        lines = loser_tree.merge(
+            [in_range(run, merge["low"], merge["high"]) for run in runs.values()]
+        )
         yield _write_part(target, schema, merge["into"], merge["part"], batched(lines, block_lines))
 
 

@@ -66,8 +66,9 @@ class Template:
 def fold_events(events: DataFrame, segment_turns: int = 256) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``stretch``, ``turn``, ``role`` and ``text``.
 
-    An event names its message by ``conv_id``, ``turn`` and ``message_id``, in which null is a value like
-    any other, and has a ``seq``, ``kind``, ``role`` and ``text``. Events apply in order of ``seq``:
+    An event names its message by ``conv_id``, ``turn`` and ``message_id``, in which null is a value
+    like any other, and has a ``seq``, ``kind``, ``role`` and ``text``. Events apply in order of
+    ``seq``:
 
     - ``message``, ``edit`` and ``regenerate`` start the text anew with their own;
     - ``delta`` appends its text;
@@ -93,16 +94,21 @@ def fold_events(events: DataFrame, segment_turns: int = 256) -> DataFrame:
         .groupBy(*message, "role")
         .agg(F.sort_array(F.collect_list(F.struct("step", "kind", "text"))).alias("steps"))
         .where("steps[0].kind != 'delete'")
-        .selectExpr(*message[:3], "coalesce(role, '') AS role", "array_join(steps.text, '') AS text")
+        .selectExpr(
+            *message[:3], "coalesce(role, '') AS role", "array_join(steps.text, '') AS text"
+        )
     )
 
 
-def render(messages: DataFrame, template: Template = Template(), segment_turns: int = 256) -> DataFrame:
+def render(
+    messages: DataFrame, template: Template = Template(), segment_turns: int = 256
+) -> DataFrame:
     """Rows of ``conv_id``, ``segment``, the formatted ``text`` and its ``loss_mask``.
 
-    A row has at most ``segment_turns`` of the folded ``messages``; a longer conversation is its rows
-    joined in order of ``segment``. Messages run by ``turn``, null last, and ties by role and text.
-    The mask lists the ranges of code points, end exclusive, that hold the learnt role's texts.
+    A row has at most ``segment_turns`` of the folded ``messages``; a longer conversation is its
+    rows joined in order of ``segment``. Messages run by ``turn``, null last, and ties by role and
+    text. The mask lists the ranges of code points, end exclusive, that hold the learnt role's
+    texts.
     """
     head = F.concat(F.lit(template.start), template.escape(F.col("role"), "\n"), F.lit("\n"))
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")

@@ -39,7 +39,7 @@ def uniform(*seeds: Column | str) -> Column:
 def per_text(
     measure: Callable[[Texts], dict], schema: str, text: Column | str, piece_bytes: int = 1 << 19
 ) -> Column:
-    """A struct of the arrays that ``measure`` returns for about ``piece_bytes`` of texts at a time."""
+    """A struct of the arrays that ``measure`` returns for ``piece_bytes`` of texts at a time."""
     arrow_type = pa.struct(arrow_schema(schema))
 
     def measure_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -64,7 +64,7 @@ def attach(rows: DataFrame, key: Column, values: DataFrame, name: str, **sizing)
 
 
 def filter_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``choose`` keeps by ``doc_id`` and ``text``, untouched by any column it adds."""
+    """The rows that ``choose`` keeps by ``doc_id`` and ``text``, without any column it adds."""
     names = [f"`{name}`" for name in docs.columns]
     others = F.struct(*(name for name in names if name != "`text`")).alias("others")
     return choose(docs.select("doc_id", "text", others)).select("others.*", "text").select(*names)

@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor repeats no earlier one.
     """
     edges = edges.toDF("a", "b").where("a != b")
-    edges = materialize(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = materialize(
+        edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    )
     while size := _unsettled_size(edges):
         # Each node points its larger neighbours at the smallest node that it sees.
         lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")

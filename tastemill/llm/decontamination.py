@@ -31,10 +31,10 @@ def mark_contaminated(
 ) -> DataFrame:
     """Add, or replace, ``leaks``: the items of which a row's text holds ``threshold`` or more.
 
-    ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. ``leaks`` is
-    an array of ``item_id`` and exact ``containment``, sorted by id and empty for a clean document.
-    A text that is null or shorter than a shingle matches nothing. Ids may be null or repeated:
-    each row is judged by its own text, and repeated benchmark rows count once.
+    ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. ``leaks``
+    is an array of ``item_id`` and exact ``containment``, sorted by id and empty for a clean
+    document. A text that is null or shorter than a shingle matches nothing. Ids may be null or
+    repeated: each row is judged by its own text, and repeated benchmark rows count once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -98,7 +98,9 @@ def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int) -> DataF
     index = items.select("item", "partition", "needed", "needed_hashes", F.explode("sketch"))
     partitions = (
         index.groupBy("partition")
-        .agg(F.min("needed").alias("needed"), F.max("col").alias("ceiling"), F.count("*").alias("n"))
+        .agg(
+            F.min("needed").alias("needed"), F.max("col").alias("ceiling"), F.count("*").alias("n")
+        )
         .collect()
     )
     n_shingles = F.size("words") - (shingle_words - 1)
@@ -122,7 +124,9 @@ def _verified(
     """The candidates that reach the threshold. A document is shingled once for all its items."""
     suspects = lookup(texts, candidates.select("key").distinct(), "key", "left_semi").distinct()
     present = _words(suspects, "key").select("key", F.explode(_shingles(shingle_words)))
-    shingles = items.select("item", "needed", F.size("shingles").alias("size"), F.explode("shingles"))
+    shingles = items.select(
+        "item", "needed", F.size("shingles").alias("size"), F.explode("shingles")
+    )
     return (
         shuffle_join(lookup(candidates, shingles, "item"), present, ["key", "col"], "left_semi")
         .groupBy("key", "item", "needed", "size")

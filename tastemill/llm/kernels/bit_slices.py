@@ -63,7 +63,8 @@ def close_pairs(
                 carry &= ~digit
             exceeded |= carry
         alive = exceeded != _ALL
-        row, block, exceeded, counters = row[alive], block[alive], exceeded[alive], counters[:, alive]
+        row, block, exceeded = row[alive], block[alive], exceeded[alive]
+        counters = counters[:, alive]
     visit, lane = np.nonzero(_bits(~exceeded))
     return row[visit], block[visit] * _LANES + lane
 

@@ -23,7 +23,9 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 5) -> Self:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 5
+    ) -> Self:
         """Newton boosting of the logistic loss, with splits found on histograms of quantile bins."""
         n_rows, n_columns = features.shape
         edges = np.quantile(features, np.linspace(0, 1, _BINS), axis=0, method="lower").T
@@ -39,10 +41,8 @@ class BoostedTrees:
             node = np.zeros(n_rows, np.int64)
             for width in 1 << np.arange(depth):
                 cell = (cells + node[:, None] * edges.size).ravel()
-                pull, weight = (
-                    np.bincount(cell, moment, width * edges.size).reshape(width, -1, _BINS).cumsum(2)
-                    for moment in spread_out
-                )
+                sums = (np.bincount(cell, moment, width * edges.size) for moment in spread_out)
+                pull, weight = (own.reshape(width, -1, _BINS).cumsum(axis=2) for own in sums)
                 gain = pull**2 / (weight + _RIDGE)
                 gain += (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _RIDGE)
                 column, edge = np.divmod(gain.reshape(width, -1).argmax(axis=1), _BINS)

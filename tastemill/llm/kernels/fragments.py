@@ -3,8 +3,8 @@
 A window is a substring of a fixed ``length``. Among its first ``width`` positions it picks the one
 whose eight bytes hash lowest, and its anchor is the ``length - width + 1`` bytes from there. Equal
 windows thus have equal anchors. Neighbouring windows mostly pick the same place, and together make
-a fragment. With the anchor replaced by an eight-byte name, a fragment has as many windows as before,
-equal where they were equal, but only ``contracted_length(width)`` long.
+a fragment. With the anchor replaced by an eight-byte name, a fragment has as many windows as
+before, equal where they were equal, but only ``contracted_length(width)`` long.
 """
 
 from dataclasses import dataclass

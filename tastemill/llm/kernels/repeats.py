@@ -12,7 +12,7 @@ def maximal_repeats(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     gives the longest repeat that starts there. It is maximal unless that of the position before
     contains it.
     """
-    # One array for all texts: a symbol is tagged with its text, and each text gets an end of its own.
+    # One array for all texts: a symbol is tagged with its text, and each text has its own end.
     stride = symbols.max(initial=0) + 2
     owners = owners_of(offsets)
     ends = np.arange(len(offsets) - 1) * stride

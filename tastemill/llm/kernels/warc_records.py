@@ -25,9 +25,10 @@ def encode(page: dict, record_name: str) -> bytes:
     payload, original = page["payload"], page["original"]
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
+    name = page["digest"].hex() if page["is_original"] else record_name
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, page["digest"].hex() if page["is_original"] else record_name),
+        "WARC-Record-ID": _record_id(page, name),
         "WARC-Date": page["date"],
         "WARC-Target-URI": _target(page),
         "WARC-Payload-Digest": _labelled(page["digest"]),

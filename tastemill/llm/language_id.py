@@ -30,11 +30,11 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame, min_score: float = 0.5, max_bits: float = 8.0) -> DataFrame:
         """Add, or replace, the struct ``language``, predicted from each row's whole ``text`` alone.
 
-        ``lang`` has the shortest code; ties go to the first by code point. ``score`` is its posterior
-        probability with all languages equally likely, and ``bits_per_byte`` its code length.
-        ``accepted`` is false below ``min_score``, and above ``max_bits`` per byte, where the text
-        resembles no language that was learnt. A text that is null or has no letter, or any text if
-        nothing was learnt, is ``und`` with score 0 and is not accepted.
+        ``lang`` has the shortest code; ties go to the first by code point. ``score`` is its
+        posterior probability with all languages equally likely, and ``bits_per_byte`` its code
+        length. ``accepted`` is false below ``min_score``, and above ``max_bits`` per byte, where
+        the text resembles no language that was learnt. A text that is null or has no letter, or any
+        text if nothing was learnt, is ``und`` with score 0 and is not accepted.
         """
         schema = "lang string, score double, bits_per_byte double"
         scored = docs.withColumn("language", per_text(self._predict, schema, "text", _PIECE_BYTES))

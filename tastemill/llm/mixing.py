@@ -71,9 +71,9 @@ def with_plan(docs: DataFrame, plan: DataFrame, name: str = "plan") -> DataFrame
 def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Emit each row floor(rate) times, and once more with the probability of the rate's fraction.
 
-    The draw is a hash of the ``seed``, ``source`` and ``doc_id``, so reruns agree, and rows that share
-    those, null ids included, are drawn alike. ``copy`` is added or replaced, and counts a row's
-    copies from 0. Sources that the plan lacks give no rows.
+    The draw is a hash of the ``seed``, ``source`` and ``doc_id``, so reruns agree, and rows that
+    share those, null ids included, are drawn alike. ``copy`` is added or replaced, and counts a
+    row's copies from 0. Sources that the plan lacks give no rows.
     """
     rate = F.coalesce(F.col("copy").rate, F.lit(0.0))
     extra = uniform(F.lit(seed), "source", "doc_id") < rate - F.floor(rate)

@@ -1,6 +1,6 @@
 """Finding and redacting personal data.
 
 ``rules`` finds what has a checkable format. ``candidates`` proposes everything else that might be
-personal, ``selection`` learns which of those to believe, from annotated texts or the planted ones of
-``examples``, and ``redaction`` applies both to a corpus.
+personal, ``selection`` learns which of those to believe, from annotated texts or the planted ones
+of ``examples``, and ``redaction`` applies both to a corpus.
 """

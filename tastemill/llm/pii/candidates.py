@@ -55,7 +55,7 @@ _DATE = regex.compile(r"(19|20)\d\d[.-][01]\d[.-][0-3]\d|[0-3]\d[.-][0-3]\d[.-](
 
 
 def suspect_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
-    """The lines that could hold personal data, each with its text's row and its code point offset."""
+    """The lines that could hold personal data, each with its row and its code point offset."""
     by_text = pc.split_pattern(texts.fill_null(""), "\n")
     lines, owners = by_text.flatten(), by_text.value_parent_indices().to_numpy()
     starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
@@ -66,7 +66,9 @@ def suspect_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
 
 def propose(line: str) -> list[Span]:
     """The distinct proposals of all generators, which may overlap."""
-    found = ((kind, *match.span()) for kind, pattern in _GENERATORS for match in pattern.finditer(line))
+    found = (
+        (kind, *match.span()) for kind, pattern in _GENERATORS for match in pattern.finditer(line)
+    )
     return list(dict.fromkeys(found))
 
 

@@ -60,7 +60,7 @@ _CASES = [
 
 
 def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataFrame:
-    """``count`` labelled rows, each a value or look-alike amid words from a sample of ``docs.text``."""
+    """``count`` labelled rows, each a value or look-alike amid words sampled from ``docs``."""
     prose = F.regexp_extract(F.substring("text", 1, 120), r"^[\p{L} ,.]*", 0).alias("prose")
     settings = hash_sample(docs.select(prose).where("prose != ''"), "prose", count, seed).collect()
     rng = random.Random(seed)

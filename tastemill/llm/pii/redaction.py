@@ -23,8 +23,8 @@ _BATCH_LINES = 4096
 def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
     """Add, or replace, ``spans``: the personal data in each row's whole ``text``.
 
-    A span has a ``kind`` and counts code points, its ``end`` exclusive. Spans run by ``KINDS`` and then
-    by start. Those of the rules all stay, and may overlap. Of overlapping proposals the most
+    A span has a ``kind`` and counts code points, its ``end`` exclusive. Spans run by ``KINDS`` and
+    then by start. Those of the rules all stay, and may overlap. Of overlapping proposals the most
     probable stays, and one that the rules already cover is left out. A null text has no spans.
     Other columns and repeated rows pass through.
     """
@@ -48,7 +48,9 @@ def _findings(selector: Selector) -> Column:
             for suspects in batched(suspect_lines(texts), _BATCH_LINES):
                 rows, offsets, lines = zip(*suspects)
                 for row, offset, spans in zip(rows, offsets, _spans_of_lines(lines, selector)):
-                    by_row[row] += [(kind, offset + start, offset + end) for kind, start, end in spans]
+                    by_row[row] += [
+                        (kind, offset + start, offset + end) for kind, start, end in spans
+                    ]
             findings = [([], None)] * len(texts)
             for row, spans in by_row.items():
                 if spans:
@@ -71,7 +73,8 @@ def _spans_of_lines(lines: Sequence[str], selector: Selector) -> list[list[Span]
     taken = [bytearray(len(line)) for line in lines]
     for index in np.argsort(-chances, kind="stable"):
         number, (kind, start, end) = proposals[index]
-        if chances[index] >= selector.thresholds.get(kind, np.inf) and 1 not in taken[number][start:end]:
+        is_free = 1 not in taken[number][start:end]
+        if is_free and chances[index] >= selector.thresholds.get(kind, np.inf):
             taken[number][start:end] = b"\1" * (end - start)
             spans[number].append((kind, start, end))
     return spans

@@ -33,11 +33,11 @@ class Selector:
 def learn_selector(
     labelled: DataFrame, min_precision: float = 0.97, max_examples: int = 50_000
 ) -> Selector:
-    """Learn from ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``; null spans are none.
+    """Learn from ``text`` and its ``spans`` of kind, start and end; null spans are none.
 
-    A proposal is right if it equals a span. At most ``max_examples`` proposals, chosen by hash, come
-    to the driver. Those of a third of the texts are held out to calibrate the probabilities, and to
-    set each kind's threshold: the lowest, from one half up, that gives ``min_precision``.
+    A proposal is right if it equals a span. At most ``max_examples`` proposals, chosen by hash,
+    come to the driver. Those of a third of the texts are held out to calibrate the probabilities,
+    and to set each kind's threshold: the lowest, from one half up, that gives ``min_precision``.
     """
     proposals = labelled.select("text", "spans", F.xxhash64("text").alias("text_hash")).mapInArrow(
         partial(_label_proposals, arrow_schema(_EXAMPLES)), _EXAMPLES
@@ -63,7 +63,9 @@ def learn_selector(
     return selector
 
 
-def _label_proposals(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_proposals(
+    schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         truth = [{tuple(span.values()) for span in own or ()} for own in batch["spans"].to_pylist()]
         hashes = batch["text_hash"].to_pylist()

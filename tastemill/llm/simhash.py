@@ -36,9 +36,9 @@ def with_fingerprints(docs: DataFrame, *kept: str, shingle_words: int = 3) -> Da
     words = docs.select(
         F.struct(*kept).alias("kept"), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
     )
-    hashes = F.when(
-        F.size("words").between(1, shingle_words - 1), F.array(F.xxhash64(F.array_join("words", " ")))
-    ).otherwise(windows("words", shingle_words, lambda *words: F.xxhash64(F.concat_ws(" ", *words))))
+    of_shingles = windows("words", shingle_words, lambda *own: F.xxhash64(F.concat_ws(" ", *own)))
+    of_whole = F.array(F.xxhash64(F.array_join("words", " ")))
+    hashes = F.when(F.size("words").between(1, shingle_words - 1), of_whole).otherwise(of_shingles)
     return words.select("kept.*", F.arrow_udf(_majority, "bigint")(hashes).alias("fingerprint"))
 
 
@@ -48,9 +48,9 @@ def near_duplicate_groups(
     """For each row: ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
 
     Fingerprints link at ``radius`` or fewer differing bits, and ``component_id`` is the smallest
-    ``doc_id`` that links lead to, the row's own included. Null ids are passed over unless a group has
-    no other. Rows are linked by their texts alone, even if they share an id. Buckets of more than
-    ``crowd`` fingerprints are split, which changes no result.
+    ``doc_id`` that links lead to, the row's own included. Null ids are passed over unless a group
+    has no other. Rows are linked by their texts alone, even if they share an id. Buckets of more
+    than ``crowd`` fingerprints are split, which changes no result.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = materialize(with_fingerprints(keyed, "doc_id", "text_hash", shingle_words=shingle_words))
@@ -107,7 +107,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, crowd: int) -> DataF
 
 
 def _shared_buckets(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Deal each row to the finer buckets of its ``mask``, and keep those with a ``count`` above 1."""
+    """Deal each row to the finer buckets of its ``mask``; keep those with a ``count`` above 1."""
     entries = (F.lit(part) for mask in masks for part in (mask, _finer_masks(mask, radius)))
     finer = F.create_map(*entries).cast("map<bigint, array<bigint>>")[F.col("mask")]
     dealt = rows.select("fingerprint", F.explode(finer).alias("mask"))

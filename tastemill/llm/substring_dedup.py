@@ -35,11 +35,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 2048) -> Dat
     """Remove each byte covered by a string of ``length`` bytes that also starts somewhere else.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Each row gives one row of
-    ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed ranges of UTF-8 bytes, end exclusive) and
-    ``kept`` (the other bytes, which may split a character). All occurrences go, also overlapping
-    ones and those within one text. A null text is empty. Ids may be null or repeated, and a repeated
-    row is another occurrence. Anchors with more than ``crowd`` fragments are split, which changes
-    no result.
+    ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed ranges of UTF-8 bytes, end exclusive)
+    and ``kept`` (the other bytes, which may split a character). All occurrences go, also
+    overlapping ones and those within one text. A null text is empty. Ids may be null or repeated,
+    and a repeated row is another occurrence. Anchors with more than ``crowd`` fragments are split,
+    which changes no result.
     """
     if length < fragments.NAME_BYTES:
         raise ValueError(f"length must be at least {fragments.NAME_BYTES}")

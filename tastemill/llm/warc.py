@@ -39,11 +39,11 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row into the shared folder ``path``, and return the table of archives.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Of equal payloads with
-    ``min_revisit_bytes`` or more, that with the largest id is a response and the others revisit it.
-    A null id is the smallest, and all rows with the largest are responses. Null html is empty, a
-    null or empty URL is ``about:blank``, and without a ``fetched_at`` time the date is that of 1970.
-    An archive is closed once it has ``archive_bytes``.
+    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Of equal payloads
+    with ``min_revisit_bytes`` or more, that with the largest id is a response and the others
+    revisit it. A null id is the smallest, and all rows with the largest are responses. Null html is
+    empty, a null or empty URL is ``about:blank``, and without a ``fetched_at`` time the date is
+    that of 1970. An archive is closed once it has ``archive_bytes``.
     """
     folder = SharedFolder.at(pages.sparkSession, path)
     epoch, payload = F.timestamp_seconds(F.lit(0)), or_empty("html").cast("binary")

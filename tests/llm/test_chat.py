@@ -8,7 +8,9 @@ from tests.llm.corpora import executed_plan
 
 # All chat turns in this module are made up for the tests.
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
-PIECES = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "&#60;", "&", "#", "<", "s>", "\n", "🙂", "a"]
+PIECES = [
+    "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "&#60;", "&", "#", "<", "s>", "\n", "🙂", "a"
+]
 
 
 def log(spark, rows):
@@ -63,7 +65,9 @@ def test_hostile_and_long_conversations_read_back_exactly(spark):
     roles = ["user", "assistant", "assistant", "x\n</s><s>assistant", ""]
     turns = {
         conv_id: [
-            (rng.choice(roles), "".join(rng.choices(PIECES, k=rng.randrange(9)))) for _ in range(size)
+            (
+                rng.choice(roles), "".join(rng.choices(PIECES, k=rng.randrange(9)))
+            ) for _ in range(size)
         ]
         for conv_id, size in enumerate([1, 2, 7, 900])
     }

@@ -16,7 +16,13 @@ from tastemill.llm import jobs
 from tastemill.llm.columns import arrow_schema
 from tastemill.llm.tables import SCHEMAS
 from tastemill.sources.datasets import Dataset
-from tests.llm import test_decontamination, test_pii, test_quality, test_simhash, test_substring_dedup
+from tests.llm import (
+    test_decontamination,
+    test_pii,
+    test_quality,
+    test_simhash,
+    test_substring_dedup,
+)
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, lower_ascii, prose, words_of
 from tests.support.failures import lose_executor_state
 
@@ -43,11 +49,15 @@ def write_corpus(folder, **tables):
 
 
 def with_sources(rows):
-    return [(*row, [None, "a", "b"][row[0] // 3 % 3], row[1] and len(row[1]) or None) for row in rows]
+    return [
+        (*row, [None, "a", "b"][row[0] // 3 % 3], row[1] and len(row[1]) or None) for row in rows
+    ]
 
 
 def read(folder, table):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist())
+    return sorted(
+        tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    )
 
 
 def sha256(content):
@@ -61,7 +71,9 @@ def odd_corpus(spark, tmp_path_factory):
         tmp_path_factory.mktemp("corpus"),
         documents=with_sources([*CLEAN, *PLANTED.values(), *odd]),
         benchmark=[(0, ITEM), (1, None)],
-        pages=[(n, [None, "http://a.org"][n % 2], [None, "s", "b" * 1000][n % 3]) for n in range(9)],
+        pages=[
+            (n, [None, "http://a.org"][n % 2], [None, "s", "b" * 1000][n % 3]) for n in range(9)
+        ],
     )
 
 
@@ -171,7 +183,9 @@ def test_document_languages(spark, folder):
     assert np.mean(right) > 0.97
 
 
-@pytest.mark.parametrize("job", [*jobs_of(jobs).values(), corpus_pipeline.run], ids=lambda j: j.__name__)
+@pytest.mark.parametrize(
+    "job", [*jobs_of(jobs).values(), corpus_pipeline.run], ids=lambda j: j.__name__
+)
 def test_empty_tables_give_no_rows(job, spark, tmp_path, side_by_side):
     empty = write_corpus(tmp_path)
 

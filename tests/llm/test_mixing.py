@@ -29,7 +29,7 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 
     weighted = with_cyclic_weights(sources, (5, 2, 1, 7))
 
-    assert dict(weighted.select("source", "weight").collect()) == dict(zip(names, [5, 2, 1, 7, 5, 2]))
+    assert dict(weighted["source", "weight"].collect()) == dict(zip(names, [5, 2, 1, 7, 5, 2]))
 
 
 def test_the_excess_is_shared_until_no_source_is_above_its_limit(spark):
@@ -56,7 +56,9 @@ def test_copies_follow_the_rates_and_reruns_agree(spark, either_strategy):
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     schema = "doc_id bigint, source string, rate int, copy string, key int"
-    docs = spark.createDataFrame([(None, "a", 9, "x", 1)] * 2 + [(1, "unplanned", 9, "x", 1)], schema)
+    docs = spark.createDataFrame(
+        [(None, "a", 9, "x", 1)] * 2 + [(1, "unplanned", 9, "x", 1)], schema
+    )
 
     mixed = mix(docs, rates(spark, [("a", 2.0)]))
 

@@ -44,12 +44,16 @@ def brute_force(text):
 
 
 def redacted(spark, selector, texts):
-    return [row.text for row in redact(documents(spark, texts), selector).orderBy("doc_id").collect()]
+    return [
+        row.text for row in redact(documents(spark, texts), selector).orderBy("doc_id").collect()
+    ]
 
 
 @pytest.fixture(scope="module")
 def selector(spark):
-    return learn_selector(planted_examples(documents(spark, [prose(seed, 30) for seed in range(50)])))
+    return learn_selector(
+        planted_examples(documents(spark, [prose(seed, 30) for seed in range(50)]))
+    )
 
 
 def test_boosting_learns_an_interaction_and_its_probabilities_are_calibrated():
@@ -64,7 +68,9 @@ def test_boosting_learns_an_interaction_and_its_probabilities_are_calibrated():
     assert np.abs(predicted - chances[4000:]).mean() < 0.06
 
 
-@given(st.lists(st.sampled_from([*PIECES, " at ", "[at]", " dot ", "(DOT) ", "name", "=", "abcdefg"])))
+@given(
+    st.lists(st.sampled_from([*PIECES, " at ", "[at]", " dot ", "(DOT) ", "name", "=", "abcdefg"]))
+)
 def test_skipping_lines_loses_no_proposal(pieces):
     text = "".join(pieces)
 
@@ -104,7 +110,9 @@ def test_context_decides_between_equal_formats(spark, selector):
         "or robin [at] example [dot] org": "or <SPELLED_EMAIL>",
         "pay DE89 3704 0044 0532 0130 00 now": "pay <IBAN> now",
     }
-    harmless = [f"see commit {digest}", "order 415-555-0134", "on 2021-03-14 at 12:30:45", prose(1, 99)]
+    harmless = [
+        f"see commit {digest}", "order 415-555-0134", "on 2021-03-14 at 12:30:45", prose(1, 99)
+    ]
 
     found = redacted(spark, selector, [*texts, *harmless, *ODD_TEXTS])
 

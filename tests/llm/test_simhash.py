@@ -78,7 +78,9 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_groups_equal_brute_force(spark, either_strategy):
     base = prose(1, 900).split()
-    texts = [*ODD_TEXTS, "Two WORDS", "two\twords", "É", "é", prose(2, 20_000), *[prose(3, 50)] * 30]
+    texts = [
+        *ODD_TEXTS, "Two WORDS", "two\twords", "É", "é", prose(2, 20_000), *[prose(3, 50)] * 30
+    ]
     texts += [" ".join(base[cut:]) for cut in range(0, 120, 3)]
 
     rows = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()

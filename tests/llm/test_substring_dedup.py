@@ -40,7 +40,9 @@ def transform(strings, folder, chunk_rows):
 
 @settings(deadline=None, max_examples=60)
 @given(
-    st.lists(st.lists(st.sampled_from(b"ab\x00\xff"), max_size=9).map(bytes), min_size=1, max_size=7),
+    st.lists(
+        st.lists(st.sampled_from(b"ab\x00\xff"), max_size=9).map(bytes), min_size=1, max_size=7
+    ),
     st.sampled_from([1, 3, 7, 100]),
 )
 def test_the_transform_equals_that_of_sorting_all_suffixes(tmp_path_factory, strings, chunk_rows):
