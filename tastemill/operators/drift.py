@@ -102,7 +102,7 @@ def vocabulary_coverage(
 def unknown_shares(
     corpus: DataFrame, stop_words: DataFrame, *vocabularies: DataFrame
 ) -> list[float | None]:
-    """For each vocabulary, the share of the descriptions' words that it lacks; null without words."""
+    """For each vocabulary, the share of the descriptions' words that it lacks; null if none."""
     terms = without_stop_words(count_terms(corpus, ["item_id"], "description"), stop_words)
     totals = materialize(terms.groupBy("term").agg(F.sum("n_occurrences").alias("n")))
     share = F.expr("sum(if(idf IS NULL, n, 0)) / sum(n)")

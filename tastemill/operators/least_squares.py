@@ -71,7 +71,8 @@ class SideSolver:
     """Solves for the vectors of one side, ``owner`` being ``user_id`` or ``item_id``.
 
     The ratings are dealt into blocks by owner, those of a hot owner into many. While ``resident``,
-    no rating moves again: a partner's vector is broadcast, or sent once to each block that needs it.
+    no rating moves again: a partner's vector is broadcast, or sent once to each block that needs
+    it.
     """
 
     def __init__(self, ratings: DataFrame, owner: str) -> None:

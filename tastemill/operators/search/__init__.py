@@ -1,6 +1,6 @@
 """Top-k search: for every row of a query table, the items whose vectors score highest.
 
-``index``        the exact search, which sends a short query only to shards that can improve its list
+``index``        the exact search, which sends a short query only to shards that can improve it
 ``dense``        its bounds for factor vectors, by dot product and by cosine
 ``text``         the exact search for TF-IDF vectors, and taste profiles as queries
 ``sweep``        how shards are streamed past those long queries

@@ -37,8 +37,10 @@ class Scorer:
         """A row per query and a column per item."""
         raise NotImplementedError
 
-    def best(self, queries: pa.RecordBatch, seen: SparseRows | None, least: np.ndarray) -> SparseRows:
-        """Each query's ``k`` best unseen items that reach ``least``, as columns with their scores."""
+    def best(
+        self, queries: pa.RecordBatch, seen: SparseRows | None, least: np.ndarray
+    ) -> SparseRows:
+        """Each query's ``k`` best unseen items that reach ``least``, as columns and scores."""
         return top_k(self.scores(queries, seen), queries["k"].to_numpy(), least, seen)
 
     def tiles(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -132,7 +134,7 @@ class TextScorer(Scorer):
         return Scores(self._screen(directions, depths), 2 * self._error, rescore)
 
     def promising(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        """The queries that an item with this shard's highest weight for every term would improve."""
+        """The queries whose list an item with all this shard's highest weights could enter."""
         peaks = np.zeros(self.n_terms)
         np.maximum.at(peaks, self.vectors.columns, self.vectors.values)
         vectors = SparseRows.from_lists(queries["terms"], queries["weights"])

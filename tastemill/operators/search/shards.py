@@ -34,8 +34,9 @@ def deal(
     """Fill pieces of about ``capacity`` bytes with rows in order of their ``cell``; and count them.
 
     Cells come from a small fixed range. Laid end to end they cover the rows' total ``n_bytes``, and
-    each ``key`` hashes to a spot within its cell's span, so a crowded cell is split over many pieces.
-    Without ``mix_cells`` every cell starts a new piece. The column ``name`` numbers the pieces.
+    each ``key`` hashes to a spot within its cell's span, so a crowded cell is split over many
+    pieces. Without ``mix_cells`` every cell starts a new piece. The column ``name`` numbers the
+    pieces.
     """
     cells = rows.groupBy("cell").agg(F.sum("n_bytes").alias("span")).toArrow().sort_by("cell")
     spans = cells["span"].to_numpy()
@@ -79,7 +80,9 @@ class Shards:
                 writer.write_table(items)
             return pa.table({"shard": items["shard"][:1], "items": [sink.getvalue().to_pybytes()]})
 
-        return materialize(self.items.groupBy("shard").applyInArrow(pack, "shard int, items binary"))
+        return materialize(
+            self.items.groupBy("shard").applyInArrow(pack, "shard int, items binary")
+        )
 
     def summarize(self, aggregate: Column, if_empty: float) -> np.ndarray:
         """One aggregate of its items for each shard."""

@@ -37,8 +37,8 @@ def sweep(
 ) -> DataFrame:
     """Ranked lists for ``queries`` of ``key``, ``k``, ``terms``, ``weights`` and perhaps ``cells``.
 
-    ``seen`` has a list per key and shard. Queries with the same first cell share blocks, and a block
-    is sent only the ``needed_shards`` of its queries; by default that is all of them.
+    ``seen`` has a list per key and shard. Queries with the same first cell share blocks, and a
+    block is sent only the ``needed_shards`` of its queries; by default that is all of them.
     """
     spark = shards.spark
     places = f"bigint(least(k, {shards.n_items})) * {_BYTES_PER_PLACE}"
@@ -54,7 +54,9 @@ def sweep(
     )
     total = queries.agg(F.sum("n_bytes")).first()[0] or 0
     capacity = min(Limit.QUERY_BYTES.of(spark), total // task_count(spark) + 1)
-    blocks, n_blocks = deal(queries.withColumn("cell", F.col("cells")[0]), "query", "block", capacity)
+    blocks, n_blocks = deal(
+        queries.withColumn("cell", F.col("cells")[0]), "query", "block", capacity
+    )
 
     if needed_shards is None:
         routes = spark.range(shards.count).selectExpr(
@@ -104,7 +106,8 @@ class _RunningLists:
         counts = np.bincount(rows, minlength=len(self._k))
         lengths = np.minimum(counts, self._k)
         kept = np.lexsort((tie_ranks, -scores, rows))[ranges(counts.cumsum() - counts, lengths)]
-        self._best, self._tie_ranks = SparseRows(lengths, items[kept], scores[kept]), tie_ranks[kept]
+        self._best = SparseRows(lengths, items[kept], scores[kept])
+        self._tie_ranks = tie_ranks[kept]
 
     def lists(self) -> pa.RecordBatch:
         best = self._best
@@ -125,7 +128,9 @@ def _search_blocks(
     for table in tables:
         for packed in table["items"].drop_null():
             scorer = make_scorer(pa.ipc.open_stream(packed.as_buffer()).read_all())
-            seen = table["seen"].take(pc.index_in(queries["query"], table["query"].combine_chunks()))
+            seen = table["seen"].take(
+                pc.index_in(queries["query"], table["query"].combine_chunks())
+            )
             visits = queries.append_column("seen", seen.combine_chunks())
             visits = scorer.promising(visits.append_column("floor", pa.array(running.floors())))
             if len(visits):

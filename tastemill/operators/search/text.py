@@ -90,12 +90,16 @@ class TextIndex(ItemIndex):
 
     def _similarities_by_join(self, pairs: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
         """The few entries of each item are looked up among those of the profile."""
-        norms = profiles.selectExpr(key, "sqrt(aggregate(weights, 0D, (s, x) -> s + x * x)) AS norm")
+        norms = profiles.selectExpr(
+            key, "sqrt(aggregate(weights, 0D, (s, x) -> s + x * x)) AS norm"
+        )
         known = self._with_vectors(lookup(pairs.select(key, "item_id"), norms, key))
         entry = "inline_outer(arrays_zip(terms, weights)) AS (term_index, own_weight)"
         entries = materialize(known.selectExpr(key, "item_id", "norm", entry))
         return (
-            salted_join(entries, profiles.select(key, sparse_entries()), [key, "term_index"], "left")
+            salted_join(
+                entries, profiles.select(key, sparse_entries()), [key, "term_index"], "left"
+            )
             .groupBy(key, "item_id")
             .agg(F.expr("coalesce(sum(try_divide(own_weight * weight, norm)), 0) AS score"))
         )
@@ -109,7 +113,9 @@ class TextIndex(ItemIndex):
     def _search_shards(
         self, queries: DataFrame, key: str, seen: DataFrame | None, least: float
     ) -> DataFrame:
-        return sweep(self.shards, self.make_scorer, queries, key, self._seen(queries, key, seen), least)
+        return sweep(
+            self.shards, self.make_scorer, queries, key, self._seen(queries, key, seen), least
+        )
 
     def _seen(self, queries: DataFrame, key: str, seen: DataFrame | None) -> DataFrame | None:
         """The lists that queries bring, split by shard like those of a table."""
@@ -119,14 +125,18 @@ class TextIndex(ItemIndex):
         return self.shards.item_lists(pairs, "query", "seen")
 
 
-def _add_vectors(batches: Iterator[pa.RecordBatch], key: str, n_terms: int) -> Iterator[pa.RecordBatch]:
+def _add_vectors(
+    batches: Iterator[pa.RecordBatch], key: str, n_terms: int
+) -> Iterator[pa.RecordBatch]:
     """Sum ``n_items`` and the vectors over each run of rows with one ``key``."""
     unfinished = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])
         _, firsts, group = np.unique(batch[key], return_index=True, return_inverse=True)
         vectors = SparseRows.from_lists(batch["terms"], batch["weights"])
-        cells, cell = np.unique(group[vectors.rows] * n_terms + vectors.columns, return_inverse=True)
+        cells, cell = np.unique(
+            group[vectors.rows] * n_terms + vectors.columns, return_inverse=True
+        )
         owners, terms = np.divmod(cells, n_terms)
         totals = np.bincount(cell, vectors.values).astype(np.float64)
         sums = SparseRows(np.bincount(owners, minlength=len(firsts)), terms, totals)

@@ -82,8 +82,10 @@ def retrain_and_promote(
         return report
 
 
-def retrain_on_alert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Refit only the models that monitoring has a new alert about, and promote each if it is better.
+def retrain_on_alert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refit only the models that monitoring has a new alert about, and promote each if better.
 
     Acts on the table that ``retraining_alerts`` last published, or has one made. New words call for
     the text model, refitted on the catalogue with its updates; any other alert for the factors.
@@ -267,7 +269,9 @@ def _text_challenger(run: Run, **record: Any) -> Version:
     catalog = materialize(merge_updates(run.read("catalog_items"), updates))
     model = models.fit_text_model(run, catalog=catalog).materialized()
     corpus = catalog.join(model.vectors, "item_id", "left_semi")
-    old, new = unknown_shares(corpus, run.read("stop_words"), models.vocabulary(run), model.vocabulary)
+    old, new = unknown_shares(
+        corpus, run.read("stop_words"), models.vocabulary(run), model.vocabulary
+    )
     comparison = {
         "n_weights": model.index.n_entries,
         "old_unknown_share": old,

@@ -51,7 +51,7 @@ class MissingInput(BadInput):
 
 
 def read_input(spark: SparkSession, table: str, path: str, schema: str | None = None) -> DataFrame:
-    """Read the Parquet file or folder at ``path`` as ``table``, known here or of this ``schema``."""
+    """Read the Parquet file or folder at ``path`` as ``table``, known here or of ``schema``."""
     schema = schema or SCHEMAS[table]
     _check_columns(spark, table, path, schema)
     return spark.read.schema(schema).parquet(path)

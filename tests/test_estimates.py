@@ -198,11 +198,15 @@ def test_the_uplift_interval_covers_the_truth_despite_biased_exposure(spark):
     rows += [*rows[:50], (-1, None, 0, 2, 0.0, True, 9), (-2, None, 0, 2, 25.0, True, 9)]
     users = spark.range(400).selectExpr("id AS user_id", "array(1D) AS features")
     models = {
-        stage: FactorModel(users, spark.range(4).selectExpr("id item_id", f"array({sign}D * id) features"))
+        stage: FactorModel(
+            users, spark.range(4).selectExpr("id item_id", f"array({sign}D * id) features")
+        )
         for stage, sign in {"Production": -1, "Staging": 1}.items()
     }
 
-    estimates = trial_estimates(spark.createDataFrame(rows, SCHEMAS["exploration_log"]), models, k=2)
+    estimates = trial_estimates(
+        spark.createDataFrame(rows, SCHEMAS["exploration_log"]), models, k=2
+    )
 
     control, staging = estimates.orderBy("stage").collect()
     assert (control.projected_ctr, staging.projected_ctr) == pytest.approx((0.2, 0.3), abs=0.03)
@@ -214,7 +218,9 @@ def test_the_uplift_interval_covers_the_truth_despite_biased_exposure(spark):
 def test_the_click_model_projects_the_true_rates_without_a_trial(spark, click_world, settings):
     untried = replace(settings, inputs={"exploration_log": f"{click_world}/none"})
 
-    stages = {row.stage: row for row in evaluation.projected_uplift(spark, click_world, untried).collect()}
+    stages = {
+        row.stage: row for row in evaluation.projected_uplift(spark, click_world, untried).collect()
+    }
 
     for stage, rate in {"Production": 0.05, "Staging": 0.4}.items():
         assert stages[stage].model_ctr == pytest.approx(rate, abs=0.03)
@@ -223,7 +229,9 @@ def test_the_click_model_projects_the_true_rates_without_a_trial(spark, click_wo
     assert stages["Staging"].model_ctr_uplift == pytest.approx(0.4 / 0.05 - 1, rel=0.25)
 
 
-def test_the_ranker_learns_to_overrule_a_wrong_base_model(spark, click_world, settings, monkeypatch):
+def test_the_ranker_learns_to_overrule_a_wrong_base_model(
+    spark, click_world, settings, monkeypatch
+):
     ranked = evaluation.neural_ranker(spark, click_world, settings).collect()
 
     assert Counter(row.user_id for row in ranked) == dict.fromkeys(range(40), 10)

@@ -109,7 +109,9 @@ def test_an_id_too_large_for_a_block_is_trained_in_pieces(spark, ratings, by_ite
     assert error < np.std([rating for *_, rating in by_item])
 
 
-def test_beyond_the_broadcast_limit_a_half_step_moves_no_rating(spark, ratings, by_item, tight_limits):
+def test_beyond_the_broadcast_limit_a_half_step_moves_no_rating(
+    spark, ratings, by_item, tight_limits
+):
     items = ratings.select("item_id").distinct().selectExpr("item_id", "array(1D, 2D) AS features")
     n_items = items.count()
     spark.conf.set(Limit.TASK_ROWS.key, str(len(by_item) // 2 + 1))

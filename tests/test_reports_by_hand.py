@@ -42,7 +42,9 @@ def run(spark, tmp_path):
 
 
 def test_rating_drift(run):
-    assert_same_rows(run(monitoring.rating_drift), [(FIRST, 2, 5.0, None, 1), (SECOND, 2, 1.0, PSI, 1)])
+    assert_same_rows(
+        run(monitoring.rating_drift), [(FIRST, 2, 5.0, None, 1), (SECOND, 2, 1.0, PSI, 1)]
+    )
 
 
 def test_model_error_drift(run):
@@ -69,7 +71,9 @@ def test_stored_profiles_and_rejected_requests(spark, run, tmp_path):
     profiles = Dataset(spark, f"{tmp_path}/user_profiles").read("profiles")
     assert_same_rows(profiles, [(1, 2, [0, 1], [0.5, 0.5]), (2, 1, [0], [1.0])])
     rejected = Dataset(spark, f"{tmp_path}/serve_hybrid_requests").read("rejected")
-    assert_same_rows(rejected, [(2, MAY, None, None, 1, "missing_user"), (3, MAY, 1, [2], 0, "bad_k")])
+    assert_same_rows(
+        rejected, [(2, MAY, None, None, 1, "missing_user"), (3, MAY, 1, [2], 0, "bad_k")]
+    )
 
 
 def test_significance_with_users_in_both_stages(spark):

@@ -73,7 +73,9 @@ def test_a_part_file_rewritten_at_the_same_length_is_trained_on(spark, settings,
     assert sizes[0] == sizes[1] and vectors[0].features != vectors[1].features
 
 
-def test_an_incumbent_is_not_graded_on_its_own_training_ratings(spark, settings, registry, tmp_path):
+def test_an_incumbent_is_not_graded_on_its_own_training_ratings(
+    spark, settings, registry, tmp_path
+):
     pairs = [(user, item) for user in range(30) for item in range(30)]
     old = [(user, item, 1, JANUARY) for user, item in pairs if (user - item) % 3 == 0]
     new = [(user, item, 5, JUNE) for user, item in pairs if (user - item) % 3]
@@ -88,14 +90,18 @@ def test_an_incumbent_is_not_graded_on_its_own_training_ratings(spark, settings,
     assert verdict.promoted
 
 
-def test_only_models_with_a_new_alert_are_refitted(spark, settings, registry, tmp_path, monkeypatch):
+def test_only_models_with_a_new_alert_are_refitted(
+    spark, settings, registry, tmp_path, monkeypatch
+):
     folder = write_tables(
         tmp_path,
         interactions=[(user, item, 4, JUNE) for user in range(10) for item in range(3)],
         user_factors=[(user, PRODUCTION, [1.0]) for user in range(10)],
         item_factors=[(item, PRODUCTION, [1.0]) for item in range(3)],
         catalog_items=[(0, None, "fig", None), (1, None, "fig", None), (9, None, "unrated", None)],
-        catalog_updates=[(1, JUNE, 1, None, "the kiwi fig", None), (2, JUNE, 2, None, "kiwi yam", None)],
+        catalog_updates=[
+            (1, JUNE, 1, None, "the kiwi fig", None), (2, JUNE, 2, None, "kiwi yam", None)
+        ],
         stop_words=[("the",)],
     )
     settings = replace(settings, text=TextSettings(min_df=2))
@@ -120,7 +126,9 @@ def test_only_models_with_a_new_alert_are_refitted(spark, settings, registry, tm
     assert act_on(*words, errors) == (*[None] * 4, False) * 2
 
 
-def test_routed_requests_are_served_from_saved_models(spark, odd_dir, settings, registry, monkeypatch):
+def test_routed_requests_are_served_from_saved_models(
+    spark, odd_dir, settings, registry, monkeypatch
+):
     responses = rows_of(serving.train_and_serve_routed(spark, odd_dir, settings))
 
     model = FactorModel.load(registry.version(settings.serving.factor_model))
@@ -144,7 +152,9 @@ def test_routed_requests_are_served_from_saved_models(spark, odd_dir, settings,
     served = serving.serve_routed_requests(spark, odd_dir, no_catalog)
     assert_same_rows(served, from_stored.values())
     failed = published(spark, settings, serving.serve_routed_requests, "failed")
-    assert_same_rows(failed["request_id", "status"], served.where("status != 'ok'")["request_id", "status"])
+    assert_same_rows(
+        failed["request_id", "status"], served.where("status != 'ok'")["request_id", "status"]
+    )
 
 
 def test_optimized_serving_ranks_both_kinds_of_candidates_without_retraining(
@@ -154,7 +164,9 @@ def test_optimized_serving_ranks_both_kinds_of_candidates_without_retraining(
 
     codes = sorted(rows_of(query(odd_dir, factors_sql.QUANTIZED_FACTORS)))
     users, items = (
-        as_vectors((key, [step * code for code in own]) for s, key, step, own, _ in codes if s == side)
+        as_vectors(
+            (key, [step * code for code in own]) for s, key, step, own, _ in codes if s == side
+        )
         for side in ("user", "item")
     )
     by_content = lists_of(query(odd_dir, content_sql.REQUEST_NEIGHBOUR_LISTS))

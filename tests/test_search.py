@@ -201,7 +201,9 @@ def test_clustered_search_gives_full_lists_with_true_scores(spark, random, eithe
     histories |= {0: [5], 1: list(range(297))}
 
     index = text_index(spark, matrix)
-    lists, record = approximate_lists_for_all(index, pairs(spark, histories), 5, ApproximationSettings(0.9))
+    lists, record = approximate_lists_for_all(
+        index, pairs(spark, histories), 5, ApproximationSettings(0.9)
+    )
 
     found, hits = lists_of(as_rows(lists, "user_id")), []
     for user, history in histories.items():
@@ -233,7 +235,9 @@ def test_clustered_search_reaches_its_recall_for_users_outside_the_trial(spark,
     histories = random.choice(2400, (n_users, 2))
 
     history = pairs(spark, dict(enumerate(histories)))
-    lists, record = approximate_lists_for_all(text_index(spark, matrix), history, 5, ApproximationSettings())
+    lists, record = approximate_lists_for_all(
+        text_index(spark, matrix), history, 5, ApproximationSettings()
+    )
 
     scores = unit_rows(matrix[histories].sum(axis=1)) @ matrix.T
     np.put_along_axis(scores, histories, -1, axis=1)
