@@ -143,7 +143,11 @@ def _sort_runs(
 
 
 def _merge_ranges(
-    source: SharedFolder, target: SharedFolder, schema: pa.Schema, block_lines: int, batches: Batches
+    source: SharedFolder,
+    target: SharedFolder,
+    schema: pa.Schema,
+    block_lines: int,
+    batches: Batches,
 ) -> Batches:
     def in_range(blocks: list[dict], low: str | None, high: str | None) -> Iterator[str]:
         lines = (line for block in blocks for line in _lines_of(source, block))

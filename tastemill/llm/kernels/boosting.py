@@ -26,7 +26,7 @@ class BoostedTrees:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 5
     ) -> Self:
-        """Newton boosting of the logistic loss, with splits found on histograms of quantile bins."""
+        """Newton boosting of the logistic loss, with splits found on histograms of quantiles."""
         n_rows, n_columns = features.shape
         edges = np.quantile(features, np.linspace(0, 1, _BINS), axis=0, method="lower").T
         bins = np.column_stack([own.searchsorted(values) for own, values in zip(edges, features.T)])

@@ -53,7 +53,8 @@ _CASES = [
     ("secret", "||key ", "AKIA{U8}{n2}{U6}|ghp_{x35}{d1}|sk-{d1}{x31-47}"),
     ("secret", "password: |pwd=|password = '", "{x8-16}|{l5-9}{d1-4}!|{l8-12}"),
     (None, '|commit |sha256: |md5 = "|checksum=', "{h32}|{h40}|{h64}|{H40}"),
-    (None, "|id: |see /", "{h8}-{h4}-{h4}-{h4}-{h12}|{l4-8}-{l3-8}-{l4-8}-20{d2}|{l6}_{l7}_{l4}_v{d1}"),
+    (None, "|id: ", "{h8}-{h4}-{h4}-{h4}-{h12}"),
+    (None, "|id: |see /", "{l4-8}-{l3-8}-{l4-8}-20{d2}|{l6}_{l7}_{l4}_v{d1}"),
     (None, 'name = "|note: |mode=|path: |width = ', "{l6-12}|{l4}.{l3-6}()|{l5-9}{d1-4}|{d6}"),
     (None, "https:", "//{l4-9}.org/{l3-9}|//www.{l5}.com/{l6}/{l8}/{d4-8}"),
 ]
