@@ -1,7 +1,6 @@
 """Jobs that watch the service and the data for trouble."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemill.operators import drift, monitoring
 from tastemill.operators.id_maps import SIDES

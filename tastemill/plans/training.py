@@ -257,9 +257,8 @@ def als_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
         users, items = (last.read(f"{side}_factors").drop("squared_error") for side in SIDES)
         errors = [step.record["train_rmse"] for step in steps.history()][::-1]
-        version = models.register_factor_model(
-            run, FactorModel(users, items), train_rmse_by_iteration=errors, exposure=exposure(ratings)
-        )
+        record = {"train_rmse_by_iteration": errors, "exposure": exposure(ratings)}
+        version = models.register_factor_model(run, FactorModel(users, items), **record)
         return run.publish(stack_sides(users, items), {"model": version.name})
 
 
