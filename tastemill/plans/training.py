@@ -235,7 +235,8 @@ def als_implicit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     preference from about 0 to 1 as ``score``.
     """
     with Run.of("als_implicit", spark, data_dir, settings) as run:
-        counts = count_events(run.read("interactions")).selectExpr(*PAIR, "n_events AS rating")
+        counts = count_events(run.read("interactions"))
+        counts = counts.selectExpr(*PAIR, "n_events AS rating", "last_ts AS ts")
         lists = _trained(run, materialize(counts), implicit=True).recommend_all(run.k)
         return run.publish(_as_float(as_rows(lists, "user_id"), "score"))
 

@@ -35,6 +35,13 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def n_matches(self) -> int:
+        """How many files and folders the path matches as a pattern."""
+        return len(self._system.globStatus(self._path) or [])
+
+    def n_bytes(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
+
     def signature(self) -> int | None:
         """A hash of the path, length and time of every file in or below this location."""
         files = self._spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
