@@ -17,6 +17,8 @@ from tastemill.operators.ordering import hash_sample
 
 LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
+_EXCERPT_CHARS = 120
+
 # In a form, {d3} is three characters of alphabet d, and {l3-8} three to eight of alphabet l.
 _ALPHABETS = {
     "d": string.digits,
@@ -61,8 +63,13 @@ _CASES = [
 
 
 def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataFrame:
-    """``count`` labelled rows, each a value or look-alike amid words sampled from ``docs``."""
-    prose = F.regexp_extract(F.substring("text", 1, 120), r"^[\p{L} ,.]*", 0).alias("prose")
+    """``count`` labelled rows, each a value or look-alike amid a few words of the corpus.
+
+    The words come from at most ``count`` short excerpts, whose texts and places are chosen by hash.
+    """
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text"), F.lit(1))) + 1
+    excerpt = F.substr("text", place.cast("int"), F.lit(_EXCERPT_CHARS))
+    prose = F.regexp_extract(excerpt, r"^[\p{L} ,.]*", 0).alias("prose")
     settings = hash_sample(docs.select(prose).where("prose != ''"), "prose", count, seed).collect()
     rng = random.Random(seed)
     rows = [_plant(rng, rng.choice(settings).prose if settings else "") for _ in range(count)]
