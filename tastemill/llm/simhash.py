@@ -45,12 +45,13 @@ def with_fingerprints(docs: DataFrame, *kept: str, shingle_words: int = 3) -> Da
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, radius: int = 2, crowd: int = 2048
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
+    """For each row: ``doc_id``, ``text_hash``, ``fingerprint``, and what group it is in.
 
-    Fingerprints link at ``radius`` or fewer differing bits, and ``component_id`` is the smallest
-    ``doc_id`` that links lead to, the row's own included. Null ids are passed over unless a group
-    has no other. Rows are linked by their texts alone, even if they share an id. Buckets of more
-    than ``crowd`` fingerprints are split, which changes no result.
+    Fingerprints link at ``radius`` or fewer differing bits. A group is all that links lead to: it
+    has ``group_size`` rows, its lowest fingerprint as ``root``, and its smallest ``doc_id`` as
+    ``component_id``. Null ids are passed over unless a group has no other. Rows are linked by their
+    texts alone, even if they share an id. Buckets of more than ``crowd`` fingerprints are split,
+    which changes no result.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = materialize(with_fingerprints(keyed, "doc_id", "text_hash", shingle_words=shingle_words))
@@ -64,23 +65,36 @@ def near_duplicate_groups(
         .where("n > 1")
     )
     return lookup(rooted, groups, "root", "left").select(
-        *rows.columns, F.coalesce("smallest", "doc_id").alias("component_id")
+        *rows.columns,
+        "root",
+        F.coalesce("n", F.lit(1)).alias("group_size"),
+        F.coalesce("smallest", "doc_id").alias("component_id"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep, with all its columns, the row with the smallest ``doc_id`` of each group.
 
-    Rows that share that id all stay, as do those of a group without any id.
+    Exactly one row stays even if ids are null or repeated: a null id loses to any other, and ties
+    are broken by a hash of the text and then of the whole row.
     """
-    groups = near_duplicate_groups(docs, **options)
-    dropped = materialize(
-        groups.where("NOT doc_id <=> component_id")
-        .select(F.struct("doc_id", "text_hash").alias("key"), F.lit(True).alias("value"))
+    groups = near_duplicate_groups(docs, **options).where("group_size > 1")
+    members = materialize(
+        groups.groupBy("root", F.struct("doc_id", "text_hash").alias("key")).count()
+    )
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
+    verdicts = materialize(
+        lookup(members, materialize(members.groupBy("root").agg(first)), "root")
+        .where("key != first OR count > 1")
+        .selectExpr("key", "if(key = first, 'tied', 'dropped') AS value")
     )
     key = F.struct("row.doc_id", F.xxhash64("row.text").alias("text_hash"))
-    marked = attach(docs.select(F.struct("*").alias("row")), key, dropped.distinct(), "dropped")
-    return marked.where("dropped IS NULL").select("row.*")
+    marked = attach(docs.select(F.struct("*").alias("row")), key, verdicts, "verdict")
+    kept = marked.where("verdict IS NULL").select("row")
+    if not verdicts.where("value = 'tied'").isEmpty():
+        one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        kept = kept.union(marked.where("verdict = 'tied'").groupBy(key).agg(one).select("row"))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int, crowd: int) -> DataFrame:

@@ -95,7 +95,7 @@ def test_groups_equal_brute_force(spark, either_strategy):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(5, one), (4, one.upper()), (None, one), (5, other), (None, third), (7, None), (8, "")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr(
+    docs = spark.createDataFrame(rows * 2, "doc_id bigint, text string").selectExpr(
         "*", "1 AS fingerprint", "2 AS dropped", "3 AS row"
     )
 
