@@ -19,7 +19,7 @@ from tastemill.llm.pii.examples import planted_examples
 from tastemill.llm.pii.redaction import find_personal_data
 from tastemill.llm.pii.rules import RULE_KINDS
 from tastemill.llm.pii.selection import learn_selector
-from tastemill.llm.tables import read_table
+from tastemill.llm.tables import read_table, read_texts
 from tastemill.operators.skew import shuffle_join
 from tastemill.plans.run import Run
 from tastemill.settings import DEFAULTS, Settings
@@ -34,7 +34,7 @@ def repeated_substrings(
     Per document: its size, how much was removed in how many ``spans``, and a digest of the rest.
     """
     with Run.of("repeated_substrings", spark, data_dir, settings) as run:
-        cut = substring_dedup.remove_repeats(read_table(run, "documents"), length=400)
+        cut = substring_dedup.remove_repeats(read_texts(run), length=400)
         report = cut.selectExpr(
             "doc_id",
             "n_bytes",
@@ -51,7 +51,7 @@ def repetition_quality(
 ) -> DataFrame:
     """Say which documents are long and varied enough to train on, with the measures behind that."""
     with Run.of("repetition_quality", spark, data_dir, settings) as run:
-        assessed = quality.assess(read_table(run, "documents"))
+        assessed = quality.assess(read_texts(run))
         report = assessed.select("doc_id", "quality.*").select(
             *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
             *("base_failed", "kept", "n_covered_words", "longest_repeat"),
@@ -66,8 +66,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, settings: Settings = DEF
     The table ``leaks`` beside the result names the items.
     """
     with Run.of("benchmark_leaks", spark, data_dir, settings) as run:
-        docs, benchmark = read_table(run, "documents"), read_table(run, "benchmark")
-        marked = decontamination.mark_contaminated(docs.select("doc_id", "text"), benchmark)
+        docs, benchmark = read_texts(run), read_table(run, "benchmark")
+        marked = decontamination.mark_contaminated(docs, benchmark)
         marked = materialize(marked.select("doc_id", "leaks"))
         report = marked.selectExpr(
             "doc_id",
@@ -103,7 +103,7 @@ def ngram_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     unigrams and under the model, and its perplexity. The ``model`` folder lies beside the result.
     """
     with Run.of("ngram_scores", spark, data_dir, settings) as run, run.new_version() as version:
-        docs = read_table(run, "documents").withColumn("held_out", _in_fold(2, of=7))
+        docs = read_texts(run).withColumn("held_out", _in_fold(2, of=7))
         model = train_model(docs.where("NOT held_out"), f"{version.path}/model", order=3)
         report = model.score(docs).select(
             *("doc_id", "held_out", "fluency.n_tokens", "fluency.n_known"),
@@ -120,7 +120,7 @@ def personal_data(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     the selector's included, as ``kind:start:end``.
     """
     with Run.of("personal_data", spark, data_dir, settings) as run:
-        docs = read_table(run, "documents")
+        docs = read_texts(run)
         selector = learn_selector(planted_examples(docs))
         report = find_personal_data(docs, selector).select(
             "doc_id",
@@ -137,7 +137,7 @@ def simhash_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     Per document: its fingerprint in hex, and its group's smallest id as ``component_id``.
     """
     with Run.of("simhash_groups", spark, data_dir, settings) as run:
-        docs = read_table(run, "documents")
+        docs = read_texts(run)
         groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=2)
         in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
         return run.publish(groups.selectExpr("doc_id", in_hex, "component_id"))
@@ -151,7 +151,7 @@ def source_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     with Run.of("source_mix", spark, data_dir, settings) as run:
         size = mixing.word_count("text").alias("size")
         number = F.monotonically_increasing_id().alias("number")
-        docs = materialize(read_table(run, "documents").select("doc_id", "source", size, number))
+        docs = materialize(read_texts(run, "source").select("doc_id", "source", size, number))
         plan = mixing.standard_plan(docs, F.col("size"))
         emitted = mixing.mix(docs, plan).groupBy("number").count()
         report = shuffle_join(mixing.with_plan(docs, plan), emitted, "number", "left").selectExpr(
@@ -174,7 +174,7 @@ def document_languages(
     Per document: the language, its probability, and whether a language filter would keep it.
     """
     with Run.of("document_languages", spark, data_dir, settings) as run:
-        docs = read_table(run, "documents").withColumn("held_out", _in_fold(1, of=3))
+        docs = read_texts(run, "lang").withColumn("held_out", _in_fold(1, of=3))
         identifier = learn_languages(docs.where("NOT held_out"))
         report = identifier.identify(docs).selectExpr(
             "doc_id",

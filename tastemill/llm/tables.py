@@ -13,6 +13,12 @@ SCHEMAS = {
 }
 
 
-def read_table(run: Run, table: str) -> DataFrame:
-    """Read the declared columns of ``table``, and fail if one is missing or mistyped."""
-    return read_input(run.spark, table, run.path(table), SCHEMAS[table])
+def read_table(run: Run, table: str, *columns: str) -> DataFrame:
+    """Read these ``columns``, or all declared ones, and fail if one is missing or mistyped."""
+    declared = dict(column.split() for column in SCHEMAS[table].split(","))
+    schema = ", ".join(f"{name} {declared[name]}" for name in columns or declared)
+    return read_input(run.spark, table, run.path(table), schema)
+
+
+def read_texts(run: Run, *further: str) -> DataFrame:
+    return read_table(run, "documents", "doc_id", "text", *further)
