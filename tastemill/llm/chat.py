@@ -30,7 +30,7 @@ class Template:
     """A turn is ``start``, the role, a line break, the text and ``end``.
 
     No role or text can forge a marker or another ``reserved`` string: the first character of each
-    is written as a numeric reference such as ``&#60;``, as is the ampersand of any ``&#``.
+    is written as a numeric entity such as ``&#60;``, as is the ampersand of any ``&#``.
     """
 
     start: str = "<s>"
@@ -54,7 +54,7 @@ class Template:
         return text
 
     def unescape(self, text: str) -> str:
-        return re.sub(r"&#([0-9]+);", lambda reference: chr(int(reference[1])), text)
+        return re.sub(r"&#([0-9]+);", lambda entity: chr(int(entity[1])), text)
 
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The role and original text of each turn."""

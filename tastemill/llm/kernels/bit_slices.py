@@ -9,8 +9,8 @@ _ALL = ~np.uint64(0)
 _LOW_LANES = np.array([(1 << count) - 1 for count in range(_LANES + 1)], np.uint64)
 _BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
-# Each round takes planes from all over the fingerprint, as a bucket agrees on whole stretches.
-_ROUNDS = np.arange(64).reshape(8, 8).T
+# Each step takes planes from all over the fingerprint, as a bucket agrees on whole stretches.
+_PLANES_BY_STEP = np.arange(64).reshape(8, 8).T
 
 
 def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ def close_pairs(
     n_digits = max(1, radius.bit_length())
     counters = np.zeros((n_digits, len(row)), np.uint64)
     counters[[not radius >> digit & 1 for digit in range(n_digits)]] = _ALL
-    for bits in _ROUNDS:
+    for bits in _PLANES_BY_STEP:
         own = fingerprints[row]
         differing = [planes[bit][block] ^ -(own >> np.uint64(bit) & np.uint64(1)) for bit in bits]
         for one, other in zip(differing[::2], differing[1::2]):

@@ -1,8 +1,8 @@
 """The Burrows-Wheeler transform, LCP array and suffix array of a collection of short strings.
 
 They are built column by column, after Bauer, Cox, Rosone and Sciortino, "Lightweight LCP
-construction for next-generation sequencing datasets" (2012). Each round adds one more symbol of
-every string. It reads the previous round's file once, front to back, and writes the next with the
+construction for next-generation sequencing datasets" (2012). Each pass adds one more symbol of
+every string. It reads the previous pass's file once, front to back, and writes the next with the
 new suffixes in place, so memory holds a few numbers per string and one chunk of a file.
 """
 
@@ -31,7 +31,7 @@ def sorted_suffixes(
     """Chunks of ``ROW`` for all non-empty suffixes, in sorted order.
 
     ``suffix`` is a position in ``strings.data``. Common prefixes stop at the end of a string and at
-    ``MAX_LCP``. A whole string has the symbol 0. The files of the rounds are made in a new folder
+    ``MAX_LCP``. A whole string has the symbol 0. The files of the passes are made in a new folder
     inside ``folder``, which is removed afterwards.
     """
     lengths = np.diff(strings.offsets)

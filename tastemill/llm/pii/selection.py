@@ -36,7 +36,7 @@ def learn_selector(
     """Learn from ``text`` and its ``spans`` of kind, start and end; null spans are none.
 
     A proposal is right if it equals a span. At most ``max_examples`` proposals, chosen by hash,
-    come to the driver. Those of a third of the texts are held out to calibrate the probabilities,
+    are collected. Those of a third of the texts are held out to calibrate the probabilities,
     and to set each kind's threshold: the lowest, from one half up, that gives ``min_precision``.
     """
     proposals = labelled.select("text", "spans", F.xxhash64("text").alias("text_hash")).mapInArrow(

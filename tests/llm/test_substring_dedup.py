@@ -46,7 +46,7 @@ def transform(strings, folder, chunk_rows):
     st.sampled_from([1, 3, 7, 100]),
 )
 def test_the_transform_equals_that_of_sorting_all_suffixes(tmp_path_factory, strings, chunk_rows):
-    folder = tmp_path_factory.mktemp("rounds")
+    folder = tmp_path_factory.mktemp("passes")
     texts, rows = transform(strings, folder, chunk_rows)
 
     owners = owners_of(texts.offsets)[rows["suffix"]]
