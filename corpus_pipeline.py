@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes a session, all that the stage before it kept, and the data folder. Run all of them
-with ``run``, or as ``python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
+Each stage takes a session, all that the stage before it kept, and the data folder. It works on
+whole texts of any length, passes further columns through whatever their names, and gives an empty
+table for an empty one. Use ``run`` for all stages, or ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
 import argparse
@@ -21,30 +22,49 @@ from tastemill.sources.inputs import read_input
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the labelled ones teach."""
+    """Drop the documents that are in none of the languages that the labelled ones teach.
+
+    Null, empty and letterless texts go. A null ``lang`` is no reason to, and repeated rows share
+    one fate. Where no document has a label, no language is known and none stays.
+    """
     identifier = language_id.learn_languages(docs)
     return filter_rows(docs, lambda rows: identifier.identify(rows).where("language.accepted"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and empty texts are one group. A null id loses to any other, and of rows that tie for the
+    smallest id, one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the data folder's benchmark."""
+    """Drop the documents that contain an item of the data folder's benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, also if its id is null or
+    repeated.
+    """
     benchmark = read_input(spark, "benchmark", f"{sf_dir}/benchmark.parquet", SCHEMAS["benchmark"])
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count each text's characters anew."""
+    """Replace personal data by tags, and count each text's characters anew.
+
+    Every row stays, repeated ones too. A null text stays null, and so does its count.
+    """
     selector = selection.learn_selector(examples.planted_examples(docs))
     return redaction.redact(docs, selector).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its target; ``copy`` numbers a document's repeats."""
+    """Repeat or thin out each source to its target; ``copy`` numbers a document's repeats.
+
+    Null is a source like any other, a null text has no words, and repeated rows are drawn alike. A
+    column that is already called ``copy`` is replaced.
+    """
     return mixing.mix(docs, mixing.standard_plan(docs, mixing.word_count("text")))
 
 
@@ -61,7 +81,6 @@ def run(spark: SparkSession, sf_dir: str, settings: Settings = DEFAULTS) -> Data
     """Apply all stages to ``documents`` and return the mix.
 
     Each stage's output is published as a table of its name, and the manifest has their row counts.
-    Null and letterless texts go in the first stage. An empty table passes through as one.
     """
     with Run.of("corpus_pipeline", spark, sf_dir, settings) as job, job.new_version() as version:
         docs = read_table(job, "documents")
