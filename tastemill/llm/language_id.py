@@ -27,7 +27,7 @@ class LanguageIdentifier:
     order: int
     trees: dict[str, ContextTree]
 
-    def identify(self, docs: DataFrame, min_score: float = 0.5, max_bits: float = 8.0) -> DataFrame:
+    def identify(self, docs: DataFrame, min_score: float = 0.9, max_bits: float = 8.0) -> DataFrame:
         """Add, or replace, the struct ``language``, predicted from each row's whole ``text`` alone.
 
         ``lang`` has the shortest code; ties go to the first by code point. ``score`` is its
