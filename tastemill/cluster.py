@@ -2,17 +2,18 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from enum import Enum
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.session import checkpoint_dir
 from tastemill.sources.files import ScratchFolder
 
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 class Limit(Enum):
@@ -69,16 +70,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of checked size to all executors, until the enclosing ``scratch_scope`` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if cleanups := _cleanups.get():
+        cleanups.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the tables that ``materialize`` made inside it."""
-    folder = ScratchFolder(spark, shared_dir(spark))
-    token = _scratch.set(folder)
-    try:
+    """Remove, on leaving the block, what ``materialize`` and ``broadcast`` made inside it."""
+    with ExitStack() as cleanups:
+        folder = ScratchFolder(spark, shared_dir(spark))
+        cleanups.callback(folder.discard)
+        cleanups.callback(_scratch.reset, _scratch.set(folder))
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
-    finally:
-        _scratch.reset(token)
-        folder.discard()
 
 
 @contextmanager

@@ -4,6 +4,7 @@ See Halko, Martinsson and Tropp, "Finding structure with randomness", SIAM Revie
 The item-term matrix stays distributed. Only a basis with one row per vocabulary term travels.
 """
 
+import logging
 import math
 from functools import partial
 
@@ -16,6 +17,8 @@ from tastemill.functions.arrays import SparseRows, from_matrix
 from tastemill.operators.matrix_sums import sum_over_batches
 from tastemill.operators.text_model import TextModel
 
+log = logging.getLogger(__name__)
+
 _OVERSAMPLING = 3
 _MAX_PASSES = 30
 _SETTLED_GAIN = 0.005
@@ -44,6 +47,8 @@ def learn_directions(model: TextModel, size: int, seed: int = 0) -> np.ndarray:
         previous, kept = kept, energies[-size:].sum()
         if width == model.n_terms or kept - previous <= _SETTLED_GAIN * kept:
             break
+    else:
+        log.warning("the directions were still improving after %d passes", _MAX_PASSES)
     best = np.linalg.qr(image @ axes[:, ::-1][:, :size]).Q
     directions[:, : best.shape[1]] = best
     return directions

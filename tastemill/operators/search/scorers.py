@@ -14,6 +14,8 @@ from tastemill.functions.vectors import SCORE_DECIMALS
 
 # Following one posting takes about as long as this many multiplications in a matrix product.
 _POSTING_COST = 10
+# Finding a term's postings takes about as long as following this many.
+_POSTINGS_PER_LOOKUP = 100
 
 # A query takes up a row of its tile for every so many entries of its longest list.
 _ENTRIES_PER_ROW = 2048
@@ -121,7 +123,6 @@ class TextScorer(Scorer):
         super().__init__(items)
         self.n_terms = n_terms
         self.vectors = SparseRows.from_lists(self.items["terms"], self.items["weights"])
-        self.screening_cost = len(self.vectors.values)
         # All weights are positive, so this bounds the relative error of a single-precision score.
         self._error = (self.vectors.lengths.max() + 2) * float(np.finfo(np.float32).eps)
 
@@ -135,10 +136,8 @@ class TextScorer(Scorer):
 
     def promising(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         """The queries whose list an item with all this shard's highest weights could enter."""
-        peaks = np.zeros(self.n_terms)
-        np.maximum.at(peaks, self.vectors.columns, self.vectors.values)
         vectors = SparseRows.from_lists(queries["terms"], queries["weights"])
-        bounds = vectors.row_sums(vectors.values * peaks[vectors.columns])
+        bounds = vectors.row_sums(vectors.values * self._peaks[vectors.columns])
         floors = np.maximum(queries["floor"].to_numpy() - 2 * 10.0**-SCORE_DECIMALS, 0)
         reachable = bounds >= floors * vectors.norms()
         return queries if reachable.all() else queries.filter(reachable)
@@ -180,8 +179,9 @@ class TextScorer(Scorer):
         return SparseRows.from_dense(sums, sums > 0)
 
     def _follows_postings(self, directions: SparseRows) -> bool:
-        n_postings = self._doc_counts[directions.columns].sum()
-        return n_postings * _POSTING_COST <= len(directions) * self.screening_cost
+        affordable = len(directions) * len(self.vectors.values) / _POSTING_COST
+        affordable -= len(directions.columns) * _POSTINGS_PER_LOOKUP
+        return affordable >= 0 and self._doc_counts[directions.columns].sum() <= affordable
 
     def _posting_scores(self, directions: SparseRows) -> np.ndarray:
         holders, weights = self._postings
@@ -219,6 +219,12 @@ class TextScorer(Scorer):
         cells = np.repeat(rows * self.n_terms, items.lengths) + items.columns
         return items.row_sums(directions.take(cells) * items.values)
 
+    @cached_property
+    def _peaks(self) -> np.ndarray:
+        peaks = np.zeros(self.n_terms)
+        np.maximum.at(peaks, self.vectors.columns, self.vectors.values)
+        return peaks
+
     @cached_property
     def _doc_counts(self) -> np.ndarray:
         return np.bincount(self.vectors.columns, minlength=self.n_terms)

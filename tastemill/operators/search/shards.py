@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import copy_context
 from functools import cached_property
 from typing import Self
 
@@ -11,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize, spread, task_count
+from tastemill.cluster import Limit, broadcast, materialize, spread, task_count
 from tastemill.operators.search.scorers import Scorer
 from tastemill.operators.skew import lookup
 
@@ -57,6 +58,8 @@ class Shards:
         self.items = items
         self.count = count
         self.n_items = n_items
+        # What is made on first use must last as long as the shards, not as a stream's first batch.
+        self._scope = copy_context()
 
     @classmethod
     def cut(cls, items: DataFrame, capacity: int, mix_cells: bool = True) -> Self:
@@ -80,9 +83,8 @@ class Shards:
                 writer.write_table(items)
             return pa.table({"shard": items["shard"][:1], "items": [sink.getvalue().to_pybytes()]})
 
-        return materialize(
-            self.items.groupBy("shard").applyInArrow(pack, "shard int, items binary")
-        )
+        packed = self.items.groupBy("shard").applyInArrow(pack, "shard int, items binary")
+        return self._scope.copy().run(materialize, packed)
 
     def summarize(self, aggregate: Column, if_empty: float) -> np.ndarray:
         """One aggregate of its items for each shard."""
@@ -154,4 +156,4 @@ class Shards:
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast(self.items.toArrow())
+        return self._scope.copy().run(broadcast, self.spark, self.items.toArrow())

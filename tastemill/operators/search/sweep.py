@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, materialize, task_count
+from tastemill.cluster import Limit, concurrently, materialize, task_count
 from tastemill.functions.arrays import SparseRows, flat_values, list_lengths, ranges
 from tastemill.operators.search.shards import BYTES_PER_ENTRY, MakeScorer, Shards, deal
 
@@ -42,16 +42,15 @@ def sweep(
     """
     spark = shards.spark
     places = f"bigint(least(k, {shards.n_items})) * {_BYTES_PER_PLACE}"
-    queries = materialize(
-        queries.selectExpr(
-            f"{key} AS query",
-            "int(k) AS k",
-            "terms",
-            "weights",
-            "cells" if "cells" in queries.columns else "array(0) AS cells",
-            f"size(terms) * {BYTES_PER_ENTRY} + {places} + {_BYTES_PER_QUERY} AS n_bytes",
-        )
+    sized = queries.selectExpr(
+        f"{key} AS query",
+        "int(k) AS k",
+        "terms",
+        "weights",
+        "cells" if "cells" in queries.columns else "array(0) AS cells",
+        f"size(terms) * {BYTES_PER_ENTRY} + {places} + {_BYTES_PER_QUERY} AS n_bytes",
     )
+    queries, packed = concurrently(spark, lambda: materialize(sized), lambda: shards.packed)
     total = queries.agg(F.sum("n_bytes")).first()[0] or 0
     capacity = min(Limit.QUERY_BYTES.of(spark), total // task_count(spark) + 1)
     blocks, n_blocks = deal(
@@ -65,7 +64,7 @@ def sweep(
     else:
         wanted = blocks.select("block", F.explode(needed_shards).alias("shard")).distinct()
         routes = wanted.groupBy("shard").agg(F.collect_list("block").alias("blocks"))
-    stream = shards.packed.join(routes, "shard").withColumn("block", F.explode("blocks"))
+    stream = packed.join(routes, "shard").withColumn("block", F.explode("blocks"))
     parts = [blocks.withColumn("shard", F.lit(_QUERIES)).drop("cell"), stream.drop("blocks")]
     if seen is not None:
         parts.append(seen.withColumnRenamed(key, "query").join(blocks["query", "block"], "query"))
@@ -83,19 +82,21 @@ def sweep(
 
 
 class _RunningLists:
-    """The best entries so far of each query of a block, whose keys are in ascending order."""
+    """The best entries so far of each query of a block."""
 
-    def __init__(self, keys: np.ndarray, k: np.ndarray) -> None:
-        self._keys, self._k = keys, k
+    def __init__(self, queries: pa.Table) -> None:
+        in_order = queries.select(["query", "k"]).sort_by("query")
+        self._keys, self._k = (column.to_numpy() for column in in_order.columns)
         nothing = np.zeros(0, np.int64)
-        self._best = SparseRows(np.zeros(len(keys), np.int64), nothing, np.zeros(0))
+        self._best = SparseRows(np.zeros(len(queries), np.int64), nothing, np.zeros(0))
         self._tie_ranks = nothing
 
-    def floors(self) -> np.ndarray:
-        """The score that an item must reach to get into each list."""
+    def with_floors(self, tiles: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the score that an item must reach to get into each query's list."""
         full, floors = self._best.lengths == self._k, np.full(len(self._k), -np.inf)
         floors[full] = self._best.values[self._best.offsets[1:][full] - 1]
-        return floors
+        for tile in tiles:
+            yield tile.append_column("floor", floors[self._keys.searchsorted(tile["query"])])
 
     def offer(self, lists: pa.Table) -> None:
         owners = np.repeat(self._keys.searchsorted(lists["query"]), list_lengths(lists["item_ids"]))
@@ -122,20 +123,20 @@ def _search_blocks(
     tables = _by_shard(batches)
     if (queries := next(tables, None)) is None or queries["shard"][0].as_py() != _QUERIES:
         return
-    queries = queries.select(["query", "k", "terms", "weights", "cells"]).sort_by("query")
-    [queries] = queries.combine_chunks().to_batches()
-    running = _RunningLists(queries["query"].to_numpy(), queries["k"].to_numpy())
+    queries = queries.select(["query", "k", "terms", "weights", "cells"])
+    running, tiles = _RunningLists(queries), []
     for table in tables:
         for packed in table["items"].drop_null():
             scorer = make_scorer(pa.ipc.open_stream(packed.as_buffer()).read_all())
-            seen = table["seen"].take(
-                pc.index_in(queries["query"], table["query"].combine_chunks())
+            tiles = tiles or list(scorer.tiles(pa.concat_batches(queries.to_batches())))
+            owners, seen = (table[name].combine_chunks() for name in ("query", "seen"))
+            visits = (
+                tile.append_column("seen", seen.take(pc.index_in(tile["query"], owners)))
+                for tile in running.with_floors(tiles)
             )
-            visits = queries.append_column("seen", seen.combine_chunks())
-            visits = scorer.promising(visits.append_column("floor", pa.array(running.floors())))
-            if len(visits):
-                tiles = scorer.tiles(visits)
-                running.offer(pa.Table.from_batches(scorer.rank(t, "query", least) for t in tiles))
+            promising = filter(len, map(scorer.promising, visits))
+            if lists := [scorer.rank(tile, "query", least) for tile in promising]:
+                running.offer(pa.Table.from_batches(lists))
     yield running.lists()
 
 

@@ -41,7 +41,8 @@ class TextIndex(ItemIndex):
     def profiles(self, history: DataFrame, key: str) -> DataFrame:
         """The mean vector of each key's ``n_items`` known history entries."""
         if self.shards.count > 1:
-            return self._profiles_by_join(history, key)
+            means = F.expr("transform(weights, x -> x / n_items)")
+            return self._vector_sums(history, key).withColumn("weights", means)
         return self.shards.scan(
             self.shards.item_lists(history, key, "seen"),
             key,
@@ -55,7 +56,7 @@ class TextIndex(ItemIndex):
         queries = queries.select(key, "k")
         if self.shards.count > 1:
             asked = materialize(lookup(history.select(key, "item_id"), queries, key))
-            return self.search(self._profiles_by_join(asked, key, "k"), key, asked)
+            return self.search(self._vector_sums(asked, key, "k"), key, asked)
         # With all items at hand, a task builds the profiles itself and they are never shipped.
         visits = self.shards.item_lists(history, key, "seen").join(queries, key)
         return self._rank(visits, key).select(key, "item_ids", "scores")
@@ -77,7 +78,7 @@ class TextIndex(ItemIndex):
         vectors = self.shards.items.select("item_id", *self.vector_columns)
         return lookup(rows, vectors, "item_id", size=self.n_entries + self.n_items)
 
-    def _profiles_by_join(self, history: DataFrame, key: str, *constants: str) -> DataFrame:
+    def _vector_sums(self, history: DataFrame, key: str, *constants: str) -> DataFrame:
         """Each key's vectors are added up as they stream by, a hot key's in many tasks first."""
         entries = history.select(key, *constants, "item_id")
         hot = HotKeys(entries, [key])
@@ -86,7 +87,7 @@ class TextIndex(ItemIndex):
         for keys in [(key, "salt")] * hot.found + [(key,)]:
             rows = spread(rows, *keys).select(key, *constants, "n_items", *self.vector_columns)
             rows = rows.sortWithinPartitions(key).mapInArrow(add, rows.schema)
-        return rows.withColumn("weights", F.expr("transform(weights, x -> x / n_items)"))
+        return rows
 
     def _similarities_by_join(self, pairs: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
         """The few entries of each item are looked up among those of the profile."""

@@ -77,7 +77,8 @@ class Run:
 
     def fingerprint(self, section: Any, *tables: str) -> str:
         """Changes with these settings and input files, so it tells whether earlier work applies."""
-        files = {path: Location(self.spark, path).signature() for path in map(self.path, tables)}
+        locations = (Location(self.spark, self.path(table)) for table in tables)
+        files = concurrently(self.spark, *(location.signature for location in locations))
         return hashlib.sha256(json.dumps([asdict(section), files]).encode()).hexdigest()[:16]
 
     def dataset(self, *below: str) -> Dataset:

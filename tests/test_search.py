@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastemill.cluster import Limit
+from tastemill.cluster import Limit, materialize, scratch_scope
 from tastemill.functions.arrays import unit_rows
 from tastemill.operators.content import approximate_lists_for_all
 from tastemill.operators.factor_model import similar_items
@@ -134,6 +134,16 @@ def test_text_queries_are_shuffled_once_however_many_shards_there_are(spark, ran
     assert index.shards.count >= 10 and shuffled["rows"] < 1.2 * n_queries
 
 
+def test_an_index_outlives_the_batch_that_first_used_it(spark, random, either_strategy):
+    queries, history = spark.sql("SELECT 0L AS user_id, 3 AS k"), pairs(spark, {0: [1]})
+
+    with scratch_scope(spark):
+        index, queries = text_index(spark, topical_vectors(random, 40)), materialize(queries)
+        for _ in range(2):
+            with scratch_scope(spark):
+                assert index.recommend(queries, history, "user_id").count() == 1
+
+
 def test_too_many_shards_are_an_error(spark, random, tight_limits, monkeypatch):
     monkeypatch.setattr("tastemill.operators.search.shards.MAX_SHARDS", 3)
 
