@@ -15,14 +15,15 @@ import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem
 
+from tastemill.functions.arrays import ranges
 from tastemill.llm.kernels.collection_bwt import sorted_suffixes
 from tastemill.llm.kernels.texts import Spans, Texts, group_offsets, owners_of, runs_within
 
 NAME_BYTES = 8
 
 # Building a transform costs the square of the string length, so its strings are cut this narrow.
-_SORTED_WIDTH = 24
-_COLLECTION_STRINGS = 4096
+_SORTED_WIDTH = 16
+_COLLECTION_STRINGS = 8192
 
 _BLOCK_WINDOWS = 1 << 15
 _POSITION_MASK = np.uint64((1 << 24) - 1)
@@ -91,17 +92,24 @@ def repeated_windows(
     cuts = cut(strings, length, width)
     cuts = cuts[np.argsort(cuts.anchor)]
     cuts = cuts[_occur_again(group_offsets(cuts.anchor), copies[cuts.owner])]
-    groups = group_offsets(cuts.anchor)
-    repeated = np.zeros(len(strings.data), bool)
+    encoded = contract(strings, cuts, length, width).dictionary_encode()
+    pieces, piece_of_cut = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
+    copies = np.bincount(piece_of_cut, copies[cuts.owner])
+    groups = group_offsets(cuts.anchor[np.unique(piece_of_cut, return_index=True)[1]])
+
+    found = [np.zeros(0, bool)]
     for chosen in runs_within(groups, _COLLECTION_STRINGS):
-        part = cuts[groups[chosen.start] : groups[chosen.stop]]
-        collection = Texts.of(contract(strings, part, length, width))
+        members = slice(groups[chosen.start], groups[chosen.stop])
+        collection = pieces[members]
         rows = np.concatenate(list(sorted_suffixes(collection, files, folder)))
-        member = owners_of(collection.offsets)[rows["suffix"]]
         intervals = np.append(np.flatnonzero(rows["lcp"] < contracted_length(width)), len(rows))
-        window = rows["suffix"] - collection.offsets[member]
-        found = _occur_again(intervals, copies[part.owner][member]) & (window < part.count[member])
-        repeated[(strings.offsets[part.owner] + part.first)[member[found]] + window[found]] = True
+        occurrences = copies[members][owners_of(collection.offsets)[rows["suffix"]]]
+        found.append(np.empty(len(rows), bool))
+        found[-1][rows["suffix"]] = _occur_again(intervals, occurrences)
+
+    repeated = np.zeros(len(strings.data), bool)
+    windows = ranges(strings.offsets[cuts.owner] + cuts.first, cuts.count)
+    repeated[windows] = np.concatenate(found)[ranges(pieces.offsets[piece_of_cut], cuts.count)]
     return strings.runs(repeated)
 
 

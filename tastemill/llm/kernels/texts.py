@@ -49,11 +49,13 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __getitem__(self, rows: slice) -> Self:
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        return type(self)(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def pieces(self, size: int) -> Iterator[tuple[slice, Self]]:
         """Runs of whole texts, of ``size`` bytes at most unless a single text is longer."""
-        for rows in runs_within(self.offsets, size):
-            offsets = self.offsets[rows.start : rows.stop + 1]
-            yield rows, type(self)(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+        return ((rows, self[rows]) for rows in runs_within(self.offsets, size))
 
     def lower_ascii(self) -> Self:
         is_capital = self.data - np.uint8(ord("A")) < 26

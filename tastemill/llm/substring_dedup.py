@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.cluster import materialize, scratch_path, spread, task_count
+from tastemill.cluster import materialize, scratch_path, task_count
 from tastemill.llm.columns import or_empty
 from tastemill.llm.kernels import fragments
 from tastemill.llm.kernels.texts import Texts
@@ -27,11 +27,14 @@ from tastemill.operators.skew import salted_join, shuffle_join
 
 _FIRST_WIDTH = 256
 _NARROWING = 8
-_BUCKET_FRAGMENTS = 10_000
+_BUCKET_FRAGMENTS = 20_000
+_WAVES = 8
 _PIECE_BYTES = 1 << 20
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 2048) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, crowd: int = 2048, work_dir: str | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts somewhere else.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Each row gives one row of
@@ -40,6 +43,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 2048) -> Dat
     overlapping ones and those within one text. A null text is empty. Ids may be null or repeated,
     and a repeated row is another occurrence. Anchors with more than ``crowd`` fragments are split,
     which changes no result.
+
+    The files of the passes lie in ``work_dir``, by default in the shared folder.
     """
     if length < fragments.NAME_BYTES:
         raise ValueError(f"length must be at least {fragments.NAME_BYTES}")
@@ -49,7 +54,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 2048) -> Dat
     strings = docs.select("doc_id", key.alias("key"), text.cast("binary").alias("data"))
     width = min(_FIRST_WIDTH, fragments.widest_cut(length), length * 2 // 3)
     with freeing_shuffles(spark):
-        folder = SharedFolder.at(spark, scratch_path(spark))
+        folder = SharedFolder.at(spark, work_dir or scratch_path(spark))
         runs = _repeated_windows(strings.drop("doc_id"), length, width, crowd, folder)
         covered = _merged(runs.withColumn("end", F.col("end") + (length - 1)))
         ordered = F.sort_array(F.collect_list(F.struct("start", "end")))
@@ -69,16 +74,19 @@ def _repeated_windows(
     found = _shared_fragments(strings, length, width, crowd)
     sizes = dict(found.groupBy("crowded").count().collect())
     length = fragments.contracted_length(width)
-    n_buckets = max(sizes.get(False, 0) // _BUCKET_FRAGMENTS, 2 * task_count(strings.sparkSession))
+    n_tasks = task_count(strings.sparkSession)
+    n_buckets = max(sizes.get(False, 0) // _BUCKET_FRAGMENTS, n_tasks)
     buckets = found.where("NOT crowded").select(
-        "key", "first", "data", F.pmod("anchor", F.lit(n_buckets)).alias("bucket")
+        "key", "first", "data", F.expr(f"int(pmod(anchor, {n_buckets})) AS bucket")
     )
 
     def search(bucket: pa.Table) -> pa.Table:
         return _search_bucket(bucket, length, folder)
 
     schema = "key binary, start bigint, end bigint"
-    runs = spread(buckets, "bucket").groupBy("bucket").applyInArrow(search, schema)
+    # Buckets are few and heavy, so they are dealt out to the tasks in turn rather than hashed.
+    dealt = buckets.repartitionById(min(n_buckets, _WAVES * n_tasks), "bucket")
+    runs = dealt.groupBy("bucket").applyInArrow(search, schema)
     if True not in sizes:
         return runs
 
