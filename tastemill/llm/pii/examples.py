@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.columns import arrow_schema
+from tastemill.llm.columns import arrow_schema, uniform
 from tastemill.llm.pii.candidates import iban_remainder
 from tastemill.operators.ordering import hash_sample
 
@@ -70,7 +70,8 @@ def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataF
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text"), F.lit(1))) + 1
     excerpt = F.substr("text", place.cast("int"), F.lit(_EXCERPT_CHARS))
     prose = F.regexp_extract(excerpt, r"^[\p{L} ,.]*", 0).alias("prose")
-    settings = hash_sample(docs.select(prose).where("prose != ''"), "prose", count, seed).collect()
+    drawn = docs.where(uniform(F.lit(seed), "text") * docs.count() < count).select(prose).distinct()
+    settings = hash_sample(drawn, "prose", count, seed).collect()
     rng = random.Random(seed)
     rows = [_plant(rng, rng.choice(settings).prose if settings else "") for _ in range(count)]
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(LABELLED)))
