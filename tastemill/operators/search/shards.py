@@ -83,7 +83,8 @@ class Shards:
                 writer.write_table(items)
             return pa.table({"shard": items["shard"][:1], "items": [sink.getvalue().to_pybytes()]})
 
-        packed = self.items.groupBy("shard").applyInArrow(pack, "shard int, items binary")
+        one_per_file = self.items.repartitionById(self.count, "shard").groupBy("shard")
+        packed = one_per_file.applyInArrow(pack, "shard int, items binary")
         return self._scope.copy().run(materialize, packed)
 
     def summarize(self, aggregate: Column, if_empty: float) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tastemill.cluster import Limit, concurrently, materialize, task_count
 from tastemill.functions.arrays import SparseRows, flat_values, list_lengths, ranges
 from tastemill.operators.search.shards import BYTES_PER_ENTRY, MakeScorer, Shards, deal
+from tastemill.operators.skew import shuffle_join
 
 # What a query costs a task: its own row, and each place in its running list.
 _BYTES_PER_QUERY = 64
@@ -52,25 +53,27 @@ def sweep(
     )
     queries, packed = concurrently(spark, lambda: materialize(sized), lambda: shards.packed)
     total = queries.agg(F.sum("n_bytes")).first()[0] or 0
-    capacity = min(Limit.QUERY_BYTES.of(spark), total // task_count(spark) + 1)
+    # Blocks come in whole waves of tasks, so that no few are left to finish alone.
+    n_waves = total // (Limit.QUERY_BYTES.of(spark) * task_count(spark)) + 1
+    capacity = total // (n_waves * task_count(spark)) + 1
     blocks, n_blocks = deal(
         queries.withColumn("cell", F.col("cells")[0]), "query", "block", capacity
     )
 
     if needed_shards is None:
-        routes = spark.range(shards.count).selectExpr(
-            "int(id) AS shard", f"sequence(0, {max(n_blocks - 1, 0)}) AS blocks"
-        )
+        routed = packed.withColumn("blocks", F.sequence(F.lit(0), F.lit(max(n_blocks - 1, 0))))
     else:
         wanted = blocks.select("block", F.explode(needed_shards).alias("shard")).distinct()
         routes = wanted.groupBy("shard").agg(F.collect_list("block").alias("blocks"))
-    stream = packed.join(routes, "shard").withColumn("block", F.explode("blocks"))
-    parts = [blocks.withColumn("shard", F.lit(_QUERIES)).drop("cell"), stream.drop("blocks")]
+        routed = shuffle_join(packed, routes, "shard")
+    copies = routed.select("shard", "items", F.explode("blocks").alias("block"))
+    rows = blocks.drop("cell").selectExpr("*", f"{_QUERIES} AS shard", "NULL::array<long> AS seen")
+    rows = rows.unionByName(copies, allowMissingColumns=True)
     if seen is not None:
-        parts.append(seen.withColumnRenamed(key, "query").join(blocks["query", "block"], "query"))
-    rows = parts[0].withColumn("seen", F.lit(None).cast("array<long>"))
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+        lists = shuffle_join(
+            seen.withColumnRenamed(key, "query"), blocks["query", "block"], "query"
+        )
+        rows = rows.unionByName(lists, allowMissingColumns=True)
 
     search = partial(_search_blocks, make_scorer=make_scorer, least=least)
     return (

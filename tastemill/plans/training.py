@@ -97,36 +97,22 @@ def retrain_on_alert(
         raised = table.select(F.col("month_start").cast("string"), F.explode("reasons")).collect()
         handled = last.record["handled"] if (last := run.dataset().latest()) else []
         fresh = sorted(list(alert) for alert in raised if list(alert) not in handled)
-
-        def act(
-            model: str, refit: Callable[..., Version], columns: tuple[str, str], on_words: bool
-        ) -> dict:
-            month, promoted = columns
-            if not (own := [alert for alert in fresh if (alert[1] == NEW_WORDS) == on_words]):
-                return {promoted: False}
-            candidate = refit(run, alerts=own)
-            _promote_if_better(run, model, candidate)
-            figures = candidate.record["comparison"]
-            return figures | {month: date.fromisoformat(own[-1][0]), promoted: figures["promoted"]}
-
+        on_words = [alert for alert in fresh if alert[1] == NEW_WORDS]
+        on_ratings = [alert for alert in fresh if alert[1] != NEW_WORDS]
         names = settings.serving
         factors, text = concurrently(
             spark,
-            lambda: act(
-                names.factor_model,
-                models.train_challenger,
-                ("factor_alert_month", "factors_promoted"),
-                on_words=False,
-            ),
-            lambda: act(
-                names.text_model,
-                _text_challenger,
-                ("text_alert_month", "text_promoted"),
-                on_words=True,
-            ),
+            lambda: _act(run, on_ratings, names.factor_model, models.train_challenger),
+            lambda: _act(run, on_words, names.text_model, _text_challenger),
         )
+        outcomes = {
+            "factor_alert_month": factors["month"],
+            "factors_promoted": factors["promoted"],
+            "text_alert_month": text["month"],
+            "text_promoted": text["promoted"],
+        }
         report = run.report(
-            [factors | text],
+            [factors | text | outcomes],
             "factor_alert_month date, n_train long, production_rmse double, candidate_rmse double,"
             " factors_promoted boolean, text_alert_month date, n_weights long,"
             " old_unknown_share double, new_unknown_share double, text_promoted boolean",
@@ -263,6 +249,15 @@ def als_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         return run.publish(stack_sides(users, items), {"model": version.name})
 
 
+def _act(run: Run, raised: list[list[str]], model: str, refit: Callable[..., Version]) -> dict:
+    """Refit a model if alerts are ``raised``; return their last month and how it compares."""
+    if not raised:
+        return {"month": None, "promoted": False}
+    candidate = refit(run, alerts=raised)
+    _promote_if_better(run, model, candidate)
+    return {"month": date.fromisoformat(max(raised)[0]), **candidate.record["comparison"]}
+
+
 def _text_challenger(run: Run, **record: Any) -> Version:
     """Publish a text model of the updated catalogue, with how much more of its text it knows."""
     updates = latest_updates(run.read("catalog_updates"))
