@@ -71,7 +71,7 @@ def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataF
     excerpt = F.substr("text", place.cast("int"), F.lit(_EXCERPT_CHARS))
     prose = F.regexp_extract(excerpt, r"^[\p{L} ,.]*", 0).alias("prose")
     drawn = docs.where(uniform(F.lit(seed), "text") * docs.count() < count).select(prose).distinct()
-    settings = hash_sample(drawn, "prose", count, seed).collect()
+    settings = hash_sample(drawn.dropna(), "prose", count, seed).collect()
     rng = random.Random(seed)
     rows = [_plant(rng, rng.choice(settings).prose if settings else "") for _ in range(count)]
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(LABELLED)))
