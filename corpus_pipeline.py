@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemill.cluster import scratch_scope
 from tastemill.llm import decontamination, language_id, mixing, simhash
-from tastemill.llm.columns import filter_rows
+from tastemill.llm.columns import filter_rows, use_small_batches
 from tastemill.llm.pii import examples, redaction, selection
 from tastemill.llm.tables import SCHEMAS, read_table
 from tastemill.plans.run import Run
@@ -27,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. A null ``lang`` is no reason to, and repeated rows share
     one fate. Where no document has a label, no language is known and none stays.
     """
+    use_small_batches(spark)
     identifier = language_id.learn_languages(docs)
     return filter_rows(docs, lambda rows: identifier.identify(rows).where("language.accepted"))
 
@@ -37,6 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts are one group. A null id loses to any other, and of rows that tie for the
     smallest id, one stays.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
@@ -55,6 +57,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, repeated ones too. A null text stays null, and so does its count.
     """
+    use_small_batches(spark)
     selector = selection.learn_selector(examples.planted_examples(docs))
     return redaction.redact(docs, selector).withColumn("n_chars", F.length("text").cast("long"))
 
