@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import materialize
@@ -20,6 +20,10 @@ UNDETERMINED = "und"
 _PIECE_BYTES = 2 << 20
 
 
+def has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """One context tree per language, each with contexts of up to ``order`` bytes."""
@@ -39,7 +43,7 @@ class LanguageIdentifier:
         schema = "lang string, score double, bits_per_byte double"
         scored = docs.withColumn("language", per_text(self._predict, schema, "text", _PIECE_BYTES))
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(f"struct<{schema}>")
-        found = F.when(F.col("text").rlike(r"\p{L}"), F.col("language")).otherwise(unknown)
+        found = F.when(has_letter(), F.col("language")).otherwise(unknown)
         accepted = (found.score >= min_score) & (found.bits_per_byte <= max_bits)
         return scored.withColumn("language", found.withField("accepted", accepted.eqNullSafe(True)))
 
