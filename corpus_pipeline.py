@@ -25,10 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are in none of the languages that the labelled ones teach.
 
     Null, empty and letterless texts go. A null ``lang`` is no reason to, and repeated rows share
-    one fate. Where no document has a label, no language is known and none stays.
+    one fate. Where no document has a label, nothing can be told apart and all texts with letters
+    stay.
     """
     use_small_batches(spark)
     identifier = language_id.learn_languages(docs)
+    if not identifier.trees:
+        return docs.where(language_id.has_letter())
     return filter_rows(docs, lambda rows: identifier.identify(rows).where("language.accepted"))
 
 
