@@ -226,3 +226,13 @@ def test_stages_keep_further_columns_and_survive_lost_executors(spark, odd_corpu
 
         assert result.columns == docs.columns + ["copy"] * (name == "mixing")
         assert {len({row[c] for c in ["doc_id", *further]}) for row in result.collect()} == {1}
+
+
+def test_a_corpus_without_labels_keeps_its_texts_with_letters(spark):
+    rows = with_sources([(1, prose(1, 20), None), (2, "12", None), (3, None, None)])
+
+    kept = corpus_pipeline.keep_known_languages(
+        spark, spark.createDataFrame(rows, SCHEMAS["documents"]), ""
+    )
+
+    assert kept.collect() == rows[:1]
