@@ -58,6 +58,8 @@ def per_text(
             parts = [measure(piece) for _, piece in Texts.of(batch).pieces(piece_bytes)]
             structs = (pa.record_batch(part).to_struct_array().cast(arrow_type) for part in parts)
             yield pa.concat_arrays([pa.array([], arrow_type), *structs])
+        # The worker lives on, idle, through the stages that need no Python.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(measure_batches, schema).asNondeterministic()(text)
