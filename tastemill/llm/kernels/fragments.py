@@ -66,11 +66,30 @@ def cut(strings: Texts, length: int, width: int) -> Cuts:
     firsts, owner, count = firsts[count > 0], owner[count > 0], count[count > 0]
     picks = picks[np.searchsorted(changes, firsts, "right") - 1]
     data, size = strings.data.tobytes(), length - width + 1
-    hashes = [xxhash.xxh3_64_intdigest(data[pick : pick + size]) for pick in picks.tolist()]
-    anchor = np.array(hashes, np.uint64).view(np.int64)
+    hashes = (xxhash.xxh3_64_intdigest(data[pick : pick + size]) for pick in memoryview(picks))
+    anchor = np.fromiter(hashes, np.uint64, len(picks)).view(np.int64)
     return Cuts(owner, firsts - strings.offsets[owner], count, picks - firsts, anchor)
 
 
+def split_echoes(strings: Texts, cuts: Cuts, length: int) -> tuple[Cuts, Spans]:
+    """At most two copies of each fragment, and the runs of windows in all further copies.
+
+    A periodic text has a fragment for every period, at worst one for every byte. Two copies tell
+    the search all that it needs, and the windows of the others are sure to occur again.
+    """
+    starts, data = strings.offsets[cuts.owner] + cuts.first, strings.data.tobytes()
+    _, group, sizes = np.unique(cuts.anchor, return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(sizes[group] > 2)
+    edges = zip(memoryview(starts[rows]), memoryview(starts[rows] + cuts.count[rows] + length - 1))
+    digests = np.fromiter((xxhash.xxh3_128_digest(data[a:b]) for a, b in edges), "S16", len(rows))
+    order = np.argsort(digests, kind="stable")
+    is_echo = np.zeros(len(starts), bool)
+    is_echo[rows[order[2:]]] = digests[order[2:]] == digests[order[:-2]]
+    repeated = np.zeros(len(strings.data), bool)
+    repeated[ranges(starts[is_echo], cuts.count[is_echo])] = True
+    return cuts[~is_echo], strings.runs(repeated)
+
+
 def contract(strings: Texts, cuts: Cuts, length: int, width: int) -> pa.Array:
     """The bytes of each fragment, with its anchor's name in place of the anchor."""
     starts = strings.offsets[cuts.owner] + cuts.first

@@ -7,7 +7,8 @@ prefixes of its collection column by column (``kernels.collection_bwt``) and rea
 them. An anchor with too many fragments for a task is not sorted as it is: its distinct fragments
 are searched in the same way, with longer anchors.
 
-Anchors stand for their bytes by a 64-bit hash; all other bytes of a window are compared themselves.
+Anchors stand for their bytes by a 64-bit hash, and copies of a whole fragment are known by a
+128-bit one. All other bytes of a window are compared themselves.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ _NARROWING = 8
 _BUCKET_FRAGMENTS = 20_000
 _WAVES = 8
 _PIECE_BYTES = 1 << 20
+_BATCH_FRAGMENTS = 1 << 15
 
 
 def remove_repeats(
@@ -71,7 +73,10 @@ def _repeated_windows(
     strings: DataFrame, length: int, width: int, crowd: int, folder: SharedFolder
 ) -> DataFrame:
     """Rows of ``key``, ``start`` and ``end``: runs of positions whose window occurs again."""
-    found = _shared_fragments(strings, length, width, crowd)
+    schema = "key binary, first int, count int, lead int, anchor bigint"
+    cuts = materialize(strings.mapInArrow(partial(_cut, length=length, width=width), schema))
+    echoes = cuts.where("anchor IS NULL").selectExpr("key", "first", "first + count")
+    found = _shared_fragments(strings, cuts.where("anchor IS NOT NULL"), length, width, crowd)
     sizes = dict(found.groupBy("crowded").count().collect())
     length = fragments.contracted_length(width)
     n_tasks = task_count(strings.sparkSession)
@@ -86,7 +91,7 @@ def _repeated_windows(
     schema = "key binary, start bigint, end bigint"
     # Buckets are few and heavy, so they are dealt out to the tasks in turn rather than hashed.
     dealt = buckets.repartitionById(min(n_buckets, _WAVES * n_tasks), "bucket")
-    runs = dealt.groupBy("bucket").applyInArrow(search, schema)
+    runs = dealt.groupBy("bucket").applyInArrow(search, schema).union(echoes)
     if True not in sizes:
         return runs
 
@@ -103,10 +108,10 @@ def _repeated_windows(
     return runs.union(placed.selectExpr("key", "first + start", "first + end"))
 
 
-def _shared_fragments(strings: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
+def _shared_fragments(
+    strings: DataFrame, cuts: DataFrame, length: int, width: int, crowd: int
+) -> DataFrame:
     """The contracted fragments whose anchor occurs more than once. Only these carry their bytes."""
-    schema = "key binary, first int, count int, lead int, anchor bigint"
-    cuts = materialize(strings.mapInArrow(partial(_cut, length=length, width=width), schema))
     # At width 1 the anchor is the whole window, and its copies have been reduced to two.
     is_crowded = (F.col("count") > crowd) & F.lit(length > fragments.NAME_BYTES)
     shared = cuts.groupBy("anchor").count().where("count > 1")
@@ -121,26 +126,33 @@ def _shared_fragments(strings: DataFrame, length: int, width: int, crowd: int) -
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The fragments to search, and with a null anchor the runs of windows that echo them."""
     for batch in batches:
         for rows, strings in Texts.of(batch["data"]).pieces(_PIECE_BYTES):
-            cuts = fragments.cut(strings, length, width)
+            keys, cuts = batch["key"][rows], fragments.cut(strings, length, width)
+            cuts, echoes = fragments.split_echoes(strings, cuts, length)
             sizes = {name: vars(cuts)[name].astype(np.int32) for name in ("first", "count", "lead")}
-            keys = batch["key"][rows].take(cuts.owner)
-            yield pa.record_batch({"key": keys, **sizes, "anchor": cuts.anchor})
+            kept = pa.record_batch({"key": keys.take(cuts.owner), **sizes, "anchor": cuts.anchor})
+            first, none = echoes.starts - strings.offsets[echoes.owners], pa.nulls(len(echoes.ends))
+            runs = [keys.take(echoes.owners), first, echoes.ends - echoes.starts, none, none]
+            runs = pa.record_batch(runs, kept.schema.names).cast(kept.schema)
+            yield pa.concat_batches([kept, runs])
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, strings in Texts.of(batch["data"]).pieces(_PIECE_BYTES):
-            wanted = batch["cuts"][rows]
-            owner = wanted.value_parent_indices()
-            first, count, lead, anchor, crowded = wanted.flatten().flatten()
-            cuts = fragments.Cuts(*(c.to_numpy() for c in (owner, first, count, lead, anchor)))
-            data = fragments.contract(strings, cuts, length, width)
-            yield pa.record_batch(
-                [batch["key"][rows].take(owner), first, anchor, crowded, data],
-                ["key", "first", "anchor", "crowded", "data"],
-            )
+            lists = batch["cuts"][rows]
+            owners, wanted = lists.value_parent_indices(), lists.flatten()
+            for done in range(0, len(wanted), _BATCH_FRAGMENTS):
+                owner = owners.slice(done, _BATCH_FRAGMENTS)
+                first, count, lead, anchor, crowded = wanted.slice(done, len(owner)).flatten()
+                cuts = fragments.Cuts(*(c.to_numpy() for c in (owner, first, count, lead, anchor)))
+                data = fragments.contract(strings, cuts, length, width)
+                yield pa.record_batch(
+                    [batch["key"][rows].take(owner), first, anchor, crowded, data],
+                    ["key", "first", "anchor", "crowded", "data"],
+                )
 
 
 def _search_bucket(bucket: pa.Table, length: int, folder: SharedFolder) -> pa.Table:

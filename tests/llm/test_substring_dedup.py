@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem
 
+from tastemill.llm.kernels import fragments
 from tastemill.llm.kernels.collection_bwt import MAX_LCP, ROW, sorted_suffixes
 from tastemill.llm.kernels.texts import Texts, owners_of
 from tastemill.llm.substring_dedup import remove_repeats
@@ -100,6 +101,31 @@ def test_short_windows_over_two_letters_equal_brute_force(spark, length):
     assert outcome(rows) == list(brute_force(texts, length))
 
 
+def test_periodic_texts_equal_brute_force(spark):
+    texts = [
+        f"{prose(1, 90)}{'x' * 300_000}{prose(2, 90)}",
+        f"<{'x' * 400}>",
+        f"({'x' * 399})",
+        "0 1 2 3 4 " * 20_000,
+        # Each run of padding has its own ends, so its fragments are many and all different.
+        "".join(f"{number}" + "\0" * 300 for number in range(200)),
+    ]
+
+    rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert outcome(rows) == list(brute_force(texts, 400))
+
+
+@pytest.mark.parametrize("period", ["x", "a ", "\0" * 50 + "b"])
+def test_the_search_of_a_periodic_text_does_not_grow_with_it(period):
+    def searched(repeats):
+        strings = Texts.of(pa.array([period * repeats]))
+        cuts, echoes = fragments.split_echoes(strings, fragments.cut(strings, 400, 256), 400)
+        return len(cuts.first) + len(echoes.starts)
+
+    assert searched(10_000) == searched(1000) <= 2 * len(period) + 3
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     twice, once, other = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(1, twice, "k", 0), (1, twice, "k", 0), (1, once, "k", 0), (None, other, None, None)]
