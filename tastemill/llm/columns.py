@@ -78,6 +78,6 @@ def attach(rows: DataFrame, key: Column, values: DataFrame, name: str, **sizing)
 
 def filter_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``choose`` keeps by ``doc_id`` and ``text``, without any column it adds."""
-    names = [f"`{name}`" for name in docs.columns]
+    names = [f"`{name.replace('`', '``')}`" for name in docs.columns]
     others = F.struct(*(name for name in names if name != "`text`")).alias("others")
     return choose(docs.select("doc_id", "text", others)).select("others.*", "text").select(*names)

@@ -6,7 +6,8 @@ bottom-k MinHash sketches whose lengths are set per size partition:
 
 1. Items are partitioned by their number of shingles, in powers of two. A partition's sketch length
    is a little more than its largest item may lack, so a document that contains an item must have
-   some of its sketch. The search therefore misses nothing.
+   some of its sketch. The search therefore misses nothing. Shingles that many items share, such as
+   those of a question's template, rank last, or they would pair each item with every quoting text.
 2. A document's size tells which partitions it is large enough to contain. Its own sketch is its
    lowest hashes, up to the highest one in those partitions' sketches, and so grows with its size.
 3. Pairs whose sketches share enough hashes are verified on the shingles themselves.
@@ -25,6 +26,9 @@ _WORD = r"[\p{L}\p{N}\p{M}]+"
 # A candidate shares at least this many hashes, so one common phrase does not make it one.
 _LEAST_SHARED = 3
 
+# A shingle is common if more items than this have it.
+_FEW_ITEMS = 8
+
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
@@ -79,6 +83,7 @@ def _sketched_items(benchmark: DataFrame, threshold: float, shingle_words: int)
     items = _words(named, "item").select(
         "item", _shingles(shingle_words).alias("shingles"), hashes.alias("hashes")
     )
+    items = _common_hashes_last(materialize(items))
     size = F.size("shingles")
     partition = F.length(F.bin(size))
     largest = (F.pow(2, partition) - 1).cast("int")
@@ -93,6 +98,17 @@ def _sketched_items(benchmark: DataFrame, threshold: float, shingle_words: int)
     )
 
 
+def _common_hashes_last(items: DataFrame) -> DataFrame:
+    """Reorder ``hashes``, so that a sketch takes common ones only where it lacks others."""
+    held = items.select("item", F.explode("hashes"))
+    common = materialize(held.groupBy("col").count().where(F.col("count") > _FEW_ITEMS))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "col")))["col"].alias("common")
+    of_items = lookup(held, common, "col").groupBy("item").agg(rarest_first)
+    reordered = F.concat(F.array_except("hashes", "common"), "common")
+    joined = shuffle_join(items, of_items, "item", "left")
+    return joined.withColumn("hashes", F.coalesce(reordered, "hashes"))
+
+
 def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs of ``key`` and ``item`` whose sketches share enough hashes."""
     index = items.select("item", "partition", "needed", "needed_hashes", F.explode("sketch"))

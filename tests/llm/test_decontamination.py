@@ -6,6 +6,7 @@ import regex
 
 from tastemill.llm.decontamination import drop_contaminated, mark_contaminated
 from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.support.meters import shuffle_meter
 
 
 def benchmark(spark, rows):
@@ -41,12 +42,25 @@ def test_leaks_equal_brute_force(spark, either_strategy):
     assert 20 < sum(map(bool, found)) < len(texts) - 20
 
 
+def test_a_template_that_all_items_share_does_not_pair_them_with_all_documents(spark):
+    template = "which of the following statements about the passage above is most likely to be true"
+    items = [f"{template} {prose(seed, 14)}" for seed in range(200)]
+    texts = [*(f"{prose(1000 + seed, 30)} {template}" for seed in range(300)), items[7]]
+
+    with shuffle_meter(spark) as shuffled:
+        marked = mark_contaminated(documents(spark, texts), benchmark(spark, enumerate(items)))
+        leaks = marked.selectExpr("doc_id", "inline(leaks)").collect()
+
+    assert leaks == [(300, 7, 1.0)]
+    assert shuffled["rows"] < len(items) * len(texts) / 4
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     item, unnamed, clean = prose(1, 30), prose(2, 30), prose(3, 30)
     items = benchmark(spark, [(7, item), (7, item), (None, unnamed)])
     rows = [(1, item), (1, item), (1, clean), (None, unnamed), (None, clean), (None, clean)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr(
-        "'mine' AS leaks", "*", "1 AS key", "2 AS words", "3 AS `a.b`"
+        "'mine' AS leaks", "*", "1 AS key", "2 AS words", "3 AS `a.b``c`"
     )
 
     kept = drop_contaminated(docs, items)
