@@ -76,6 +76,7 @@ def fold_events(events: DataFrame, segment_turns: int = 256) -> DataFrame:
 
     The latest role that is given holds. Null texts and a missing role are empty. Redelivered events
     count once and unknown kinds not at all. A null ``seq`` is first, and in a tie deltas come last.
+    A character may span two deltas; bytes that are still not UTF-8 once joined become U+FFFD.
     """
     message = ["conv_id", "stretch", "turn", "message_id"]
     restarts = F.col("kind") != "delta"
@@ -95,7 +96,9 @@ def fold_events(events: DataFrame, segment_turns: int = 256) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("step", "kind", "text"))).alias("steps"))
         .where("steps[0].kind != 'delete'")
         .selectExpr(
-            *message[:3], "coalesce(role, '') AS role", "array_join(steps.text, '') AS text"
+            *message[:3],
+            "make_valid_utf8(coalesce(role, '')) AS role",
+            "make_valid_utf8(array_join(steps.text, '')) AS text",
         )
     )
 

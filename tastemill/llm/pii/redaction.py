@@ -18,6 +18,7 @@ KINDS = (*RULE_KINDS, *CANDIDATE_KINDS)
 
 _FINDINGS = "spans array<struct<kind: string, start: bigint, end: bigint>>, redacted string"
 _BATCH_LINES = 4096
+_BATCH_PROPOSALS = 4096
 
 
 def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
@@ -26,7 +27,7 @@ def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
     A span has a ``kind`` and counts code points, its ``end`` exclusive. Spans run by ``KINDS`` and
     then by start. Those of the rules all stay, and may overlap. Of overlapping proposals the most
     probable stays, and one that the rules already cover is left out. A null text has no spans.
-    Other columns and repeated rows pass through.
+    Bytes that are not UTF-8 are read as U+FFFD. Other columns and repeated rows pass through.
     """
     return docs.withColumn("spans", _findings(selector).spans)
 
@@ -58,7 +59,7 @@ def _findings(selector: Selector) -> Column:
                     findings[row] = (spans, _with_tags(texts[row].as_py(), spans))
             yield pa.array(findings, arrow_type)
 
-    return F.arrow_udf(find, _FINDINGS)("text")
+    return F.arrow_udf(find, _FINDINGS)(F.make_valid_utf8("text"))
 
 
 def _spans_of_lines(lines: Sequence[str], selector: Selector) -> list[list[Span]]:
@@ -69,7 +70,8 @@ def _spans_of_lines(lines: Sequence[str], selector: Selector) -> list[list[Span]
             covered[start:end] = b"\1" * (end - start)
         proposals += [(number, span) for span in propose(line) if 0 in covered[span[1] : span[2]]]
 
-    chances = selector.probabilities([features(lines[number], *span) for number, span in proposals])
+    described = batched((features(lines[n], *span) for n, span in proposals), _BATCH_PROPOSALS)
+    chances = np.concatenate([np.zeros(0), *map(selector.probabilities, described)])
     taken = [bytearray(len(line)) for line in lines]
     for index in np.argsort(-chances, kind="stable"):
         number, (kind, start, end) = proposals[index]

@@ -39,7 +39,8 @@ def learn_selector(
     are collected. Those of a third of the texts are held out to calibrate the probabilities,
     and to set each kind's threshold: the lowest, from one half up, that gives ``min_precision``.
     """
-    proposals = labelled.select("text", "spans", F.xxhash64("text").alias("text_hash")).mapInArrow(
+    text = F.make_valid_utf8("text").alias("text")
+    proposals = labelled.select(text, "spans", F.xxhash64("text").alias("text_hash")).mapInArrow(
         partial(_label_proposals, arrow_schema(_EXAMPLES)), _EXAMPLES
     )
     sample = hash_sample(proposals.select(F.struct("*").alias("row")), "row", max_examples)

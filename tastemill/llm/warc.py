@@ -43,7 +43,8 @@ def write_archives(
     with ``min_revisit_bytes`` or more, that with the largest id is a response and the others
     revisit it. A null id is the smallest, and all rows with the largest are responses. Null html is
     empty, a null or empty URL is ``about:blank``, and without a ``fetched_at`` time the date is
-    that of 1970. An archive is closed once it has ``archive_bytes``.
+    that of 1970. Bytes that are not UTF-8 stay in a payload and become U+FFFD in a URL. An archive
+    is closed once it has ``archive_bytes``.
     """
     folder = SharedFolder.at(pages.sparkSession, path)
     epoch, payload = F.timestamp_seconds(F.lit(0)), or_empty("html").cast("binary")
@@ -51,7 +52,7 @@ def write_archives(
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=seconds)
     rows = pages.select(
         F.col("page_id").cast("long"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         payload.alias("payload"),
         F.unhex(F.sha1(payload)).alias("digest"),

@@ -4,7 +4,8 @@ import random
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SYLLABLES = {
     "en": "th er an ing ou st ly wh ea nd".split(),
@@ -34,5 +35,10 @@ def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
 
 
+def malformed(content: bytes) -> Column:
+    """A string of these bytes, even if they are not valid UTF-8."""
+    return F.lit(content).cast("string")
+
+
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

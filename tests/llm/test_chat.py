@@ -4,7 +4,7 @@ import random
 import pytest
 
 from tastemill.llm.chat import Template, audit, fold_events, render
-from tests.llm.corpora import executed_plan
+from tests.llm.corpora import executed_plan, malformed
 
 # All chat turns in this module are made up for the tests.
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
@@ -107,3 +107,14 @@ def test_an_empty_log_gives_no_rows(spark):
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):
         Template(**markers)
+
+
+def test_a_character_may_span_two_deltas_and_malformed_bytes_are_replaced(spark):
+    first, second = (
+        log(spark, [(1, seq, 0, "delta", "assistant", None)]).withColumn("text", malformed(part))
+        for seq, part in enumerate([b"caf\xc3", b"\xa9 \xff"])
+    )
+
+    [digests] = audit(render(fold_events(second.union(first)))).collect()
+
+    assert (digests.loss_chars, digests.loss_sha256) == (6, sha256("café \ufffd"))

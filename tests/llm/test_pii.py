@@ -14,7 +14,7 @@ from tastemill.llm.pii.examples import planted_examples
 from tastemill.llm.pii.redaction import find_personal_data, redact
 from tastemill.llm.pii.rules import RULE_KINDS
 from tastemill.llm.pii.selection import learn_selector
-from tests.llm.corpora import ODD_TEXTS, documents, executed_plan, prose
+from tests.llm.corpora import ODD_TEXTS, documents, executed_plan, malformed, prose
 
 # Every address, number and credential in this module is made up for the tests.
 PIECES = [
@@ -134,3 +134,17 @@ def test_empty_tables_repeated_rows_and_clashing_columns(spark, selector):
     assert found.collect() == [(0, "1.2.3.4", [("ip", 0, 7)], 2)] * 2
     assert "Exchange" not in executed_plan(found)
     assert redacted(spark, learn_selector(planted_examples(documents(spark, []), 300)), []) == []
+
+
+def test_malformed_bytes_hide_no_personal_data(spark, selector):
+    # The broken text is made up for the test.
+    docs = spark.range(1).select(malformed(b"caf\xe9 jo@example.org \xff").alias("text"))
+
+    assert find_personal_data(docs, selector).first().spans == [("email", 5, 19)]
+    assert redact(docs, selector).first().text == "caf\ufffd <EMAIL> \ufffd"
+
+
+def test_a_line_with_thousands_of_proposals_is_redacted_whole(spark, selector):
+    line = "SSN 123-45-6789 and " * 3000
+
+    assert redacted(spark, selector, [line]) == ["SSN <NATIONAL_ID> and " * 3000]
