@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def shuffle_meter(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """On leaving the block, the dictionary has the ``rows`` that its jobs wrote to shuffles."""
+    """On leaving the block, the dictionary has the ``rows`` and ``bytes`` that it shuffled."""
     context, group, measured = spark.sparkContext, uuid4().hex, {}
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,4 +20,6 @@ def shuffle_meter(spark: SparkSession) -> Iterator[dict[str, int]]:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = map(inner.statusStore().lastStageAttempt, {s for job in jobs for s in job.stageIds})
-    measured["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    measured["rows"] = sum(rows for rows, _ in written)
+    measured["bytes"] = sum(n_bytes for _, n_bytes in written)

@@ -1,18 +1,21 @@
 """The indexes against brute force, as one broadcast shard and as many shuffled ones."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tastemill.cluster import Limit, materialize, scratch_scope
-from tastemill.functions.arrays import unit_rows
+from tastemill.functions.arrays import from_matrix, unit_rows
+from tastemill.functions.top_k import ANY_SCORE
 from tastemill.operators.content import approximate_lists_for_all
 from tastemill.operators.factor_model import similar_items
 from tastemill.operators.lists import as_rows
 from tastemill.operators.search.approximate import search_shortlists
 from tastemill.operators.search.dense import DotProductIndex, best_overall
 from tastemill.operators.search.neighbours import COPIES_PER_PLACE, nearest_others
-from tastemill.operators.search.scorers import Scorer
+from tastemill.operators.search.scorers import Scorer, TextScorer
 from tastemill.operators.search.shards import Shards
 from tastemill.operators.search.text import TextIndex
 from tastemill.settings import ApproximationSettings
@@ -134,6 +137,31 @@ def test_text_queries_are_shuffled_once_however_many_shards_there_are(spark, ran
     assert index.shards.count >= 10 and shuffled["rows"] < 1.2 * n_queries
 
 
+@pytest.fixture
+def wide_index(spark, random, tight_limits):
+    """Several shards of items that hold every term, and the size of their weights."""
+    spark.conf.set(Limit.INDEX_BYTES.key, "200000")
+    matrix = unit_rows(random.random((100, N_TERMS)))
+    index = text_index(spark, matrix)
+    assert index.shards.count > 1
+    return index, matrix.nbytes
+
+
+@pytest.fixture
+def long_histories(spark, random):
+    return pairs(spark, {user: random.choice(100, 20, replace=False) for user in range(200)})
+
+
+def test_recommending_shuffles_neither_profiles_nor_copies(spark, wide_index, long_histories):
+    index, n_bytes = wide_index
+    users = spark.range(200).selectExpr("id AS user_id", "3 AS k")
+
+    with shuffle_meter(spark) as shuffled:
+        assert len(index.recommend(users, long_histories, "user_id").collect()) == 200
+
+    assert shuffled["bytes"] < 4 * n_bytes
+
+
 def test_an_index_outlives_the_batch_that_first_used_it(spark, random, either_strategy):
     queries, history = spark.sql("SELECT 0L AS user_id, 3 AS k"), pairs(spark, {0: [1]})
 
