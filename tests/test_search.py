@@ -162,6 +162,24 @@ def test_recommending_shuffles_neither_profiles_nor_copies(spark, wide_index, lo
     assert shuffled["bytes"] < 4 * n_bytes
 
 
+def test_rescoring_many_tied_items_takes_little_memory(random):
+    terms = np.tile(np.arange(N_TERMS, dtype=np.int32), (1000, 1))
+    weights = unit_rows(random.random(terms.shape))
+    vectors = {"terms": from_matrix(terms), "weights": from_matrix(weights)}
+    items = pa.table({"item_id": range(1000), "tie_rank": range(1000), **vectors})
+    blank = {"terms": from_matrix(terms[:64, :0]), "weights": from_matrix(weights[:64, :0])}
+    queries = pa.record_batch({"query": range(64), "k": [2] * 64, **blank})
+    scorer = TextScorer(items, N_TERMS)
+    scorer._follows_postings = lambda directions: False
+
+    tracemalloc.start()
+    lists = scorer.rank(queries, "query", ANY_SCORE)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert lists["item_ids"].to_pylist() == [[0, 1]] * 64 and peak < 64 << 20
+
+
 def test_an_index_outlives_the_batch_that_first_used_it(spark, random, either_strategy):
     queries, history = spark.sql("SELECT 0L AS user_id, 3 AS k"), pairs(spark, {0: [1]})
 
