@@ -64,19 +64,22 @@ class TrainingSet:
         """With ``implicit``, a rating is a count and gives its pair the confidence 1 + count."""
 
         def half_step(solver: SideSolver, fixed: FixedSide, count: int) -> FixedSide:
-            with fixed:
-                solved = solver.solve(fixed, settings.reg_param, implicit)
-                return FixedSide(solved, solver.owner, count, settings.rank)
+            solved = solver.solve(fixed, settings.reg_param, implicit)
+            return FixedSide(solved, solver.owner, count, settings.rank)
 
+        features = F.col("features").cast("array<float>")
         start = _random_vectors(self.items, settings)
         items = FixedSide(start, "item_id", self.items.size, settings.rank)
-        for _ in range(settings.max_iter):
-            users = half_step(self.for_users, items, self.users.size)
-            items = half_step(self.for_items, users, self.items.size)
-        features = F.col("features").cast("array<float>")
+        for n_left in reversed(range(settings.max_iter)):
+            with items:
+                users = half_step(self.for_users, items, self.users.size)
+            with users:
+                items = half_step(self.for_items, users, self.items.size)
+                if not n_left:
+                    user_factors = users.rows.withColumn("features", features)
         with items:
-            factors = (side.rows.withColumn("features", features) for side in (users, items))
-            return FittedModel(*factors, [self.users, self.items])
+            item_factors = items.rows.withColumn("features", features)
+            return FittedModel(user_factors, item_factors, [self.users, self.items])
 
 
 def refit(

@@ -4,9 +4,8 @@ This is one half-step of alternating least squares, in double precision. Each ra
 a few sums, so the ratings of a hot id are added up in many tasks and only the sums meet.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property, partial
 from typing import Self
 
@@ -16,18 +15,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import Limit, cached, materialize, spread, task_count
-from tastemill.functions.arrays import SparseRows, flat_values, from_matrix, to_matrix
+from tastemill.cluster import Limit, cached, materialize, scratch_path, task_count
+from tastemill.functions.arrays import (
+    SparseRows,
+    flat_values,
+    from_matrix,
+    list_lengths,
+    regrouped,
+    to_matrix,
+)
 from tastemill.functions.vectors import sum_arrays
 from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
-from tastemill.operators.skew import HotKeys, lookup, shuffle_join, size_of_vectors
+from tastemill.operators.side_tables import KeyedTable
+from tastemill.operators.skew import HotKeys, lookup, size_of_vectors
+from tastemill.sources.files import ScratchFolder
 
 _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
 
 # With fewer ratings than this in a block, starting its task costs more than its arithmetic.
 _SMALL_BLOCK_ROWS = 50_000
-_GROUPS_PER_BATCH = 10_000
+# A group's sums take as much room as this many ratings.
+_RATINGS_PER_GROUP = 25
+_BYTES_PER_NUMBER = 8
 
 # From a block's groups of ratings and the partner vectors that it needs to rows of results.
 BlockWork = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -36,8 +46,9 @@ BlockWork = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBat
 class FixedSide:
     """The ``count`` vectors that a half-step holds fixed, computed once.
 
-    They are broadcast if they are within the limit, and else kept as a table. Leaving a ``with``
-    block frees the broadcast, so whatever is solved against it must be written by then.
+    They are broadcast if they are within the limit, and else kept as a side table. Leaving a
+    ``with`` block frees either, so whatever is solved against them must be written by then, and
+    ``rows`` must have been asked for if they are to last.
     """
 
     def __init__(self, vectors: DataFrame, key: str, count: int, rank: int) -> None:
@@ -47,7 +58,9 @@ class FixedSide:
             self._table = vectors.toArrow().combine_chunks()
             self.shared = self.spark.sparkContext.broadcast(self._table)
         else:
-            self.rows = materialize(vectors)
+            self._folder = ScratchFolder(self.spark, scratch_path(self.spark))
+            n_bytes = count * (rank + 1) * _BYTES_PER_NUMBER
+            self.stored = KeyedTable(vectors, key, n_bytes, self._folder.path)
 
     def __enter__(self) -> Self:
         return self
@@ -55,50 +68,48 @@ class FixedSide:
     def __exit__(self, *error: object) -> None:
         if self.shared:
             self.shared.destroy()
+        else:
+            self._folder.discard()
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self.spark.createDataFrame(self._table)
+        if self.shared:
+            return self.spark.createDataFrame(self._table)
+        return materialize(self.stored.rows(self.spark))
 
     def gram_matrix(self) -> np.ndarray:
         """Y'Y over all vectors."""
         if self.shared:
             return _gram_matrix(self._table)
-        return sum_over_batches(self.rows, _gram_matrix, (self.rank, self.rank))
+        return sum_over_batches(self.stored.rows(self.spark), _gram_matrix, (self.rank, self.rank))
 
 
 class SideSolver:
     """Solves for the vectors of one side, ``owner`` being ``user_id`` or ``item_id``.
 
     The ratings are dealt into blocks by owner, those of a hot owner into many. While ``resident``,
-    no rating moves again: a partner's vector is broadcast, or sent once to each block that needs
-    it.
+    no rating moves again: partners' vectors are broadcast, or looked up by the task that needs
+    them. Only the sums of hot owners are shuffled.
     """
 
     def __init__(self, ratings: DataFrame, owner: str) -> None:
         spark, n_ratings = ratings.sparkSession, ratings.count()
         self.owner, self.partner, self.n_ratings = owner, _PARTNER[owner], n_ratings
-        self._hot = HotKeys(ratings, [owner])
-        self._n_tasks = min(task_count(spark), n_ratings // _SMALL_BLOCK_ROWS + 1)
-        n_blocks = max(self._n_tasks, math.ceil(n_ratings / Limit.TASK_ROWS.of(spark)))
-        salted = self._hot.salted(ratings.selectExpr("user_id", "item_id", "double(rating) rating"))
-        block = F.expr(f"int(pmod(xxhash64({owner}, salt), {n_blocks}))")
-        self._groups = (
-            salted.withColumn("block", block)
-            .repartitionById(self._n_tasks, "block")
-            .groupBy("block", owner, "salt")
-            .agg(F.expr(f"collect_list(struct({self.partner}, rating)) AS entries"))
-            .select("block", owner, f"entries.{self.partner}", "entries.rating")
-            .sortWithinPartitions("block")
-        )
-        needs = self._groups.select("block", F.explode(self.partner).alias(self.partner)).distinct()
-        blocks = F.collect_list("block").alias("blocks")
-        self._routes = spread(needs, self.partner).groupBy(self.partner).agg(blocks)
+        hot = HotKeys(ratings, [owner])
+        n_tasks = min(task_count(spark), n_ratings // _SMALL_BLOCK_ROWS + 1)
+        whole, split = hot.split(ratings.selectExpr("user_id", "item_id", "double(rating) rating"))
+        self._groups, self._hot_groups = self._grouped(whole, n_tasks, owner), None
+        if hot.found:
+            n_tasks = min(n_tasks, hot.n_salts)
+            self._hot_groups = self._grouped(hot.salted(split), n_tasks, owner, "salt")
 
     @contextmanager
     def resident(self) -> Iterator[Self]:
-        """Keep the blocks, and once they are needed the routes to them, on the executors."""
-        with cached(self._groups), cached(self._routes):
+        """Keep the blocks on the executors."""
+        with ExitStack() as kept:
+            for groups in (self._groups, self._hot_groups):
+                if groups is not None:
+                    kept.enter_context(cached(groups))
             yield self
 
     def solve(self, fixed: FixedSide, reg_param: float, implicit: bool = False) -> DataFrame:
@@ -113,29 +124,43 @@ class SideSolver:
         solve = partial(_solve, owner=owner, reg_param=reg_param, background=background)
         solved = f"{owner} long, n_ratings long, features array<double>, squared_error double"
 
-        if not self._hot.found:
-            return self._per_block(fixed, lambda *block: map(solve, add_up(*block)), solved)
+        whole = _per_block(self._groups, fixed, lambda *block: map(solve, add_up(*block)), solved)
+        if self._hot_groups is None:
+            return whole
         n_sums = (rank + 1) * (rank + 2) // 2
-        return (
-            self._per_block(fixed, add_up, f"{owner} long, n_ratings long, sums array<double>")
+        summed = f"{owner} long, n_ratings long, sums array<double>"
+        return whole.union(
+            _per_block(self._hot_groups, fixed, add_up, summed)
             .groupBy(owner)
             .agg(F.sum("n_ratings").alias("n_ratings"), sum_arrays("sums", n_sums).alias("sums"))
             .mapInArrow(lambda batches: map(solve, batches), solved)
         )
 
-    def _per_block(self, fixed: FixedSide, work: BlockWork, schema: str) -> DataFrame:
-        if shared := fixed.shared:
-            return self._groups.mapInArrow(lambda batches: work(batches, shared.value), schema)
+    def _grouped(self, ratings: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*keys), F.lit(n_tasks)).cast("int")
+        return (
+            ratings.withColumn("block", block)
+            .repartitionById(n_tasks, "block")
+            .groupBy("block", *keys)
+            .agg(F.expr(f"collect_list(struct({self.partner}, rating)) AS entries"))
+            .select(self.owner, f"entries.{self.partner}", "entries.rating")
+        )
+
 
-        def of_block(groups: pa.Table, partners: pa.Table) -> pa.Table:
-            done = list(work(groups.to_batches(_GROUPS_PER_BATCH), partners)) if partners else []
-            return pa.Table.from_batches(done) if done else pa.table({})
+def _per_block(groups: DataFrame, fixed: FixedSide, work: BlockWork, schema: str) -> DataFrame:
+    if shared := fixed.shared:
+        return groups.mapInArrow(lambda batches: work(batches, shared.value), schema)
+    stored, limit = fixed.stored, Limit.TASK_ROWS.of(fixed.spark)
 
-        sent = shuffle_join(self._routes, fixed.rows, self.partner).select(
-            F.explode("blocks").alias("block"), self.partner, "features"
-        )
-        arrived = sent.repartitionById(self._n_tasks, "block").groupBy("block")
-        return self._groups.groupBy("block").cogroup(arrived).applyInArrow(of_block, schema)
+    def load(batch: pa.RecordBatch) -> np.ndarray:
+        return list_lengths(batch[stored.key]) + _RATINGS_PER_GROUP
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in regrouped(batches, load, limit):
+            if partners := stored.fetch(pc.list_flatten(block[stored.key]).drop_null().to_numpy()):
+                yield from work([block], partners)
+
+    return groups.mapInArrow(of_task, schema)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float, owner: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The solver that splits hot ids, and the jobs built on it, against numpy."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tastemill.cluster import Limit
+from tastemill.cluster import Limit, scratch_path, scratch_scope
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.plans import factors, ingest_sql, training
@@ -122,5 +123,33 @@ def test_beyond_the_broadcast_limit_a_half_step_moves_no_rating(
         with shuffle_meter(spark) as shuffled:
             solver.solve(fixed, 0.1).collect()
 
-    # Each vector meets its route, and then goes to at most both blocks.
-    assert 0 < shuffled["rows"] <= 3 * n_items < len(by_item) / 2
+    # Tasks look the vectors up, so these do not move either.
+    assert 0 == shuffled["rows"] < 3 * n_items < len(by_item) / 2
+
+
+def test_only_the_sums_of_hot_ids_are_shuffled(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.least_squares._SMALL_BLOCK_ROWS", 100)
+    spark.conf.set(Limit.TASK_ROWS.key, "200")
+    spark.conf.unset(Limit.BROADCAST_ROWS.key)
+    ratings = spark.range(2000).selectExpr("id user_id", "if(id < 1000, 0, id) item_id", "3 rating")
+    users = ratings.selectExpr("user_id", "array(1D, 2D) AS features")
+
+    with SideSolver(ratings, "item_id").resident() as solver:
+        with FixedSide(users, "user_id", 2000, 2) as fixed:
+            solver.solve(fixed, 0.1).collect()
+            with shuffle_meter(spark) as shuffled:
+                solved = solver.solve(fixed, 0.1).collect()
+
+    assert sorted(row.n_ratings for row in solved) == [1] * 1000 + [1000]
+    assert 0 < shuffled["rows"] <= 5
+
+
+def test_a_fit_keeps_no_files_of_earlier_iterations(spark, ratings, tight_limits):
+    def n_files_after(max_iter):
+        with scratch_scope(spark):
+            training_set.fit(FactorSettings(rank=2, max_iter=max_iter))
+            folder = Path(scratch_path(spark)).parent
+            return sum(path.is_file() for path in folder.rglob("*"))
+
+    with TrainingSet.of(ratings) as training_set:
+        assert n_files_after(1) == n_files_after(2) > 0
