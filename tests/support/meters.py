@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +20,16 @@ def shuffle_meter(spark: SparkSession) -> Iterator[dict[str, int]]:
     inner, tracker = context._jsc.sc(), context.statusTracker()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(inner.statusStore().lastStageAttempt, {s for job in jobs for s in job.stageIds})
-    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    written = []
+    for number in {number for job in jobs for number in job.stageIds}:
+        try:
+            stage = inner.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those wrote nothing.
+            if "No stage with id" not in str(error.java_exception):
+                raise
+        else:
+            written.append((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
+    assert written, "no stage was measured"
     measured["rows"] = sum(rows for rows, _ in written)
     measured["bytes"] = sum(n_bytes for _, n_bytes in written)

@@ -162,6 +162,15 @@ def test_recommending_shuffles_neither_profiles_nor_copies(spark, wide_index, lo
     assert shuffled["bytes"] < 4 * n_bytes
 
 
+def test_similarities_shuffle_no_profile_entries(spark, wide_index, long_histories):
+    index, n_bytes = wide_index
+
+    with shuffle_meter(spark) as shuffled:
+        scored = index.similarities(long_histories, long_histories, "user_id").collect()
+
+    assert len(scored) == 200 * 20 and shuffled["bytes"] < 2 * n_bytes
+
+
 def test_rescoring_many_tied_items_takes_little_memory(random):
     terms = np.tile(np.arange(N_TERMS, dtype=np.int32), (1000, 1))
     weights = unit_rows(random.random(terms.shape))
