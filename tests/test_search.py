@@ -171,6 +171,19 @@ def test_similarities_shuffle_no_profile_entries(spark, wide_index, long_histori
     assert len(scored) == 200 * 20 and shuffled["bytes"] < 2 * n_bytes
 
 
+def test_a_search_task_gets_a_bounded_number_of_queries(spark, wide_index):
+    spark.conf.unset(Limit.QUERY_BYTES.key)
+    spark.conf.set(Limit.TASK_QUERIES.key, "100")
+    queries = spark.range(1600).selectExpr(
+        "id AS user_id", "1 AS k", "array(0) AS terms", "array(1D) AS weights"
+    )
+
+    lists = wide_index[0].search(queries, "user_id")
+
+    loads = np.bincount(lists.selectExpr("spark_partition_id() AS task").toArrow()["task"])
+    assert loads.sum() == 1600 and loads.max() < 150
+
+
 def test_rescoring_many_tied_items_takes_little_memory(random):
     terms = np.tile(np.arange(N_TERMS, dtype=np.int32), (1000, 1))
     weights = unit_rows(random.random(terms.shape))
