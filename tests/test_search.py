@@ -162,6 +162,16 @@ def test_recommending_shuffles_neither_profiles_nor_copies(spark, wide_index, lo
     assert shuffled["bytes"] < 4 * n_bytes
 
 
+def test_profiles_shuffle_no_vector_per_rating(spark, wide_index, long_histories):
+    index, n_bytes = wide_index
+
+    with shuffle_meter(spark) as shuffled:
+        profiles = index.profiles(long_histories, "user_id").collect()
+
+    assert [row.n_items for row in profiles] == [20] * 200
+    assert shuffled["bytes"] < 2 * n_bytes
+
+
 def test_similarities_shuffle_no_profile_entries(spark, wide_index, long_histories):
     index, n_bytes = wide_index
 
