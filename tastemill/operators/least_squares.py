@@ -28,7 +28,7 @@ from tastemill.functions.vectors import sum_arrays
 from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
 from tastemill.operators.side_tables import KeyedTable
-from tastemill.operators.skew import HotKeys, lookup, size_of_vectors
+from tastemill.operators.skew import HotKeys, bytes_of_vectors, lookup, size_of_vectors
 from tastemill.sources.files import ScratchFolder
 
 _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
@@ -37,7 +37,6 @@ _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
 _SMALL_BLOCK_ROWS = 50_000
 # A group's sums take as much room as this many ratings.
 _RATINGS_PER_GROUP = 25
-_BYTES_PER_NUMBER = 8
 
 # From a block's groups of ratings and the partner vectors that it needs to rows of results.
 BlockWork = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -59,7 +58,7 @@ class FixedSide:
             self.shared = self.spark.sparkContext.broadcast(self._table)
         else:
             self._folder = ScratchFolder(self.spark, scratch_path(self.spark))
-            n_bytes = count * (rank + 1) * _BYTES_PER_NUMBER
+            n_bytes = bytes_of_vectors(count, rank)
             self.stored = KeyedTable(vectors, key, n_bytes, self._folder.path)
 
     def __enter__(self) -> Self:

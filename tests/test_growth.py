@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
-from tastemill.cluster import Limit
+from tastemill.cluster import Limit, concurrently, materialize
+from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
+from tastemill.operators.text_model import TextModel
 from tests.support.meters import shuffle_meter
+from tests.support.tables import rows_of
 from tests.test_search import dense_items, dense_queries
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
@@ -45,3 +48,35 @@ def test_factor_queries_score_few_of_the_shards(spark, random):
     index.search(dense_queries(spark, users, [1] * len(users)), "user_id").collect()
 
     assert len(users) <= n_visits.value < 0.1 * len(users) * index.shards.count
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_predicting_shuffles_no_pair(spark, how):
+    spark.conf.set(Limit.TASK_ROWS.key, "100")
+    vectors = spark.range(200).selectExpr("id - 5", "array(float(id), 1F)")
+    model = FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features"))
+    known = range(-5, 195, 4)
+    asked = [(user, item) for user in [None, 999] * 3 + [*known] for item in [*known, None, 999]]
+
+    with shuffle_meter(spark) as shuffled:
+        pairs = spark.createDataFrame(asked, "user_id long, item_id long")
+        found = rows_of(model.predict(pairs, how))
+
+    scores = {(user, item): (user + 5) * (item + 5) + 1.0 for user in known for item in known}
+    expected = [(*pair, scores.get(pair)) for pair in asked if how == "left" or pair in scores]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert shuffled["rows"] < len(asked) / 5
+
+
+@pytest.fixture
+def equal_texts(spark):
+    vectors = spark.range(50).selectExpr(
+        "id AS item_id", "id AS tie_rank", "array(0) AS terms", "array(1D) AS weights"
+    )
+    return TextModel(spark.range(1), materialize(vectors))
+
+
+def test_steps_that_run_side_by_side_share_one_text_index(spark, equal_texts):
+    first, second = concurrently(spark, lambda: equal_texts.index, lambda: equal_texts.index)
+
+    assert first is second
