@@ -65,7 +65,7 @@ class TrainingSet:
 
         def half_step(solver: SideSolver, fixed: FixedSide, count: int) -> FixedSide:
             solved = solver.solve(fixed, settings.reg_param, implicit)
-            return FixedSide(solved, solver.owner, count, settings.rank)
+            return FixedSide(solved, solver.owner, count, settings.rank, solver.n_blocks)
 
         features = F.col("features").cast("array<float>")
         start = _random_vectors(self.items, settings)

@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.cluster import Limit, cached, materialize, scratch_path, task_count
@@ -27,7 +27,7 @@ from tastemill.functions.arrays import (
 from tastemill.functions.vectors import sum_arrays
 from tastemill.operators.factor_model import FactorModel, shape
 from tastemill.operators.matrix_sums import sum_over_batches
-from tastemill.operators.side_tables import KeyedTable
+from tastemill.operators.side_tables import DealtTable, KeyedTable, piece_of
 from tastemill.operators.skew import HotKeys, bytes_of_vectors, lookup, size_of_vectors
 from tastemill.sources.files import ScratchFolder
 
@@ -47,10 +47,13 @@ class FixedSide:
 
     They are broadcast if they are within the limit, and else kept as a side table. Leaving a
     ``with`` block frees either, so whatever is solved against them must be written by then, and
-    ``rows`` must have been asked for if they are to last.
+    ``rows`` must have been asked for if they are to last. Vectors that still lie in the
+    ``n_blocks`` of their solver are stored from there, without a shuffle.
     """
 
-    def __init__(self, vectors: DataFrame, key: str, count: int, rank: int) -> None:
+    def __init__(
+        self, vectors: DataFrame, key: str, count: int, rank: int, n_blocks: int | None = None
+    ) -> None:
         self.spark, self.rank, self.shared = vectors.sparkSession, rank, None
         vectors = vectors.select(key, "features")
         if 0 < size_of_vectors(count, rank) <= Limit.BROADCAST_ROWS.of(self.spark):
@@ -58,8 +61,11 @@ class FixedSide:
             self.shared = self.spark.sparkContext.broadcast(self._table)
         else:
             self._folder = ScratchFolder(self.spark, scratch_path(self.spark))
-            n_bytes = bytes_of_vectors(count, rank)
-            self.stored = KeyedTable(vectors, key, n_bytes, self._folder.path)
+            if n_blocks:
+                self.stored = DealtTable(vectors, key, n_blocks, self._folder.path)
+            else:
+                n_bytes = bytes_of_vectors(count, rank)
+                self.stored = KeyedTable(vectors, key, n_bytes, self._folder.path)
 
     def __enter__(self) -> Self:
         return self
@@ -97,10 +103,12 @@ class SideSolver:
         hot = HotKeys(ratings, [owner])
         n_tasks = min(task_count(spark), n_ratings // _SMALL_BLOCK_ROWS + 1)
         whole, split = hot.split(ratings.selectExpr("user_id", "item_id", "double(rating) rating"))
-        self._groups, self._hot_groups = self._grouped(whole, n_tasks, owner), None
+        self.n_blocks, self._hot_groups = n_tasks, None
+        self._groups = self._grouped(whole, n_tasks, piece_of(owner, n_tasks), owner)
         if hot.found:
             n_tasks = min(n_tasks, hot.n_salts)
-            self._hot_groups = self._grouped(hot.salted(split), n_tasks, owner, "salt")
+            block = F.expr(f"int(pmod(xxhash64({owner}, salt), {n_tasks}))")
+            self._hot_groups = self._grouped(hot.salted(split), n_tasks, block, owner, "salt")
 
     @contextmanager
     def resident(self) -> Iterator[Self]:
@@ -135,8 +143,7 @@ class SideSolver:
             .mapInArrow(lambda batches: map(solve, batches), solved)
         )
 
-    def _grouped(self, ratings: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(*keys), F.lit(n_tasks)).cast("int")
+    def _grouped(self, ratings: DataFrame, n_tasks: int, block: Column, *keys: str) -> DataFrame:
         return (
             ratings.withColumn("block", block)
             .repartitionById(n_tasks, "block")

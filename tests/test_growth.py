@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 
 from tastemill.cluster import Limit, concurrently, materialize
+from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.text_model import TextModel
+from tastemill.settings import FactorSettings
+from tests.support.brute_force import as_vectors, ridge
 from tests.support.meters import shuffle_meter
 from tests.support.tables import rows_of
 from tests.test_search import dense_items, dense_queries
@@ -80,3 +83,28 @@ def test_steps_that_run_side_by_side_share_one_text_index(spark, equal_texts):
     first, second = concurrently(spark, lambda: equal_texts.index, lambda: equal_texts.index)
 
     assert first is second
+
+
+@pytest.fixture
+def ratings(spark, monkeypatch):
+    """Several blocks of 400 users and 301 items, of which item 0 is hot."""
+    monkeypatch.setattr("tastemill.operators.least_squares._SMALL_BLOCK_ROWS", 100)
+    spark.conf.set(Limit.TASK_ROWS.key, "200")
+    return spark.range(1200).selectExpr(
+        "id % 400 - 7 AS user_id", "if(id < 400, 0, id % 300 + 1) AS item_id", "id % 5 + 1 rating"
+    )
+
+
+def test_iterations_shuffle_no_vectors(spark, ratings):
+    with TrainingSet.of(ratings) as training:
+        training.fit(FactorSettings(rank=2, max_iter=1))
+        with shuffle_meter(spark) as shuffled:
+            model = training.fit(FactorSettings(rank=2, max_iter=3))
+
+    users, items = as_vectors(rows_of(model.users)), as_vectors(rows_of(model.items))
+    expected = ridge(rows_of(ratings.select("item_id", "user_id", "rating")), users)
+    assert len(users) == 400 and items.keys() == expected.keys()
+    for item, (_, vector) in expected.items():
+        assert items[item] == pytest.approx(vector, abs=1e-4)
+    # The start is dealt once, and then only the hot item's sums move.
+    assert shuffled["rows"] < 1.1 * len(items)
