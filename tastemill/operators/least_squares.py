@@ -4,6 +4,7 @@ This is one half-step of alternating least squares, in double precision. Each ra
 a few sums, so the ratings of a hot id are added up in many tasks and only the sums meet.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cached_property, partial
@@ -35,6 +36,8 @@ _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
 
 # With fewer ratings than this in a block, starting its task costs more than its arithmetic.
 _SMALL_BLOCK_ROWS = 50_000
+# With more than this, grouping them may spill to disk.
+_LARGE_BLOCK_ROWS = 3_000_000
 # A group's sums take as much room as this many ratings.
 _RATINGS_PER_GROUP = 25
 
@@ -101,7 +104,8 @@ class SideSolver:
         spark, n_ratings = ratings.sparkSession, ratings.count()
         self.owner, self.partner, self.n_ratings = owner, _PARTNER[owner], n_ratings
         hot = HotKeys(ratings, [owner])
-        n_tasks = min(task_count(spark), n_ratings // _SMALL_BLOCK_ROWS + 1)
+        n_waves = math.ceil(n_ratings / _LARGE_BLOCK_ROWS / task_count(spark)) or 1
+        n_tasks = min(n_waves * task_count(spark), n_ratings // _SMALL_BLOCK_ROWS + 1)
         whole, split = hot.split(ratings.selectExpr("user_id", "item_id", "double(rating) rating"))
         self.n_blocks, self._hot_groups = n_tasks, None
         self._groups = self._grouped(whole, n_tasks, piece_of(owner, n_tasks), owner)

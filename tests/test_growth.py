@@ -6,6 +6,7 @@ import pytest
 from tastemill.cluster import Limit, concurrently, materialize
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.text_model import TextModel
@@ -108,3 +109,17 @@ def test_iterations_shuffle_no_vectors(spark, ratings):
         assert items[item] == pytest.approx(vector, abs=1e-4)
     # The start is dealt once, and then only the hot item's sums move.
     assert shuffled["rows"] < 1.1 * len(items)
+
+
+def rows_per_task(rows):
+    return np.bincount(rows.selectExpr("spark_partition_id() AS task").toArrow()["task"])
+
+
+def test_blocks_of_ratings_multiply_instead_of_growing(spark, ratings, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.least_squares._LARGE_BLOCK_ROWS", 160)
+    items = spark.range(301).selectExpr("id AS item_id", "array(1D, 2D) AS features")
+
+    with FixedSide(items, "item_id", 301, 2) as fixed:
+        n_users = rows_per_task(SideSolver(ratings, "user_id").solve(fixed, 0.1))
+
+    assert n_users.sum() == 400 and 3 * n_users.max() <= 160
