@@ -7,6 +7,7 @@ from tastemill.cluster import Limit, concurrently, materialize
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import FixedSide, SideSolver
+from tastemill.operators.metrics import compare_errors
 from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.text_model import TextModel
@@ -123,3 +124,23 @@ def test_blocks_of_ratings_multiply_instead_of_growing(spark, ratings, monkeypat
         n_users = rows_per_task(SideSolver(ratings, "user_id").solve(fixed, 0.1))
 
     assert n_users.sum() == 400 and 3 * n_users.max() <= 160
+
+
+def constant_model(spark, prediction):
+    users = spark.range(60).selectExpr("id AS user_id", "array(1F) AS features")
+    items = spark.range(60).selectExpr("id AS item_id", f"array({prediction}F) AS features")
+    return FactorModel(users, items)
+
+
+@pytest.fixture
+def all_threes(spark):
+    spark.conf.unset(Limit.TASK_ROWS.key)
+    return spark.range(3600).selectExpr("id div 60 AS user_id", "id % 60 AS item_id", "3 AS rating")
+
+
+def test_comparing_models_shuffles_no_rating(spark, all_threes):
+    with shuffle_meter(spark) as shuffled:
+        verdict = compare_errors(constant_model(spark, 1), constant_model(spark, 2), all_threes)
+
+    assert (verdict["production_rmse"], verdict["candidate_rmse"]) == (2, 1)
+    assert verdict["n_compared"] == 3600 and shuffled["rows"] < 360
