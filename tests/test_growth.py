@@ -7,7 +7,7 @@ from tastemill.cluster import Limit, concurrently, materialize
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import FixedSide, SideSolver
-from tastemill.operators.metrics import compare_errors
+from tastemill.operators.metrics import compare_errors, rating_errors
 from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.text_model import TextModel
@@ -144,3 +144,10 @@ def test_comparing_models_shuffles_no_rating(spark, all_threes):
 
     assert (verdict["production_rmse"], verdict["candidate_rmse"]) == (2, 1)
     assert verdict["n_compared"] == 3600 and shuffled["rows"] < 360
+
+
+def test_measuring_errors_shuffles_no_rating(spark, all_threes):
+    with shuffle_meter(spark) as shuffled:
+        errors = rating_errors(constant_model(spark, 1), all_threes, 3.0)
+
+    assert (errors["n_scored"], errors["rmse"]) == (3600, 2) and shuffled["rows"] < 360
