@@ -87,8 +87,9 @@ def refit(
 ) -> Version:
     """Iterate from the item vectors in ``start``, or from zeros for items that it lacks.
 
-    Each iteration is committed to ``steps`` with both factor tables and its training error, and
-    a later call goes on from the last one there. Returns the final iteration.
+    Each iteration is committed to ``steps`` with its item vectors and its training error, and a
+    later call with these settings goes on from the last one there. Returns the final iteration,
+    which alone has the users' vectors too, as going on does not need them.
     """
     rank = shape(start)[1] or settings.rank
     with TrainingSet.of(ratings) as training:
@@ -99,14 +100,18 @@ def refit(
             known = training.items.table.join(start, "item_id", "left")
             items = known.selectExpr("item_id", f"{features} AS features")
 
+        for_users, for_items, n_blocks = training.for_users, training.for_items, None
+        n_users, n_items = training.users.size, training.items.size
         for n_done in range(step.record["iteration"] if step else 0, settings.max_iter):
             with steps.new_version(iteration=n_done + 1) as step:
-                with FixedSide(items, "item_id", training.items.size, rank) as fixed:
-                    users = training.for_users.solve(fixed, settings.reg_param)
-                    users = step.write("user_factors", users)
-                with FixedSide(users, "user_id", training.users.size, rank) as fixed:
-                    items = training.for_items.solve(fixed, settings.reg_param)
-                    items = step.write("item_factors", items)
+                with FixedSide(items, "item_id", n_items, rank, n_blocks) as fixed:
+                    users = for_users.solve(fixed, settings.reg_param)
+                    if n_done + 1 == settings.max_iter:
+                        users = step.write("user_factors", users)
+                    solved = FixedSide(users, "user_id", n_users, rank, for_users.n_blocks)
+                with solved as fixed:
+                    items = step.write("item_factors", for_items.solve(fixed, settings.reg_param))
+                    n_blocks = for_items.n_blocks
                 error = items.selectExpr("sqrt(sum(squared_error) / sum(n_ratings))").first()[0]
                 step.record["train_rmse"] = error
             log.info("iteration %d has a training error of %s", n_done + 1, error)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tastemill.cluster import Limit, concurrently, materialize
-from tastemill.operators.als import TrainingSet
+from tastemill.operators.als import TrainingSet, refit
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.operators.metrics import compare_errors, rating_errors
@@ -12,6 +12,7 @@ from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.text_model import TextModel
 from tastemill.settings import FactorSettings
+from tastemill.sources.datasets import Dataset
 from tests.support.brute_force import as_vectors, ridge
 from tests.support.meters import shuffle_meter
 from tests.support.tables import rows_of
@@ -151,3 +152,18 @@ def test_measuring_errors_shuffles_no_rating(spark, all_threes):
         errors = rating_errors(constant_model(spark, 1), all_threes, 3.0)
 
     assert (errors["n_scored"], errors["rmse"]) == (3600, 2) and shuffled["rows"] < 360
+
+
+def test_refitting_stores_the_users_once(spark, ratings, tmp_path):
+    start = spark.range(301).selectExpr("id AS item_id", "array(1D, id % 7) AS features")
+    steps = Dataset(spark, str(tmp_path))
+
+    last = refit(ratings, start, FactorSettings(max_iter=3), steps)
+
+    assert ["user_factors" in step.schemas for step in steps.history()] == [True, False, False]
+    users = as_vectors(rows_of(last.read("user_factors").select("user_id", "features")))
+    items = as_vectors(rows_of(last.read("item_factors").select("item_id", "features")))
+    expected = ridge(rows_of(ratings.select("item_id", "user_id", "rating")), users)
+    assert len(users) == 400 and items.keys() == expected.keys()
+    for item, (_, vector) in expected.items():
+        assert items[item] == pytest.approx(vector)
