@@ -5,6 +5,7 @@ import pytest
 
 from tastemill.cluster import Limit, concurrently, materialize
 from tastemill.operators.als import TrainingSet, refit
+from tastemill.operators.content import answer_from_stored_history
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.operators.metrics import compare_errors, rating_errors
@@ -167,3 +168,16 @@ def test_refitting_stores_the_users_once(spark, ratings, tmp_path):
     assert len(users) == 400 and items.keys() == expected.keys()
     for item, (_, vector) in expected.items():
         assert items[item] == pytest.approx(vector)
+
+
+def test_only_the_histories_of_users_who_ask_are_shuffled(spark, equal_texts):
+    spark.conf.unset(Limit.TASK_ROWS.key)
+    history = spark.range(20_000).selectExpr("id div 10 AS user_id", "id % 50 AS item_id")
+    requests = spark.createDataFrame([(1, 0, 2), (2, -1, 2)], ["request_id", "user_id", "k"])
+
+    with shuffle_meter(spark) as shuffled:
+        answers = answer_from_stored_history(equal_texts, requests, history)
+        found = sorted(map(tuple, answers.collect()))
+
+    assert found == [(1, "stored_history", [10, 11]), (2, "popular", [0, 1])]
+    assert shuffled["rows"] < 2000
