@@ -1,6 +1,7 @@
 """What jobs move, hold and store beyond the size limits must not outgrow their input."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemill.cluster import Limit, concurrently, materialize
@@ -11,6 +12,7 @@ from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.operators.metrics import compare_errors, rating_errors
 from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
+from tastemill.operators.search.sweep import BoundedSweep
 from tastemill.operators.text_model import TextModel
 from tastemill.settings import FactorSettings
 from tastemill.sources.datasets import Dataset
@@ -181,3 +183,19 @@ def test_only_the_histories_of_users_who_ask_are_shuffled(spark, equal_texts):
 
     assert found == [(1, "stored_history", [10, 11]), (2, "popular", [0, 1])]
     assert shuffled["rows"] < 2000
+
+
+def test_a_task_holds_few_requests_for_long_lists_at_a_time(spark, random):
+    spark.conf.set(Limit.INDEX_BYTES.key, "400000")
+    index = DotProductIndex(dense_items(spark, random.normal(size=(1000, 2))))
+    tie_ranks = np.zeros(index.shards.count, np.int64)
+    sweep = BoundedSweep(
+        index.shards.stored, 1000, DotProductScorer, index._bounds, tie_ranks, 1 << 20, -100.0
+    )
+    asked = {"k": 1000, "features": [1.0, 2.0], "seen": [-1]}
+    requests = pa.RecordBatch.from_pylist([{"query": query, **asked} for query in range(50)])
+
+    blocks = list(sweep.lists([requests]))
+
+    assert [len(ids) for block in blocks for ids in block["item_ids"]] == [1000] * 50
+    assert max(map(len, blocks)) < 10
