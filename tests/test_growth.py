@@ -19,7 +19,7 @@ from tastemill.sources.datasets import Dataset
 from tests.support.brute_force import as_vectors, ridge
 from tests.support.meters import shuffle_meter
 from tests.support.tables import rows_of
-from tests.test_search import dense_items, dense_queries
+from tests.test_search import dense_items, dense_queries, text_index, topical_vectors
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
 
@@ -199,3 +199,21 @@ def test_a_task_holds_few_requests_for_long_lists_at_a_time(spark, random):
 
     assert [len(ids) for block in blocks for ids in block["item_ids"]] == [1000] * 50
     assert max(map(len, blocks)) < 10
+
+
+@pytest.fixture
+def few_pairs(spark):
+    """A limit on a task's pairs that binds long before the one on its queries."""
+    spark.conf.set(Limit.TASK_QUERIES.key, "400")
+    spark.conf.set("spark.tastemill.taskPairs", "20000")
+    yield 20_000
+    spark.conf.unset("spark.tastemill.taskPairs")
+
+
+def test_tasks_get_fewer_histories_as_the_catalogue_grows(spark, random, few_pairs):
+    index = text_index(spark, topical_vectors(random, 400))
+    history = spark.range(800).selectExpr("id AS user_id", "id % 400 AS item_id")
+
+    loads = rows_per_task(index.recommend(history.selectExpr("*", "1 AS k"), history, "user_id"))
+
+    assert loads.sum() == 800 and loads.max() * index.n_items < 1.5 * few_pairs
