@@ -15,7 +15,8 @@ from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.search.sweep import BoundedSweep
 from tastemill.operators.text_model import TextModel
 from tastemill.settings import FactorSettings
-from tastemill.sources.datasets import Dataset
+from tastemill.sources.datasets import COMPACT, Dataset
+from tastemill.sources.files import Location
 from tests.support.brute_force import as_vectors, ridge
 from tests.support.meters import shuffle_meter
 from tests.support.tables import rows_of
@@ -217,3 +218,17 @@ def test_tasks_get_fewer_histories_as_the_catalogue_grows(spark, random, few_pai
     loads = rows_per_task(index.recommend(history.selectExpr("*", "1 AS k"), history, "user_id"))
 
     assert loads.sum() == 800 and loads.max() * index.n_items < 1.5 * few_pairs
+
+
+def test_compact_vectors_take_less_room_and_lose_nothing(spark, random, tmp_path):
+    terms = (np.flatnonzero(random.random(10_000) < 0.1) for _ in range(200))
+    rows = [(own.tolist(), random.random(len(own)).tolist()) for own in terms]
+    vectors = spark.createDataFrame(rows, "terms array<int>, weights array<double>")
+
+    with Dataset(spark, str(tmp_path)).new_version() as version:
+        version.write("plain", vectors)
+        stored = version.write("compact", vectors, **COMPACT)
+
+    plain, compact = (Location(spark, f"{version.path}/{name}") for name in version.schemas)
+    assert sorted(map(tuple, stored.collect())) == sorted(rows)
+    assert compact.n_bytes() < 0.9 * plain.n_bytes()
