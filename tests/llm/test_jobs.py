@@ -94,6 +94,18 @@ def test_repeated_substrings(spark, folder, texts):
         assert row[2:5] == (row.n_bytes - len(kept), len(spans), sha256(kept))
 
 
+def test_repeated_substrings_publishes_the_remaining_text(spark, tmp_path):
+    # Made up for the test: a shared passage whose repeat ends in the middle of a character.
+    passage = " ".join(map(str, range(200)))
+    rows = [(1, f"a{passage}é!"), (2, f"b{passage}è?"), (3, "déjà vu"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    cut = sorted(jobs.repeated_substrings(spark, str(tmp_path)).collect())
+
+    assert [row.text for row in cut] == ["a\ufffd!", "b\ufffd?", "déjà vu", ""]
+
+
 def test_repetition_quality(spark, folder, texts):
     rows = sorted(jobs.repetition_quality(spark, folder).collect())
 
