@@ -232,3 +232,12 @@ def test_compact_vectors_take_less_room_and_lose_nothing(spark, random, tmp_path
     plain, compact = (Location(spark, f"{version.path}/{name}") for name in version.schemas)
     assert sorted(map(tuple, stored.collect())) == sorted(rows)
     assert compact.n_bytes() < 0.9 * plain.n_bytes()
+
+
+def test_tasks_get_fewer_vectors_as_the_catalogue_grows(spark, random, few_pairs):
+    index = text_index(spark, topical_vectors(random, 400))
+    queries = index.shards.items.selectExpr("item_id", "terms", "weights", "1 AS k")
+
+    loads = rows_per_task(index.search(queries, "item_id"))
+
+    assert loads.sum() == 400 and loads.max() * index.n_items < 1.5 * few_pairs
