@@ -1,8 +1,12 @@
 """Steps must not shuffle, store or hold a second copy of what they work on."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemill.cluster import Limit, materialize
+from tastemill.functions.arrays import flat_values, from_matrix, unit_rows
+from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.text import TextIndex
 from tests.support.meters import shuffle_meter
 
@@ -30,3 +34,18 @@ def test_histories_are_shuffled_once_however_many_ask(spark, tight_limits, short
     found = sorted((row.user_id, row.item_ids) for row in lists)
     assert found == [(user, [40, 41, 42][: user % 3 + 1]) for user in range(5, 100)]
     assert index.shards.count > 1 and shuffled["rows"] < 1.2 * 4000
+
+
+@pytest.fixture
+def shard():
+    """2,000 items in order, with 100 of 1,000 terms each. Items 10 and 20 are copies of item 0."""
+    ids, weights = np.arange(2000), unit_rows(np.random.default_rng(0).random((2000, 100)))
+    weights[[1, 10, 20]] = weights[0]
+    terms = (ids[:, None] % 10 + np.arange(0, 1000, 10)).astype(np.int32)
+    columns = [ids, ids, from_matrix(terms), from_matrix(weights)]
+    return pa.table(columns, ["item_id", "tie_rank", "terms", "weights"])
+
+
+def test_a_shard_in_order_is_scored_where_it_lies(shard):
+    assert np.shares_memory(TextScorer(shard, 1000).vectors.values, flat_values(shard["weights"]))
+    assert TextScorer(shard[::-1], 1000).item_ids.tolist() == list(range(2000))
