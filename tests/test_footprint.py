@@ -49,3 +49,10 @@ def shard():
 def test_a_shard_in_order_is_scored_where_it_lies(shard):
     assert np.shares_memory(TextScorer(shard, 1000).vectors.values, flat_values(shard["weights"]))
     assert TextScorer(shard[::-1], 1000).item_ids.tolist() == list(range(2000))
+
+
+def test_terms_are_not_widened_for_scoring(shard):
+    scorer = TextScorer(shard, 1000)
+
+    assert np.shares_memory(scorer.vectors.columns, flat_values(shard["terms"]))
+    assert sum(block.columns.nbytes for block in scorer._blocks) <= shard["terms"].nbytes / 2
