@@ -1,5 +1,7 @@
 """Steps must not shuffle, store or hold a second copy of what they work on."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,3 +58,21 @@ def test_terms_are_not_widened_for_scoring(shard):
 
     assert np.shares_memory(scorer.vectors.columns, flat_values(shard["terms"]))
     assert sum(block.columns.nbytes for block in scorer._blocks) <= shard["terms"].nbytes / 2
+
+
+def traced(compute):
+    """The result, the bytes that stay allocated for it, and the most that were at any time."""
+    tracemalloc.start()
+    try:
+        return compute(), *tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_copies_are_found_without_going_through_every_vector(shard):
+    scorer = TextScorer(shard, 1000)
+
+    counts, _, peak = traced(lambda: scorer._n_earlier_copies)
+
+    assert {item: count for item, count in enumerate(counts) if count} == {10: 1, 20: 2}
+    assert peak < shard.nbytes / 4
