@@ -194,7 +194,7 @@ def als_recommend_all(
     be listed.
     """
     with Run.of("als_recommend_all", spark, data_dir, settings) as run:
-        lists = _trained(run, run.ratings()).recommend_all(run.k)
+        lists = _trained(run, run.training_ratings()).recommend_all(run.k)
         return run.publish(_as_float(as_rows(lists, "user_id"), "score"))
 
 
@@ -209,7 +209,8 @@ def als_recommend_subset(
     with Run.of("als_recommend_subset", spark, data_dir, settings) as run:
         requests = check_routed_requests(run.read("routed_requests"), run.k)
         wanted = materialize(requests.where(is_ok() & ~F.col("use_content_based")))
-        rows = as_rows(_trained(run, run.ratings()).answer(wanted), "request_id", "user_id")
+        model = _trained(run, run.training_ratings())
+        rows = as_rows(model.answer(wanted), "request_id", "user_id")
         rows = rows.select("request_id", "item_rank", "user_id", "item_id", "score")
         return run.publish(_as_float(rows, "score"))
 
@@ -239,7 +240,7 @@ def als_warm_start(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         else:
             start, inputs = settings.serving.stage, ["interactions", "item_factors"]
         steps = run.dataset(f"from-{start}-{run.fingerprint(settings.factors, *inputs)}")
-        ratings = run.ratings()
+        ratings = run.training_ratings()
         last = refit(ratings, models.factors(run, "item"), settings.factors, steps)
 
         users, items = (last.read(f"{side}_factors").drop("squared_error") for side in SIDES)

@@ -1,6 +1,7 @@
 """Steps must not shuffle, store or hold a second copy of what they work on."""
 
 import tracemalloc
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,12 @@ import pytest
 
 from tastemill.cluster import Limit, materialize
 from tastemill.functions.arrays import flat_values, from_matrix, unit_rows
+from tastemill.operators.als import TrainingSet
 from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.text import TextIndex
+from tastemill.plans import training
 from tests.support.meters import shuffle_meter
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -76,3 +80,24 @@ def test_copies_are_found_without_going_through_every_vector(shard):
 
     assert {item: count for item, count in enumerate(counts) if count} == {10: 1, 20: 2}
     assert peak < shard.nbytes / 4
+
+
+TRAINING_JOBS = [
+    training.als_recommend_subset,
+]
+
+
+@pytest.mark.parametrize("job", TRAINING_JOBS)
+def test_training_stores_only_the_times_of_held_out_pairs(spark, tmp_path, monkeypatch, job):
+    events, stored = [(user, 1, 3, datetime(2020, 1, 1, tzinfo=UTC)) for user in range(20)], []
+
+    def stop(ratings):
+        stored.extend(ratings.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(TrainingSet, "of", stop)
+    with pytest.raises(InterruptedError):
+        job(spark, write_tables(tmp_path, interactions=events))
+
+    assert len(stored) >= 18
+    assert all((row.ts is not None) == (row.user_id % 10 == 9) for row in stored)
