@@ -138,7 +138,7 @@ def als_rmse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     keeps them with the settings.
     """
     with Run.of("als_rmse", spark, data_dir, settings) as run:
-        train, test = hold_out(run.ratings())
+        train, test = hold_out(run.training_ratings())
         model, guess, n_test = concurrently(
             spark, partial(_trained, run, train), partial(metrics.mean_rating, train), test.count
         )
@@ -163,7 +163,7 @@ def als_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEF
     Returns each ``n_factors`` and ``reg_param`` with its errors and ``is_best``.
     """
     with Run.of("als_grid_search", spark, data_dir, settings) as run:
-        trials = grid_search(*hold_out(run.ratings()), settings.factors, settings.tuning)
+        trials = grid_search(*hold_out(run.training_ratings()), settings.factors, settings.tuning)
         best = trials[0]
         version = models.register_factor_model(
             run, best.model, settings=asdict(best.settings), **best.errors

@@ -85,6 +85,7 @@ def test_copies_are_found_without_going_through_every_vector(shard):
 TRAINING_JOBS = [
     training.als_recommend_subset,
     training.retrain_and_promote,
+    training.als_rmse,
 ]
 
 
