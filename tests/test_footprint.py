@@ -82,6 +82,15 @@ def test_copies_are_found_without_going_through_every_vector(shard):
     assert peak < shard.nbytes / 4
 
 
+def test_postings_take_about_the_room_of_their_shard(shard):
+    scorer = TextScorer(shard, 1000)
+
+    (holders, _), held, _ = traced(lambda: scorer._postings)
+
+    assert holders[13].tolist() == list(range(3, 2000, 10))
+    assert held < 1.25 * shard.nbytes
+
+
 TRAINING_JOBS = [
     training.als_recommend_subset,
     training.retrain_and_promote,
