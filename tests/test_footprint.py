@@ -95,6 +95,7 @@ TRAINING_JOBS = [
     training.als_recommend_subset,
     training.retrain_and_promote,
     training.als_rmse,
+    training.als_predict,
 ]
 
 
