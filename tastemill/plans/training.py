@@ -16,7 +16,7 @@ from tastemill.operators.als import refit
 from tastemill.operators.catalog import latest_updates, merge_updates
 from tastemill.operators.drift import NEW_WORDS, unknown_shares
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.holdout import exposure, hold_out
+from tastemill.operators.holdout import exposure, for_training, hold_out
 from tastemill.operators.id_maps import SIDES, stack_sides
 from tastemill.operators.lists import as_rows
 from tastemill.operators.ratings import PAIR, count_events
@@ -223,7 +223,7 @@ def als_implicit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """
     with Run.of("als_implicit", spark, data_dir, settings) as run:
         counts = count_events(run.read("interactions"))
-        counts = counts.selectExpr(*PAIR, "n_events AS rating", "last_ts AS ts")
+        counts = for_training(counts.selectExpr(*PAIR, "n_events AS rating", "last_ts AS ts"))
         lists = _trained(run, materialize(counts), implicit=True).recommend_all(run.k)
         return run.publish(_as_float(as_rows(lists, "user_id"), "score"))
 

@@ -10,6 +10,7 @@ import pytest
 from tastemill.cluster import Limit, materialize
 from tastemill.functions.arrays import flat_values, from_matrix, unit_rows
 from tastemill.operators.als import TrainingSet
+from tastemill.operators.ratings import count_events
 from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.text import TextIndex
 from tastemill.plans import training
@@ -96,6 +97,7 @@ TRAINING_JOBS = [
     training.retrain_and_promote,
     training.als_rmse,
     training.als_predict,
+    training.als_implicit,
 ]
 
 
@@ -113,3 +115,23 @@ def test_training_stores_only_the_times_of_held_out_pairs(spark, tmp_path, monke
 
     assert len(stored) >= 18
     assert all((row.ts is not None) == (row.user_id % 10 == 9) for row in stored)
+
+
+@pytest.fixture
+def events(spark, tight_limits):
+    """An event for each pair of 60 users and items, and 300 twice over for a hot pair."""
+    spark.conf.set(Limit.TASK_ROWS.key, "200")
+    ordinary = spark.range(3600).selectExpr("id div 60", "id % 60", "3", "timestamp_seconds(id)")
+    hot = spark.range(600).selectExpr("-1L", "-1L", "3", "timestamp_seconds(id % 300)")
+    return ordinary.union(hot).toDF("user_id", "item_id", "rating", "ts")
+
+
+def test_counting_events_shuffles_them_once(spark, events):
+    with_a_hot_pair = count_events(events).collect()
+    spark.conf.unset(Limit.TASK_ROWS.key)
+
+    with shuffle_meter(spark) as shuffled:
+        counts = count_events(events).collect()
+
+    assert [row.n_events for row in sorted(counts)] == [300] + [1] * 3600
+    assert sorted(with_a_hot_pair) == sorted(counts) and shuffled["rows"] < 1.1 * 4200
