@@ -14,6 +14,7 @@ from tastemill.operators.ratings import count_events
 from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.text import TextIndex
 from tastemill.plans import training
+from tastemill.plans.serving import train_and_serve_routed
 from tests.support.meters import shuffle_meter
 from tests.support.tables import write_tables
 
@@ -98,6 +99,7 @@ TRAINING_JOBS = [
     training.als_rmse,
     training.als_predict,
     training.als_implicit,
+    train_and_serve_routed,
 ]
 
 
