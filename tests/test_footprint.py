@@ -100,6 +100,7 @@ TRAINING_JOBS = [
     training.als_predict,
     training.als_implicit,
     train_and_serve_routed,
+    training.process_and_train,
 ]
 
 
