@@ -101,6 +101,7 @@ TRAINING_JOBS = [
     training.als_implicit,
     train_and_serve_routed,
     training.process_and_train,
+    training.train_on_source_ids,
 ]
 
 
