@@ -1,15 +1,16 @@
 """Month-by-month signs that the data is moving away from what the models learned."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.cluster import concurrently, materialize
 from tastemill.functions.times import utc_month
-from tastemill.functions.vectors import dot
-from tastemill.operators.factor_model import shape
+from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.metrics import rmse
 from tastemill.operators.ratings import RATING_VALUES, is_rating
-from tastemill.operators.skew import lookup, size_of_vectors
+from tastemill.operators.skew import in_one_shuffle
 from tastemill.operators.tfidf import count_terms, everywhere, without_stop_words
 from tastemill.settings import AlertSettings
 
@@ -21,11 +22,15 @@ def rating_shift(interactions: DataFrame) -> DataFrame:
     """Each month's ratings against all earlier ones, by the population stability index (psi)."""
     bins = {f"n_{value}": value for value in RATING_VALUES}
     first_month = F.min("month_start").over(Window.partitionBy("user_id"))
+    counts = [F.expr(f"count_if(rating = {value}) AS {name}") for name, value in bins.items()]
+
+    def per_user_and_month(events: DataFrame) -> DataFrame:
+        month = utc_month("ts").alias("month_start")
+        return events.distinct().groupBy("user_id", month).agg(*counts)
+
+    dated = interactions.where(is_rating() & F.isnotnull("ts"))
     months = (
-        interactions.where(is_rating() & F.isnotnull("ts"))
-        .distinct()
-        .groupBy("user_id", utc_month("ts").alias("month_start"))
-        .agg(*(F.expr(f"count_if(rating = {value}) AS {name}") for name, value in bins.items()))
+        in_one_shuffle(dated, ["user_id"], per_user_and_month)
         .withColumn("is_new", F.col("month_start") == first_month)
         .groupBy("month_start")
         .agg(*(F.sum(name).alias(name) for name in bins), F.count_if("is_new").alias("n_new_users"))
@@ -44,14 +49,16 @@ def rating_shift(interactions: DataFrame) -> DataFrame:
 def error_by_month(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """How many of each month's ratings every ``stage`` of factors can score, and how well."""
     dated = ratings.where("ts IS NOT NULL").withColumn("month_start", utc_month("ts")).drop("ts")
-    dated, n_users, (n_items, rank) = concurrently(
-        ratings.sparkSession, lambda: materialize(dated), users.count, lambda: shape(items)
+    dated, stages = concurrently(
+        ratings.sparkSession, lambda: materialize(dated), users.select("stage").distinct().collect
     )
-    tastes = users.withColumnRenamed("features", "taste")
-    paired = lookup(dated, tastes, "user_id", size=size_of_vectors(n_users, rank))
+
+    def scored_by(stage: str | None) -> DataFrame:
+        model = FactorModel(*(side.where(F.col("stage") == stage) for side in (users, items)))
+        return model.predict(dated).withColumn("stage", F.lit(stage).cast("string"))
+
     errors = (
-        lookup(paired, items, ["item_id", "stage"], size=size_of_vectors(n_items, rank))
-        .withColumn("prediction", dot("taste", "features", rank))
+        reduce(DataFrame.union, map(scored_by, [row.stage for row in stages] or [None]))
         .groupBy("stage", "month_start")
         .agg(
             F.expr("count(*) AS n_scored"),

@@ -11,12 +11,14 @@ from tastemill.plans import models
 from tastemill.plans.run import Run
 
 
-def monthly_alerts(run: Run) -> DataFrame:
+def monthly_alerts(run: Run, ratings: DataFrame | None = None) -> DataFrame:
+    """A job that has the current ``ratings`` at hand saves this from finding them."""
     events, stage = run.read("interactions"), F.lit(run.settings.serving.stage)
+    ratings = latest_ratings(events) if ratings is None else ratings
     users, items = (models.factors(run, side).withColumn("stage", stage) for side in SIDES)
     errors, words = concurrently(
         run.spark,
-        lambda: drift.error_by_month(latest_ratings(events), users, items),
+        lambda: drift.error_by_month(ratings, users, items),
         lambda: vocabulary_coverage(run),
     )
     return drift.retraining_reasons(drift.rating_shift(events), errors, words, run.settings.alerts)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 from decimal import Decimal
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,17 +93,20 @@ def retrain_on_alert(
     not refitted. Alerts count as handled only once that row is committed, so a stop loses none.
     """
     with Run.of("retrain_on_alert", spark, data_dir, settings) as run:
-        table = run.as_job("retraining_alerts").publish_once(lambda: alerts.monthly_alerts(run))
+        monitoring, current = run.as_job("retraining_alerts"), cache(run.ratings)
+        table = monitoring.publish_once(lambda: alerts.monthly_alerts(run, current()))
         raised = table.select(F.col("month_start").cast("string"), F.explode("reasons")).collect()
         handled = last.record["handled"] if (last := run.dataset().latest()) else []
         fresh = sorted(list(alert) for alert in raised if list(alert) not in handled)
         on_words = [alert for alert in fresh if alert[1] == NEW_WORDS]
         on_ratings = [alert for alert in fresh if alert[1] != NEW_WORDS]
-        names = settings.serving
+        names, ratings = settings.serving, current() if fresh else None
+        refit_factors = partial(models.train_challenger, ratings=ratings)
+        refit_text = partial(_text_challenger, ratings=ratings)
         factors, text = concurrently(
             spark,
-            lambda: _act(run, on_ratings, names.factor_model, models.train_challenger),
-            lambda: _act(run, on_words, names.text_model, _text_challenger),
+            lambda: _act(run, on_ratings, names.factor_model, refit_factors),
+            lambda: _act(run, on_words, names.text_model, refit_text),
         )
         outcomes = {
             "factor_alert_month": factors["month"],
@@ -259,11 +262,11 @@ def _act(run: Run, raised: list[list[str]], model: str, refit: Callable[..., Ver
     return {"month": date.fromisoformat(max(raised)[0]), **candidate.record["comparison"]}
 
 
-def _text_challenger(run: Run, **record: Any) -> Version:
+def _text_challenger(run: Run, ratings: DataFrame, **record: Any) -> Version:
     """Publish a text model of the updated catalogue, with how much more of its text it knows."""
     updates = latest_updates(run.read("catalog_updates"))
     catalog = materialize(merge_updates(run.read("catalog_items"), updates))
-    model = models.fit_text_model(run, catalog=catalog).materialized()
+    model = models.fit_text_model(run, ratings, catalog).materialized()
     corpus = catalog.join(model.vectors, "item_id", "left_semi")
     old, new = unknown_shares(
         corpus, run.read("stop_words"), models.vocabulary(run), model.vocabulary

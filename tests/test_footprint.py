@@ -10,6 +10,7 @@ import pytest
 from tastemill.cluster import Limit, materialize
 from tastemill.functions.arrays import flat_values, from_matrix, unit_rows
 from tastemill.operators.als import TrainingSet
+from tastemill.operators.drift import error_by_month, rating_shift
 from tastemill.operators.ratings import count_events
 from tastemill.operators.search.scorers import TextScorer
 from tastemill.operators.search.text import TextIndex
@@ -139,3 +140,26 @@ def test_counting_events_shuffles_them_once(spark, events):
 
     assert [row.n_events for row in sorted(counts)] == [300] + [1] * 3600
     assert sorted(with_a_hot_pair) == sorted(counts) and shuffled["rows"] < 1.1 * 4200
+
+
+def test_comparing_months_shuffles_the_events_once(spark, events):
+    monthly = events.selectExpr("* EXCEPT (ts)", "ts + make_interval(0, int(item_id), 0, 9) AS ts")
+
+    with shuffle_meter(spark) as shuffled:
+        months = sorted(rating_shift(monthly).collect())
+
+    expected = [(300, 1), (60, 60)] + [(60, 0)] * 59
+    assert [(row.n_ratings, row.n_new_users) for row in months] == expected
+    assert shuffled["rows"] < 2.1 * 4200
+
+
+def test_monthly_errors_shuffle_no_rating(spark, events):
+    vectors = spark.range(60).selectExpr("id", "stack(2, 'old', array(1F), 'new', array(2F, 0F))")
+    users, items = (vectors.toDF(key, "stage", "features") for key in ("user_id", "item_id"))
+
+    with shuffle_meter(spark) as shuffled:
+        errors = error_by_month(events, users, items).collect()
+
+    found = sorted((row.stage, row.n_ratings, row.n_scored, row.mean_error) for row in errors)
+    assert found == [("new", 4200, 3600, 1), ("old", 4200, 3600, -2)]
+    assert shuffled["rows"] < 420
