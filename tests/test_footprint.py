@@ -9,6 +9,7 @@ import pytest
 
 from tastemill.cluster import Limit, materialize
 from tastemill.functions.arrays import flat_values, from_matrix, unit_rows
+from tastemill.functions.top_k import ANY_SCORE
 from tastemill.operators.als import TrainingSet
 from tastemill.operators.drift import error_by_month, rating_shift
 from tastemill.operators.ratings import count_events
@@ -94,6 +95,20 @@ def test_postings_take_about_the_room_of_their_shard(shard):
     assert held < 1.25 * shard.nbytes
 
 
+def test_short_queries_hold_no_matrix_of_scores(shard):
+    scorer, asked = TextScorer(shard, 1001), {"k": 2, "weights": [1.0], "seen": [0]}
+    terms = [*range(63), 1000]
+    queries = pa.RecordBatch.from_pylist([{"query": n, "terms": [n], **asked} for n in terms])
+    scorer.rank(queries, "query", ANY_SCORE)
+
+    lists, _, peak = traced(lambda: scorer.rank(queries, "query", ANY_SCORE))
+
+    scores = scorer.vectors.dense(1001).T[terms].round(6)
+    best = np.argsort(-scores[:, 1:], axis=1, kind="stable")[:, :2] + 1
+    assert lists["item_ids"].to_pylist() == best.tolist()
+    assert peak < scores.nbytes / 4
+
+
 TRAINING_JOBS = [
     training.als_recommend_subset,
     training.retrain_and_promote,

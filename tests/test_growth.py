@@ -6,7 +6,7 @@ import pytest
 
 from tastemill.cluster import Limit, concurrently, materialize
 from tastemill.operators.als import TrainingSet, refit
-from tastemill.operators.content import answer_from_stored_history
+from tastemill.operators.content import answer_from_stored_history, rank_neighbours_of_history
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import FixedSide, SideSolver
 from tastemill.operators.metrics import compare_errors, rating_errors
@@ -241,3 +241,34 @@ def test_tasks_get_fewer_vectors_as_the_catalogue_grows(spark, random, few_pairs
     loads = rows_per_task(index.search(queries, "item_id"))
 
     assert loads.sum() == 400 and loads.max() * index.n_items < 1.5 * few_pairs
+
+
+@pytest.fixture
+def ring(spark):
+    """100 items whose neighbours are the next ten, and tie ranks that favour larger ids."""
+    spark.conf.unset(Limit.TASK_ROWS.key)
+    neighbours = spark.range(1000).selectExpr(
+        "id div 10 AS item_id", "(id div 10 + id % 10 + 1) % 100 AS neighbour_id", "0.25D AS score"
+    )
+    return neighbours, spark.range(100).selectExpr("id AS item_id", "-id AS tie_rank")
+
+
+def test_more_requests_make_more_ranking_tasks(spark, ring, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.content._OFFERS_PER_TASK", 1000)
+    requests = spark.range(2000).selectExpr("id request_id", "array(id % 100) history", "10 AS k")
+
+    with shuffle_meter(spark) as shuffled:
+        loads = rows_per_task(rank_neighbours_of_history(requests, *ring))
+
+    assert loads.sum() == 20_000 and loads.max() < 1500
+    assert shuffled["rows"] < 20_000 / 2
+
+
+def test_neighbours_count_per_entry_and_leave_the_history_out(spark, ring):
+    neighbours, tie_ranks = ring
+    asked = [(1, [0, 0, 8, 10, None, 999], 3), (2, None, 3), (3, [10], 3), (None, [0], 3)]
+    requests = spark.createDataFrame(asked, "request_id long, history array<long>, k int")
+
+    ranked = rank_neighbours_of_history(requests, neighbours.where("item_id != 10"), tie_ranks)
+
+    assert sorted(rows_of(ranked)) == [(1, 1, 9, 0.75), (1, 2, 7, 0.5), (1, 3, 6, 0.5)]

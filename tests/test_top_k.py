@@ -11,6 +11,7 @@ from tastemill.functions.top_k import (
     Scores,
     column_blocks,
     top_k,
+    top_k_by_row,
 )
 
 
@@ -44,6 +45,22 @@ def test_equals_a_full_stable_sort(seed, width, n_values, most, least, excess, r
         assert found.values.tolist() == scores[expected].tolist()
 
 
+@pytest.mark.parametrize("least", [ANY_SCORE, ABOVE_ZERO, np.linspace(-1e-6, 1e-6, 6)])
+@pytest.mark.parametrize("n_values", [1, 100, 10**7])
+def test_a_row_at_a_time_gives_the_same_lists(least, n_values):
+    random = np.random.default_rng(0)
+    matrix = (random.integers(n_values, size=(6, 3 * BLOCK_COLUMNS)) - n_values // 2) * 3e-7
+    k = np.array([1, 10, 10, 10, 5000, 2**31 - 1], np.int32)
+    skipped = random.random(matrix.shape) < np.array([[0], [0.3], [0.999], [1], [0.3], [0.3]])
+    skip = SparseRows.from_dense(matrix, skipped)
+
+    found = top_k_by_row(matrix.copy(), k, least, skip)
+
+    expected = top_k(Scores(column_blocks(matrix)), k, least, skip)
+    assert found.to_lists(found.columns) == expected.to_lists(expected.columns)
+    assert found.values.tolist() == expected.values.tolist()
+
+
 def test_halves_round_away_from_zero():
     assert rounded(np.array([0.5, -0.5, 2.5, -0.4]), 0).tolist() == [1.0, -1.0, 3.0, 0.0]
 
