@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.cluster import spread
+from tastemill.cluster import spread, task_count
 from tastemill.functions.arrays import SparseRows
 from tastemill.functions.text import tokens
 from tastemill.functions.top_k import ABOVE_ZERO, Scores, column_blocks, top_k
@@ -16,6 +16,8 @@ from tastemill.operators.search.index import per_tile
 from tastemill.settings import TextSettings
 
 _WEIGHT_DECIMALS = 9
+# A task holds a row for each term of each of its texts. With more text than this, they may spill.
+_TEXT_BYTES_PER_TASK = 4 << 20
 
 
 def count_terms(documents: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -63,11 +65,15 @@ def vectorize(
 ) -> DataFrame:
     """Each document's vector as ``terms`` (ascending indices) and ``weights``, possibly empty.
 
-    Documents are partitioned once, and their terms are counted and weighed where they lie.
+    Documents are partitioned once, and their terms are counted and weighed where they lie. More
+    text makes more partitions, not larger ones.
     """
+    n_bytes = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_tasks = max(task_count(documents.sparkSession), n_bytes // _TEXT_BYTES_PER_TASK + 1)
     entry = "if(term_index IS NULL, NULL, struct(term_index, raw))"
     return (
-        spread(documents.select(*keys, text), keys[0])
+        documents.select(*keys, text)
+        .repartition(n_tasks, keys[0])
         .select(*keys, F.explode_outer(tokens(text)).alias("term"))
         .join(everywhere(vocabulary), "term", "left")
         .groupBy(*keys, "term_index")

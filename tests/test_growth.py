@@ -14,6 +14,7 @@ from tastemill.operators.search.dense import DotProductIndex
 from tastemill.operators.search.scorers import DotProductScorer
 from tastemill.operators.search.sweep import BoundedSweep
 from tastemill.operators.text_model import TextModel
+from tastemill.operators.tfidf import vectorize
 from tastemill.settings import FactorSettings
 from tastemill.sources.datasets import COMPACT, Dataset
 from tastemill.sources.files import Location
@@ -272,3 +273,15 @@ def test_neighbours_count_per_entry_and_leave_the_history_out(spark, ring):
     ranked = rank_neighbours_of_history(requests, neighbours.where("item_id != 10"), tie_ranks)
 
     assert sorted(rows_of(ranked)) == [(1, 1, 9, 0.75), (1, 2, 7, 0.5), (1, 3, 6, 0.5)]
+
+
+def test_more_text_makes_more_vectorizing_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.tfidf._TEXT_BYTES_PER_TASK", 1100)
+    terms = [("aa", 0, 1.0), ("bb", 1, 4.0)]
+    vocabulary = spark.createDataFrame(terms, ["term", "term_index", "idf"])
+    documents = spark.range(2000).selectExpr("id AS item_id", "'aa bb aa aa' AS text")
+
+    vectors = vectorize(documents, ["item_id"], "text", vocabulary)
+
+    assert sorted(rows_of(vectors)) == [(item, [0, 1], [0.6, 0.8]) for item in range(2000)]
+    assert rows_per_task(vectors).max() < 150
